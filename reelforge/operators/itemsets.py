@@ -12,7 +12,7 @@ from reelforge.operators.overlap import overlapping_pairs
 from reelforge.sinks.scratch import stage
 
 # Each basket of a set is tested against all the set's extensions, so tasks get fewer of them.
-_BASKETS_PER_TASK = 1_000
+_FAN_OUT = 10
 
 
 def frequent_itemsets(contents: DataFrame, min_baskets: int) -> DataFrame:
@@ -57,7 +57,7 @@ def _extensions(level: DataFrame, pairs: DataFrame) -> DataFrame:
 
 def _holders_of(sets: DataFrame, prefix_holders: DataFrame, contents: DataFrame) -> DataFrame:
     """Each `basket` that holds both the `prefix` and the last `item` of one of `sets`."""
-    hot = find_hot_keys(prefix_holders, ["prefix"], _BASKETS_PER_TASK)
+    hot = find_hot_keys(prefix_holders, ["prefix"], _FAN_OUT)
     tests = join_spread(
         prefix_holders, sets.select("prefix", "item"), ["prefix"], spread_by=["basket"], hot=hot
     )

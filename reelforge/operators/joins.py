@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from reelforge.functions.columns import quoted
 from reelforge.session import shuffle_partitions
 
+# The session setting, and its default, for the number of rows above which a key is hot.
+HOT_KEY_SETTING = "spark.reelforge.hotKeyRows"
 HOT_KEY_ROWS = 10_000
 # A key that is not among this many most frequent ones has under a thousandth of the rows.
 MAX_HOT_KEYS = 1_000
@@ -54,8 +56,13 @@ class HotKeys:
         return [*on, _SALT] if self.hashes else list(on)
 
 
-def find_hot_keys(df: DataFrame, on: Sequence[str], rows_per_task: int = HOT_KEY_ROWS) -> HotKeys:
-    """The most frequent keys with over `rows_per_task` rows, from one pass over the key columns."""
+def find_hot_keys(df: DataFrame, on: Sequence[str], fan_out: int = 1) -> HotKeys:
+    """The most frequent of the hot keys, from one pass over the key columns.
+
+    For a join in which a row meets many others, `fan_out` makes a key hot that much sooner.
+    """
+    hot_key_rows = int(df.sparkSession.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
+    rows_per_task = math.ceil(hot_key_rows / fan_out)
     counts = df.groupBy(F.xxhash64(*on).alias("hash")).agg(F.count("*").alias("rows"))
     hottest = counts.where(F.col("rows") > rows_per_task).orderBy(F.desc("rows")).take(MAX_HOT_KEYS)
     if not hottest:

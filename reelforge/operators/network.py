@@ -24,7 +24,7 @@ def page_rank(memberships: DataFrame, damping: float, steps: int) -> DataFrame:
 
     All start equal. The score of members without neighbours is spread over all members.
     """
-    links = stage(_weighted_links(memberships), "links")
+    links = _weighted_links(memberships)
     with (
         SpreadTable(links.drop("weight"), ["member"], spread_by=["hub"]) as by_member,
         SpreadTable(links, ["hub"], spread_by=["member"]) as by_hub,
@@ -60,16 +60,16 @@ def page_rank(memberships: DataFrame, damping: float, steps: int) -> DataFrame:
 def _weighted_links(memberships: DataFrame) -> DataFrame:
     """Links of `member`, `hub` and `weight` over which each neighbour is reached exactly once.
 
-    Every group is a hub of weight 1. That reaches a neighbour once per shared group, and a member
-    itself once per group, so hubs of negative weight take the surplus back: one for each pair
-    that shares several groups, and one for each member alone.
+    Every group is a hub of weight 1, which reaches a neighbour once per shared group. A hub of
+    negative weight for each pair that shares several groups takes the surplus back. Last, a hub
+    for each member alone cancels what all its other hubs return to the member itself.
     """
     groups = memberships.selectExpr("member", "to_json(struct(`group`)) AS hub", "1L AS weight")
     pairs = overlapping_pairs(memberships, 2).selectExpr(
         "explode(array(member_a, member_b))", "to_json(struct(member_a, member_b))", "1 - shared"
     )
-    selves = memberships.groupBy("member").agg(F.to_json(F.struct("member")), -F.count("*"))
-    return groups.union(pairs).union(selves)
+    shared = stage(groups.union(pairs), "links")
+    return shared.union(shared.groupBy("member").agg(F.to_json(F.struct("member")), -F.sum("weight")))
 
 
 def _base_scores(members: int, isolated: int, damping: float) -> Iterator[float]:

@@ -1,7 +1,7 @@
 """The DuckDB SQL that states each job's result in the plainest way, to check the job against.
 
-A `.sql` file beside a job holds one SELECT over the input tables. It may read other such files as
-if they were views, and names them in a line `-- uses: first, second`.
+A `.sql` file beside a job holds one SELECT over the input tables. `{{name}}` in it stands for the
+SELECT in the file of that name.
 """
 
 import re
@@ -20,16 +20,6 @@ def sql_names() -> set[str]:
 
 
 def job_sql(name: str) -> str:
-    """One statement for the file `name`, with all that it uses as common table expressions."""
-    steps: dict[str, str] = {}
-
-    def add(step: str) -> None:
-        text = _files()[step].read_text(encoding="utf-8")
-        for line in re.findall(r"^-- uses: (.+)$", text, re.MULTILINE):
-            for used in line.split(", "):
-                add(used)
-        steps.setdefault(step, text)
-
-    add(name)
-    definitions = ",\n".join(f"{step} AS MATERIALIZED (\n{text})" for step, text in steps.items())
-    return f"WITH {definitions}\nSELECT * FROM {name}"
+    """The statement in the file `name`, with the statements it includes filled in."""
+    text = _files()[name].read_text(encoding="utf-8")
+    return re.sub(r"\{\{(\w+)\}\}", lambda included: f"\n{job_sql(included[1])}", text)

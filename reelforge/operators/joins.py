@@ -40,11 +40,16 @@ class HotKeys:
         return F.expr(f"IF({key_hash} IN ({hashes}), {self.ways}, 1)")
 
     def salt(self, facts: DataFrame, on: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
-        """Deal the rows of hot keys over salts, in the same way when a task is retried."""
+        """Give each row of a hot key one of its salts, the same one when a task is retried."""
         if not self.hashes:
             return facts
         return facts.withColumn(_SALT, F.pmod(F.hash(*spread_by), self.ways_of(on)))
 
+    def deal(self, facts: DataFrame, on: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+        """Salt the facts and shuffle them as their join needs, into the session's full task count."""
+        tasks = shuffle_partitions(facts.sparkSession)
+        return self.salt(facts, on, spread_by).repartition(tasks, *self.join_columns(on))
+
     def copy(self, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
         """Repeat the rows of hot keys once for each salt."""
         if not self.hashes:
@@ -93,6 +98,18 @@ def join_spread(
     return salted.join(hot.copy(lookup, on), hot.join_columns(on), how).drop(_SALT)
 
 
+def join_fanning_out(
+    facts: DataFrame, others: DataFrame, on: Sequence[str], *, spread_by: Sequence[str], hot: HotKeys
+) -> DataFrame:
+    """An inner `join_spread` that gives many more rows than it reads.
+
+    Spark sizes tasks by what they read, so here their number is fixed instead.
+    """
+    _check_join(facts, others, on, "inner")
+    dealt = hot.deal(facts, on, spread_by)
+    return dealt.join(hot.copy(others, on).hint("merge"), hot.join_columns(on)).drop(_SALT)
+
+
 class SpreadTable:
     """Facts that are salted, shuffled and cached once, to be joined in every step of a loop.
 
@@ -103,9 +120,7 @@ class SpreadTable:
     def __init__(self, facts: DataFrame, on: Sequence[str], *, spread_by: Sequence[str]):
         self._on = on
         self._hot = find_hot_keys(facts, on)
-        self._facts = self._hot.salt(facts, on, spread_by).repartition(
-            shuffle_partitions(facts.sparkSession), *self._hot.join_columns(on)
-        )
+        self._facts = self._hot.deal(facts, on, spread_by)
 
     def __enter__(self) -> Self:
         # Spark relies on the partitioning of a cached table only once the cache is filled.

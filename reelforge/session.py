@@ -9,8 +9,11 @@ from pyspark.sql import SparkSession
 
 _SETTINGS = {
     "spark.ui.enabled": "false",
-    # Recording the Python call site of every column triples the time it takes to build a plan.
+    # Recording the Python call site of every column slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Lets the steps of a loop share their generated code, which is then compiled only once.
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Keeps sketches over a few hundred groups in a hash table instead of sorting their input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
 }

@@ -29,6 +29,7 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(home / "checkpoints"),
             "spark.sql.warehouse.dir": str(home / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.maxMetadataStringLength": "1000",
             # Far from UTC, so that a result that depends on the session's zone fails its test.
             "spark.sql.session.timeZone": "Pacific/Auckland",
         },

@@ -1,5 +1,6 @@
 """Building small input tables, and comparing results."""
 
+import contextlib
 import csv
 import io
 import json
@@ -9,6 +10,8 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from reelforge.sources import tables
 from reelforge.sql import job_sql
@@ -136,3 +139,23 @@ def _same(found, wanted):
 def _sort_key(row):
     exact = [(value is not None, repr(value)) for value in row if not isinstance(value, float)]
     return exact, [f"{value + 0.0:.6e}" for value in row if isinstance(value, float)]
+
+
+def frame(spark, rows, schema):
+    """A DataFrame of tuples that, unlike one made from a list, needs no Python worker to read."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    records = [dict(zip(arrow_schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, arrow_schema), schema)
+
+
+def evaluate(spark, function, inputs, kind="string"):
+    """`function` applied to a column with the values `inputs`, as a list in the same order."""
+    values = frame(spark, enumerate(inputs), f"place int, value {kind}")
+    return [row[1] for row in sorted(values.select("place", function(values.value)).collect())]
+
+
+def plan_of(df):
+    """The text of a DataFrame's physical plan."""
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        df.explain("formatted")
+    return text.getvalue()

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelforge.functions.casts import to_date, to_flag, to_integer, to_number
-from reelforge.functions.json_values import as_string
+from reelforge.functions.json_values import as_string, from_python_literal
 from reelforge.operators.dedup import keep_first
 from reelforge.operators.profiling import audit_conversions
 
@@ -83,7 +83,7 @@ def listed_names(field: str) -> Column:
 
     A text that is cut or malformed gives null as a whole.
     """
-    objects = F.from_json(field, "array<struct<name:variant>>", {"allowSingleQuotes": "true"})
+    objects = from_python_literal(F.col(field), "array<struct<name:variant>>")
     return F.transform(objects, lambda entry: as_string(entry["name"]))
 
 

@@ -91,15 +91,19 @@ def hot_film_ids(metadata: DataFrame) -> HotKeys:
 
 
 def attach_counts(
-    movies: DataFrame, counts: DataFrame, row_id: str, hot: HotKeys | None = None
+    movies: DataFrame,
+    counts: DataFrame,
+    row_id: str,
+    hot: HotKeys | None = None,
+    key: str = "kaggle_id",
 ) -> DataFrame:
-    """Add to each movie the counts of its film, 0 where it has none.
+    """Add to each movie the counts of the film in its column `key`, 0 where there are none.
 
     `counts` has one row per `movie_id`, and `row_id` names a column that tells movies apart.
     """
-    counts = counts.withColumnRenamed("movie_id", "kaggle_id")
-    joined = join_spread(movies, counts, ["kaggle_id"], spread_by=[row_id], how="left", hot=hot)
-    filled = [f"coalesce({name}, 0) AS {name}" for name in counts.columns if name != "kaggle_id"]
+    counts = counts.withColumnRenamed("movie_id", key)
+    joined = join_spread(movies, counts, [key], spread_by=[row_id], how="left", hot=hot)
+    filled = [f"coalesce({name}, 0) AS {name}" for name in counts.columns if name != key]
     return joined.selectExpr(*movies.columns, *filled)
 
 

@@ -30,9 +30,14 @@ def text_to_date(text: Column) -> Column:
 
     The forms know only days from the 10th on, so 'July 4, 1990' is read as the year 1990.
     """
+    return token_to_date(date_token(text))
+
+
+def token_to_date(token: Column) -> Column:
+    """The date of a token such as 'July 11, 1990', '1990/07/11', 'July 1990' or '1990'."""
     # Each form is rewritten to year[-month[-day]], which Spark casts to a date.
-    token = F.regexp_replace(date_token(text), unicode_pattern(r"^(\d{4}).(..).(..)"), "$1-$2-$3")
-    token = F.regexp_replace(token, unicode_pattern(r"^(\D+)\s(\d\d),\s(\d+)"), "$3-$1-$2")
+    token = F.regexp_replace(token, unicode_pattern(r"^(\d{4}).(..).(..)"), "$1-$2-$3")
+    token = F.regexp_replace(token, unicode_pattern(r"^(\D+)\s(\d+),\s(\d+)"), "$3-$1-$2")
     token = F.regexp_replace(token, unicode_pattern(r"^(\D+)\s(\d+)"), "$2-$1")
     for number, month in enumerate(MONTHS.split("|"), start=1):
         token = F.replace(token, F.lit(month), F.lit(str(number)))

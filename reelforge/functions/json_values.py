@@ -14,6 +14,8 @@ from reelforge.functions.columns import bind, string_array
 RECORD_TYPE = "map<string,variant>"
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_LENIENT_JSON = {"allowSingleQuotes": "true", "allowUnquotedControlChars": "true"}
+_PYTHON_STRING = "|".join(rf"{quote}(?:[^{quote}\\]++|\\.)*+{quote}" for quote in "'\"")
 
 # Spark stops reading after the first JSON value and ignores what follows. A text is therefore
 # parsed as `[<text>,<marker>]`: it is one whole value exactly if the marker comes out second.
@@ -60,6 +62,16 @@ def _last_value_wins(record: Column) -> Column:
     return F.when(has_repeats, F.map_from_entries(last_entries)).otherwise(record)
 
 
+def from_python_literal(text: Column, schema: str) -> Column:
+    """Parse lists and dictionaries as Python prints them. A cut text gives null.
+
+    Apart from single quotes, they differ from JSON in `None` and in two-digit escapes.
+    """
+    text = F.regexp_replace(text, rf"\G((?:[^'\"N]++|{_PYTHON_STRING})*+)None", "$1null")
+    text = F.regexp_replace(text, r"\G((?:[^\\]++|\\[^x])*+)\\x", r"$1\\u00")
+    return F.from_json(text, schema, _LENIENT_JSON)
+
+
 def first_present(record: Column, keys: Sequence[str]) -> Column:
     """The value of the first of `keys` that the record has, even if that value is JSON null."""
     values = [record[key] for key in keys]

@@ -27,6 +27,7 @@ from reelforge.plans.movies.audits import (
     id_collisions,
     join_coverage,
     load_row_funnel,
+    movie_figure_sources,
     movie_value_counts,
     orphan_ratings,
     source_conflict_report,
@@ -53,6 +54,11 @@ from reelforge.plans.pages.exploration import (
     tabulate_wiki_records,
     wiki_key_inventory,
 )
+from reelforge.plans.pages.losses import (
+    gaps_fillable_from_repeats,
+    misread_page_values,
+    overruled_alias_values,
+)
 from reelforge.plans.pages.parsing import (
     money_form_coverage,
     parse_box_office,
@@ -119,6 +125,7 @@ JOBS = {
         constant_columns,
         movie_value_counts,
         source_conflict_report,
+        movie_figure_sources,
         suspect_matches,
         join_coverage,
         id_collisions,
@@ -144,6 +151,9 @@ JOBS = {
         pages_with_arabic_title,
         tabulate_wiki_records,
         approx_key_cardinality,
+        misread_page_values,
+        overruled_alias_values,
+        gaps_fillable_from_repeats,
         parse_box_office,
         parse_budget,
         parse_release_date,

@@ -19,10 +19,16 @@ _DRAWS_PER_RANGE = 8
 
 
 def with_position(df: DataFrame, order: Sequence[str], name: str = "position") -> DataFrame:
-    """Number the rows from 0, without gaps, ascending by the columns `order`.
+    """Number the rows from 0, without gaps, ascending by the unique key `order`.
 
-    Those columns are read several times, so `df` should be a stored or staged table.
+    The key is read several times, so `df` should be a stored or staged table. A whole-number key
+    that turns out to have no gaps is only shifted, which spares the table its shuffle.
     """
+    if [dict(df.dtypes)[column] for column in order] == ["bigint"]:
+        key = F.col(order[0])
+        rows, keys, least, most = df.agg(F.count("*"), F.count(key), F.min(key), F.max(key)).first()
+        if keys and rows == keys == most - least + 1:
+            return df.withColumn(name, key - least)
     ranged = _with_carry(_with_range(df, order), F.count("*"), F.sum)
     within_range = F.row_number().over(Window.partitionBy("_range").orderBy(*order)) - 1
     position = F.coalesce("_carry", F.lit(0)) + within_range

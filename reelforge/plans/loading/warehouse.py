@@ -52,8 +52,10 @@ def load(
 ) -> Warehouse:
     """Clean and merge page records and raw metadata, and replace `movies` and `ratings`.
 
-    Each input has an `ord` that sorts in file order. With `ratings_limit`, only that many of the
-    first ratings are loaded. Values that do not convert are reported and do not stop the load.
+    Each input has a unique `ord` that sorts in file order. Pages have either their text, as
+    `page_json`, or a parsed `record`. With `ratings_limit`, only that many of the first ratings
+    are loaded. Values that do not convert are reported and do not stop the load.
+
     The movies are computed before either table is touched, and both tables are replaced whole,
     so a load that was stopped is simply run again.
     """
@@ -63,6 +65,8 @@ def load(
     log.info("Rows read: %s", rows_read)
     failed_conversions = report_conversions(conversion_report(metadata))
 
+    if "page_json" in pages.columns:
+        pages = parse_records(pages, "page_json")
     file_order = ["ord_page", "ord_metadata"]
     merged = stage(
         movies_table(clean_pages(pages), typed_metadata(metadata), "video", *file_order), "movies"
@@ -89,7 +93,7 @@ def load_tables(
 
     Raises `SourceError` or `TargetError` before any work if one of the four is not usable.
     """
-    pages = parse_records(WIKI_RECORDS.read_path(spark, pages_path), "page_json")
+    pages = WIKI_RECORDS.read_path(spark, pages_path)
     metadata = FILM_METADATA.read_path(spark, metadata_path)
     ratings = FILM_RATINGS.read_path(spark, ratings_path)
     return load(pages, metadata, ratings, resolve_target(spark, target), ratings_limit)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from reelforge.catalog.metadata import typed_metadata
 from reelforge.catalog.movies import ZERO_FILLED, merge_sources, movies_table
 from reelforge.catalog.pages import film_pages, page_column, verdict
+from reelforge.functions.columns import fill_zero
 from reelforge.functions.identifiers import full_title_id, title_id
 from reelforge.operators.joins import join_spread
 from reelforge.operators.pivot import aggregate_rows, stack_totals
@@ -64,6 +65,33 @@ def _compare(metadata: Column, page: Column, agree: Column, fills: Column) -> di
     }
 
 
+def movie_figure_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace each movie's runtime, budget and revenue back to the `source` that it came from.
+
+    That is 'metadata', 'page', or 'none' for a null. A null beside a `page_value` is a figure that
+    was lost because the metadata's was missing rather than 0.
+    """
+
+    def trace(field: str) -> Column:
+        metadata, page = (F.col(name).cast("double") for name in ZERO_FILLED[field])
+        value = fill_zero(metadata, page)
+        source = F.when(value.isNull(), "none").when(metadata == 0, "page").otherwise("metadata")
+        return F.struct(
+            F.lit(field).alias("field"),
+            metadata.alias("metadata_value"),
+            page.alias("page_value"),
+            value.alias("value"),
+            source.alias("source"),
+        )
+
+    return merge_sources(*cleaned_sources(spark, data_dir)).select(
+        F.col("ord_metadata").alias("metadata_ord"),
+        F.col("ord_page").alias("page_ord"),
+        "imdb_id",
+        F.inline(F.array(*map(trace, ZERO_FILLED))),
+    )
+
+
 def suspect_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find merged pairs whose release dates are over two years apart, a sign of a wrong link."""
     pairs = merge_sources(*cleaned_sources(spark, data_dir)).selectExpr(

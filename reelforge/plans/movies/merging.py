@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelforge.catalog.metadata import first_per_film, typed_metadata
-from reelforge.catalog.movies import hot_film_ids, movies_table, with_histogram
+from reelforge.catalog.movies import (
+    hot_film_ids,
+    merge_sources,
+    movies_table,
+    settle,
+    with_histogram,
+)
 from reelforge.catalog.pages import clean_pages
 from reelforge.sources.page_files import scraped_pages
 from reelforge.sources.tables import FILM_METADATA, FILM_RATINGS
@@ -21,13 +27,13 @@ def one_movie_per_film(spark: SparkSession, data_dir: str) -> DataFrame:
     return movies_table(pages, first_per_film(metadata))
 
 
-def build_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_movies(spark: SparkSession, data_dir: str, match_nulls: bool = False) -> DataFrame:
     """Merge pages with metadata on the title id into the 31-column movies table.
 
     The metadata wins wherever both have a value, except that a runtime, budget or revenue of 0
-    is replaced by the page's.
+    is replaced by the page's. Rows without a title id match nothing, unless `match_nulls` is set.
     """
-    return movies_table(*cleaned_sources(spark, data_dir))
+    return settle(merge_sources(*cleaned_sources(spark, data_dir), match_nulls))
 
 
 def movies_with_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,9 +74,10 @@ def peek_wiki_records(
         "slice": slice_rows(order, "ord", slice_start, slice_start + count),
     }
     labelled = [rows.withColumn("section", F.lit(name)) for name, rows in sections.items()]
-    # At most 3 * count rows, chosen from `ord` alone so that no page text is sorted or shuffled.
-    chosen = F.broadcast(reduce(DataFrame.unionByName, labelled))
-    return raw.join(chosen, "ord").select("section", "position", "ord", "page_json")
+    # At most 3 * count rows are chosen from `ord` alone. Only their row groups are read in full.
+    chosen = stage(reduce(DataFrame.unionByName, labelled), "chosen")
+    texts = raw.where(F.col("ord").isin([row.ord for row in chosen.collect()]))
+    return texts.join(chosen, "ord").select("section", "position", "ord", "page_json")
 
 
 def pages_with_arabic_title(spark: SparkSession, data_dir: str, key: str = "Arabic") -> DataFrame:

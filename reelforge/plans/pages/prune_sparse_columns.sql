@@ -1,23 +1,12 @@
 WITH kept AS ({{dedup_wiki_films}}),
-spellings (keys) AS (VALUES
-  (['Written by', 'Story by', 'Screenplay by', 'Screen story by', 'Adaptation by', 'Writer(s)']),
-  (['Released', 'Release Date', 'Original release', 'Release date']),
-  (['Theme music composer', 'Music by', 'Composer(s)']),
-  (['Producer', 'Produced by', 'Producer(s)']),
-  (['Productioncompany ', 'Productioncompanies ', 'Production company(s)']),
-  (['Country of origin', 'Country']),
-  (['Directed by', 'Director']),
-  (['Distributed by', 'Distributor']),
-  (['Edited by', 'Editor(s)']),
-  (['Length', 'Running time'])
-), entries AS (
+entries AS (
   SELECT *, key_name IN ({{title_keys}}) AS is_title
   FROM ({{page_entries}}) SEMI JOIN kept USING (ord)
 ), cells AS (
   SELECT ord, CASE WHEN is_title THEN 'alt_titles' ELSE coalesce(keys[-1], key_name) END AS name,
     arg_min(is_title OR items IS NOT NULL, coalesce(list_position(keys, key_name), -is_title::INT))
       AS is_filled
-  FROM entries LEFT JOIN spellings ON list_contains(keys, key_name)
+  FROM entries LEFT JOIN ({{field_keys}}) ON list_contains(keys, key_name)
   WHERE key_name <> 'imdb_id'
   GROUP BY ALL
   UNION ALL SELECT ord, 'imdb_id', imdb_id IS NOT NULL FROM kept

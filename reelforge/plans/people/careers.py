@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from reelforge.catalog.credits import credits_of
 from reelforge.catalog.metadata import typed_metadata
-from reelforge.catalog.ratings import latest_ratings
-from reelforge.operators.joins import find_hot_keys, join_spread
+from reelforge.catalog.movies import attach_counts, hot_film_ids
+from reelforge.operators.joins import join_spread
 from reelforge.operators.overlap import overlapping_pairs
+from reelforge.operators.unions import union_sizes
+from reelforge.plans.ratings.summaries import current_ratings
 from reelforge.sinks.scratch import stage
 from reelforge.sources.page_files import scraped_pages
 from reelforge.sources.tables import FILM_METADATA, FILM_RATINGS
@@ -31,26 +33,30 @@ def director_track_record(spark: SparkSession, data_dir: str) -> DataFrame:
         "imdb_id", "person AS director"
     )
     metadata = typed_metadata(FILM_METADATA.read(spark, data_dir)).where("id IS NOT NULL")
+    current = stage(current_ratings(spark, data_dir).drop("rated_epoch", "versions"), "ratings")
+    totals = current.groupBy("movie_id").agg(
+        F.count("*").alias("ratings"), F.sum("rating").alias("stars")
+    )
     films = stage(
         join_spread(metadata, directed, ["imdb_id"], spread_by=["ord"])
         .groupBy("director", F.col("id").alias("movie_id"))
-        .agg(F.min("release_date").alias("earliest"), F.max("release_date").alias("latest")),
+        .agg(F.min("release_date").alias("earliest"), F.max("release_date").alias("latest"))
+        .transform(attach_counts, totals, "director", hot_film_ids(metadata), key="movie_id"),
         "directed-films",
     )
     careers = films.groupBy("director").agg(
         F.count("*").alias("films"),
         F.min("earliest").alias("first_release"),
         F.max("latest").alias("last_release"),
+        F.sum("ratings").alias("ratings"),
+        F.sum("stars").alias("stars"),
+    )
+    raters = union_sizes(
+        films.selectExpr("director AS owner", "movie_id AS `group`", "ratings AS size"),
+        current.selectExpr("movie_id AS `group`", "user_id AS member"),
     )
-    ratings = FILM_RATINGS.read(spark, data_dir)
-    hot = find_hot_keys(ratings, ["movie_id"])
-    reception = (
-        join_spread(latest_ratings(ratings), films, ["movie_id"], spread_by=["user_id"], hot=hot)
-        .groupBy("director")
-        .agg(
-            F.count("*").alias("ratings"),
-            F.count_distinct("user_id").alias("raters"),
-            F.avg("rating").alias("mean_rating"),
-        )
+    return (
+        careers.join(raters.toDF("director", "raters"), "director")
+        .withColumn("mean_rating", F.try_divide("stars", "ratings"))
+        .drop("stars")
     )
-    return careers.join(reception, "director", "left").fillna(0, ["ratings", "raters"])

@@ -45,12 +45,10 @@ class _CommitFolders:
         names = filesystem.child_names(self.spark, self.path)
         found = filter(None, (re.fullmatch(r"(\d+)-([a-z]+)", name) for name in names))
         commits = sorted(_Commit(int(m[1]), m[2], f"{self.path}/{m[0]}") for m in found)
-        return [
-            commit
-            for commit in commits
-            if (before is None or commit.number < before)
-            and filesystem.exists(self.spark, f"{commit.path}/_SUCCESS")
-        ]
+        # Commits follow one another, so all but the last are known to have finished.
+        if commits and not filesystem.exists(self.spark, f"{commits[-1].path}/_SUCCESS"):
+            commits.pop()
+        return [commit for commit in commits if before is None or commit.number < before]
 
     def _write(self, rows: DataFrame, number: int, kind: str) -> _Commit:
         commit = _Commit(number, kind, f"{self.path}/{number:08d}-{kind}")

@@ -30,8 +30,9 @@ def page_rows(parsed_files: DataFrame) -> DataFrame:
 
 
 def read_page_lines(spark: SparkSession, path: str) -> DataFrame:
-    """`ord` and `record` of JSON Lines files, which unlike arrays are read in parallel splits."""
-    return parse_records(read_lines(spark, path).where(F.col("raw_line").rlike(r"\S")), "raw_line")
+    """`ord` and `page_json` of JSON Lines files, which unlike arrays can be read in splits."""
+    lines = read_lines(spark, path).toDF("ord", "page_json")
+    return lines.where(F.col("page_json").rlike(r"\S"))
 
 
 def scraped_pages(spark: SparkSession, data_dir: str) -> DataFrame:

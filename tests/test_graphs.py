@@ -11,6 +11,7 @@ from reelforge.operators.itemsets import frequent_itemsets
 from reelforge.operators.near_match import index_keys, probe_keys
 from reelforge.operators.network import hops_from, page_rank
 from reelforge.operators.overlap import overlapping_pairs
+from reelforge.operators.unions import union_sizes
 from tests.support import assert_rows, frame
 
 
@@ -42,6 +43,15 @@ def test_huge_groups_are_counted_without_being_paired_up(spark):
     assert_rows(overlapping_pairs(table, 3), expected)
 
 
+def test_a_huge_group_in_many_unions_is_never_listed_for_them(spark):
+    huge = spark.range(200_000).selectExpr("id AS member", "-1L AS `group`")
+    table = huge.union(memberships(spark, [[5, -7], [-7, -8, 9]]))
+    holdings = spark.range(50_000).selectExpr("id AS owner", "-1L AS `group`", "200000L AS size")
+    small = frame(spark, [(0, 0, 2), (0, 1, 3), (-1, 0, 2), (-1, 1, 3)], "a long, b long, c long")
+    sizes = union_sizes(holdings.union(small), table)
+    assert_rows(sizes.groupBy("members").count(), [(4, 1), (200_000, 49_999), (200_002, 1)])
+
+
 def test_page_rank_counts_a_neighbour_once_and_spreads_isolated_scores(spark, low_hot_key_threshold):
     groups = [*random_groups(4)[2:], [100], [101], [101], [102, 103], [102, 103], [102, 103]]
     neighbours = defaultdict(set)

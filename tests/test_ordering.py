@@ -7,7 +7,7 @@ import statistics
 from reelforge.operators.ordering import exact_median, with_position, with_running_max
 from reelforge.operators.sessions import merge_sessions
 from reelforge.plans.ratings.quality import late_ratings_report
-from tests.support import assert_rows, frame, write_tables
+from tests.support import assert_rows, frame, plan_of, write_tables
 
 
 def test_positions_have_no_gaps_however_the_keys_are_spaced(spark):
@@ -16,6 +16,12 @@ def test_positions_have_no_gaps_however_the_keys_are_spaced(spark):
     assert_rows(with_position(shuffled.repartition(5), ["key"]), zip(keys, itertools.count()))
 
 
+def test_keys_without_gaps_are_numbered_without_a_shuffle(spark):
+    numbered = with_position(spark.range(2**40 + 99, 2**40 - 1, -1), ["id"])
+    assert "Exchange" not in plan_of(numbered)
+    assert_rows(numbered, [(2**40 + position, position) for position in range(100)])
+
+
 def test_texts_are_ordered_by_code_point_with_null_first(spark):
     names = [None, "", "B", "a", 'quote"', "é", "Ａ", "\U00020000"]
     rows = [(name, number) for name in names for number in range(40)]

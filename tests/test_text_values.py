@@ -6,8 +6,10 @@ import pytest
 
 from reelforge.catalog.pages import TEXT_PARSERS
 from reelforge.functions import casts
+from reelforge.functions.careful_readings import careful_date, careful_dollars, careful_minutes
 from reelforge.functions.dates import epoch_to_date, epoch_to_timestamp
 from reelforge.functions.identifiers import full_title_id, title_id
+from reelforge.functions.json_values import from_python_literal
 from reelforge.functions.text import title_key
 from tests.support import evaluate
 
@@ -77,6 +79,30 @@ CASES = {
             "": 0,
         },
     ),
+    "careful_dollars": (
+        careful_dollars,
+        {
+            "$500": 500,
+            "$1,234.56": 1_234.56,
+            "$1.250.000": 1_250_000,
+            "$1,200 Million": 1_200_000_000,
+            "$1.250[2] billion": 1_250_000_000,
+            "$5 million – $7 million": 7_000_000,
+            "$10 million (1990–91)": 10_000_000,
+            "£3 million": None,
+        },
+    ),
+    "careful_date": (
+        careful_date,
+        {
+            **dict.fromkeys(["July 4, 1990", "4 July 1990", "1990.07.04"], date(1990, 7, 4)),
+            "31 June 1990": None,
+        },
+    ),
+    "careful_minutes": (
+        careful_minutes,
+        {"1 hour, 42 minutes": 102, "1.5 hours": 90, "102 Minutes": 102, "unknown": None},
+    ),
     "integer": (
         casts.to_integer,
         {" 12 ": 12, "+8": 8, str(-(2**63)): -(2**63), str(2**63): None, "7.0": None, "\t1": None},
@@ -102,6 +128,17 @@ def test_text_gives_its_value_and_null_gives_null(spark, name):
     assert dict(zip(texts, evaluate(spark, function, texts))) == {**expected, None: None}
 
 
+def test_lists_are_read_as_python_prints_them(spark):
+    names = ["None", "d'Or, \"Ltd\"", "no\xa0break", "back\\xa0", "語", None]
+    printed = repr([{"poster": None, "name": name} for name in names])
+    parsed = evaluate(
+        spark,
+        lambda text: from_python_literal(text, "array<struct<name:string>>")["name"],
+        [printed, printed[:-1], ""],
+    )
+    assert parsed == [names, None, None]
+
+
 def test_only_the_exact_word_sets_a_flag(spark):
     flags = evaluate(spark, casts.to_flag, ["True", "False", "true", "yes", None])
     assert flags == [True, False, False, False, False]

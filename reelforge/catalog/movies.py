@@ -1,4 +1,4 @@
-"""The movies table: cleaned pages merged with typed metadata, and their competing values settled."""
+"""The movies table: cleaned pages merged with typed metadata, their competing values settled."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

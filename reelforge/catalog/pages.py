@@ -156,13 +156,13 @@ def clean_pages(pages: DataFrame, names: Sequence[str] = PAGE_COLUMNS) -> DataFr
 
 
 def harmonised_pages(pages: DataFrame) -> DataFrame:
-    """The pages that `clean_pages` keeps, as whole records with titles folded and aliases merged."""
+    """The pages that `clean_pages` keeps, as records with titles folded and aliases merged."""
     kept = first_per_title(with_page_columns(film_pages(pages), ["imdb_id"]))
     return merge_aliases(fold_titles(kept))
 
 
 def first_per_title(films: DataFrame) -> DataFrame:
-    """Of the film pages with one `imdb_id`, the first in file order, and their number of `copies`."""
+    """Of the film pages with one `imdb_id`, the first in file order, and the number of `copies`."""
     return keep_first(films, ["imdb_id"], ["ord"], copies=F.count("*"))
 
 

@@ -58,7 +58,7 @@ def parse_arguments(arguments: Sequence[str] | None) -> argparse.Namespace:
         help="pages as JSON arrays or JSON Lines with the rest as CSV, or three Parquet tables",
     )
     load.add_argument("--target", required=True, help="a folder, or a URL that starts with jdbc:")
-    load.add_argument("--jdbc-options", type=Path, help="JSON file with user, password and the like")
+    load.add_argument("--jdbc-options", type=Path, help="JSON file with user, password and so on")
     load.add_argument("--ratings-limit", type=int, help="load only the first ratings, as a trial")
 
     run = commands.add_parser("run", help="run one job on a data folder")

@@ -8,7 +8,7 @@ _BUCKET_BITS = 14
 
 
 def distinct_sketch(values: Column) -> Column:
-    """A HyperLogLog sketch of the distinct non-null values. `hll_union_agg` merges such sketches."""
+    """A HyperLogLog sketch of the distinct non-null values, which `hll_union_agg` can merge."""
     return F.hll_sketch_agg(values, _BUCKET_BITS)
 
 

@@ -67,7 +67,7 @@ def _choose_representatives(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _contract(edges: DataFrame, merged: DataFrame) -> DataFrame:
-    """The edges between representatives. Both ends have the same hot nodes, as edges go both ways."""
+    """The edges between representatives. As edges go both ways, both ends share their hot nodes."""
     hot = find_hot_keys(edges, ["node"])
     edges = edges.where(F.col("node") < F.col("other"))
     for end in ("node", "other"):

@@ -14,7 +14,8 @@ def versions_of(observations: DataFrame, key: str, time: str, tracked: Sequence[
     """
     in_time_order = Window.partitionBy(key).orderBy(time)
     values = F.struct(*tracked)
-    compared = observations.withColumn("is_new", ~values.eqNullSafe(F.lag(values).over(in_time_order)))
+    is_new = ~values.eqNullSafe(F.lag(values).over(in_time_order))
+    compared = observations.withColumn("is_new", is_new)
     return compared.where("is_new").select(
         key,
         F.row_number().over(in_time_order).cast("bigint").alias("version"),

@@ -39,7 +39,8 @@ def frequent_itemsets(contents: DataFrame, min_baskets: int) -> DataFrame:
 
 def _frequent_pairs(contents: DataFrame, min_baskets: int) -> DataFrame:
     """The frequent pairs as a `rarer` and a commoner `item`, so that common items extend to few."""
-    pairs = overlapping_pairs(contents.selectExpr("item AS member", "basket AS `group`"), min_baskets)
+    memberships = contents.selectExpr("item AS member", "basket AS `group`")
+    pairs = overlapping_pairs(memberships, min_baskets)
     return pairs.selectExpr(
         "IF(groups_a <= groups_b, member_a, member_b) AS rarer",
         "IF(groups_a <= groups_b, member_b, member_a) AS item",
@@ -48,7 +49,7 @@ def _frequent_pairs(contents: DataFrame, min_baskets: int) -> DataFrame:
 
 
 def _extensions(level: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The sets one item larger whose new item is frequent with both the prefix and the last item."""
+    """The sets one item larger whose new item is frequent with the prefix and the last item."""
     sets = level.selectExpr("prefix", "item AS rarer")
     extended = join_spread(sets, pairs.select("rarer", "item"), ["rarer"], spread_by=["prefix"])
     viable = extended.join(level, ["prefix", "item"], "left_semi")

@@ -46,7 +46,7 @@ class HotKeys:
         return facts.withColumn(_SALT, F.pmod(F.hash(*spread_by), self.ways_of(on)))
 
     def deal(self, facts: DataFrame, on: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
-        """Salt the facts and shuffle them as their join needs, into the session's full task count."""
+        """Salt the facts and shuffle them as their join needs, into a fixed number of tasks."""
         tasks = shuffle_partitions(facts.sparkSession)
         return self.salt(facts, on, spread_by).repartition(tasks, *self.join_columns(on))
 
@@ -99,7 +99,12 @@ def join_spread(
 
 
 def join_fanning_out(
-    facts: DataFrame, others: DataFrame, on: Sequence[str], *, spread_by: Sequence[str], hot: HotKeys
+    facts: DataFrame,
+    others: DataFrame,
+    on: Sequence[str],
+    *,
+    spread_by: Sequence[str],
+    hot: HotKeys,
 ) -> DataFrame:
     """An inner `join_spread` that gives many more rows than it reads.
 

@@ -69,11 +69,12 @@ def _weighted_links(memberships: DataFrame) -> DataFrame:
         "explode(array(member_a, member_b))", "to_json(struct(member_a, member_b))", "1 - shared"
     )
     shared = stage(groups.union(pairs), "links")
-    return shared.union(shared.groupBy("member").agg(F.to_json(F.struct("member")), -F.sum("weight")))
+    selves = shared.groupBy("member").agg(F.to_json(F.struct("member")), -F.sum("weight"))
+    return shared.union(selves)
 
 
 def _base_scores(members: int, isolated: int, damping: float) -> Iterator[float]:
-    """What every member gets in each step apart from its neighbours: all that an isolated one has."""
+    """Step by step, the score of an isolated member, which every other member gets as well."""
     score = 1 / members
     while True:
         yield score

@@ -40,7 +40,9 @@ def pivot_counts(counts: DataFrame, index: str, column: str, count: str, prefix:
     return filled.toDF(index, *[f"{prefix}{value}" for value in values])
 
 
-def aggregate_rows(df: DataFrame, label: str, rows: Mapping[str, Mapping[str, Column]]) -> DataFrame:
+def aggregate_rows(
+    df: DataFrame, label: str, rows: Mapping[str, Mapping[str, Column]]
+) -> DataFrame:
     """A report with a fixed set of rows, computed in one pass and complete even for no input.
 
     `rows` maps the value of column `label` to that row's aggregates, by column name.

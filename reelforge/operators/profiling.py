@@ -100,7 +100,7 @@ def distinct_counts(df: DataFrame) -> DataFrame:
 def audit_conversions(
     df: DataFrame, conversions: Mapping[str, Callable[[Column], Column]], order: str
 ) -> DataFrame:
-    """Per text column, how many cells are `missing`, `failed` or `converted`, and the first failure.
+    """Per text column, its `missing`, `failed` and `converted` cells, and the first to fail.
 
     A conversion fails where it gives null for a cell that is not null.
     """

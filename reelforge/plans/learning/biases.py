@@ -67,7 +67,7 @@ def fit_biases(ratings: DataFrame, sweeps: int, film_prior: float, user_prior: f
 
 
 def rating_bias_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each film's mean as an average user would rate it, and each user's for an average film."""
+    """Give each film's mean from an average user, and each user's mean for an average film."""
     current = stage(current_ratings(spark, data_dir).drop("rated_epoch", "versions"), "ratings")
     model = fit_biases(current, sweeps=10, film_prior=10, user_prior=5)
     films = model.films.selectExpr("'film' AS kind", "movie_id AS entity_id", "ratings", "bias")

@@ -71,14 +71,18 @@ def predict_missing_genre(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(F.col("movie_id").alias("id"), _subset(is_known, is_recent), "genre", "words"),
         "described-films",
     )
-    hasher = HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_BUCKETS, binary=True)
+    hasher = HashingTF(
+        inputCol="words", outputCol="features", numFeatures=_WORD_BUCKETS, binary=True
+    )
     described = hasher.transform(films)
-    training, others = described.where("subset = 'training'"), described.where("subset != 'training'")
+    training = described.where("subset = 'training'")
+    others = described.where("subset != 'training'")
 
     predicted_genre = F.lit(None).cast("string")
     if genres := column_values(training, "genre"):
         label = F.array_position(string_array(genres), F.col("genre")) - 1
-        others = NaiveBayes(smoothing=0.1).fit(training.withColumn("label", label)).transform(others)
+        model = NaiveBayes(smoothing=0.1).fit(training.withColumn("label", label))
+        others = model.transform(others)
         predicted_genre = F.get(string_array(genres), F.col("prediction").cast("int"))
     return others.select("id", "subset", "genre", predicted_genre.alias("predicted_genre"))
 

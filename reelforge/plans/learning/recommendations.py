@@ -85,8 +85,10 @@ def _tastes(training: DataFrame, lists: DataFrame) -> DataFrame:
     # A user has one row per shelf, and the row of all films holds the totals.
     user = Window.partitionBy("user_id")
     own = F.when(F.col("shelf") != _ALL_FILMS, F.col("rated") / F.col("picks")).otherwise(0)
-    weight = (own + PRIOR_PICKS / F.max("picks").over(user)) / (F.max("rated").over(user) + PRIOR_PICKS)
-    return join_spread(counts, extents, ["shelf"], spread_by=["user_id"]).withColumn("weight", weight)
+    prior = PRIOR_PICKS / F.max("picks").over(user)
+    weight = (own + prior) / (F.max("rated").over(user) + PRIOR_PICKS)
+    placed = join_spread(counts, extents, ["shelf"], spread_by=["user_id"])
+    return placed.withColumn("weight", weight)
 
 
 def _positions_to_try(tastes: DataFrame, places: int) -> DataFrame:

@@ -22,7 +22,8 @@ def cluster_rater_tastes(spark: SparkSession, data_dir: str, segments: int = 8)
     """
     genres = film_genres(FILM_METADATA.read(spark, data_dir)).where(F.size("genres") > 0)
     mixes = genre_mixes(FILM_RATINGS.read(spark, data_dir), stage(genres, "film-genres"))
-    return segment_mixes(stage(mixes, "genre-mixes"), segments).select("user_id", "films", "segment")
+    segmented = segment_mixes(stage(mixes, "genre-mixes"), segments)
+    return segmented.select("user_id", "films", "segment")
 
 
 def genre_mixes(ratings: DataFrame, genres: DataFrame) -> DataFrame:
@@ -43,7 +44,7 @@ def genre_mixes(ratings: DataFrame, genres: DataFrame) -> DataFrame:
         .withColumn("films", F.col("counts")[0])
         .where(F.col("films") >= ACTIVE_RATINGS)
     )
-    mix = F.transform(names, lambda _, index: F.zeroifnull(F.col("counts")[index + 1]) / F.col("films"))
+    mix = F.transform(names, lambda _, n: F.zeroifnull(F.col("counts")[n + 1]) / F.col("films"))
     return counts.select("user_id", "films", mix.alias("mix"))
 
 
@@ -62,7 +63,9 @@ def segment_mixes(mixes: DataFrame, segments: int) -> DataFrame:
 
 def _fill_segment(segmented: DataFrame, empty: int) -> DataFrame:
     """Give a segment that k-means left empty one mix from a segment that has several."""
-    extremes = segmented.groupBy("segment").agg(F.min("mix").alias("low"), F.max("mix").alias("high"))
+    extremes = segmented.groupBy("segment").agg(
+        F.min("mix").alias("low"), F.max("mix").alias("high")
+    )
     spare = extremes.where(F.col("low") != F.col("high")).agg(F.max("high")).first()[0]
     if spare is None:
         return segmented

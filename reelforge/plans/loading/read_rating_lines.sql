@@ -2,7 +2,7 @@ WITH lines AS (
   SELECT DISTINCT line_no, regexp_replace(raw_line, '\r$', '') AS line FROM rating_lines
 ), judged AS (
   SELECT line_no,
-    list_transform(split(line, ','), lambda field: regexp_replace(field, '^"(.*)"$', '\1')) AS fields,
+    list_transform(split(line, ','), lambda f: regexp_replace(f, '^"(.*)"$', '\1')) AS fields,
     CASE
       WHEN coalesce(line, '') = '' THEN 'blank'
       WHEN line = 'userId,movieId,rating,timestamp' THEN 'header'

@@ -21,7 +21,7 @@ def clean_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conversion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the missing, failed and converted cells of each typed column, with the first failure."""
+    """Count each typed column's missing, failed and converted cells, and show its first failure."""
     return metadata.conversion_report(FILM_METADATA.read(spark, data_dir))
 
 

@@ -1 +1,3 @@
-SELECT id AS movie_id, name AS genre, position FROM ({{unpack_metadata_lists}}) WHERE field = 'genres'
+SELECT id AS movie_id, name AS genre, position
+FROM ({{unpack_metadata_lists}})
+WHERE field = 'genres'

@@ -25,7 +25,8 @@ def match_unlinked_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = with_page_columns(scraped_pages(spark, data_dir), ["imdb_id", "title", "release_date"])
     is_unlinked = (verdict() == "no_link") | ((verdict() == "film") & F.col("imdb_id").isNull())
     unlinked = stage(_title_and_year(pages.where(is_unlinked), "ord"), "unlinked-pages")
-    known = _title_and_year(films(FILM_METADATA.read(spark, data_dir), "title", "release_date"), "id")
+    catalogue = films(FILM_METADATA.read(spark, data_dir), "title", "release_date")
+    known = _title_and_year(catalogue, "id")
 
     # One film per key and one probe per title, so recurring titles do not multiply in the join.
     index = index_keys(known, "title").groupBy("edit_key", "year").agg(F.min("id").alias("id"))
@@ -67,5 +68,9 @@ def film_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min(F.struct("source", "ord")).alias("least"), F.count("*").alias("cluster_size")
     )
     return join_spread(grouped, clusters, ["component"], spread_by=["ord"]).selectExpr(
-        "source", "ord", "least.source AS cluster_source", "least.ord AS cluster_ord", "cluster_size"
+        "source",
+        "ord",
+        "least.source AS cluster_source",
+        "least.ord AS cluster_ord",
+        "cluster_size",
     )

@@ -11,7 +11,8 @@ numbers (field, own, other) AS (
     metadata.release_date = page.release_date, false
   FROM pairs
   UNION ALL
-  SELECT 'title', metadata.title IS NOT NULL, page.title IS NOT NULL, metadata.title = page.title, false
+  SELECT 'title', metadata.title IS NOT NULL, page.title IS NOT NULL,
+    metadata.title = page.title, false
   FROM pairs
 )
 SELECT field,

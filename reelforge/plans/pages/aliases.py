@@ -35,13 +35,14 @@ def suggest(records: DataFrame, min_score: float) -> DataFrame:
     that also occur under the field. It is scaled down by `co_occurrence`, the share of the key's
     `records` that have the field as well. A key `is_new` if all its records are.
     """
-    canonical = F.map_from_arrays(string_array(CANONICAL_KEYS), string_array(CANONICAL_KEYS.values()))
+    canonical = string_map(CANONICAL_KEYS)
     fields = F.array_compact(F.transform(F.map_keys("record"), lambda key: canonical[key]))
     cells = record_cells(records.withColumn("fields", fields), "is_new", "fields")
     unknown = stage(cells.where(~F.col("key_name").isin(*KNOWN_KEYS)), "unknown-cells")
     known = cells.select(canonical[F.col("key_name")].alias("canonical_key"), "items").dropna()
 
-    evidence = _company(unknown).join(_overlap(unknown, known), ["key_name", "canonical_key"], "left")
+    pair = ["key_name", "canonical_key"]
+    evidence = _company(unknown).join(_overlap(unknown, known), pair, "left")
     resemblance = (F.col("name_similarity") + F.col("value_overlap")) / 2
     scored = evidence.select(
         "key_name",
@@ -57,7 +58,7 @@ def suggest(records: DataFrame, min_score: float) -> DataFrame:
 
 
 def _company(unknown: DataFrame) -> DataFrame:
-    """Per unknown key and each of the load's fields: the key's totals, and their `co_occurrence`."""
+    """Per unknown key and each of the load's fields: the key's totals and the `co_occurrence`."""
     every_field = string_array(keys[-1] for keys in FIELD_KEYS.values())
     together = F.array_contains("fields", F.col("canonical_key"))
     return (
@@ -73,7 +74,7 @@ def _company(unknown: DataFrame) -> DataFrame:
 
 
 def _overlap(unknown: DataFrame, known: DataFrame) -> DataFrame:
-    """Per unknown key and field, the key's `shared_items`: those the field has too, digits aside."""
+    """Per unknown key and field, the `shared_items`: those that the field has too, digits aside."""
     shapes = F.explode(F.transform("items", lambda item: digit_shape(F.trim(item)))).alias("shape")
     field_shapes = known.select("canonical_key", shapes).distinct()
     key_shapes = unknown.select("key_name", shapes).groupBy("key_name", "shape").count()

@@ -1,7 +1,8 @@
 WITH old_pages AS (SELECT map_keys(page) AS keys FROM ({{page_records}}) WHERE verdict <> 'broken'),
 new_pages AS (SELECT key_names AS keys FROM ({{delivered_page_records}})),
 counts AS (
-  SELECT key_name, count(*) FILTER (is_old) AS old_records, count(*) FILTER (NOT is_old) AS new_records
+  SELECT key_name,
+    count(*) FILTER (is_old) AS old_records, count(*) FILTER (NOT is_old) AS new_records
   FROM (
     SELECT unnest(keys) AS key_name, true AS is_old FROM old_pages
     UNION ALL SELECT unnest(keys), false FROM new_pages

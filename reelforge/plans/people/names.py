@@ -30,7 +30,8 @@ def resolve_names(credits: DataFrame) -> DataFrame:
     """
     keyed = stage(credits.withColumn("key", name_key(F.col("person"))), "keyed-credits")
     names = stage(
-        keyed.groupBy("key", F.col("person").alias("name")).agg(F.count("*").alias("credits")), "names"
+        keyed.groupBy("key", F.col("person").alias("name")).agg(F.count("*").alias("credits")),
+        "names",
     )
     people = _best_spellings(names)
     expanded = _expand_initials(keyed).join(people.toDF("full_key", "full_name"), "full_key")
@@ -51,7 +52,7 @@ def resolve_names(credits: DataFrame) -> DataFrame:
 
 
 def name_key(name: Column) -> Column:
-    """A name's words in plain lower case, without notes in brackets; the name itself if it has none."""
+    """A name's words in plain lower case, less any notes in brackets; without words, the name."""
     bare = F.regexp_replace(name, r"\[[^\[\]]*+\]|\([^()]*+\)", " ")
     return F.coalesce(F.nullif(strip_accents(F.array_join(words(bare), " ")), F.lit("")), name)
 

@@ -17,7 +17,7 @@ LATENESS = {"in_order": 0, "hour": 3_600, "day": 86_400, "month": 2_592_000}
 
 
 def ratings_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the ratings with nulls, off-scale values, repeats, unknown films or impossible times."""
+    """Count the ratings with nulls, off-scale values, repeats, unknown films or too early times."""
     ratings = FILM_RATINGS.read(spark, data_dir)
     own_values = ratings.agg(
         F.count_if(F.isnull("user_id")).alias("null_user"),

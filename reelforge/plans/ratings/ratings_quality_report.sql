@@ -1,5 +1,7 @@
 WITH checked AS (
-  SELECT user_id IS NULL AS null_user, movie_id IS NULL AS null_movie, rating IS NULL AS null_rating,
+  SELECT user_id IS NULL AS null_user,
+    movie_id IS NULL AS null_movie,
+    rating IS NULL AS null_rating,
     rated_epoch IS NULL AS null_time,
     rating * 2 NOT IN (1, 2, 3, 4, 5, 6, 7, 8, 9, 10) AS off_scale,
     r.ord > min(r.ord) OVER (PARTITION BY user_id, movie_id, rating, rated_epoch) AS repeated_line,

@@ -52,10 +52,10 @@ def rating_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     by_day = Window.partitionBy("movie_id").orderBy(F.unix_date("rating_day"))
     prior = F.coalesce(F.sum("ratings").over(by_day.rangeBetween(-PRIOR_DAYS, -1)), F.lit(0))
-    ratings = F.col("ratings")
+    film_day, ratings = ["movie_id", "rating_day"], F.col("ratings")
     return (
         days.withColumn("prior_ratings", prior)
         .where(ratings >= SPIKE_RATINGS)
         .where(PRIOR_DAYS * ratings > SPIKE_FACTOR * F.col("prior_ratings"))
-        .select("movie_id", "rating_day", "ratings", "prior_ratings", "mean_rating", "extreme_share")
+        .select(*film_day, "ratings", "prior_ratings", "mean_rating", "extreme_share")
     )

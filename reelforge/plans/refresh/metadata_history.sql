@@ -4,7 +4,8 @@ WITH observed AS (
   QUALIFY ord = max(ord) OVER (PARTITION BY id, exported_at)
 ), opening AS (
   FROM observed
-  QUALIFY tracked IS DISTINCT FROM lag(tracked) OVER (PARTITION BY id ORDER BY exported_at NULLS FIRST)
+  QUALIFY tracked IS DISTINCT FROM
+    lag(tracked) OVER (PARTITION BY id ORDER BY exported_at NULLS FIRST)
 )
 SELECT id, row_number() OVER in_time AS version, tracked.*, exported_at AS valid_from,
   lead(exported_at) OVER in_time AS valid_to

@@ -17,7 +17,7 @@ from reelforge.sources.tables import EXPORT_ORDER, FILM_METADATA
 
 
 def refresh_movies(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Bring table `movies` up to date with all deliveries, writing only the rows that change.
+    """Bring table `current_movies` up to date with all deliveries, writing only what changes.
 
     A re-scrape can hand a title id from one page to another, or end a match, so the merge is
     redone over the refreshed sources and its differences from the stored table are applied as
@@ -28,7 +28,8 @@ def refresh_movies(spark: SparkSession, data_dir: str, target: str | None = None
     starting = _movies(scraped, metadata)
     # The starting table may repeat a film id, so rows are also told apart by their metadata row.
     keys = ["kaggle_id", "ord_metadata"]
-    table = KeyedTable(spark, folder_target(spark, target).table_path("movies"), starting.schema, keys)
+    path = folder_target(spark, target).table_path("current_movies")
+    table = KeyedTable(spark, path, starting.schema, keys)
     table.start_with(starting)
 
     rescraped = stage(_typed(pages.newest_per_url(delivered_pages(spark, data_dir))), "new-pages")
@@ -54,6 +55,7 @@ def _replace_pages(scraped: DataFrame, rescraped: DataFrame) -> DataFrame:
         scraped, rescraped.select("url"), ["url"], spread_by=["ord"], how="left_anti"
     )
     places = scraped.groupBy("url").agg(F.min("ord").alias("ord"))
-    combined = untouched.unionByName(rescraped.join(places, "url", "left"), allowMissingColumns=True)
+    placed = rescraped.join(places, "url", "left")
+    combined = untouched.unionByName(placed, allowMissingColumns=True)
     order = F.struct(F.col("ord").isNull().alias("is_new"), "ord", "file_no", "position")
     return combined.withColumn("ord", order).drop(*EXPORT_ORDER)

@@ -51,4 +51,5 @@ def refresh_rating_histogram(
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The well-formed lines, with their copies."""
-    return accepted_lines(parse_rating_lines(RATING_LINES.read(spark, data_dir).drop("received_at")))
+    lines = RATING_LINES.read(spark, data_dir).drop("received_at")
+    return accepted_lines(parse_rating_lines(lines))

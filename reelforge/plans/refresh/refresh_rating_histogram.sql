@@ -5,4 +5,5 @@ growth AS (
   FROM both_inputs
   GROUP BY movie_id
 )
-FROM (WITH film_ratings AS (FROM both_inputs) FROM ({{rating_histogram}})) JOIN growth USING (movie_id)
+FROM (WITH film_ratings AS (FROM both_inputs) FROM ({{rating_histogram}}))
+JOIN growth USING (movie_id)

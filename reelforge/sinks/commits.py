@@ -138,7 +138,7 @@ class KeyedTable(_CommitFolders):
     def merge(
         self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], commit: int | None = None
     ) -> None:
-        """Merge `rows` into the table. `combine` reduces any rows, stored or new, to one per key."""
+        """Merge `rows` into the table. `combine` reduces rows, stored or new, to one per key."""
         commit = self.next_commit() if commit is None else commit
         merged = combine(rows.to(self.schema))
         if self._commits(before=commit):
@@ -154,10 +154,10 @@ class KeyedTable(_CommitFolders):
 
     def exchange(self, old: DataFrame, new: DataFrame, commit: int | None = None) -> None:
         """Put `new` in the place of the stored rows `old`, writing only where the two differ."""
-        columns = self.schema.names
+        key = F.struct(*self.keys).alias("key")
         old, new = (
-            rows.to(self.schema).select(F.struct(*self.keys).alias("key"), F.struct(*columns).alias(n))
-            for n, rows in (("old", old), ("new", new))
+            rows.to(self.schema).select(key, F.struct(*self.schema.names).alias(side))
+            for side, rows in (("old", old), ("new", new))
         )
         differing = old.join(new, "key", "full").where(~F.col("old").eqNullSafe(F.col("new")))
         changes = differing.selectExpr("coalesce(new, old) AS row", "new IS NULL AS _deleted")

@@ -18,7 +18,7 @@ def quarantine(target: Target, name: str, rows: DataFrame) -> int:
 
 
 def report_conversions(audit: DataFrame) -> dict[str, int]:
-    """Log and return the failed cells per column of a conversion audit, which has a row for each."""
+    """Log and return the failed cells per column, from an audit with one row per column."""
     failures = {}
     for row in audit.collect():
         failures[row.column_name] = row.failed

@@ -26,7 +26,8 @@ def parse_page_files(files: DataFrame) -> DataFrame:
 def page_rows(parsed_files: DataFrame) -> DataFrame:
     """One row per `record` of the accepted files, with its `position` in the file from 0."""
     rows = parsed_files.select("*", F.posexplode("records").alias("position", "record"))
-    return rows.withColumn("position", F.col("position").cast("bigint")).drop("records", "rejection")
+    position = F.col("position").cast("bigint")
+    return rows.withColumn("position", position).drop("records", "rejection")
 
 
 def read_page_lines(spark: SparkSession, path: str) -> DataFrame:

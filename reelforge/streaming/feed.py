@@ -43,7 +43,7 @@ class RatingsIngest(StreamJob):
 
 
 class DailyFilmRatings(StreamJob):
-    """Keeps each film's ratings per UTC day in `daily_ratings`; a late line corrects its own day."""
+    """Keeps each film's ratings per UTC day in `daily_ratings`; a late line corrects its day."""
 
     name = "daily_ratings"
 

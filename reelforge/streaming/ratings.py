@@ -13,7 +13,7 @@ SESSION_GAP_SECONDS = 1_800
 
 
 class RatingHistogram(StreamJob):
-    """Counts in Spark's state store, one row per film, and stores the films that a batch changes."""
+    """Counts per film in Spark's state store, and writes the changed films to `live_histogram`."""
 
     name = "live_histogram"
     output_mode = "update"
@@ -50,7 +50,9 @@ class CurrentFilmScores(StreamJob):
             ["user_id", "movie_id"],
         )
         self.scores = self._keyed_table(
-            self.name, "movie_id bigint, raters bigint, stars double, last_epoch bigint", ["movie_id"]
+            self.name,
+            "movie_id bigint, raters bigint, stars double, last_epoch bigint",
+            ["movie_id"],
         )
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
@@ -79,7 +81,8 @@ class CurrentFilmScores(StreamJob):
 
     def result(self) -> DataFrame:
         scores = self.scores.read()
-        return scores.selectExpr("movie_id", "raters", "stars / raters AS mean_rating", "last_epoch")
+        mean_rating = (F.col("stars") / F.col("raters")).alias("mean_rating")
+        return scores.select("movie_id", "raters", mean_rating, "last_epoch")
 
 
 class RatingSessions(StreamJob):
@@ -94,7 +97,9 @@ class RatingSessions(StreamJob):
     def __init__(self, spark: SparkSession, target: str | None = None):
         super().__init__(spark, target)
         self.sessions = self._keyed_table(
-            self.name, "user_id bigint, start bigint, end bigint, events bigint", ["user_id", "start"]
+            self.name,
+            "user_id bigint, start bigint, end bigint, events bigint",
+            ["user_id", "start"],
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:

@@ -52,14 +52,18 @@ LISTS = [
     None,
 ]
 INTEGERS = ["0", "0", "1000", "25000000", " 70 ", "+8", "-5", "7.5", "1,500", "9" * 19, "", None]
-NUMBERS = ["0", "0.0", "-0.0", "102", "21400000", "1e3", ".5", "5.", "1e400", "NaN", "1d", "7\n", None]
+NUMBERS = [
+    "0", "0.0", "-0.0", "102", "21400000", "1e3", ".5", "5.", "1e400", "NaN", "1d", "7\n", None,
+]
 ISO_DATES = [
     "1990-07-11", "1990-07-11", " 1991-01-01", "1989-12-31", "2019-05-05", "0001-01-01",
     "0000-01-01", "1990-02-30", "1990", "1990-7-1", None,
 ]
 BROKEN_PAGES = [
     None, "", "null", "[]", '"text"', '{"url": "cut', "{'url': 'single quotes'}",
-    json.dumps(film_page(1)) + " trailing", json.dumps(film_page(1)) * 2, json.dumps([film_page(1)]),
+    json.dumps(film_page(1)) + " trailing",
+    json.dumps(film_page(1)) * 2,
+    json.dumps([film_page(1)]),
     json.dumps(film_page(1)) + ",{}",
 ]
 ODD_PAGES = [
@@ -140,7 +144,7 @@ def _metadata(rng, films=FILMS + 4):
         title=rng.choice(TITLES),
         video=rng.choice(["True", "False", "true", None]),
         release_date=rng.choice(ISO_DATES + ISO_DATES[:5] * 3),
-        overview=rng.choice(['A "quoted",\r\ntwo-line plot\\', "Ghost house", "N/A", " ", "?", None]),
+        overview=rng.choice(OVERVIEWS),
         original_language="en",
         belongs_to_collection=rng.choice(["{'id': 1, 'name': 'Set'}", "{'id': 1, 'na", None]),
         **{name: _figure(rng, INTEGERS) for name in ("budget", "vote_count")},
@@ -156,14 +160,15 @@ def _figure(rng, odd_figures):
 def _rating(rng):
     user = rng.choice([2**40] * 12 + [None, *range(1, 25)])
     movie = None if rng.random() < 0.02 else FIRST_ID + _film(rng, FILMS + 8)
-    stars = rng.choice([0.5, 1.5, 3.0, 4.0, 4.0, 4.5, 5.0] * 6 + [0.0, -1.0, 3.7, float("nan"), None])
+    stars = rng.choice([0.5, 1.5, 3.0, 4.0, 4.0, 4.5, 5.0] * 6 + ODD_RATINGS)
     epoch = 1_500_000_000 + rng.choice([1_800, 1_801, 86_400, 1_000_000]) * rng.randint(0, 9)
     return user, movie, stars, rng.choice(ODD_EPOCHS) if rng.random() < 0.05 else epoch
 
 
 def _crowd(rng):
     """Users who all like the same four films on one day, and one of those again 28 days later."""
-    crowd = [(user, FIRST_ID + film, 5.0, 1_600_000_000) for user in range(12) for film in range(2, 6)]
+    films = range(FIRST_ID + 2, FIRST_ID + 6)
+    crowd = [(user, film, 5.0, 1_600_000_000) for user in range(12) for film in films]
     later = 1_600_000_000 + 28 * 86_400
     return crowd + [(user, FIRST_ID + 2, rng.choice([4.0, 5.0]), later) for user in range(11)]
 
@@ -176,7 +181,9 @@ def _deliveries(rng, texts):
 
 def _page_files(rng):
     whole = [
-        json.dumps([_page(rng, FILMS + 8) for _ in range(8)], indent=indent, ensure_ascii=bool(indent))
+        json.dumps(
+            [_page(rng, FILMS + 8) for _ in range(8)], indent=indent, ensure_ascii=bool(indent)
+        )
         for indent in (None, 1) * 3
     ]
     odd = ["[]", f"[{','.join(ODD_PAGES)}]"]
@@ -200,7 +207,8 @@ def _metadata_files(rng):
         csv_text([]),
     ]
     semicolons = csv_text(records(), delimiter=";")
-    return [*whole, None, "", plain + 'False,7,"cut', plain.replace("imdb_id", "IMDB_ID"), semicolons]
+    damaged = [None, "", plain + 'False,7,"cut', plain.replace("imdb_id", "IMDB_ID"), semicolons]
+    return whole + damaged
 
 
 def _feed(rng, ratings):

@@ -14,8 +14,8 @@ from tests.support import write_tables
 def pytest_addoption(parser):
     parser.addoption(
         "--sample",
-        default="sf0.001",
-        help="the folder under TEST_DATA_DIR on which jobs are compared with their SQL",
+        help="compare every job with its SQL on this folder under TEST_DATA_DIR and on empty "
+        "tables, as well as on the awkward tables",
     )
 
 
@@ -54,7 +54,7 @@ def data_root():
 
 @pytest.fixture(scope="session")
 def sample_dir(data_root, pytestconfig):
-    return str(data_root / pytestconfig.getoption("--sample", "sf0.001"))
+    return str(data_root / (pytestconfig.getoption("--sample", None) or "sf0.001"))
 
 
 @pytest.fixture(scope="session")
@@ -70,9 +70,3 @@ def awkward_dir(awkward_tables, low_hot_key_threshold):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
-
-
-@pytest.fixture(params=["sample", "awkward", "empty"])
-def data_dir(request):
-    """Each of the three data folders in turn."""
-    return request.getfixturevalue(f"{request.param}_dir")

@@ -41,7 +41,8 @@ def add_rows(data_dir, name, rows):
     schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in source.types.items()])
     folder = Path(source.path_in(data_dir))
     folder.mkdir(parents=True, exist_ok=True)
-    table = pa.Table.from_pylist([dict(zip(source.types, row, strict=True)) for row in rows], schema)
+    records = [dict(zip(source.types, row, strict=True)) for row in rows]
+    table = pa.Table.from_pylist(records, schema)
     pq.write_table(table, folder / f"part-{len(list(folder.iterdir())):03d}.parquet")
 
 

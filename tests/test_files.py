@@ -40,7 +40,7 @@ def test_a_rejected_metadata_file_is_given_its_reason(spark):
     texts = [whole, None, "\n\n", whole + 'False,"cut\n', whole.replace("tagline", "Tagline")]
     assert_rows(
         rejected_files(parse_metadata_files(files(spark, texts))),
-        [(1, "empty file"), (2, "empty file"), (3, "ends inside quotes"), (4, "header lacks tagline")],
+        enumerate(["empty file", "empty file", "ends inside quotes", "header lacks tagline"], 1),
     )
 
 

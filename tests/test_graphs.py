@@ -37,7 +37,7 @@ def test_overlapping_pairs_are_exact(spark, low_hot_key_threshold, min_shared):
 
 
 def test_huge_groups_are_counted_without_being_paired_up(spark):
-    two_huge = spark.range(200_000).selectExpr("id AS member", "explode(array(-1L, -2L)) AS `group`")
+    two_huge = spark.range(200_000).selectExpr("id AS member", "stack(2, -1L, -2L) AS `group`")
     table = two_huge.union(memberships(spark, [[5, 7], [5, 7, 9]]))
     expected = [(5, 7, 4, 4, 4), (5, 9, 3, 4, 3), (7, 9, 3, 4, 3)]
     assert_rows(overlapping_pairs(table, 3), expected)
@@ -52,7 +52,7 @@ def test_a_huge_group_in_many_unions_is_never_listed_for_them(spark):
     assert_rows(sizes.groupBy("members").count(), [(4, 1), (200_000, 49_999), (200_002, 1)])
 
 
-def test_page_rank_counts_a_neighbour_once_and_spreads_isolated_scores(spark, low_hot_key_threshold):
+def test_page_rank_counts_neighbours_once_and_spreads_isolated_scores(spark, low_hot_key_threshold):
     groups = [*random_groups(4)[2:], [100], [101], [101], [102, 103], [102, 103], [102, 103]]
     neighbours = defaultdict(set)
     for group in groups:
@@ -101,7 +101,7 @@ def test_frequent_sets_of_every_size_are_found(spark):
 
 def test_texts_share_an_edit_key_exactly_when_one_edit_apart(spark):
     letters = "ab\U00020000"
-    short = ["".join(text) for size in (1, 2, 3) for text in itertools.product(letters, repeat=size)]
+    short = ["".join(text) for n in (1, 2, 3) for text in itertools.product(letters, repeat=n)]
     texts = short + ["a" * 62 + text for text in short[:12]]
 
     def one_edit_from(text):
@@ -110,6 +110,7 @@ def test_texts_share_an_edit_key_exactly_when_one_edit_apart(spark):
         return {head + new + tail[skip:] for (head, tail), new, skip in changes}
 
     table = frame(spark, [(text, text) for text in texts], "name string, text string")
-    matches = probe_keys(table, "text").join(index_keys(table.toDF("found", "text"), "text"), "edit_key")
+    index = index_keys(table.toDF("found", "text"), "text")
+    matches = probe_keys(table, "text").join(index, "edit_key")
     expected = [(a, b, int(a != b)) for a in texts for b in one_edit_from(a) & set(texts)]
     assert_rows(matches.groupBy("name", "found").min("edits"), expected)

@@ -9,12 +9,43 @@ from reelforge.plans.loading.deliveries import read_wiki_files
 from reelforge.sql import sql_names
 from tests.support import assert_matches_sql, sql_rows
 
+# Every job runs on the awkward tables. These also run on the sample and the empty ones, where
+# between them they read every source and give every report that has a fixed set of rows.
+CORE_JOBS = (
+    "constant_columns",
+    "conversion_audit",
+    "explore_wiki_records",
+    "load_film_warehouse",
+    "load_row_funnel",
+    "money_form_coverage",
+    "movies_with_ratings",
+    "ratings_quality_report",
+    "source_conflict_report",
+    "stream_first_film_pages",
+    "upsert_metadata",
+    "upsert_ratings",
+)
+
+
+def pytest_generate_tests(metafunc):
+    if "name" in metafunc.fixturenames:
+        names = sorted(JOBS.keys() & sql_names())
+        wider = names if metafunc.config.getoption("--sample", None) else CORE_JOBS
+        cases = [("awkward", name) for name in names]
+        cases += [(tables, name) for tables in ("sample", "empty") for name in wider]
+        metafunc.parametrize(("data_dir", "name"), cases, indirect=["data_dir"])
+
+
+@pytest.fixture
+def data_dir(request):
+    return request.getfixturevalue(f"{request.param}_dir")
+
 
-@pytest.mark.parametrize("name", sorted(JOBS.keys() & sql_names()))
 def test_job_matches_its_sql(spark, data_dir, name):
     assert_matches_sql(JOBS[name](spark, data_dir), name, data_dir)
 
 
+@pytest.mark.parametrize("data_dir", ["awkward", "sample"], indirect=True)
 def test_page_files_match_their_sql_in_all_but_json_layout(spark, data_dir):
     def by_place(rows):
         return {(row[0], row[1]): (row[2], row[3], json.loads(row[4])) for row in rows}

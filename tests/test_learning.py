@@ -97,7 +97,8 @@ def test_recommendations_keep_up_with_popularity_on_held_out_films(spark, learna
         film in [other for other in popular if other not in picks[user]][:10]
         for user, film in held_out
     )
-    offered = {(row.user_id, row.movie_id) for row in recommend_films(spark, learnable_dir).collect()}
+    lists = recommend_films(spark, learnable_dir).collect()
+    offered = {(row.user_id, row.movie_id) for row in lists}
     assert len(offered) == 10 * len(picks)
     assert len(offered & held_out) >= 0.9 * by_popularity
 
@@ -123,7 +124,8 @@ def test_predicted_genres_beat_the_commonest_genre(spark, learnable_dir):
 
 
 def test_junk_figures_and_wordless_overviews_still_get_estimates(spark, awkward_dir):
-    revenues = [row.estimated_revenue for row in estimate_missing_revenue(spark, awkward_dir).collect()]
+    estimates = estimate_missing_revenue(spark, awkward_dir).collect()
+    revenues = [row.estimated_revenue for row in estimates]
     assert revenues and all(0 < revenue < math.inf for revenue in revenues)
     genres = {row.predicted_genre for row in predict_missing_genre(spark, awkward_dir).collect()}
     assert genres and genres <= set(main_genres(awkward_dir).values())
@@ -141,12 +143,16 @@ def test_segments_are_tight_and_users_are_nearest_their_own(spark, learnable_dir
 
     names = set().union(*genres.values())
     mixes = np.array(
-        [[np.mean([name in film for film in rated[user.user_id]]) for name in names] for user in users]
+        [
+            [np.mean([name in film for film in rated[user.user_id]]) for name in names]
+            for user in users
+        ]
     )
     segments = np.array([user.segment for user in users])
     assert set(segments) == set(range(8))
     centres = np.array([mixes[segments == number].mean(axis=0) for number in range(8)])
-    assert ((mixes - centres[segments]) ** 2).sum() <= 0.8 * ((mixes - mixes.mean(axis=0)) ** 2).sum()
+    overall = ((mixes - mixes.mean(axis=0)) ** 2).sum()
+    assert ((mixes - centres[segments]) ** 2).sum() <= 0.8 * overall
     nearest = ((mixes[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
     assert (nearest == segments).mean() >= 0.9
 

@@ -12,7 +12,7 @@ from tests.support import assert_rows, frame, plan_of, write_tables
 
 def test_positions_have_no_gaps_however_the_keys_are_spaced(spark):
     keys = [-(2**63), *range(2_000), *(2**62 + step for step in range(500)), 2**63 - 1]
-    shuffled = frame(spark, [(key,) for key in random.Random(1).sample(keys, len(keys))], "key long")
+    shuffled = frame(spark, zip(random.Random(1).sample(keys, len(keys))), "key long")
     assert_rows(with_position(shuffled.repartition(5), ["key"]), zip(keys, itertools.count()))
 
 
@@ -46,14 +46,16 @@ def test_the_median_is_exact_for_small_large_and_tied_groups(spark):
         "large": [rng.random() for _ in range(2_000)],
     }
     rows = [(key, value) for key, values in groups.items() for value in [*values, None]]
-    table = frame(spark, [(n, *row) for n, row in enumerate(rows)], "n int, key string, value double")
+    numbered = [(n, *row) for n, row in enumerate(rows)]
+    table = frame(spark, numbered, "n int, key string, value double")
     medians = exact_median(table, ["key"], "value", "median", spread_by="n")
     assert_rows(medians, [(key, statistics.median(values)) for key, values in groups.items()])
 
 
 def test_a_session_ends_only_after_more_than_the_gap(spark):
     spans = [(0, 0), (10, 10), (10, 10), (21, 21), (40, 90), (55, 55), (100, 100), (111, 111)]
-    table = frame(spark, [(1, *span, 1) for span in spans], "user int, start long, end long, events long")
+    rows = [(1, *span, 1) for span in spans]
+    table = frame(spark, rows, "user int, start long, end long, events long")
     expected = [(1, 0, 10, 3), (1, 21, 21, 1), (1, 40, 100, 3), (1, 111, 111, 1)]
     assert_rows(merge_sessions(table, "user", 10), expected)
 

@@ -69,7 +69,8 @@ def ten_pages(tmp_path):
 def test_a_column_that_is_exactly_nine_tenths_null_is_pruned(spark, ten_pages):
     report = prune_sparse_columns(spark, ten_pages, f"{ten_pages}/out")
     verdicts = {name: (nulls, kept) for name, _, nulls, kept in report.collect()}
-    assert [verdicts[key] for key in ("Twice", "Once", "Never")] == [(8, True), (9, False), (10, False)]
+    expected = {"Twice": (8, True), "Once": (9, False), "Never": (10, False)}
+    assert expected.items() <= verdicts.items()
     stored = spark.read.parquet(f"{ten_pages}/out/pruned_pages")
     assert stored.columns == ["ord", "imdb_id", "director", "twice", "imdb_link", "url"]
     assert stored.count() == 10
@@ -92,7 +93,8 @@ def test_keys_that_collide_get_distinct_columns():
 def test_the_wide_table_has_a_row_per_record_and_keeps_its_mapping(spark, tmp_path):
     data_dir = write_tables(tmp_path, wiki_records=page_rows({"A.b": 1}, {"a b": ["x"]}, None))
     tabulate_wiki_records(spark, data_dir, f"{data_dir}/out")
-    wide, names = (spark.read.parquet(f"{data_dir}/out/wide_pages{end}") for end in ("", "_columns"))
+    wide = spark.read.parquet(f"{data_dir}/out/wide_pages")
+    names = spark.read.parquet(f"{data_dir}/out/wide_pages_columns")
     assert rows_of(wide) == [(0, ["1"], None), (1, None, ["x"]), (2, None, None)]
     assert rows_of(names) == list(zip(["A.b", "a b"], wide.columns[1:]))
 
@@ -107,7 +109,8 @@ def test_too_many_keys_for_a_wide_table_fail_instead_of_being_cut(spark, ten_pag
 
 
 def test_a_slice_ends_with_the_table(spark, ten_pages):
-    peeked = peek_wiki_records(spark, ten_pages, count=2, slice_start=9).select("section", "position")
+    sections = peek_wiki_records(spark, ten_pages, count=2, slice_start=9)
+    peeked = sections.select("section", "position")
     assert rows_of(peeked) == [("head", 0), ("head", 1), ("slice", 9), ("tail", 8), ("tail", 9)]
 
 

@@ -4,11 +4,19 @@ from reelforge.plans.people.names import resolve_names, resolve_person_names
 from tests.support import frame, sql_rows
 
 FILMS = {
-    "one": {"director": ["Dee Ray"], "starring": ["Carl Réed", "Mia Stone"], "editors": ["Jo Park"]},
+    "one": {
+        "director": ["Dee Ray"],
+        "starring": ["Carl Réed", "Mia Stone"],
+        "editors": ["Jo Park"],
+    },
     "two": {"director": ["Dee Ray"], "starring": ["C. Reed", "MIA STONE"]},
     "three": {"director": ["Al Fox"], "starring": ["Cora Reed", "Mia  Stone (voice)"]},
     "four": {"starring": ["Jan Park", "Tom Hill", "Tim Hill"]},
-    "five": {"editors": ["J. Park"], "starring": ["???", "T. Hill"], "composers": ["A. Fox", "!!!"]},
+    "five": {
+        "editors": ["J. Park"],
+        "starring": ["???", "T. Hill"],
+        "composers": ["A. Fox", "!!!"],
+    },
 }
 
 

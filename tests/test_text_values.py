@@ -115,7 +115,10 @@ CASES = {
         casts.to_date,
         {" 2024-02-29": date(2024, 2, 29), "2023-02-29": None, "0000-01-01": None, "1990": None},
     ),
-    "title_id": (title_id, {"/tt12345678/": "tt1234567", "tt12 tt7654321": "tt7654321", "nm1": None}),
+    "title_id": (
+        title_id,
+        {"/tt12345678/": "tt1234567", "tt12 tt7654321": "tt7654321", "nm1": None},
+    ),
     "full_title_id": (full_title_id, {"/tt12345678/": "tt12345678", "TT1234567": None}),
     "title_key": (title_key, {"Réd Sky-2 (film) (1990)": "rédsky2", "(500) Days": "500days"}),
 }
@@ -153,4 +156,5 @@ def test_epoch_seconds_are_read_as_utc_within_the_calendar(spark):
         datetime(9999, 12, 31, 23, 59, 59),
     ]
     assert evaluate(spark, epoch_to_timestamp, seconds, "bigint") == times + [None] * 3
-    assert evaluate(spark, epoch_to_date, seconds, "bigint") == [t.date() for t in times] + [None] * 3
+    days = [time.date() for time in times]
+    assert evaluate(spark, epoch_to_date, seconds, "bigint") == days + [None] * 3

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelforge.catalog.ratings import HISTOGRAM_COLUMNS, histogram
 from reelforge.functions.columns import fill_zero
-from reelforge.operators.joins import HotKeys, find_hot_keys, join_spread, join_suffixed
+from reelforge.operators.joins import join_spread, join_suffixed
 
 # The columns of the movies table, in order.
 MOVIE_COLUMNS = (
@@ -85,31 +85,26 @@ def movies_table(pages: DataFrame, metadata: DataFrame, *extra: str) -> DataFram
     return settle(merge_sources(pages, metadata), *extra)
 
 
-def hot_film_ids(metadata: DataFrame) -> HotKeys:
-    """The film ids that very many metadata rows share, and so very many movies may."""
-    return find_hot_keys(metadata, ["id"])
-
-
 def attach_counts(
-    movies: DataFrame,
-    counts: DataFrame,
-    row_id: str,
-    hot: HotKeys | None = None,
-    key: str = "kaggle_id",
+    movies: DataFrame, counts: DataFrame, row_id: str, metadata: DataFrame | None = None
 ) -> DataFrame:
-    """Add to each movie the counts of the film in its column `key`, 0 where there are none.
+    """Add to each movie the counts of its `kaggle_id`, 0 where there are none.
 
-    `counts` has one row per `movie_id`, and `row_id` names a column that tells movies apart.
+    `counts` has one row per `movie_id`, and `row_id` names a column that tells movies apart. For
+    movies that are not stored yet, pass their `metadata` so that hot ids are looked for in that.
     """
-    counts = counts.withColumnRenamed("movie_id", key)
-    joined = join_spread(movies, counts, [key], spread_by=[row_id], how="left", hot=hot)
-    filled = [f"coalesce({name}, 0) AS {name}" for name in counts.columns if name != key]
+    counts = counts.withColumnRenamed("movie_id", "kaggle_id")
+    ids = None if metadata is None else metadata.selectExpr("id AS kaggle_id")
+    joined = join_spread(
+        movies, counts, ["kaggle_id"], spread_by=[row_id], how="left", keys_like=ids
+    )
+    filled = [f"coalesce({name}, 0) AS {name}" for name in counts.columns if name != "kaggle_id"]
     return joined.selectExpr(*movies.columns, *filled)
 
 
 def with_histogram(
-    movies: DataFrame, ratings: DataFrame, row_id: str, hot: HotKeys | None = None
+    movies: DataFrame, ratings: DataFrame, row_id: str, metadata: DataFrame | None = None
 ) -> DataFrame:
     """`MOVIE_COLUMNS` and each movie's rating histogram. Ratings are counted before the join."""
-    rated = attach_counts(movies, histogram(ratings), row_id, hot)
+    rated = attach_counts(movies, histogram(ratings), row_id, metadata)
     return rated.selectExpr(*MOVIE_COLUMNS, *HISTOGRAM_COLUMNS)

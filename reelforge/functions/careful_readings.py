@@ -15,7 +15,7 @@ _NUMBER = r"\d++(?:[,.]\d++)*+"
 # An amount, perhaps after the lower end of a range. Group 1 is its number and group 2 its scale.
 _AMOUNT = (
     rf"(?i)\$\s*(?:{_NUMBER}\s*(?:[mb]illi?on\s*)?[-—–]\s*\$?\s*)?"
-    rf"({_NUMBER})\s*(?:([mb])illi?on)?"
+    rf"({_NUMBER})\s*(?:([mb])(?:illi?on|n?\b))?"
 )
 _DATE = (
     rf"(?:{MONTHS})\s\d\d?,\s\d{{4}}|(?:\d\d?\s)?(?:{MONTHS})\s\d{{4}}"
@@ -25,7 +25,7 @@ _DURATION = r"(?i)(\d++(?:\.\d++)?)\s*h[a-z]*[\s,.]*(?:and\s)?(\d*)|(\d++(?:\.\d
 
 
 def careful_dollars(text: Column) -> Column:
-    """Also reads '$500', '$1,200 million', '$1.250.000' and '$10 million (1990–91)'."""
+    """Also reads '$500', '$10.2M', '$1,200 million', '$1.250.000' and '$10 million (1990–91)'."""
     number, scale = (
         F.regexp_extract(strip_citations(text), unicode_pattern(_AMOUNT), group) for group in (1, 2)
     )

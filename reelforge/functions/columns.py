@@ -1,7 +1,7 @@
 """Small helpers for building column expressions."""
 
 import json
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +17,11 @@ def string_array(strings: Iterable[str]) -> Column:
     return F.from_json(F.lit(json.dumps(list(strings))), "array<string>")
 
 
+def string_map(strings: Mapping[str, str]) -> Column:
+    """A constant map from text to text."""
+    return F.map_from_arrays(string_array(strings), string_array(strings.values()))
+
+
 def unicode_pattern(pattern: str) -> str:
     r"""A Java regex in which `\s` is any Unicode space and `.` is anything but a line feed.
 

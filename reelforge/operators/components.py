@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelforge.operators.joins import find_hot_keys, join_spread
+from reelforge.operators.joins import join_spread
 from reelforge.sinks.scratch import stage
 
 
@@ -67,10 +67,9 @@ def _choose_representatives(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _contract(edges: DataFrame, merged: DataFrame) -> DataFrame:
-    """The edges between representatives. As edges go both ways, both ends share their hot nodes."""
-    hot = find_hot_keys(edges, ["node"])
-    edges = edges.where(F.col("node") < F.col("other"))
-    for end in ("node", "other"):
+    """The edges between the representatives of their ends."""
+    one_way = edges.where(F.col("node") < F.col("other"))
+    for end in edges.columns:
         renamed = merged.toDF(end, f"new_{end}")
-        edges = join_spread(edges, renamed, [end], spread_by=["node", "other"], hot=hot)
-    return edges.selectExpr("new_node AS node", "new_other AS other")
+        one_way = join_spread(one_way, renamed, [end], spread_by=edges.columns, keys_like=edges)
+    return one_way.selectExpr("new_node AS node", "new_other AS other")

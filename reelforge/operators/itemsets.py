@@ -7,7 +7,7 @@ sets that can still be frequent, so one that holds every item costs a row per su
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelforge.operators.joins import find_hot_keys, join_fanning_out, join_spread
+from reelforge.operators.joins import join_fanning_out, join_spread
 from reelforge.operators.overlap import overlapping_pairs
 from reelforge.sinks.scratch import stage
 
@@ -58,8 +58,8 @@ def _extensions(level: DataFrame, pairs: DataFrame) -> DataFrame:
 
 def _holders_of(sets: DataFrame, prefix_holders: DataFrame, contents: DataFrame) -> DataFrame:
     """Each `basket` that holds both the `prefix` and the last `item` of one of `sets`."""
-    hot = find_hot_keys(prefix_holders, ["prefix"], _FAN_OUT)
+    sets = sets.select("prefix", "item")
     tests = join_fanning_out(
-        prefix_holders, sets.select("prefix", "item"), ["prefix"], spread_by=["basket"], hot=hot
+        prefix_holders, sets, ["prefix"], spread_by=["basket"], fan_out=_FAN_OUT
     )
     return tests.join(contents, ["basket", "item"], "left_semi")

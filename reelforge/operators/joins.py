@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelforge.functions.columns import quoted
-from reelforge.session import shuffle_partitions
+from reelforge.session import fits_broadcast, shuffle_partitions
 
 # The session setting, and its default, for the number of rows above which a key is hot.
 HOT_KEY_SETTING = "spark.reelforge.hotKeyRows"
@@ -84,16 +84,18 @@ def join_spread(
     *,
     spread_by: Sequence[str],
     how: str = "inner",
-    hot: HotKeys | None = None,
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """`facts.join(lookup, on, how)`, with the hot keys of `facts` spread over many tasks.
 
-    `spread_by` names columns of `facts` that differ between the rows of one key. Finding the hot
-    keys reads `facts` once more, so where it is costly to compute, pass `hot` as found in a
-    cheaper table with the same keys. Spark still broadcasts a lookup that it finds small enough.
+    A lookup that is small enough is left for Spark to broadcast, and then no key matters.
+    Otherwise the keys of `facts` are counted first or, if `facts` is costly to compute, those of
+    `keys_like`, a table it derives from. `spread_by` names columns that differ within a key.
     """
     _check_join(facts, lookup, on, how)
-    hot = hot or find_hot_keys(facts, on)
+    if fits_broadcast(lookup):
+        return facts.join(lookup, list(on), how)
+    hot = find_hot_keys(facts if keys_like is None else keys_like, on)
     salted = hot.salt(facts, on, spread_by)
     return salted.join(hot.copy(lookup, on), hot.join_columns(on), how).drop(_SALT)
 
@@ -104,13 +106,15 @@ def join_fanning_out(
     on: Sequence[str],
     *,
     spread_by: Sequence[str],
-    hot: HotKeys,
+    fan_out: int,
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
-    """An inner `join_spread` that gives many more rows than it reads.
+    """An inner `join_spread` in which each fact meets about `fan_out` other rows, or more.
 
-    Spark sizes tasks by what they read, so here their number is fixed instead.
+    Spark sizes tasks by what they read, not by what they give, so here their number is fixed.
     """
     _check_join(facts, others, on, "inner")
+    hot = find_hot_keys(facts if keys_like is None else keys_like, on, fan_out)
     dealt = hot.deal(facts, on, spread_by)
     return dealt.join(hot.copy(others, on).hint("merge"), hot.join_columns(on)).drop(_SALT)
 
@@ -150,7 +154,6 @@ def join_suffixed(
     *,
     spread_by: Sequence[str],
     match_nulls: bool = False,
-    hot: HotKeys | None = None,
 ) -> DataFrame:
     """An inner `join_spread` in which columns that both sides have get each side's suffix.
 
@@ -161,10 +164,10 @@ def join_suffixed(
     sides = [facts.withColumnsRenamed(facts_names), lookup.withColumnsRenamed(lookup_names)]
     spread_by = [facts_names.get(name, name) for name in spread_by]
     if not match_nulls:
-        return join_spread(*sides, [key], spread_by=spread_by, hot=hot)
+        return join_spread(*sides, [key], spread_by=spread_by)
     # Two structs that hold a null are equal, though two nulls are not.
     boxed = [side.withColumn(key, F.struct(key)) for side in sides]
-    return join_spread(*boxed, [key], spread_by=spread_by, hot=hot).withColumn(key, F.col(key)[key])
+    return join_spread(*boxed, [key], spread_by=spread_by).withColumn(key, F.col(key)[key])
 
 
 def _check_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> None:

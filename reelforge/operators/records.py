@@ -2,18 +2,24 @@
 
 import re
 from collections.abc import Iterable, Mapping, Sequence
+from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelforge.functions.columns import string_array, with_costly_column
+from reelforge.functions.columns import string_array, string_map, with_costly_column
 from reelforge.functions.json_values import as_items, has_value, parse_object
 from reelforge.operators.pivot import column_values
 
 
 def parse_records(df: DataFrame, json_column: str) -> DataFrame:
     """Replace a column of JSON text by `record`, which is null where the text is broken."""
-    return with_costly_column(df, "record", parse_object(F.col(json_column))).drop(json_column)
+    return with_costly_column(df, "record", _record_in(json_column)).drop(json_column)
+
+
+@cache
+def _record_in(json_column: str) -> Column:
+    return parse_object(F.col(json_column))
 
 
 def record_entries(records: DataFrame, *columns: str) -> DataFrame:
@@ -75,8 +81,8 @@ def column_names(keys: Iterable[str], reserved: Iterable[str] = ()) -> dict[str,
 
 def names_table(spark: SparkSession, names: Mapping[str, str]) -> DataFrame:
     """The result of `column_names` as a table of `key_name` and `column_name`."""
-    pairs = F.map_from_arrays(string_array(names), string_array(names.values()))
-    return spark.range(1, numPartitions=1).select(F.explode(pairs).alias("key_name", "column_name"))
+    pairs = F.explode(string_map(names)).alias("key_name", "column_name")
+    return spark.range(1, numPartitions=1).select(pairs)
 
 
 def tabulate(records: DataFrame, names: Mapping[str, str]) -> DataFrame:

@@ -32,7 +32,9 @@ class Biases:
         users = self.users.selectExpr("user_id", "bias AS user_bias")
         known = pairs
         for biases, key, other in ((films, "movie_id", "user_id"), (users, "user_id", "movie_id")):
-            known = join_spread(known, biases, [key], spread_by=[other], how="left")
+            known = join_spread(
+                known, biases, [key], spread_by=[other], how="left", keys_like=pairs
+            )
         estimate = self.mean + F.zeroifnull("film_bias") + F.zeroifnull("user_bias")
         on_scale = F.least(F.greatest(estimate, F.lit(HALF_STARS[0])), F.lit(HALF_STARS[-1]))
         return known.select(*pairs.columns, on_scale.alias("predicted"))

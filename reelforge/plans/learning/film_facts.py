@@ -1,7 +1,8 @@
 """Estimating the revenue or genre of films for which no source gives one."""
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +19,8 @@ from reelforge.sources.tables import FILM_METADATA
 REVENUE_FIGURES = ("budget", "vote_count", "popularity", "vote_average", "runtime")
 # Estimates are kept between e^0 and e^30 dollars, whatever a junk figure suggests.
 _MAX_LOG_REVENUE = 30.0
-# The genre model has one weight per genre and bucket of words, however many words there are.
-_WORD_BUCKETS = 2**16
+# The genre model has weights for this many of the commonest words, which bounds its size.
+_VOCABULARY = 2**17
 
 
 def estimate_missing_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,25 +65,25 @@ def predict_missing_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     genre to predict and `predicted_genre` is null.
     """
     is_known, is_recent = F.col("genre").isNotNull(), F.col("release_date") >= TEST_RELEASES_FROM
+    # Every text ends in an empty word, so that even wordless texts give the model a vocabulary.
+    tokens = F.array_append(words(F.col("overview")), "")
     films = stage(
         film_genres(FILM_METADATA.read(spark, data_dir), "overview", "release_date")
         .where(F.trim("overview") != "")
-        .withColumns({"genre": F.get("genres", 0), "words": words(F.col("overview"))})
+        .withColumns({"genre": F.get("genres", 0), "words": tokens})
         .select(F.col("movie_id").alias("id"), _subset(is_known, is_recent), "genre", "words"),
         "described-films",
     )
-    hasher = HashingTF(
-        inputCol="words", outputCol="features", numFeatures=_WORD_BUCKETS, binary=True
-    )
-    described = hasher.transform(films)
-    training = described.where("subset = 'training'")
-    others = described.where("subset != 'training'")
-
+    training, others = films.where("subset = 'training'"), films.where("subset != 'training'")
     predicted_genre = F.lit(None).cast("string")
     if genres := column_values(training, "genre"):
         label = F.array_position(string_array(genres), F.col("genre")) - 1
-        model = NaiveBayes(smoothing=0.1).fit(training.withColumn("label", label))
-        others = model.transform(others)
+        steps = [
+            CountVectorizer(inputCol="words", outputCol="features", vocabSize=_VOCABULARY),
+            # The complement form does not favour the genres that have the most text.
+            NaiveBayes(modelType="complement"),
+        ]
+        others = Pipeline(stages=steps).fit(training.withColumn("label", label)).transform(others)
         predicted_genre = F.get(string_array(genres), F.col("prediction").cast("int"))
     return others.select("id", "subset", "genre", predicted_genre.alias("predicted_genre"))
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelforge.catalog.metadata import film_genres
 from reelforge.catalog.ratings import valid_ratings
 from reelforge.functions.columns import string_array
-from reelforge.operators.joins import find_hot_keys, join_spread
+from reelforge.operators.joins import join_spread
 from reelforge.operators.pivot import column_values
 from reelforge.plans.learning.holdout import ACTIVE_RATINGS
 from reelforge.sinks.scratch import stage
@@ -30,12 +30,11 @@ def genre_mixes(ratings: DataFrame, genres: DataFrame) -> DataFrame:
     """Each active `user_id`, their number of `films`, and their `mix`: one share per genre."""
     names = string_array(column_values(genres.select(F.explode("genres").alias("genre")), "genre"))
     rated = valid_ratings(ratings).select("user_id", "movie_id").distinct()
-    hot = find_hot_keys(ratings, ["movie_id"])
     # Slot 0 counts the films, and slot n those with the nth genre.
     slots = F.array_append(F.transform("genres", lambda genre: F.array_position(names, genre)), 0)
     film_slots = genres.select("movie_id", slots.alias("slots"))
     counts = (
-        join_spread(rated, film_slots, ["movie_id"], spread_by=["user_id"], hot=hot)
+        join_spread(rated, film_slots, ["movie_id"], spread_by=["user_id"], keys_like=ratings)
         .select("user_id", F.explode("slots").alias("slot"))
         .groupBy("user_id", "slot")
         .count()

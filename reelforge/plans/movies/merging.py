@@ -3,13 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelforge.catalog.metadata import first_per_film, typed_metadata
-from reelforge.catalog.movies import (
-    hot_film_ids,
-    merge_sources,
-    movies_table,
-    settle,
-    with_histogram,
-)
+from reelforge.catalog.movies import merge_sources, movies_table, settle, with_histogram
 from reelforge.catalog.pages import clean_pages
 from reelforge.sources.page_files import scraped_pages
 from reelforge.sources.tables import FILM_METADATA, FILM_RATINGS
@@ -41,4 +35,4 @@ def movies_with_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     pages, metadata = cleaned_sources(spark, data_dir)
     movies = movies_table(pages, metadata, "ord_metadata")
     ratings = FILM_RATINGS.read(spark, data_dir)
-    return with_histogram(movies, ratings, "ord_metadata", hot_film_ids(metadata))
+    return with_histogram(movies, ratings, "ord_metadata", metadata)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelforge.catalog.pages import FIELD_KEYS, SERIES_KEY, TITLE_KEYS
-from reelforge.functions.columns import string_array
+from reelforge.functions.columns import string_array, string_map
 from reelforge.functions.text import digit_shape, letters_and_digits
 from reelforge.operators.dedup import top_per_key
 from reelforge.operators.joins import join_spread

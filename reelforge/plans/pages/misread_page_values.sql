@@ -8,7 +8,8 @@ loaded (ord, field, text, loaded_number, loaded_date) AS (
   SELECT *, regexp_replace(text, '[\s\v\x{85}\p{Z}]', ' ', 'g') AS spaced,
     regexp_extract(
       regexp_replace(lower(spaced), '\[\d+\] *', '', 'g'),
-      '\$ *(?:\d+(?:[,.]\d+)* *(?:[mb]illi?on *)?[-—–] *\$? *)?(\d+(?:[,.]\d+)*) *([mb]illi?on)?',
+      '\$ *(?:\d+(?:[,.]\d+)* *(?:[mb]illi?on *)?[-—–] *\$? *)?'
+        || '(\d+(?:[,.]\d+)*) *([mb]illi?on|[mb]n?\b)?',
       ['number', 'scale']
     ) AS amount,
     regexp_extract(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelforge.catalog.credits import credits_of
 from reelforge.catalog.metadata import typed_metadata
-from reelforge.catalog.movies import attach_counts, hot_film_ids
+from reelforge.catalog.movies import attach_counts
 from reelforge.operators.joins import join_spread
 from reelforge.operators.overlap import overlapping_pairs
 from reelforge.operators.unions import union_sizes
@@ -39,9 +39,9 @@ def director_track_record(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     films = stage(
         join_spread(metadata, directed, ["imdb_id"], spread_by=["ord"])
-        .groupBy("director", F.col("id").alias("movie_id"))
+        .groupBy("director", F.col("id").alias("kaggle_id"))
         .agg(F.min("release_date").alias("earliest"), F.max("release_date").alias("latest"))
-        .transform(attach_counts, totals, "director", hot_film_ids(metadata), key="movie_id"),
+        .transform(attach_counts, totals, "director", metadata),
         "directed-films",
     )
     careers = films.groupBy("director").agg(
@@ -52,7 +52,7 @@ def director_track_record(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("stars").alias("stars"),
     )
     raters = union_sizes(
-        films.selectExpr("director AS owner", "movie_id AS `group`", "ratings AS size"),
+        films.selectExpr("director AS owner", "kaggle_id AS `group`", "ratings AS size"),
         current.selectExpr("movie_id AS `group`", "user_id AS member"),
     )
     return (

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reelforge.catalog.metadata import film_genres
 from reelforge.catalog.ratings import LIKED, histogram, latest_ratings
 from reelforge.operators.dedup import top_per_key
-from reelforge.operators.joins import find_hot_keys, join_spread
+from reelforge.operators.joins import join_spread
 from reelforge.operators.pivot import group_counts, pivot_counts
 from reelforge.sinks.scratch import stage
 from reelforge.sinks.targets import folder_target
@@ -93,10 +93,9 @@ def user_rating_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     `crowd_mean` is what all users give the same films, to compare with the user's `mean_rating`.
     """
     current = stage(current_ratings(spark, data_dir).drop("versions"), "current-ratings")
-    by_film = {"spread_by": ["user_id"], "hot": find_hot_keys(current, ["movie_id"])}
     film_means = current.groupBy("movie_id").agg(F.avg("rating").alias("film_mean"))
     habits = (
-        join_spread(current, film_means, ["movie_id"], **by_film)
+        join_spread(current, film_means, ["movie_id"], spread_by=["user_id"])
         .groupBy("user_id")
         .agg(
             F.count("*").alias("films"),
@@ -108,7 +107,7 @@ def user_rating_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     genres = film_genres(FILM_METADATA.read(spark, data_dir))
     genre_counts = (
-        join_spread(current, genres, ["movie_id"], **by_film)
+        join_spread(current, genres, ["movie_id"], spread_by=["user_id"])
         .select("user_id", F.explode("genres").alias("top_genre"))
         .groupBy("user_id", "top_genre")
         .agg(F.count("*").alias("top_genre_films"))

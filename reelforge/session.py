@@ -1,11 +1,11 @@
-"""Spark sessions for the command line and for tests.
+"""Starting a Spark session, and asking one how it would run a plan.
 
 The jobs give the same results in any session; the settings here only affect speed.
 """
 
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _SETTINGS = {
     "spark.ui.enabled": "false",
@@ -30,3 +30,9 @@ def build_session(
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether Spark's estimate of a table's size is within the session's broadcast threshold."""
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

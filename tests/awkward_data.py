@@ -51,6 +51,7 @@ LISTS = [
     "",
     None,
 ]
+OVERVIEWS = ['A "quoted",\r\ntwo-line plot\\', "Ghost house", "N/A", " ", "?", None]
 INTEGERS = ["0", "0", "1000", "25000000", " 70 ", "+8", "-5", "7.5", "1,500", "9" * 19, "", None]
 NUMBERS = [
     "0", "0.0", "-0.0", "102", "21400000", "1e3", ".5", "5.", "1e400", "NaN", "1d", "7\n", None,
@@ -77,6 +78,7 @@ BAD_LINES = [
     "1,2,3.0,1735689702000", "1,2,3.0,4\r\r", "1,2,3.0,4\n", "1,2,3.0,4\n5,6,1.0,7", '"1,2,3.0,4',
     "-1,2,3.0,4", "1" * 19 + ",2,3.0,4", "١,2,3.0,4", "1,2,-1,9999999999",
 ]
+ODD_RATINGS = [0.0, -1.0, 3.7, float("nan"), None]
 ODD_EPOCHS = [None, 0, -1, -62135596800, -62135596801, 253402300799, 253402300800, 1735689702000]
 
 

@@ -40,11 +40,24 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture
-def low_hot_key_threshold(spark):
-    """Makes keys with a few rows hot, so that small tables take the salted paths."""
-    spark.conf.set(HOT_KEY_SETTING, "4")
-    yield
-    spark.conf.unset(HOT_KEY_SETTING)
+def configure(spark):
+    """A function that changes session settings for the length of one test."""
+    changed = set()
+
+    def change(settings):
+        changed.update(settings)
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+
+    yield change
+    for name in changed:
+        spark.conf.unset(name)
+
+
+@pytest.fixture
+def as_if_large(configure):
+    """Makes small tables take the paths of large ones: nothing is broadcast, and keys are hot."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_SETTING: "4"})
 
 
 @pytest.fixture(scope="session")
@@ -63,7 +76,7 @@ def awkward_tables(tmp_path_factory):
 
 
 @pytest.fixture
-def awkward_dir(awkward_tables, low_hot_key_threshold):
+def awkward_dir(awkward_tables, as_if_large):
     return awkward_tables
 
 

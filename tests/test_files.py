@@ -56,13 +56,10 @@ def test_a_rejected_page_file_is_given_its_reason(spark):
     )
 
 
-def test_lines_keep_their_order_across_files_and_splits(spark, tmp_path):
+def test_lines_keep_their_order_across_files_and_splits(spark, configure, tmp_path):
     lines = [json.dumps({"line": number}) for number in range(3_000)]
     (tmp_path / "a.txt").write_text("\n".join(lines[:500]))
     (tmp_path / "b.txt").write_text("\n".join(lines[500:]))
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
-    try:
-        numbered = with_position(read_lines(spark, str(tmp_path)), ["ord"])
-        assert_rows(numbered.select("position", "raw_line"), enumerate(lines))
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    configure({"spark.sql.files.maxPartitionBytes": "4096"})
+    numbered = with_position(read_lines(spark, str(tmp_path)), ["ord"])
+    assert_rows(numbered.select("position", "raw_line"), enumerate(lines))

@@ -27,7 +27,7 @@ def memberships(spark, groups):
 
 
 @pytest.mark.parametrize("min_shared", [1, 2, 3, 6])
-def test_overlapping_pairs_are_exact(spark, low_hot_key_threshold, min_shared):
+def test_overlapping_pairs_are_exact(spark, as_if_large, min_shared):
     groups = random_groups(min_shared, groups=90)
     totals = Counter(itertools.chain(*groups))
     shared = Counter(pair for group in groups for pair in itertools.combinations(group, 2))
@@ -52,7 +52,7 @@ def test_a_huge_group_in_many_unions_is_never_listed_for_them(spark):
     assert_rows(sizes.groupBy("members").count(), [(4, 1), (200_000, 49_999), (200_002, 1)])
 
 
-def test_page_rank_counts_neighbours_once_and_spreads_isolated_scores(spark, low_hot_key_threshold):
+def test_page_rank_counts_neighbours_once_and_spreads_isolated_scores(spark, as_if_large):
     groups = [*random_groups(4)[2:], [100], [101], [101], [102, 103], [102, 103], [102, 103]]
     neighbours = defaultdict(set)
     for group in groups:
@@ -76,7 +76,7 @@ def test_hops_take_the_shorter_way_around_a_ring(spark):
     assert_rows(reached, [(member, min(member, 9 - member)) for member in range(9)])
 
 
-def test_components_follow_long_chains_and_large_stars(spark, low_hot_key_threshold):
+def test_components_follow_long_chains_and_large_stars(spark, as_if_large):
     chain = [(node, node + 1) for node in range(300)]
     star = [(node, 1_000) for node in range(1_001, 1_100)]
     edges = frame(spark, [*chain, *star, (2_000, 2_000), (2_001, None)], "node long, other long")

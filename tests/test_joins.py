@@ -8,20 +8,17 @@ from tests.support import assert_rows, frame, plan_of, rows_of
 
 
 @pytest.fixture
-def no_broadcasts(spark):
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+def no_broadcasts(configure):
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_salting_does_not_change_a_join(spark, low_hot_key_threshold, how):
+def test_salting_does_not_change_a_join(spark, as_if_large, how):
     keys = ["hot"] * 40 + [None] * 20 + ["unmatched"] * 20 + ["rare", "lone"]
     facts = frame(spark, enumerate(keys), "row long, key string")
     lookup = frame(spark, [("hot", 1), ("hot", 2), ("rare", 3), (None, 4)], "key string, value int")
@@ -42,6 +39,12 @@ def test_a_key_with_most_rows_does_not_end_up_in_one_task(spark, no_broadcasts,
     assert max(sizes) < 150_000
 
 
+def test_a_small_lookup_is_broadcast_instead(spark):
+    facts = spark.range(10**9).withColumn("key", F.col("id") % 2)
+    plan = plan_of(join_spread(facts, spark.range(5).toDF("key"), ["key"], spread_by=["id"]))
+    assert "BroadcastHashJoin" in plan and "salt" not in plan
+
+
 def test_a_spread_table_is_not_shuffled_again(spark, no_broadcasts):
     facts = spark.range(100).withColumn("key", F.col("id") % 7)
     lookup = spark.range(7).toDF("key")

@@ -14,7 +14,16 @@ from reelforge.plans.learning.recommendations import PRIOR_PICKS, recommend_film
 from reelforge.plans.learning.tastes import cluster_rater_tastes, segment_mixes
 from reelforge.sql import sql_names
 from tests import awkward_data
-from tests.support import assert_rows, frame, sql_rows, write_tables
+from tests.support import (
+    assert_rows,
+    film_page,
+    frame,
+    metadata_cells,
+    metadata_rows,
+    page_rows,
+    sql_rows,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -131,6 +140,21 @@ def test_junk_figures_and_wordless_overviews_still_get_estimates(spark, awkward_
     assert genres and genres <= set(main_genres(awkward_dir).values())
 
 
+def test_one_wordless_training_film_is_enough(spark, tmp_path):
+    old = {"release_date": "1990-01-01", "revenue": "3000", "genres": "[{'name': 'Drama'}]"}
+    films = [
+        metadata_cells(1, overview="?", **old),
+        metadata_cells(2, overview="A ghost", release_date="2020-01-01"),
+    ]
+    data_dir = write_tables(
+        tmp_path,
+        wiki_records=page_rows(film_page(1), film_page(2)),
+        film_metadata=metadata_rows(*films),
+    )
+    assert_rows(predict_missing_genre(spark, data_dir), [(2, "missing", None, "Drama")])
+    assert_rows(estimate_missing_revenue(spark, data_dir), [(2, "missing", None, 3000.0)])
+
+
 def test_segments_are_tight_and_users_are_nearest_their_own(spark, learnable_dir):
     genres, rated = defaultdict(set), defaultdict(list)
     for film, genre, _ in sql_rows("genres_of_films", learnable_dir):

@@ -97,8 +97,9 @@ def test_a_load_replaces_whatever_an_earlier_or_stopped_one_left(spark, tmp_path
     assert rejected.raw_line == "1,2,five,0"
 
 
-def test_a_load_into_a_database_gives_the_same_tables(spark, raw_files):
+def test_a_load_into_a_database_gives_the_same_tables(spark, tmp_path, raw_files):
     # An embedded database in this process's memory: no server and no port.
+    spark.sparkContext.setSystemProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
     database = JdbcTarget(
         spark, "jdbc:derby:memory:films;create=true", probe_query="SELECT * FROM SYSIBM.SYSDUMMY1"
     )

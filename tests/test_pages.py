@@ -99,13 +99,10 @@ def test_the_wide_table_has_a_row_per_record_and_keeps_its_mapping(spark, tmp_pa
     assert rows_of(names) == list(zip(["A.b", "a b"], wide.columns[1:]))
 
 
-def test_too_many_keys_for_a_wide_table_fail_instead_of_being_cut(spark, ten_pages):
-    spark.conf.set("spark.sql.pivotMaxValues", "3")
-    try:
-        with pytest.raises(ValidationError, match="pivotMaxValues"):
-            tabulate_wiki_records(spark, ten_pages)
-    finally:
-        spark.conf.unset("spark.sql.pivotMaxValues")
+def test_too_many_keys_for_a_wide_table_fail_instead_of_being_cut(spark, configure, ten_pages):
+    configure({"spark.sql.pivotMaxValues": "3"})
+    with pytest.raises(ValidationError, match="pivotMaxValues"):
+        tabulate_wiki_records(spark, ten_pages)
 
 
 def test_a_slice_ends_with_the_table(spark, ten_pages):

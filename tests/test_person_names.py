@@ -20,7 +20,7 @@ FILMS = {
 }
 
 
-def test_names_are_joined_only_on_evidence(spark, low_hot_key_threshold):
+def test_names_are_joined_only_on_evidence(spark, as_if_large):
     rows = [
         (film, role, person, billing)
         for film, roles in FILMS.items()

@@ -82,7 +82,9 @@ CASES = {
     "careful_dollars": (
         careful_dollars,
         {
-            "$500": 500,
+            "$500 budget": 500,
+            "$10.5M": 10_500_000,
+            "$2bn": 2_000_000_000,
             "$1,234.56": 1_234.56,
             "$1.250.000": 1_250_000,
             "$1,200 Million": 1_200_000_000,

@@ -24,12 +24,6 @@ def delivered_films(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed_metadata(delivered_metadata(spark, data_dir)).where(F.col("id").isNotNull())
 
 
-def film_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Starting and delivered rows together. A starting row's nulls sort first in `EXPORT_ORDER`."""
-    starting, delivered = starting_films(spark, data_dir), delivered_films(spark, data_dir)
-    return starting.unionByName(delivered, allowMissingColumns=True)
-
-
 def upsert_metadata(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Merge the delivered files into table `film_catalogue`; each film's newest export wins whole.
 
@@ -37,7 +31,7 @@ def upsert_metadata(spark: SparkSession, data_dir: str, target: str | None = Non
     """
     catalogue = upsert_newest(
         folder_target(spark, target).table_path("film_catalogue"),
-        starting=starting_films(spark, data_dir).drop("ord"),
+        starting=starting_films(spark, data_dir),
         delivered=delivered_films(spark, data_dir),
         keys=["id"],
         order=EXPORT_ORDER,
@@ -52,7 +46,8 @@ def metadata_history(spark: SparkSession, data_dir: str, target: str | None = No
     Versions follow the export times, whatever the order of arrival. The starting version has no
     `valid_from` and the current one no `valid_to`.
     """
-    observed = film_observations(spark, data_dir).select("id", *EXPORT_ORDER, *TRACKED_COLUMNS)
+    starting, delivered = starting_films(spark, data_dir), delivered_films(spark, data_dir)
+    observed = starting.unionByName(delivered, allowMissingColumns=True)
     per_export_time = keep_last(observed, ["id", "exported_at"], EXPORT_ORDER)
     history = versions_of(per_export_time, "id", "exported_at", TRACKED_COLUMNS)
     return folder_target(spark, target).replace("film_history", history)

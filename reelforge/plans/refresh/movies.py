@@ -1,4 +1,11 @@
-"""The movies table, kept up to date from re-scraped pages and delivered metadata."""
+"""The movies table, kept up to date from re-scraped pages and delivered metadata.
+
+A re-scrape can hand a title id from one page to another, and new metadata can end a match, so a
+movie cannot be patched in place. The merge is redone instead, but only for the title ids that a
+delivery touches. For that, its two sources are stored beside it, already cleaned.
+"""
+
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,54 +15,103 @@ from reelforge.catalog.metadata import typed_metadata
 from reelforge.catalog.movies import MOVIE_COLUMNS, movies_table
 from reelforge.operators.dedup import keep_last
 from reelforge.operators.joins import join_spread
-from reelforge.plans.refresh.metadata import film_observations
+from reelforge.plans.refresh.metadata import delivered_films, starting_films
 from reelforge.sinks.commits import KeyedTable
 from reelforge.sinks.scratch import stage
-from reelforge.sinks.targets import folder_target
+from reelforge.sinks.targets import FolderTarget, folder_target
 from reelforge.sources.page_files import delivered_pages, scraped_pages
 from reelforge.sources.tables import EXPORT_ORDER, FILM_METADATA
 
+# The starting table may repeat a film id, so movies are also told apart by their metadata row.
+_MOVIE_KEYS = ("kaggle_id", "ord_metadata")
+
 
 def refresh_movies(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Bring table `current_movies` up to date with all deliveries, writing only what changes.
+    """Apply the deliveries to table `current_movies` as inserts, updates and deletes.
 
-    A re-scrape can hand a title id from one page to another, or end a match, so the merge is
-    redone over the refreshed sources and its differences from the stored table are applied as
-    inserts, updates and deletes. Afterwards each film id has at most one movie.
+    The newest re-scrape of a url replaces its pages, and the newest export of a film id its
+    metadata rows, so afterwards each film id has at most one movie. The sources are committed
+    first and under the movies' commit number, so a stopped refresh is redone in full.
     """
-    scraped = stage(_typed(scraped_pages(spark, data_dir)), "scraped-pages")
-    metadata = typed_metadata(FILM_METADATA.read(spark, data_dir))
-    starting = _movies(scraped, metadata)
-    # The starting table may repeat a film id, so rows are also told apart by their metadata row.
-    keys = ["kaggle_id", "ord_metadata"]
-    path = folder_target(spark, target).table_path("current_movies")
-    table = KeyedTable(spark, path, starting.schema, keys)
-    table.start_with(starting)
+    store = folder_target(spark, target)
+    typed_pages = _typed(scraped_pages(spark, data_dir))
+    scraped = KeyedTable.started(store.table_path("scraped_pages"), typed_pages, ["ord"]).read()
+    starting = _merge(scraped, typed_metadata(FILM_METADATA.read(spark, data_dir)))
+    movies = KeyedTable.started(store.table_path("current_movies"), starting, _MOVIE_KEYS)
+    commit, stored = movies.next_commit(), movies.read()
 
-    rescraped = stage(_typed(pages.newest_per_url(delivered_pages(spark, data_dir))), "new-pages")
-    catalogue = stage(keep_last(film_observations(spark, data_dir), ["id"], EXPORT_ORDER), "films")
-    table.exchange(table.read(), _movies(_replace_pages(scraped, rescraped), catalogue))
-    return table.read().selectExpr(*MOVIE_COLUMNS)
+    rescraped, page_titles = _take_in_pages(store, data_dir, scraped, commit)
+    catalogue, film_titles = _take_in_metadata(store, data_dir, stored, commit)
+    titles = stage(page_titles.union(film_titles).distinct(), "touched-titles")
 
+    refreshed = _merge(_current_pages(scraped, rescraped, titles), _only(catalogue, titles, "id"))
+    movies.exchange(_only(stored, titles, *_MOVIE_KEYS), refreshed, commit)
+    return movies.read().selectExpr(*MOVIE_COLUMNS)
 
-def _typed(records: DataFrame) -> DataFrame:
-    """Every page in typed columns; one that is no film still replaces, or is replaced, by url."""
-    typed = pages.with_page_columns(records).withColumn("is_film", pages.verdict() == "film")
-    return typed.drop("record")
 
+def _take_in_pages(
+    store: FolderTarget, data_dir: str, scraped: DataFrame, commit: int
+) -> tuple[DataFrame, DataFrame]:
+    """Upsert `rescraped_pages`; return it, and the old and new title ids of the delivered urls."""
+    newest = pages.newest_per_url(delivered_pages(store.spark, data_dir))
+    delivered = stage(_typed(newest), "delivered-pages")
+    table = KeyedTable(store.spark, store.table_path("rescraped_pages"), delivered.schema, ["url"])
+    table.merge(delivered, partial(keep_last, keys=["url"], order=EXPORT_ORDER), commit)
+    replaced = [
+        _only(scraped, delivered.select("url"), "ord"),
+        table.matching(delivered, ["url"], before=commit),
+    ]
+    return table.read(), _title_ids(delivered, *replaced)
 
-def _movies(typed_pages: DataFrame, metadata: DataFrame) -> DataFrame:
-    kept = pages.first_per_title(typed_pages.where("is_film"))
-    return movies_table(kept, metadata, "ord_metadata")
 
+def _take_in_metadata(
+    store: FolderTarget, data_dir: str, movies: DataFrame, commit: int
+) -> tuple[DataFrame, DataFrame]:
+    """Upsert `movie_metadata`; return it, and the title ids of the movies that it may change."""
+    delivered = stage(delivered_films(store.spark, data_dir), "delivered-films")
+    starting = starting_films(store.spark, data_dir)
+    table = KeyedTable.started(store.table_path("movie_metadata"), starting, ["id"], delivered)
+    table.merge(delivered, partial(keep_last, keys=["id"], order=EXPORT_ORDER), commit)
+    outdated = [_only(movies, delivered.selectExpr("id AS kaggle_id"), "ord_metadata")]
+    if commit == 1:
+        # The first refresh also removes the movies made from repeated or id-less metadata.
+        kept = table.read(before=commit).selectExpr("ord AS ord_metadata")
+        outdated.append(movies.join(kept, "ord_metadata", "left_anti"))
+    return table.read(), _title_ids(delivered, *outdated)
 
-def _replace_pages(scraped: DataFrame, rescraped: DataFrame) -> DataFrame:
-    """Put each re-scraped page in the place of the first page with its url, or else at the end."""
+
+def _current_pages(scraped: DataFrame, rescraped: DataFrame, titles: DataFrame) -> DataFrame:
+    """The pages of `titles`. A re-scrape stands where its url first stood, or else at the end."""
     untouched = join_spread(
-        scraped, rescraped.select("url"), ["url"], spread_by=["ord"], how="left_anti"
+        _only(scraped, titles, "ord"),
+        rescraped.select("url"),
+        ["url"],
+        spread_by=["ord"],
+        how="left_anti",
+        keys_like=scraped,
     )
     places = scraped.groupBy("url").agg(F.min("ord").alias("ord"))
-    placed = rescraped.join(places, "url", "left")
+    placed = _only(rescraped, titles, "url").join(places, "url", "left")
     combined = untouched.unionByName(placed, allowMissingColumns=True)
     order = F.struct(F.col("ord").isNull().alias("is_new"), "ord", "file_no", "position")
     return combined.withColumn("ord", order).drop(*EXPORT_ORDER)
+
+
+def _typed(records: DataFrame) -> DataFrame:
+    """Every page in typed columns; one that is no film still replaces, or is replaced, by url."""
+    typed = pages.with_page_columns(records).withColumn("is_film", pages.verdict() == "film")
+    return typed.drop("record")
+
+
+def _merge(typed_pages: DataFrame, metadata: DataFrame) -> DataFrame:
+    kept = pages.first_per_title(typed_pages.where("is_film"))
+    return movies_table(kept, metadata, "ord_metadata")
+
+
+def _only(rows: DataFrame, keys: DataFrame, *row_id: str) -> DataFrame:
+    """The rows that agree with one of `keys` in all the columns of that table."""
+    return join_spread(rows, keys, keys.columns, spread_by=row_id, how="left_semi")
+
+
+def _title_ids(*tables: DataFrame) -> DataFrame:
+    return reduce(DataFrame.union, [table.select("imdb_id") for table in tables])

@@ -19,7 +19,7 @@ def upsert_ratings(spark: SparkSession, data_dir: str, target: str | None = None
     """
     current = upsert_newest(
         folder_target(spark, target).table_path("current_ratings"),
-        starting=current_ratings(spark, data_dir),
+        starting=current_ratings(spark, data_dir).drop("versions"),
         delivered=valid_ratings(_feed(spark, data_dir)),
         keys=["user_id", "movie_id"],
         order=["rated_epoch", "line_no"],
@@ -38,8 +38,7 @@ def refresh_rating_histogram(
     """
     store = folder_target(spark, target)
     starting = rating_histogram(spark, data_dir).withColumn("added", F.lit(0).cast("bigint"))
-    counts = KeyedTable(spark, store.table_path("rating_histogram"), starting.schema, ["movie_id"])
-    counts.start_with(starting)
+    counts = KeyedTable.started(store.table_path("rating_histogram"), starting, ["movie_id"])
 
     feed = _feed(spark, data_dir)
     counted_lines = AppendTable(spark, store.table_path("counted_lines"), feed.schema)

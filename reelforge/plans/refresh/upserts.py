@@ -19,8 +19,8 @@ def upsert_newest(
     'inserted', 'replaced' or 'kept' since the start.
     """
     delivered = delivered.withColumn("was_at_start", F.lit(False))
-    table = KeyedTable(delivered.sparkSession, path, delivered.schema, keys)
-    table.start_with(starting.withColumn("was_at_start", F.lit(True)))
+    starting = starting.withColumn("was_at_start", F.lit(True))
+    table = KeyedTable.started(path, starting, keys, delivered)
     table.merge(
         delivered, lambda rows: keep_last(rows, keys, order, was_at_start=F.max("was_at_start"))
     )

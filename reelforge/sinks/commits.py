@@ -4,13 +4,15 @@ A commit is one folder, and counts once Spark has marked it `_SUCCESS`. It write
 that change, and never touches an earlier commit. A step that was stopped is repeated under the
 same number: it reads the table as it was `before` that number and overwrites its own folder, so
 it has the same effect however often it runs. A table must have one writer at a time.
+
+Rows are matched to a table's columns by name: others are dropped, and missing ones are null.
 """
 
 import operator
 import re
 from collections.abc import Callable, Sequence
 from functools import reduce
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -104,10 +106,19 @@ class KeyedTable(_CommitFolders):
         self.keys = list(keys)
         self.snapshot_every = snapshot_every
 
-    def start_with(self, rows: DataFrame) -> None:
-        """Store `rows` as the first commit, unless the table has been started before."""
-        if self.next_commit() == 0:
-            self.apply(rows)
+    @classmethod
+    def started(
+        cls, path: str, rows: DataFrame, keys: Sequence[str], later: DataFrame | None = None
+    ) -> Self:
+        """The table at `path`, with `rows` as its first commit unless it has one already.
+
+        It also gets any further columns of `later`, the kind of rows that will be merged into it.
+        """
+        all_columns = rows if later is None else rows.unionByName(later, allowMissingColumns=True)
+        table = cls(rows.sparkSession, path, all_columns.schema, keys)
+        if table.next_commit() == 0:
+            table.apply(rows)
+        return table
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows after all commits, or after those numbered below `before`."""

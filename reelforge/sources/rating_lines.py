@@ -1,8 +1,9 @@
 """Ratings as CSV lines, each checked against the declared fields."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelforge.errors import SourceError
 from reelforge.functions.columns import with_costly_column
 from reelforge.sources.tables import RATING_LINES
 
@@ -33,11 +34,15 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
         .when(line.isin(HEADER, f"{HEADER}\r"), "header")
         .otherwise("malformed")
     )
-    cells = F.when(F.col("status") == "ok", F.split(F.regexp_replace(line, '["\r]', ""), ","))
+    cells = F.when(F.col("status") == "ok", _cells(line))
     fields = {name: cells[index].try_cast(kind) for index, (name, kind, _) in enumerate(FIELDS)}
     return with_costly_column(lines, "status", status).withColumns(fields)
 
 
+def _cells(line: Column) -> Column:
+    return F.split(F.regexp_replace(line, '["\r]', ""), ",")
+
+
 def accepted_lines(parsed_lines: DataFrame) -> DataFrame:
     """The well-formed lines, as typed fields."""
     return parsed_lines.where(F.col("status") == "ok").drop("status", "raw_line")
@@ -48,6 +53,18 @@ def malformed_lines(parsed_lines: DataFrame) -> DataFrame:
     return parsed_lines.where(F.col("status") == "malformed").drop("status", *RATING_COLUMNS)
 
 
+def check_headers(parsed_lines: DataFrame) -> None:
+    """Raise `SourceError` if a header lists the fields in another order than `HEADER`.
+
+    Fields are read by position, so the lines below such a header would be misread, not rejected.
+    """
+    names, declared = _cells(F.col("raw_line")), F.lit(HEADER.split(","))
+    is_reordered = (F.sort_array(names) == F.sort_array(declared)) & (names != declared)
+    reordered = malformed_lines(parsed_lines).where(is_reordered)
+    if found := reordered.first():
+        raise SourceError(f"A ratings file has the header {found.raw_line!r}, not {HEADER!r}")
+
+
 def delivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parsed ratings feed, each line once however often it was delivered."""
     return parse_rating_lines(RATING_LINES.read(spark, data_dir).distinct())

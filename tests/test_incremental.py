@@ -1,7 +1,5 @@
 """Refreshes and streams end the same however their input is cut up, stopped and repeated."""
 
-from pathlib import Path
-
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -13,13 +11,10 @@ from reelforge.streaming.pages import FirstFilmPages
 from tests import awkward_data
 from tests.support import add_rows, assert_matches_sql, assert_rows, sql_rows, write_tables
 
-# Each job with the input that keeps arriving.
-REFRESHES = {
-    "upsert_metadata": "metadata_files",
-    "upsert_ratings": "rating_lines",
-    "refresh_rating_histogram": "rating_lines",
-    "refresh_movies": "wiki_files",
-}
+REFRESHES = ("upsert_metadata", "upsert_ratings", "refresh_rating_histogram", "refresh_movies")
+DELIVERIES = ("wiki_files", "metadata_files", "rating_lines")
+
+# Each stream with the table that it reads.
 STREAMS = {
     "stream_ingest_ratings": "rating_lines",
     "stream_daily_film_ratings": "rating_lines",
@@ -30,31 +25,37 @@ STREAMS = {
 }
 
 
-def first_third(folder, table):
-    """A data folder with a third of one table, and the two thirds that are still to arrive."""
+@pytest.fixture(scope="module")
+def instalments(tmp_path_factory):
+    """Three data folders, each with the full load and its own third of the deliveries."""
     tables = awkward_data.tables()
-    rows = tables[table]
-    return write_tables(folder, **{**tables, table: rows[::3]}), rows[1::3], rows[2::3]
+    return [
+        write_tables(
+            tmp_path_factory.mktemp("instalment"),
+            **tables | {name: tables[name][start::3] for name in DELIVERIES},
+        )
+        for start in range(3)
+    ]
 
 
 @pytest.mark.parametrize("name", REFRESHES)
-def test_a_refresh_survives_a_stop_and_repeated_deliveries(spark, tmp_path, name):
-    data_dir, second, third = first_third(tmp_path / "data", REFRESHES[name])
-    target = str(tmp_path / "target")
-    JOBS[name](spark, data_dir, target)
-
-    add_rows(data_dir, REFRESHES[name], second)
-    JOBS[name](spark, data_dir, target)
+def test_a_refresh_in_instalments_with_a_stop_equals_one_of_everything(
+    spark, tmp_path, instalments, awkward_tables, name
+):
+    first, second, third = instalments
+    JOBS[name](spark, first, str(tmp_path))
+    JOBS[name](spark, second, str(tmp_path))
     # Without its marker, the last commit is as a stop during the write would have left it.
-    max(Path(target).rglob("_SUCCESS"), key=lambda marker: marker.stat().st_mtime_ns).unlink()
-
-    add_rows(data_dir, REFRESHES[name], third)
-    assert_matches_sql(JOBS[name](spark, data_dir, target), name, data_dir)
+    max(tmp_path.rglob("_SUCCESS"), key=lambda marker: marker.stat().st_mtime_ns).unlink()
+    JOBS[name](spark, second, str(tmp_path))
+    assert_matches_sql(JOBS[name](spark, third, str(tmp_path)), name, awkward_tables)
 
 
 @pytest.mark.parametrize("name", STREAMS)
 def test_a_stream_replays_a_batch_that_it_had_already_written(spark, tmp_path, monkeypatch, name):
-    data_dir, second, third = first_third(tmp_path / "data", STREAMS[name])
+    tables = awkward_data.tables()
+    first, second, third = (tables[STREAMS[name]][start::3] for start in range(3))
+    data_dir = write_tables(tmp_path / "data", **tables | {STREAMS[name]: first})
     target = str(tmp_path / "target")
     JOBS[name](spark, data_dir, target)
 

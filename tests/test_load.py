@@ -142,6 +142,13 @@ def test_an_unusable_source_stops_the_load_before_the_target_is_touched(spark, t
     assert not (tmp_path / "out").exists()
 
 
+def test_ratings_in_another_column_order_are_refused_not_misread(spark, tmp_path, raw_files):
+    (tmp_path / "ratings.csv").write_text(RATINGS.replace("userId,movieId", "movieId,userId"))
+    with pytest.raises(SourceError, match="has the header 'movieId,userId"):
+        load_files(spark, *raw_files, str(tmp_path / "out"))
+    assert not (tmp_path / "out/ratings").exists()
+
+
 def test_an_unavailable_target_gives_a_clear_error(spark, tmp_path, empty_dir):
     (tmp_path / "file").write_text("not a folder")
     with pytest.raises(TargetError, match="Cannot create target folder"):

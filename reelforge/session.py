@@ -1,6 +1,6 @@
 """Starting a Spark session, and asking one how it would run a plan.
 
-The jobs give the same results in any session; the settings here only affect speed.
+The jobs run in any session. Of the settings here, only the first can affect a result.
 """
 
 from collections.abc import Mapping
@@ -8,6 +8,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 _SETTINGS = {
+    # Without it, a page counts as broken if an object nested inside it repeats a key.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

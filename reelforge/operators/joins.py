@@ -88,13 +88,13 @@ def join_spread(
 ) -> DataFrame:
     """`facts.join(lookup, on, how)`, with the hot keys of `facts` spread over many tasks.
 
-    A lookup that is small enough is left for Spark to broadcast, and then no key matters.
+    A lookup within the session's broadcast threshold is broadcast, and then no key matters.
     Otherwise the keys of `facts` are counted first or, if `facts` is costly to compute, those of
     `keys_like`, a table it derives from. `spread_by` names columns that differ within a key.
     """
     _check_join(facts, lookup, on, how)
     if fits_broadcast(lookup):
-        return facts.join(lookup, list(on), how)
+        return facts.join(F.broadcast(lookup), list(on), how)
     hot = find_hot_keys(facts if keys_like is None else keys_like, on)
     salted = hot.salt(facts, on, spread_by)
     return salted.join(hot.copy(lookup, on), hot.join_columns(on), how).drop(_SALT)

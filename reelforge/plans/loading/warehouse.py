@@ -11,10 +11,10 @@ from reelforge.catalog.pages import clean_pages
 from reelforge.catalog.ratings import HISTOGRAM_COLUMNS, ratings_table
 from reelforge.operators.ordering import with_position
 from reelforge.operators.profiling import distinct_counts, row_counts
-from reelforge.operators.records import parse_records
 from reelforge.sinks.reports import log, report_conversions
 from reelforge.sinks.scratch import stage
 from reelforge.sinks.targets import BATCH_ROWS, Target, resolve_target
+from reelforge.sources.page_files import parse_pages
 from reelforge.sources.tables import FILM_METADATA, FILM_RATINGS, WIKI_RECORDS
 
 TRIAL_RATINGS = 10_000
@@ -66,7 +66,7 @@ def load(
     failed_conversions = report_conversions(conversion_report(metadata))
 
     if "page_json" in pages.columns:
-        pages = parse_records(pages, "page_json")
+        pages = parse_pages(pages)
     file_order = ["ord_page", "ord_metadata"]
     merged = stage(
         movies_table(clean_pages(pages), typed_metadata(metadata), "video", *file_order), "movies"

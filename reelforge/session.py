@@ -34,7 +34,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """Spark's own estimate of a table's size, from the sizes of its files. Reads no data."""
+    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def fits_broadcast(df: DataFrame) -> bool:
-    """Whether Spark's estimate of a table's size is within the session's broadcast threshold."""
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size <= df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    """Whether a table's size is within `spark.sql.autoBroadcastJoinThreshold`."""
+    settings = df.sparkSession._jsparkSession.sessionState().conf()
+    return estimated_bytes(df) <= settings.autoBroadcastJoinThreshold()

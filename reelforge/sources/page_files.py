@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reelforge.functions.columns import with_costly_column
 from reelforge.functions.json_values import parse_object_array
 from reelforge.operators.records import parse_records
-from reelforge.sources.tables import WIKI_FILES, WIKI_RECORDS
+from reelforge.sources.tables import WIKI_FILES, WIKI_RECORDS, spread_for_parsing
 from reelforge.sources.text_files import read_lines
 
 
@@ -36,11 +36,17 @@ def read_page_lines(spark: SparkSession, path: str) -> DataFrame:
     return lines.where(F.col("page_json").rlike(r"\S"))
 
 
+def parse_pages(pages: DataFrame) -> DataFrame:
+    """Replace `page_json` by `record`."""
+    return parse_records(spread_for_parsing(pages, "ord"), "page_json")
+
+
 def scraped_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full scrape: `ord` and `record`, which is null for a broken page."""
-    return parse_records(WIKI_RECORDS.read(spark, data_dir), "page_json")
+    return parse_pages(WIKI_RECORDS.read(spark, data_dir))
 
 
 def delivered_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages of all accepted deliveries: `file_no`, `exported_at`, `position` and `record`."""
-    return page_rows(parse_page_files(WIKI_FILES.read(spark, data_dir)))
+    files = spread_for_parsing(WIKI_FILES.read(spark, data_dir), "file_no")
+    return page_rows(parse_page_files(files))

@@ -7,6 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from reelforge.errors import SourceError, first_line
+from reelforge.session import estimated_bytes
 from reelforge.sinks import filesystem
 
 # The text columns of the metadata export.
@@ -35,6 +36,8 @@ METADATA_COLUMNS = (
 )
 
 FILES_PER_BATCH = 1_000
+_TRIVIAL_BYTES = 2**19
+_ROW_GROUP_BYTES = 2**27
 
 
 @dataclass(frozen=True)
@@ -76,6 +79,18 @@ class SourceTable:
         return reader.parquet(path)
 
 
+def spread_for_parsing(table: DataFrame, key: str) -> DataFrame:
+    """Deal a table of texts over all cores if it comes in too few pieces to keep them busy.
+
+    Parsing costs far more than this shuffle. A large table has enough pieces and is left alone.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    size = estimated_bytes(table)
+    if _TRIVIAL_BYTES < size < _ROW_GROUP_BYTES * cores / 2 and len(table.inputFiles()) < cores / 2:
+        return table.repartition(cores, key)
+    return table
+
+
 # The full load, one row per record. `ord` is the record's order in the source file.
 WIKI_RECORDS = SourceTable("wiki_records", {"ord": "bigint", "page_json": "string"})
 FILM_METADATA = SourceTable(

@@ -117,7 +117,7 @@ class KeyedTable(_CommitFolders):
         all_columns = rows if later is None else rows.unionByName(later, allowMissingColumns=True)
         table = cls(rows.sparkSession, path, all_columns.schema, keys)
         if table.next_commit() == 0:
-            table.apply(rows)
+            table.upsert(rows)
         return table
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -136,15 +136,9 @@ class KeyedTable(_CommitFolders):
         """The stored rows that agree with one of `rows` in the columns `on`."""
         return _filter_by(self.read(before), rows, on, "left_semi")
 
-    def apply(
-        self, upserts: DataFrame, deletes: DataFrame | None = None, commit: int | None = None
-    ) -> None:
-        """Insert or replace `upserts`, and remove the keys of `deletes`. No key may be in both."""
-        changes = upserts.to(self.schema).withColumn("_deleted", F.lit(False))
-        if deletes is not None:
-            removed = deletes.select(*self.keys, F.lit(True).alias("_deleted"))
-            changes = changes.unionByName(removed, allowMissingColumns=True)
-        self._commit(changes, self.next_commit() if commit is None else commit)
+    def upsert(self, rows: DataFrame, commit: int | None = None) -> None:
+        """Insert `rows`, one per key, in the place of any stored rows with their keys."""
+        self._commit(rows.to(self.schema).withColumn("_deleted", F.lit(False)), commit)
 
     def merge(
         self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], commit: int | None = None
@@ -156,7 +150,7 @@ class KeyedTable(_CommitFolders):
             # Staged, so that Spark sees when the new keys are few and the table needs no shuffle.
             new = stage(merged, "merge")
             merged = combine(self.matching(new, self.keys, commit).unionByName(new))
-        self.apply(merged, commit=commit)
+        self.upsert(merged, commit)
 
     def add(self, increments: DataFrame, commit: int | None = None) -> None:
         """Add `increments` to a table whose other columns are all sums. New keys are inserted."""
@@ -164,7 +158,7 @@ class KeyedTable(_CommitFolders):
         self.merge(increments, lambda rows: rows.groupBy(*self.keys).agg(*sums), commit)
 
     def exchange(self, old: DataFrame, new: DataFrame, commit: int | None = None) -> None:
-        """Put `new` in the place of the stored rows `old`, writing only where the two differ."""
+        """Put `new` in the place of the stored rows `old`, as inserts, updates and deletes."""
         key = F.struct(*self.keys).alias("key")
         old, new = (
             rows.to(self.schema).select(key, F.struct(*self.schema.names).alias(side))
@@ -172,10 +166,10 @@ class KeyedTable(_CommitFolders):
         )
         differing = old.join(new, "key", "full").where(~F.col("old").eqNullSafe(F.col("new")))
         changes = differing.selectExpr("coalesce(new, old) AS row", "new IS NULL AS _deleted")
-        commit = self.next_commit() if commit is None else commit
         self._commit(changes.select("row.*", "_deleted"), commit)
 
-    def _commit(self, changes: DataFrame, number: int) -> None:
+    def _commit(self, changes: DataFrame, number: int | None) -> None:
+        number = self.next_commit() if number is None else number
         earlier = self._since_snapshot(before=number)
         if not earlier:
             self._write(changes.where("NOT _deleted").drop("_deleted"), number, "snapshot")

@@ -35,7 +35,13 @@ METADATA_COLUMNS = (
     "production_countries",
 )
 
+# The other stored types that read as a declared type without loss.
+_ALSO_READABLE = {"bigint": ("int",), "double": ("float", "int"), "timestamp_ntz": ("timestamp",)}
+
+# The most files that a stream takes into one micro-batch.
 FILES_PER_BATCH = 1_000
+
+# A table below the first size is not worth spreading; the second is the usual Parquet row group.
 _TRIVIAL_BYTES = 2**19
 _ROW_GROUP_BYTES = 2**27
 
@@ -62,10 +68,17 @@ class SourceTable:
         except (PySparkException, Py4JJavaError) as error:
             raise SourceError(f"Cannot read {self.name} at {path}: {first_line(error)}") from error
         found = dict(table.dtypes)
-        lacking = [f"{name} {kind}" for name, kind in self.types.items() if found.get(name) != kind]
+        lacking = [
+            f"{name} {kind}"
+            for name, kind in self.types.items()
+            if found.get(name) not in (kind, *_ALSO_READABLE.get(kind, ()))
+        ]
         if lacking:
             raise SourceError(f"{self.name} at {path} lacks the columns {', '.join(lacking)}")
-        return table if table.columns == list(self.types) else table.select(*self.types)
+        if table.dtypes == list(self.types.items()):
+            return table
+        declared = ", ".join(f"{name} {kind}" for name, kind in self.types.items())
+        return spark.read.schema(declared).parquet(path)
 
     def stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The table as a stream that picks up each Parquet file added to it."""

@@ -27,7 +27,7 @@ class RatingHistogram(StreamJob):
         return histogram(stream)
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
-        self.counts.apply(batch, commit=number)
+        self.counts.upsert(batch, number)
 
     def result(self) -> DataFrame:
         return self.counts.read()
@@ -62,7 +62,7 @@ class CurrentFilmScores(StreamJob):
         stored = self.standing.matching(arrived, pair, number).select(*pair, version.alias("old"))
         old = F.col("old")
         winners = arrived.join(stored, pair, "left").where(old.isNull() | (version > old))
-        self.standing.apply(winners, commit=number)
+        self.standing.upsert(winners, number)
         moves = winners.selectExpr(
             "movie_id",
             "IF(old IS NULL, 1L, 0L) AS raters",
@@ -110,7 +110,7 @@ class RatingSessions(StreamJob):
     def write_batch(self, batch: DataFrame, number: int) -> None:
         arrived = merge_sessions(batch, "user_id", SESSION_GAP_SECONDS)
         if number == 0:
-            self.sessions.apply(arrived, commit=number)
+            self.sessions.upsert(arrived, number)
             return
         arrived = stage(arrived, "arrived-sessions")
         stored = self.sessions.matching(arrived, ["user_id"], number)

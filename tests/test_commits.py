@@ -23,9 +23,9 @@ def folders(table):
 def test_upserts_and_deletes_apply_in_order_across_snapshots(spark, tmp_path, rows):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], snapshot_every=3)
     assert rows_of(table.read()) == []
-    table.apply(rows(("a", 1), ("b", 2), (None, 3)))
-    table.apply(rows((None, 4), ("c", 5)), deletes=rows(("a", 0)))
-    table.apply(rows(("a", 6)), deletes=rows(("c", 0)))
+    table.upsert(rows(("a", 1), ("b", 2), (None, 3)))
+    table.exchange(rows(("a", 1), (None, 3)), rows((None, 4), ("c", 5)))
+    table.exchange(rows(("c", 5)), rows(("a", 6)))
     assert rows_of(table.read()) == [(None, 4), ("a", 6), ("b", 2)]
     table.add(rows(("b", 1), ("b", 1), ("d", 1)))
     KeyedTable.started(table.path, rows(("ignored", 0)), ["key"])
@@ -41,7 +41,7 @@ def test_upserts_and_deletes_apply_in_order_across_snapshots(spark, tmp_path, ro
 
 def test_an_unfinished_commit_is_invisible_and_a_repeated_one_counts_once(spark, tmp_path, rows):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
-    table.apply(rows(("a", 1)))
+    table.upsert(rows(("a", 1)))
     table.add(rows(("a", 10)))
     (tmp_path / folders(table)[-1] / "_SUCCESS").unlink()
     assert (table.next_commit(), rows_of(table.read())) == (1, [("a", 1)])
@@ -52,7 +52,7 @@ def test_an_unfinished_commit_is_invisible_and_a_repeated_one_counts_once(spark,
 
 def test_an_exchange_writes_only_the_differences(spark, tmp_path, rows):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
-    table.apply(rows(("same", None), ("changed", 1), ("gone", 1), (None, 1)))
+    table.upsert(rows(("same", None), ("changed", 1), ("gone", 1), (None, 1)))
     wanted = [(None, 1), ("changed", 2), ("new", 1), ("same", None)]
     table.exchange(table.read(), rows(*wanted))
     assert rows_of(table.read()) == wanted

@@ -3,13 +3,16 @@
 import csv
 import json
 import random
+from datetime import UTC, datetime
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from reelforge.operators.ordering import with_position
 from reelforge.sources.metadata_files import MISSING_WORDS, metadata_rows, parse_metadata_files
 from reelforge.sources.page_files import parse_page_files
-from reelforge.sources.tables import METADATA_COLUMNS
+from reelforge.sources.tables import METADATA_COLUMNS, RATING_LINES
 from reelforge.sources.text_files import read_lines, rejected_files
 from tests.support import assert_rows, csv_text, frame, metadata_cells
 
@@ -56,6 +59,19 @@ def test_a_rejected_page_file_is_given_its_reason(spark):
     )
 
 
+def test_a_table_is_read_as_its_declared_columns_and_types(spark, tmp_path):
+    stored = {
+        "raw_line": ["a"],
+        "extra": [1],
+        "line_no": pa.array([7], pa.int32()),
+        "received_at": [datetime(2025, 1, 1, tzinfo=UTC)],
+    }
+    pq.write_table(pa.table(stored), RATING_LINES.path_in(tmp_path))
+    table = RATING_LINES.read(spark, tmp_path)
+    assert table.dtypes == list(RATING_LINES.types.items())
+    assert_rows(table, [(7, datetime(2025, 1, 1), "a")])
+
+
 def test_lines_keep_their_order_across_files_and_splits(spark, configure, tmp_path):
     lines = [json.dumps({"line": number}) for number in range(3_000)]
     (tmp_path / "a.txt").write_text("\n".join(lines[:500]))

@@ -14,6 +14,7 @@ from reelforge.plans.loading.deliveries import load_files
 from reelforge.plans.loading.export import export_enriched_ratings
 from reelforge.plans.loading.warehouse import load_ratings_table, load_tables
 from reelforge.plans.metadata.cleaning import clean_metadata, strict_metadata_gate
+from reelforge.plans.movies.merging import build_movies
 from reelforge.sinks.targets import JdbcTarget
 from tests.support import (
     assert_rows,
@@ -21,6 +22,7 @@ from tests.support import (
     film_page,
     metadata_cells,
     metadata_rows,
+    page_rows,
     rows_of,
     write_tables,
 )
@@ -123,6 +125,17 @@ def test_the_command_line_lists_every_job_with_its_purpose(capsys):
     assert [line.split(":")[0] for line in capsys.readouterr().out.splitlines()] == sorted(JOBS)
 
 
+def test_rows_without_a_title_id_match_only_on_request(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path,
+        wiki_records=page_rows(film_page(1, imdb_link="no id"), film_page(2, imdb_link=None)),
+        film_metadata=metadata_rows(metadata_cells(3, imdb_id=None)),
+    )
+    assert build_movies(spark, data_dir).isEmpty()
+    matched = build_movies(spark, data_dir, match_nulls=True)
+    assert rows_of(matched.select("imdb_id", "kaggle_id", "imdb_link")) == [(None, 3, "no id")]
+
+
 def test_ratings_are_written_in_batches(spark, tmp_path):
     data_dir = write_tables(tmp_path, film_ratings=[(n, 1, 1, 3.0, 0) for n in range(25)])
     assert load_ratings_table(spark, data_dir, f"{data_dir}/out", batch_rows=10).count() == 25

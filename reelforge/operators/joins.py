@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelforge.functions.columns import quoted
-from reelforge.session import fits_broadcast, shuffle_partitions
+from reelforge.session import fits_broadcast, shuffle_partitions, tasks_for
 
 # The session setting, and its default, for the number of rows above which a key is hot.
 HOT_KEY_SETTING = "spark.reelforge.hotKeyRows"
@@ -47,8 +47,7 @@ class HotKeys:
 
     def deal(self, facts: DataFrame, on: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
         """Salt the facts and shuffle them as their join needs, into a fixed number of tasks."""
-        tasks = shuffle_partitions(facts.sparkSession)
-        return self.salt(facts, on, spread_by).repartition(tasks, *self.join_columns(on))
+        return self.salt(facts, on, spread_by).repartition(tasks_for(facts), *self.join_columns(on))
 
     def copy(self, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
         """Repeat the rows of hot keys once for each salt."""

@@ -20,6 +20,8 @@ _SETTINGS = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
 }
 
+_BYTES_PER_TASK = 2**20
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -43,3 +45,10 @@ def fits_broadcast(df: DataFrame) -> bool:
     """Whether a table's size is within `spark.sql.autoBroadcastJoinThreshold`."""
     settings = df.sparkSession._jsparkSession.sessionState().conf()
     return estimated_bytes(df) <= settings.autoBroadcastJoinThreshold()
+
+
+def tasks_for(df: DataFrame) -> int:
+    """A fixed number of tasks for heavy work on a table, up to the session's shuffle partitions."""
+    spark = df.sparkSession
+    wanted = max(spark.sparkContext.defaultParallelism, estimated_bytes(df) // _BYTES_PER_TASK)
+    return min(wanted, shuffle_partitions(spark))

@@ -6,11 +6,12 @@ their rows are dealt over many tasks, and their lookup rows are copied to each o
 """
 
 import math
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelforge.functions.columns import quoted
@@ -28,16 +29,18 @@ _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Hashes of the keys to spread, and over how many tasks. It never affects a join's result."""
+    """Hashes of hot keys, by the number of tasks each is spread over. It affects no result."""
 
-    hashes: tuple[int, ...] = ()
-    ways: int = 1
+    hashes: Mapping[int, Sequence[int]]
 
     def ways_of(self, on: Sequence[str]) -> Column:
         """Over how many tasks the key of a row is spread."""
         key_hash = f"xxhash64({', '.join(map(quoted, on))})"
-        hashes = ", ".join(f"{value}L" for value in self.hashes)
-        return F.expr(f"IF({key_hash} IN ({hashes}), {self.ways}, 1)")
+        cases = [
+            f"WHEN {key_hash} IN ({', '.join(f'{value}L' for value in hashes)}) THEN {ways}"
+            for ways, hashes in self.hashes.items()
+        ]
+        return F.expr(f"CASE {' '.join(cases)} ELSE 1 END")
 
     def salt(self, facts: DataFrame, on: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
         """Give each row of a hot key one of its salts, the same one when a task is retried."""
@@ -60,20 +63,23 @@ class HotKeys:
         return [*on, _SALT] if self.hashes else list(on)
 
 
-def find_hot_keys(df: DataFrame, on: Sequence[str], fan_out: int = 1) -> HotKeys:
-    """The most frequent of the hot keys, from one pass over the key columns.
+def hot_key_rows(spark: SparkSession, fan_out: int = 1) -> int:
+    """The number of rows above which a key is hot, if each of them meets `fan_out` others."""
+    return math.ceil(int(spark.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS))) / fan_out)
 
-    For a join in which a row meets many others, `fan_out` makes a key hot that much sooner.
-    """
-    hot_key_rows = int(df.sparkSession.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
-    rows_per_task = math.ceil(hot_key_rows / fan_out)
+
+def find_hot_keys(df: DataFrame, on: Sequence[str], fan_out: int = 1) -> HotKeys:
+    """The most frequent of the hot keys, from one pass over the key columns."""
+    rows_per_task = hot_key_rows(df.sparkSession, fan_out)
     counts = df.groupBy(F.xxhash64(*on).alias("hash")).agg(F.count("*").alias("rows"))
     hottest = counts.where(F.col("rows") > rows_per_task).orderBy(F.desc("rows")).take(MAX_HOT_KEYS)
-    if not hottest:
-        return HotKeys()
-    needed = math.ceil(hottest[0]["rows"] / rows_per_task)
-    ways = min(needed, 4 * shuffle_partitions(df.sparkSession))
-    return HotKeys(tuple(row["hash"] for row in hottest), ways)
+    most_ways = 4 * shuffle_partitions(df.sparkSession)
+    hashes = defaultdict(list)
+    for key_hash, rows in hottest:
+        # Powers of two keep the number of different cases small.
+        ways = 2 ** math.ceil(math.log2(rows / rows_per_task))
+        hashes[min(ways, most_ways)].append(key_hash)
+    return HotKeys(hashes)
 
 
 def join_spread(
@@ -106,14 +112,13 @@ def join_fanning_out(
     *,
     spread_by: Sequence[str],
     fan_out: int,
-    keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """An inner `join_spread` in which each fact meets about `fan_out` other rows, or more.
 
     Spark sizes tasks by what they read, not by what they give, so here their number is fixed.
     """
     _check_join(facts, others, on, "inner")
-    hot = find_hot_keys(facts if keys_like is None else keys_like, on, fan_out)
+    hot = find_hot_keys(facts, on, fan_out)
     dealt = hot.deal(facts, on, spread_by)
     return dealt.join(hot.copy(others, on).hint("merge"), hot.join_columns(on)).drop(_SALT)
 

@@ -10,7 +10,7 @@ from reelforge.operators.components import connected_components
 from reelforge.operators.itemsets import frequent_itemsets
 from reelforge.operators.near_match import index_keys, probe_keys
 from reelforge.operators.network import hops_from, page_rank
-from reelforge.operators.overlap import overlapping_pairs
+from reelforge.operators.overlap import closest_members, overlapping_pairs
 from reelforge.operators.unions import union_sizes
 from tests.support import assert_rows, frame
 
@@ -43,6 +43,25 @@ def test_huge_groups_are_counted_without_being_paired_up(spark):
     assert_rows(overlapping_pairs(table, 3), expected)
 
 
+@pytest.mark.parametrize("seed", [1, 2])
+def test_closest_members_are_exact_when_most_share_huge_groups(spark, as_if_large, seed):
+    rng, members = random.Random(seed), range(80)
+    groups = [rng.sample(members, size) for size in (80, 78, 75, 70, 60, *[2, 3, 4] * 20)]
+    of = {member: {n for n, group in enumerate(groups) if member in group} for member in members}
+    expected = []
+    for a in members:
+        others = [(b, len(of[a] & of[b]), len(of[a] & of[b]) / len(of[a] | of[b])) for b in members]
+        ranked = sorted((row for row in others if row[0] != a and row[1] >= 3), key=lambda r: -r[2])
+        expected += [(a, place, *row) for place, row in enumerate(ranked[:3], start=1)]
+    assert_rows(closest_members(memberships(spark, groups), 3, places=3), expected)
+
+
+def test_closest_members_of_five_huge_groups_are_found_without_pairing_them_up(spark):
+    table = spark.range(100_000).selectExpr("id AS member", "explode(sequence(1, 5)) AS `group`")
+    closest = closest_members(table, 3, places=2).groupBy("other", "shared").count()
+    assert_rows(closest, [(0, 5, 99_999), (1, 5, 99_999), (2, 5, 2)])
+
+
 def test_a_huge_group_in_many_unions_is_never_listed_for_them(spark):
     huge = spark.range(200_000).selectExpr("id AS member", "-1L AS `group`")
     table = huge.union(memberships(spark, [[5, -7], [-7, -8, 9]]))

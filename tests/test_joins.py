@@ -22,7 +22,8 @@ def test_salting_does_not_change_a_join(spark, as_if_large, how):
     keys = ["hot"] * 40 + [None] * 20 + ["unmatched"] * 20 + ["rare", "lone"]
     facts = frame(spark, enumerate(keys), "row long, key string")
     lookup = frame(spark, [("hot", 1), ("hot", 2), ("rare", 3), (None, 4)], "key string, value int")
-    assert len(find_hot_keys(facts, ["key"]).hashes) == 3
+    hot = find_hot_keys(facts, ["key"])
+    assert {ways: len(hashes) for ways, hashes in hot.hashes.items()} == {16: 1, 8: 2}
     joined = join_spread(facts, lookup, ["key"], spread_by=["row"], how=how)
     assert_rows(joined, facts.join(lookup, "key", how).collect())
 

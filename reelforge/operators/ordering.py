@@ -16,6 +16,7 @@ from reelforge.session import shuffle_partitions
 MAX_RANGES = 32_768
 _ROWS_PER_RANGE = 1_000_000
 _DRAWS_PER_RANGE = 8
+_PLAIN_TOP_ROWS = 100
 
 
 def with_position(df: DataFrame, order: Sequence[str], name: str = "position") -> DataFrame:
@@ -48,24 +49,57 @@ def exact_median(
 ) -> DataFrame:
     """Per key, the median of the non-null values, however many of them one key has.
 
+    Counts per range tell which ranges hold a key's middle rows, and only those are sorted.
     `spread_by` names a column that differs between rows, so that ties can span several ranges.
     """
-    values = df.select(*keys, value, spread_by).where(F.col(value).isNotNull())
-    numbered = with_position(values, values.columns)
-    centre = (F.min("position") + F.max("position")) / 2
-    middles = numbered.groupBy(*keys).agg(F.sequence(F.floor(centre), F.ceil(centre)).alias("both"))
-    middle_rows = numbered.join(middles.select(F.explode("both").alias("position")), "position")
-    return middle_rows.groupBy(*keys).agg(F.avg(value).alias(name))
+    known = df.where(F.col(value).isNotNull())
+    values = known.select(F.struct(*keys).alias("_key"), value, spread_by)
+    ranged, cell = _with_range(values, values.columns), ["_key", "_range"]
+    of_key, rows = Window.partitionBy("_key"), F.col("_rows")
+    before, centre = F.col("_before"), F.col("_centre")
+    middle_cells = (
+        ranged.groupBy(*cell)
+        .agg(F.count("*").alias("_rows"))
+        .withColumn("_before", F.sum(rows).over(of_key.orderBy("_range")) - rows)
+        .withColumn("_centre", (F.sum(rows).over(of_key) - 1) / 2)
+        .where((before <= F.ceil(centre)) & (before + rows > F.floor(centre)))
+    )
+    position = before + F.row_number().over(Window.partitionBy(*cell).orderBy(value)) - 1
+    return (
+        ranged.join(middle_cells, cell)
+        .withColumn("_is_middle", F.abs(position - centre) < 1)
+        .where("_is_middle")
+        .groupBy("_key")
+        .agg(F.avg(value).alias(name))
+        .select("_key.*", name)
+    )
+
+
+def first_rows(df: DataFrame, order: str, count: int) -> DataFrame:
+    """The `count` rows that are least by the unique key `order`.
+
+    A plain top-k sends `count` rows from every task to one. So for a larger `count`, keys are first
+    hashed into buckets. The `count` least bucket minima bound the answer, about 1.4 * `count` rows
+    lie within that bound, and as a constant it also lets the scan skip row groups.
+    """
+    if count > _PLAIN_TOP_ROWS:
+        minima = df.groupBy(F.pmod(F.xxhash64(order), 2 * count)).agg(F.min(order).alias(order))
+        least = minima.orderBy(order).limit(count)
+        found, bound = least.agg(F.count("*"), F.to_json(F.array(F.max(order)))).first()
+        if found == count:
+            key_type = ArrayType(df.schema[order].dataType)
+            df = df.where(F.col(order) <= F.from_json(F.lit(bound), key_type)[0])
+    return df.orderBy(order).limit(count)
 
 
 def slice_rows(df: DataFrame, order: str, start: int, stop: int) -> DataFrame:
     """The rows at positions `start` to `stop - 1`, with column `position`.
 
-    Each task passes on only its own first `stop` rows. Use `with_position` for a large `stop`.
+    The first `stop` rows are numbered in one task, so use `with_position` for millions of them.
     """
     position = F.row_number().over(Window.orderBy(order)).cast("bigint") - 1
-    first_rows = df.orderBy(order).limit(stop).withColumn("position", position)
-    return first_rows.where(F.col("position") >= start)
+    numbered = first_rows(df, order, stop).withColumn("position", position)
+    return numbered.where(F.col("position") >= start)
 
 
 def head_rows(df: DataFrame, order: str, count: int) -> DataFrame:
@@ -74,7 +108,7 @@ def head_rows(df: DataFrame, order: str, count: int) -> DataFrame:
 
 
 def tail_rows(df: DataFrame, order: str, count: int) -> DataFrame:
-    """The last `count` rows, with their `position` from the start of the table."""
+    """The last few rows, with their `position` from the start of the table."""
     from_end = F.row_number().over(Window.orderBy(F.desc(order)))
     total = df.agg(F.count("*")).scalar()
     return df.orderBy(F.desc(order)).limit(count).withColumn("position", total - from_end)

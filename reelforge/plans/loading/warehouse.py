@@ -9,7 +9,7 @@ from reelforge.catalog.metadata import conversion_report, typed_metadata
 from reelforge.catalog.movies import MOVIE_COLUMNS, attach_counts, movies_table, with_histogram
 from reelforge.catalog.pages import clean_pages
 from reelforge.catalog.ratings import HISTOGRAM_COLUMNS, ratings_table
-from reelforge.operators.ordering import with_position
+from reelforge.operators.ordering import first_rows, with_position
 from reelforge.operators.profiling import distinct_counts, row_counts
 from reelforge.sinks.reports import log, report_conversions
 from reelforge.sinks.scratch import stage
@@ -60,7 +60,7 @@ def load(
     so a load that was stopped is simply run again.
     """
     if ratings_limit is not None:
-        ratings = stage(ratings.orderBy("ord").limit(ratings_limit), "first-ratings")
+        ratings = stage(first_rows(ratings, "ord", ratings_limit), "first-ratings")
     rows_read = row_counts({"pages": pages, "metadata": metadata, "ratings": ratings})
     log.info("Rows read: %s", rows_read)
     failed_conversions = report_conversions(conversion_report(metadata))

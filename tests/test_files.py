@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from reelforge.operators.ordering import with_position
+from reelforge.operators.ordering import first_rows, with_position
 from reelforge.sources.metadata_files import MISSING_WORDS, metadata_rows, parse_metadata_files
 from reelforge.sources.page_files import parse_page_files
 from reelforge.sources.tables import METADATA_COLUMNS, RATING_LINES
@@ -79,3 +79,5 @@ def test_lines_keep_their_order_across_files_and_splits(spark, configure, tmp_pa
     configure({"spark.sql.files.maxPartitionBytes": "4096"})
     numbered = with_position(read_lines(spark, str(tmp_path)), ["ord"])
     assert_rows(numbered.select("position", "raw_line"), enumerate(lines))
+    first = first_rows(read_lines(spark, str(tmp_path)), "ord", 600)
+    assert_rows(first.select("raw_line"), zip(lines[:600]))

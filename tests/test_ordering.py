@@ -4,9 +4,12 @@ import itertools
 import random
 import statistics
 
-from reelforge.operators.ordering import exact_median, with_position, with_running_max
+import pytest
+
+from reelforge.operators.ordering import exact_median, first_rows, with_position, with_running_max
 from reelforge.operators.sessions import merge_sessions
 from reelforge.plans.ratings.quality import late_ratings_report
+from reelforge.sinks.scratch import stage
 from tests.support import assert_rows, frame, plan_of, write_tables
 
 
@@ -22,6 +25,14 @@ def test_keys_without_gaps_are_numbered_without_a_shuffle(spark):
     assert_rows(numbered, [(2**40 + position, position) for position in range(100)])
 
 
+@pytest.mark.parametrize("rows", [150, 210, 5_000])
+def test_the_first_rows_are_found_behind_a_bound_that_reaches_the_scan(spark, rows):
+    keys = random.Random(rows).sample(range(-(2**40), 2**40), rows)
+    first = first_rows(stage(frame(spark, zip(keys), "key long"), "keys"), "key", 200)
+    assert_rows(first, zip(sorted(keys)[:200]))
+    assert ("LessThanOrEqual(key," in plan_of(first)) == (rows == 5_000)
+
+
 def test_texts_are_ordered_by_code_point_with_null_first(spark):
     names = [None, "", "B", "a", 'quote"', "é", "Ａ", "\U00020000"]
     rows = [(name, number) for name in names for number in range(40)]
@@ -42,6 +53,7 @@ def test_the_median_is_exact_for_small_large_and_tied_groups(spark):
     groups = {
         "one": [2.0],
         "two": [1.0, 4.0],
+        None: [1.0, 2.0, 9.0],
         "tied": [7.0] * 900 + [1.0] * 101,
         "large": [rng.random() for _ in range(2_000)],
     }

@@ -21,6 +21,7 @@ from reelforge.sinks import filesystem
 from reelforge.sinks.scratch import new_folder, stage
 
 BATCH_ROWS = 100_000
+_WRITE_ATTEMPTS = 3
 
 
 class Target(Protocol):
@@ -103,15 +104,18 @@ class JdbcTarget:
     def _write_exactly(self, name: str, rows: DataFrame, batch_rows: int) -> DataFrame:
         """Write until the count is right: a task that is lost after its commit inserts twice."""
         expected = rows.count()
-        for _ in range(3):
-            rows.write.format("jdbc").mode("overwrite").options(**self.options).options(
-                url=self.url, dbtable=name, batchsize=batch_rows, numPartitions=self.max_connections
-            ).save()
+        for _ in range(_WRITE_ATTEMPTS):
+            self._overwrite(name, rows, batch_rows)
             counted = self._reader().option("query", f"SELECT COUNT(*) AS n FROM {name}").load()
             if counted.first()[0] == expected:
                 return self._read(name, expected if "index" in rows.columns else None)
         raise TargetError(f"Database table {name} does not hold the {expected} rows written to it")
 
+    def _overwrite(self, name: str, rows: DataFrame, batch_rows: int) -> None:
+        writer = rows.write.format("jdbc").options(**self.options).option("url", self.url)
+        writer.options(dbtable=name, batchsize=batch_rows, numPartitions=self.max_connections)
+        writer.save(mode="overwrite")
+
     def _read(self, name: str, indexed_rows: int | None) -> DataFrame:
         reader = self._reader().options(dbtable=name, preferTimestampNTZ=True, fetchsize=10_000)
         if indexed_rows:

@@ -27,7 +27,8 @@ def page_rows(parsed_files: DataFrame) -> DataFrame:
     """One row per `record` of the accepted files, with its `position` in the file from 0."""
     rows = parsed_files.select("*", F.posexplode("records").alias("position", "record"))
     position = F.col("position").cast("bigint")
-    return rows.withColumn("position", position).drop("records", "rejection")
+    pages = rows.withColumn("position", position).drop("records", "rejection")
+    return spread_for_parsing(pages, "file_no", "position")
 
 
 def read_page_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -48,5 +49,4 @@ def scraped_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivered_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages of all accepted deliveries: `file_no`, `exported_at`, `position` and `record`."""
-    files = spread_for_parsing(WIKI_FILES.read(spark, data_dir), "file_no")
-    return page_rows(parse_page_files(files))
+    return page_rows(parse_page_files(WIKI_FILES.read(spark, data_dir)))

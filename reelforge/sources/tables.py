@@ -92,7 +92,7 @@ class SourceTable:
         return reader.parquet(path)
 
 
-def spread_for_parsing(table: DataFrame, key: str) -> DataFrame:
+def spread_for_parsing(table: DataFrame, *keys: str) -> DataFrame:
     """Deal a table of texts over all cores if it comes in too few pieces to keep them busy.
 
     Parsing costs far more than this shuffle. A large table has enough pieces and is left alone.
@@ -100,7 +100,7 @@ def spread_for_parsing(table: DataFrame, key: str) -> DataFrame:
     cores = table.sparkSession.sparkContext.defaultParallelism
     size = estimated_bytes(table)
     if _TRIVIAL_BYTES < size < _ROW_GROUP_BYTES * cores / 2 and len(table.inputFiles()) < cores / 2:
-        return table.repartition(cores, key)
+        return table.repartition(cores, *keys)
     return table
 
 

@@ -99,16 +99,29 @@ def test_a_load_replaces_whatever_an_earlier_or_stopped_one_left(spark, tmp_path
     assert rejected.raw_line == "1,2,five,0"
 
 
-def test_a_load_into_a_database_gives_the_same_tables(spark, tmp_path, raw_files):
-    # An embedded database in this process's memory: no server and no port.
+@pytest.fixture
+def database(spark, tmp_path):
+    """An embedded database in this process's memory: no server and no port."""
     spark.sparkContext.setSystemProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
-    database = JdbcTarget(
-        spark, "jdbc:derby:memory:films;create=true", probe_query="SELECT * FROM SYSIBM.SYSDUMMY1"
-    )
+    url = "jdbc:derby:memory:films;create=true"
+    return JdbcTarget(spark, url, probe_query="SELECT * FROM SYSIBM.SYSDUMMY1")
+
+
+def test_a_load_into_a_database_gives_the_same_tables(spark, database, raw_files):
     database.replace("ratings", spark.range(9))
     assert_loaded(load_files(spark, *raw_files, database))
 
 
+def test_rows_that_a_retried_task_inserted_twice_do_not_stay(spark, database, monkeypatch):
+    overwrite, doubled = JdbcTarget._overwrite, [spark.range(0), spark.range(2)]
+
+    def overwrite_with_a_retry(target, name, rows, batch_rows):
+        overwrite(target, name, rows.union(doubled.pop()), batch_rows)
+
+    monkeypatch.setattr(JdbcTarget, "_overwrite", overwrite_with_a_retry)
+    assert_rows(database.replace("numbers", spark.range(5)), zip(range(5)))
+
+
 def test_the_command_line_runs_a_trial_load_from_json_lines(spark, tmp_path, raw_files):
     (tmp_path / "pages.jsonl").write_text("\n".join(map(json.dumps, PAGES)) + "\n\n")
     options = cli.parse_arguments(

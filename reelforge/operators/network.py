@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelforge.operators.joins import SpreadTable
-from reelforge.operators.overlap import overlapping_pairs
+from reelforge.operators.overlap import correcting_groups
 from reelforge.sinks.commits import AppendTable
 from reelforge.sinks.scratch import new_folder, stage
 
@@ -60,15 +60,12 @@ def page_rank(memberships: DataFrame, damping: float, steps: int) -> DataFrame:
 def _weighted_links(memberships: DataFrame) -> DataFrame:
     """Links of `member`, `hub` and `weight` over which each neighbour is reached exactly once.
 
-    Every group is a hub of weight 1, which reaches a neighbour once per shared group. A hub of
-    negative weight for each pair that shares several groups takes the surplus back. Last, a hub
-    for each member alone cancels what all its other hubs return to the member itself.
+    Every group is a hub of weight 1, which reaches a neighbour once per shared group. Correcting
+    groups take the surplus back. Last, a hub for each member alone cancels what all its other
+    hubs return to the member itself.
     """
     groups = memberships.selectExpr("member", "to_json(struct(`group`)) AS hub", "1L AS weight")
-    pairs = overlapping_pairs(memberships, 2).selectExpr(
-        "explode(array(member_a, member_b))", "to_json(struct(member_a, member_b))", "1 - shared"
-    )
-    shared = stage(groups.union(pairs), "links")
+    shared = stage(groups.union(correcting_groups(memberships)), "links")
     selves = shared.groupBy("member").agg(F.to_json(F.struct("member")), -F.sum("weight"))
     return shared.union(selves)
 

@@ -8,6 +8,7 @@ import pytest
 
 from reelforge.operators.components import connected_components
 from reelforge.operators.itemsets import frequent_itemsets
+from reelforge.operators.joins import HOT_KEY_SETTING
 from reelforge.operators.near_match import index_keys, probe_keys
 from reelforge.operators.network import hops_from, page_rank
 from reelforge.operators.overlap import closest_members, overlapping_pairs
@@ -71,7 +72,9 @@ def test_a_huge_group_in_many_unions_is_never_listed_for_them(spark):
     assert_rows(sizes.groupBy("members").count(), [(4, 1), (200_000, 49_999), (200_002, 1)])
 
 
-def test_page_rank_counts_neighbours_once_and_spreads_isolated_scores(spark, as_if_large):
+@pytest.mark.parametrize("hot_key_rows", ["4", "160", "10000"])
+def test_page_rank_counts_each_neighbour_once(spark, configure, hot_key_rows):
+    configure({HOT_KEY_SETTING: hot_key_rows})
     groups = [*random_groups(4)[2:], [100], [101], [101], [102, 103], [102, 103], [102, 103]]
     neighbours = defaultdict(set)
     for group in groups:
@@ -89,6 +92,13 @@ def test_page_rank_counts_neighbours_once_and_spreads_isolated_scores(spark, as_
     assert_rows(page_rank(memberships(spark, groups), 0.85, 5), expected)
 
 
+def test_page_rank_does_not_pair_up_huge_overlapping_groups(spark):
+    table = spark.range(90_000).selectExpr("id AS member", "explode(sequence(0, 2)) AS `group`")
+    ranks = page_rank(table.where("pmod(member, 4) != `group`"), 0.85, 1)
+    extremes = ranks.selectExpr("min(neighbours)", "max(neighbours)", "sum(score)")
+    assert_rows(extremes, [(89_999, 89_999, 1.0)])
+
+
 def test_hops_take_the_shorter_way_around_a_ring(spark):
     ring = [[member, (member + 1) % 9] for member in range(9)]
     reached = hops_from(memberships(spark, [*ring, [20, 21]]), frame(spark, [(0,)], "member long"))

@@ -11,6 +11,7 @@ from reelforge.catalog.pages import clean_pages
 from reelforge.catalog.ratings import HISTOGRAM_COLUMNS, ratings_table
 from reelforge.operators.ordering import first_rows, with_position
 from reelforge.operators.profiling import distinct_counts, row_counts
+from reelforge.session import run_together
 from reelforge.sinks.reports import log, report_conversions
 from reelforge.sinks.scratch import stage
 from reelforge.sinks.targets import BATCH_ROWS, Target, resolve_target
@@ -18,6 +19,7 @@ from reelforge.sources.page_files import parse_pages
 from reelforge.sources.tables import FILM_METADATA, FILM_RATINGS, WIKI_RECORDS
 
 TRIAL_RATINGS = 10_000
+_FILE_ORDER = ("ord_page", "ord_metadata")
 
 
 @dataclass(frozen=True)
@@ -61,24 +63,29 @@ def load(
     """
     if ratings_limit is not None:
         ratings = stage(first_rows(ratings, "ord", ratings_limit), "first-ratings")
-    rows_read = row_counts({"pages": pages, "metadata": metadata, "ratings": ratings})
-    log.info("Rows read: %s", rows_read)
-    failed_conversions = report_conversions(conversion_report(metadata))
-
-    if "page_json" in pages.columns:
-        pages = parse_pages(pages)
-    file_order = ["ord_page", "ord_metadata"]
-    merged = stage(
-        movies_table(clean_pages(pages), typed_metadata(metadata), "video", *file_order), "movies"
+    spark = ratings.sparkSession
+    merged, rows_read, failed_conversions = run_together(
+        spark,
+        lambda: stage(_merge(pages, metadata), "movies"),
+        lambda: row_counts({"pages": pages, "metadata": metadata, "ratings": ratings}),
+        lambda: report_conversions(conversion_report(metadata)),
     )
-    movies = with_position(merged, file_order, "index").selectExpr("index", *MOVIE_COLUMNS)
-    return Warehouse(
-        movies=target.replace("movies", movies),
-        ratings=target.replace("ratings", ratings_table(ratings), BATCH_ROWS),
-        merged=merged.drop(*file_order),
-        rows_read=rows_read,
-        failed_conversions=failed_conversions,
+    log.info("Rows read: %s", rows_read)
+    stored = run_together(
+        spark,
+        lambda: target.replace("movies", _indexed(merged)),
+        lambda: target.replace("ratings", ratings_table(ratings), BATCH_ROWS),
     )
+    return Warehouse(*stored, merged.drop(*_FILE_ORDER), rows_read, failed_conversions)
+
+
+def _merge(pages: DataFrame, metadata: DataFrame) -> DataFrame:
+    records = parse_pages(pages) if "page_json" in pages.columns else pages
+    return movies_table(clean_pages(records), typed_metadata(metadata), "video", *_FILE_ORDER)
+
+
+def _indexed(merged: DataFrame) -> DataFrame:
+    return with_position(merged, _FILE_ORDER, "index").selectExpr("index", *MOVIE_COLUMNS)
 
 
 def load_tables(

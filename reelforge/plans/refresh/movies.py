@@ -16,6 +16,7 @@ from reelforge.catalog.movies import MOVIE_COLUMNS, movies_table
 from reelforge.operators.dedup import keep_last
 from reelforge.operators.joins import join_spread
 from reelforge.plans.refresh.metadata import delivered_films, starting_films
+from reelforge.session import run_together
 from reelforge.sinks.commits import KeyedTable
 from reelforge.sinks.scratch import stage
 from reelforge.sinks.targets import FolderTarget, folder_target
@@ -40,8 +41,11 @@ def refresh_movies(spark: SparkSession, data_dir: str, target: str | None = None
     movies = KeyedTable.started(store.table_path("current_movies"), starting, _MOVIE_KEYS)
     commit, stored = movies.next_commit(), movies.read()
 
-    rescraped, page_titles = _take_in_pages(store, data_dir, scraped, commit)
-    catalogue, film_titles = _take_in_metadata(store, data_dir, stored, commit)
+    (rescraped, page_titles), (catalogue, film_titles) = run_together(
+        spark,
+        lambda: _take_in_pages(store, data_dir, scraped, commit),
+        lambda: _take_in_metadata(store, data_dir, stored, commit),
+    )
     titles = stage(page_titles.union(film_titles).distinct(), "touched-titles")
 
     refreshed = _merge(_current_pages(scraped, rescraped, titles), _only(catalogue, titles, "id"))

@@ -1,10 +1,13 @@
-"""Starting a Spark session, and asking one how it would run a plan.
+"""Starting a Spark session, running steps in it, and asking how it would run a plan.
 
 The jobs run in any session. Of the settings here, only the first can affect a result.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 _SETTINGS = {
@@ -31,6 +34,16 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps at once, so that one with few tasks does not leave the cluster idle.
+
+    Returns their results in order. If a step fails, its error is raised once all have ended.
+    """
+    with ThreadPoolExecutor(len(steps)) as threads:
+        running = [threads.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

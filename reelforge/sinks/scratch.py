@@ -38,11 +38,11 @@ def remove_on_exit(spark: SparkSession) -> None:
 
 
 def _run_folder(spark: SparkSession) -> str:
+    """Under the session's checkpoint folder. Only a one-machine session may do without one."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise TargetError("Set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="reelforge-"))
-        root = context.getCheckpointDir()
+        root = tempfile.gettempdir()
     return f"{root.rstrip('/')}/{_RUN_FOLDER}"

@@ -1,11 +1,13 @@
 """Tables that change in commits, and the scratch folder."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
+from reelforge.errors import TargetError
 from reelforge.sinks.commits import AppendTable, KeyedTable
-from reelforge.sinks.scratch import stage
+from reelforge.sinks.scratch import new_folder, stage
 from tests.support import frame, rows_of
 
 SCHEMA = "key string, value long"
@@ -70,3 +72,10 @@ def test_a_key_is_appended_once_however_late_it_comes_again(spark, tmp_path, row
 def test_scratch_tables_lie_in_the_sessions_checkpoint_folder(spark):
     [file] = stage(spark.range(3, numPartitions=1), "numbers").inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in file
+
+
+@pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_is_refused(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    with pytest.raises(TargetError, match="spark.checkpoint.dir"):
+        new_folder(SimpleNamespace(sparkContext=context, conf={}), "numbers")

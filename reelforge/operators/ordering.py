@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from reelforge.functions.columns import with_costly_column
 from reelforge.session import shuffle_partitions
 
 # Bounds the table of ranges, which is summed in one task and broadcast.
@@ -115,18 +116,22 @@ def tail_rows(df: DataFrame, order: str, count: int) -> DataFrame:
 
 
 def _with_range(df: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add `_range`, the number of cut points at or before each row, found by binary search."""
-    cuts, count = _cut_points(df, order)
-    key, found = F.struct(*order), F.col("_range")
+    """Add `_range`, the number of cut points at or before each row, found by binary search.
+
+    Each step of the search is a column of its own, with only the cut points of its own depth.
+    """
+    cuts, cuts_type = _cut_points(df, order), ArrayType(df.select(*order).schema)
+    key, node = F.struct(*order), F.col("_range")
     df = df.withColumn("_range", F.lit(0))
-    for step in (2**power for power in reversed(range(count.bit_length()))):
-        is_past_cut = F.get(cuts, found + (step - 1)) <= key
-        df = df.withColumn("_range", F.when(is_past_cut, found + step).otherwise(found))
+    for stride in (2**power for power in reversed(range(len(cuts).bit_length()))):
+        level = F.from_json(F.lit(f"[{','.join(cuts[stride - 1 :: 2 * stride])}]"), cuts_type)
+        turn = F.when(F.get(level, node) <= key, 1).otherwise(0)
+        df = with_costly_column(df, "_range", 2 * node + turn)
     return df
 
 
-def _cut_points(df: DataFrame, order: Sequence[str]) -> tuple[Column, int]:
-    """A sorted constant array of keys that cut the table evenly, and its length.
+def _cut_points(df: DataFrame, order: Sequence[str]) -> list[str]:
+    """Keys that cut the table evenly, in order and as JSON.
 
     The keys are drawn at random, which only affects balance. They are fixed before any row is
     assigned, so a retried task assigns its rows to the same ranges.
@@ -137,8 +142,7 @@ def _cut_points(df: DataFrame, order: Sequence[str]) -> tuple[Column, int]:
     drawn = keys.sample(fraction=min(1.0, _DRAWS_PER_RANGE * ranges / rows), seed=0)
     in_order = F.sort_array(F.collect_list(F.struct(*order)))
     cuts = F.filter(in_order, lambda _, index: index % _DRAWS_PER_RANGE == 0)
-    as_json, count = drawn.agg(F.to_json(cuts), F.size(cuts)).first()
-    return F.from_json(F.lit(as_json), ArrayType(keys.schema)), count
+    return drawn.agg(F.transform(cuts, lambda cut: F.to_json(cut))).first()[0]
 
 
 def _with_carry(ranged: DataFrame, summary: Column, combine: Callable[[str], Column]) -> DataFrame:

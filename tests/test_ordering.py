@@ -19,6 +19,12 @@ def test_positions_have_no_gaps_however_the_keys_are_spaced(spark):
     assert_rows(with_position(shuffled.repartition(5), ["key"]), zip(keys, itertools.count()))
 
 
+def test_positions_are_right_with_the_most_ranges_that_a_cluster_can_ask_for(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "10000"})
+    numbered = with_position(spark.range(0, 900_000, 3), ["id"])
+    assert_rows(numbered.selectExpr("count_if(id = 3 * position)"), [(300_000,)])
+
+
 def test_keys_without_gaps_are_numbered_without_a_shuffle(spark):
     numbered = with_position(spark.range(2**40 + 99, 2**40 - 1, -1), ["id"])
     assert "Exchange" not in plan_of(numbered)

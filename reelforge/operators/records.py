@@ -7,7 +7,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelforge.functions.columns import string_array, string_map, with_costly_column
+from reelforge.functions.columns import bind, quoted, string_array, string_map, with_costly_column
 from reelforge.functions.json_values import as_items, has_value, parse_object
 from reelforge.operators.pivot import column_values
 
@@ -87,10 +87,10 @@ def names_table(spark: SparkSession, names: Mapping[str, str]) -> DataFrame:
 
 def tabulate(records: DataFrame, names: Mapping[str, str]) -> DataFrame:
     """Replace `record` by one `array<string>` column per key of `names`, null where absent."""
-    cells = F.transform_values("record", lambda _, value: as_items(value))
-    record = F.col("record")
-    columns = [record[key].alias(name) for key, name in names.items()]
-    return records.withColumn("record", cells).select("*", *columns).drop("record")
+    items = F.transform_values("record", lambda _, value: as_items(value))
+    cells = bind(items, lambda by_key: F.transform(string_array(names), lambda key: by_key[key]))
+    columns = [f"record[{place}] AS {quoted(name)}" for place, name in enumerate(names.values())]
+    return records.withColumn("record", cells).selectExpr("*", *columns).drop("record")
 
 
 def table_cells(table: DataFrame, names: Mapping[str, str], ids: Sequence[str]) -> DataFrame:

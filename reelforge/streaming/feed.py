@@ -12,7 +12,7 @@ from reelforge.catalog.ratings import valid_ratings, with_rated_at
 from reelforge.functions.dates import epoch_to_date
 from reelforge.sources.rating_lines import accepted_lines, malformed_lines, parse_rating_lines
 from reelforge.sources.tables import FILM_METADATA, RATING_LINES
-from reelforge.streaming.job import StreamJob
+from reelforge.streaming.job import StreamJob, cached
 
 
 class RatingsIngest(StreamJob):
@@ -35,8 +35,9 @@ class RatingsIngest(StreamJob):
         return parse_rating_lines(stream)
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
-        self.malformed.append_new(malformed_lines(batch), "line_no", number)
-        self.ratings.append_new(with_rated_at(accepted_lines(batch)), "line_no", number)
+        with cached(batch):
+            self.malformed.append_new(malformed_lines(batch), "line_no", number)
+            self.ratings.append_new(with_rated_at(accepted_lines(batch)), "line_no", number)
 
     def result(self) -> DataFrame:
         return self.ratings.read()

@@ -1,7 +1,8 @@
 """What all streaming jobs share: a target folder, a checkpoint in it, and how they are run."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -10,6 +11,15 @@ from reelforge.sinks.commits import AppendTable, KeyedTable
 from reelforge.sinks.targets import folder_target
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows that one micro-batch reads several times, and let go of them afterwards."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 class StreamJob(ABC):
     """A stream into tables under `target`. Started again on that target, it resumes."""
 

@@ -7,7 +7,7 @@ from reelforge.operators.dedup import keep_first
 from reelforge.sources.page_files import page_rows, parse_page_files
 from reelforge.sources.tables import WIKI_FILES
 from reelforge.sources.text_files import rejected_files
-from reelforge.streaming.job import StreamJob
+from reelforge.streaming.job import StreamJob, cached
 
 
 class FirstFilmPages(StreamJob):
@@ -34,14 +34,11 @@ class FirstFilmPages(StreamJob):
         return parse_page_files(stream)
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
-        batch.persist()
-        try:
+        with cached(batch):
             self.rejected.append(rejected_files(batch), number)
             films = film_pages(page_rows(batch))
             typed = with_page_columns(films, ["imdb_id", "url", *TEXT_PARSERS])
             self.pages.merge(typed, self._first_pages, number)
-        finally:
-            batch.unpersist()
 
     @staticmethod
     def _first_pages(pages: DataFrame) -> DataFrame:

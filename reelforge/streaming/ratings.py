@@ -7,7 +7,7 @@ from reelforge.catalog.ratings import HISTOGRAM_COLUMNS, histogram, latest_ratin
 from reelforge.operators.sessions import merge_sessions
 from reelforge.sinks.scratch import stage
 from reelforge.sources.tables import FILM_RATINGS
-from reelforge.streaming.job import StreamJob
+from reelforge.streaming.job import StreamJob, cached
 
 SESSION_GAP_SECONDS = 1_800
 
@@ -62,14 +62,15 @@ class CurrentFilmScores(StreamJob):
         stored = self.standing.matching(arrived, pair, number).select(*pair, version.alias("old"))
         old = F.col("old")
         winners = arrived.join(stored, pair, "left").where(old.isNull() | (version > old))
-        self.standing.upsert(winners, number)
         moves = winners.selectExpr(
             "movie_id",
             "IF(old IS NULL, 1L, 0L) AS raters",
             "rating - coalesce(old.rating, 0) AS stars",
             "rated_epoch AS last_epoch",
         )
-        self.scores.merge(moves, self._combine, number)
+        with cached(winners):
+            self.standing.upsert(winners, number)
+            self.scores.merge(moves, self._combine, number)
 
     @staticmethod
     def _combine(moves: DataFrame) -> DataFrame:
@@ -113,9 +114,9 @@ class RatingSessions(StreamJob):
             self.sessions.upsert(arrived, number)
             return
         arrived = stage(arrived, "arrived-sessions")
-        stored = self.sessions.matching(arrived, ["user_id"], number)
-        merged = merge_sessions(stored.unionByName(arrived), "user_id", SESSION_GAP_SECONDS)
-        self.sessions.exchange(stored, merged, number)
+        with cached(self.sessions.matching(arrived, ["user_id"], number)) as stored:
+            merged = merge_sessions(stored.unionByName(arrived), "user_id", SESSION_GAP_SECONDS)
+            self.sessions.exchange(stored, merged, number)
 
     def result(self) -> DataFrame:
         return self.sessions.read().toDF("user_id", "start_epoch", "end_epoch", "ratings")

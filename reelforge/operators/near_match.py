@@ -8,11 +8,32 @@ character. Matching is then an equi-join in which nothing has to be compared or
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelforge.operators.joins import join_spread
+
 # Must not occur in the texts.
 BLANK = "?"
 _LONGEST_PLAIN_KEY = 63
 
 
+def possible_matches(df: DataFrame, probes: DataFrame, text: str) -> DataFrame:
+    """The distinct rows of `df` that are worth indexing for `probes`.
+
+    One edit leaves either the start or the end of a text whole, up to its middle. Testing that
+    takes two keys for each text, where indexing it takes one for each character.
+    """
+    length = F.length(text)
+    wanted = F.concat(*[_half_keys(text, length + change) for change in (-1, 0, 1)])
+    halves = df.withColumn("_half", F.explode(_half_keys(text, length)))
+    probed = probes.select(F.explode(wanted).alias("_half")).distinct()
+    found = join_spread(halves, probed, ["_half"], spread_by=df.columns, how="left_semi")
+    return found.drop("_half").distinct()
+
+
+def _half_keys(text: str, length: Column) -> Column:
+    half = F.shiftright(length - 1, 1)
+    return F.array(F.xxhash64(length, F.left(text, half)), F.xxhash64(F.right(text, half), length))
+
+
 def index_keys(df: DataFrame, text: str) -> DataFrame:
     """Replace column `text` by one row for each `edit_key` under which it can be found."""
     places = df.withColumn("_place", F.explode(F.sequence(F.lit(0), F.length(text))))

@@ -17,7 +17,7 @@ from reelforge.sinks.scratch import stage
 from reelforge.sources.tables import FILM_METADATA
 
 REVENUE_FIGURES = ("budget", "vote_count", "popularity", "vote_average", "runtime")
-# Estimates are kept between e^0 and e^30 dollars, whatever a junk figure suggests.
+# The model keeps revenues between e^0 and e^30 dollars, whatever a junk figure suggests.
 _MAX_LOG_REVENUE = 30.0
 # The genre model has weights for this many of the commonest words, which bounds its size.
 _VOCABULARY = 2**17
@@ -45,18 +45,21 @@ def estimate_missing_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     described = assembler.transform(films.withColumns(features))
 
-    log_return = F.log("revenue") - F.col("log_budget")
+    log_return = _plausible(F.log("revenue")) - F.col("log_budget")
     training = described.where("subset = 'training'").withColumn("label", log_return)
     others = described.where("subset != 'training'")
     if training.isEmpty():
         predicted = others.withColumn("prediction", F.lit(0.0))
     else:
         predicted = LinearRegression(regParam=0.01).fit(training).transform(others)
-    log_revenue = F.greatest(F.col("log_budget") + F.col("prediction"), F.lit(0.0))
-    estimate = F.exp(F.least(log_revenue, F.lit(_MAX_LOG_REVENUE)))
+    estimate = F.exp(_plausible(F.col("log_budget") + F.col("prediction")))
     return predicted.select("kaggle_id", "subset", "revenue", estimate.alias("estimated_revenue"))
 
 
+def _plausible(log_revenue: Column) -> Column:
+    return F.least(F.greatest(log_revenue, F.lit(0.0)), F.lit(_MAX_LOG_REVENUE))
+
+
 def predict_missing_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict a film's first-listed genre from all the words of its overview, by naive Bayes.
 

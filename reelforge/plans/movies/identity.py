@@ -10,7 +10,7 @@ from reelforge.functions.text import title_key
 from reelforge.operators.components import group_by_shared_keys
 from reelforge.operators.dedup import keep_first
 from reelforge.operators.joins import join_spread
-from reelforge.operators.near_match import index_keys, probe_keys
+from reelforge.operators.near_match import index_keys, possible_matches, probe_keys
 from reelforge.sinks.scratch import stage
 from reelforge.sources.page_files import scraped_pages
 from reelforge.sources.tables import FILM_METADATA
@@ -28,16 +28,20 @@ def match_unlinked_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     catalogue = films(FILM_METADATA.read(spark, data_dir), "title", "release_date")
     known = _title_and_year(catalogue, "id")
 
-    # One film per key and one probe per title, so recurring titles do not multiply in the join.
-    index = index_keys(known, "title").groupBy("edit_key", "year").agg(F.min("id").alias("id"))
-    wanted = unlinked.selectExpr("title", "year AS page_year", "title AS text").distinct()
-    probes = probe_keys(wanted, "text").selectExpr(
+    # One probe per title and one film per key, so recurring titles do not multiply in the join.
+    wanted = stage(unlinked.groupBy("title", "year").agg(F.min("ord").alias("probe")), "titles")
+    index = (
+        index_keys(possible_matches(known, wanted, "title"), "title")
+        .groupBy("edit_key", "year")
+        .agg(F.min("id").alias("id"))
+    )
+    probes = probe_keys(wanted.withColumnRenamed("year", "page_year"), "title").selectExpr(
         "*", "explode(sequence(page_year - 1, page_year + 1)) AS year"
     )
-    candidates = probes.join(index, ["edit_key", "year"]).selectExpr(
-        "title", "page_year AS year", "id", "edits", "bigint(abs(year - page_year)) AS year_gap"
+    candidates = probes.join(index.hint("merge"), ["edit_key", "year"]).selectExpr(
+        "probe", "id", "edits", "bigint(abs(year - page_year)) AS year_gap"
     )
-    best = keep_first(candidates, ["title", "year"], ["edits", "year_gap", "id"])
+    best = keep_first(candidates, ["probe"], ["edits", "year_gap", "id"]).join(wanted, "probe")
     matched = join_spread(unlinked, best, ["title", "year"], spread_by=["ord"])
     return matched.select("ord", "id", "edits", "year_gap")
 

@@ -9,11 +9,14 @@ import pytest
 from reelforge.operators.components import connected_components
 from reelforge.operators.itemsets import frequent_itemsets
 from reelforge.operators.joins import HOT_KEY_SETTING
-from reelforge.operators.near_match import index_keys, probe_keys
+from reelforge.operators.near_match import index_keys, possible_matches, probe_keys
 from reelforge.operators.network import hops_from, page_rank
 from reelforge.operators.overlap import closest_members, overlapping_pairs
 from reelforge.operators.unions import union_sizes
-from tests.support import assert_rows, frame
+from reelforge.plans.movies.identity import match_unlinked_pages
+from tests.support import assert_rows, frame, metadata_cells, metadata_rows, page_rows, write_tables
+
+LETTERS = "ab\U00020000"
 
 
 def random_groups(seed, members=30, groups=40):
@@ -128,18 +131,38 @@ def test_frequent_sets_of_every_size_are_found(spark):
     assert_rows(frequent_itemsets(memberships(spark, baskets).toDF("item", "basket"), 4), expected)
 
 
+def one_edit_from(text):
+    cuts = [(text[:place], text[place:]) for place in range(len(text) + 1)]
+    changes = itertools.product(cuts, ["", *LETTERS], (0, 1))
+    return {head + new + tail[skip:] for (head, tail), new, skip in changes}
+
+
 def test_texts_share_an_edit_key_exactly_when_one_edit_apart(spark):
-    letters = "ab\U00020000"
-    short = ["".join(text) for n in (1, 2, 3) for text in itertools.product(letters, repeat=n)]
+    short = ["".join(text) for n in (1, 2, 3) for text in itertools.product(LETTERS, repeat=n)]
     texts = short + ["a" * 62 + text for text in short[:12]]
 
-    def one_edit_from(text):
-        cuts = [(text[:place], text[place:]) for place in range(len(text) + 1)]
-        changes = itertools.product(cuts, ["", *letters], (0, 1))
-        return {head + new + tail[skip:] for (head, tail), new, skip in changes}
-
     table = frame(spark, [(text, text) for text in texts], "name string, text string")
     index = index_keys(table.toDF("found", "text"), "text")
     matches = probe_keys(table, "text").join(index, "edit_key")
     expected = [(a, b, int(a != b)) for a in texts for b in one_edit_from(a) & set(texts)]
     assert_rows(matches.groupBy("name", "found").min("edits"), expected)
+
+
+@pytest.mark.parametrize("probe", ["a", "ab", "abcde", "abcdef"])
+def test_no_text_within_one_edit_is_ruled_out_beforehand(spark, probe):
+    near = one_edit_from(probe) - {""}
+    texts = frame(spark, zip([*near, "z" * 6]), "text string")
+    assert_rows(possible_matches(texts, frame(spark, [(probe,)], "text string"), "text"), zip(near))
+
+
+def test_a_very_long_title_is_matched_on_its_last_character(spark, tmp_path):
+    title, dated = "Long é " * 1_000, {"release_date": "1990-01-01"}
+    data_dir = write_tables(
+        tmp_path,
+        wiki_records=page_rows({"Director": "Ann", "title": title, "Released": "1991"}),
+        film_metadata=metadata_rows(
+            metadata_cells(1, title=f"{title}xy", **dated),
+            metadata_cells(2, title=f"{title}x", **dated),
+        ),
+    )
+    assert_rows(match_unlinked_pages(spark, data_dir), [(0, 2, 1, 1)])

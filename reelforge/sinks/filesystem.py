@@ -40,3 +40,19 @@ def make_temporary_folder(spark: SparkSession, path: str) -> None:
     if filesystem.exists(location) or not filesystem.mkdirs(location):
         raise OSError(f"Cannot create the new folder {path}")
     filesystem.deleteOnExit(location)
+
+
+def write_new_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file where there is none yet."""
+    filesystem, location = _resolve(spark, path)
+    stream = filesystem.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as an absolute one that names its file system."""
+    filesystem, location = _resolve(spark, path)
+    return filesystem.makeQualified(location).toString()

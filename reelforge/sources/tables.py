@@ -36,7 +36,12 @@ METADATA_COLUMNS = (
 )
 
 # The other stored types that read as a declared type without loss.
-_ALSO_READABLE = {"bigint": ("int",), "double": ("float", "int"), "timestamp_ntz": ("timestamp",)}
+_ALSO_READABLE = {
+    "bigint": ("int",),
+    "double": ("float", "int"),
+    "array<double>": ("array<float>",),
+    "timestamp_ntz": ("timestamp",),
+}
 
 # The most files that a stream takes into one micro-batch.
 FILES_PER_BATCH = 1_000

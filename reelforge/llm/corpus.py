@@ -1,6 +1,6 @@
 """The corpus tables, and the rules by which their rows become documents and labels."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelforge.functions.columns import quoted
@@ -45,6 +45,11 @@ def in_fold(fold: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % FOLDS == fold
 
 
+def read_labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
+    """One column of the labels table, as `doc_id` and `label`."""
+    return LABELS.read(spark, data_dir).select("doc_id", F.col(column).alias("label"))
+
+
 def agreed_labels(labels: DataFrame) -> DataFrame:
     """One `label`, 0 or 1, per `doc_id`. Other values and contradicting labels teach nothing."""
     usable = labels.where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1))

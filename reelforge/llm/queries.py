@@ -3,12 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelforge.llm.corpus import DOCUMENTS
+from reelforge.llm.corpus import BENCHMARK, DOCUMENTS, EMBEDDINGS, in_fold, read_labels
+from reelforge.llm.decontamination import flag_contaminated
+from reelforge.llm.language_model import score_texts
+from reelforge.llm.neighbours import PermutationIndex
 from reelforge.llm.packing import pack_by_retrieval
+from reelforge.llm.quality import score_quality
+from reelforge.llm.simhash import near_duplicate_classes
 from reelforge.llm.substring_dedup import remove_repeated_words
 from reelforge.llm.suffix_dedup import remove_repeated_bytes
 from reelforge.llm.token_files import read_token_files, write_token_files
 from reelforge.llm.tokens import tokenizer_file
+from reelforge.llm.toxicity import score_toxicity
 from reelforge.sinks.scratch import new_folder
 
 
@@ -23,6 +29,11 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents hold a benchmark item, as it is or with other numbers, names and units."""
+    return flag_contaminated(DOCUMENTS.read(spark, data_dir), BENCHMARK.read(spark, data_dir))
+
+
 def stored_token_ids(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write all documents' token ids to the folder `target`, and check them by reading back."""
     target = target or new_folder(spark, "token-files")
@@ -40,6 +51,41 @@ def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, learnt from the labels outside fold 0."""
+    labels = read_labels(spark, data_dir, "quality").where(~in_fold(0))
+    scored = score_quality(DOCUMENTS.read(spark, data_dir), labels, threshold=0.3)
+    return scored.select("doc_id", in_fold(0).alias("held_out"), "score", "predicted")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash of 4-word shingles, and its class of fingerprints within 4 bits."""
+    docs = DOCUMENTS.read(spark, data_dir)
+    classes = near_duplicate_classes(docs, shingle_words=4, max_distance=4)
+    return classes.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 largest inner products found for each vector whose id is divisible by 20."""
+    vectors = EMBEDDINGS.read(spark, data_dir)
+    return PermutationIndex.build(vectors).search(vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability, by a model of the documents outside fold 1."""
+    scored = score_texts(DOCUMENTS.read(spark, data_dir), learn_from=~in_fold(1))
+    return scored.select("doc_id", in_fold(1).alias("held_out"), *scored.columns[1:])
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, with the examples outside fold 0 that voted on it."""
+    labels = read_labels(spark, data_dir, "toxic").where(~in_fold(0))
+    scored = score_toxicity(DOCUMENTS.read(spark, data_dir), labels)
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    evidence = F.to_json("evidence").alias("evidence")
+    return scored.select("doc_id", in_fold(0).alias("held_out"), "score", predicted, evidence)
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens of related texts."""
     tokenizer = tokenizer_file("word_bpe_49k.json")

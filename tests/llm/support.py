@@ -28,6 +28,11 @@ def documents(spark, rows, partitions=3):
     return frame(spark, rows, DOCUMENT_COLUMNS).repartition(partitions)
 
 
+def labels(spark, rows):
+    """A table of (doc_id, label) rows."""
+    return frame(spark, rows, "doc_id long, label int")
+
+
 def texts_by_id(rows):
     """The documents that rows stand for, in ascending order of id."""
     texts = {}

@@ -63,7 +63,7 @@ def pack_by_retrieval(
     )
     schema = "shard int, doc_id long, doc_tokens long, ids binary, postings binary"
     return tasks.map_shards(
-        tasks.map_batches(texts, prepare, schema, batch_bytes=tokens.BATCH_BYTES),
+        tasks.map_batches(texts, prepare, schema),
         tasks.parts_for(statistics.bytes_before[-1], shard_bytes),
         partial(_pack_shard, statistics=shared, window=window, query_terms=query_terms),
         "doc_id long, start long, length long, ids binary, doc_tokens long, "
@@ -121,7 +121,7 @@ class Bm25Index:
         own = slice(self._offsets[seed], self._offsets[seed + 1])
         query = self._terms[own]
         if len(query) > query_terms:
-            query = query[np.argsort(-self._query_weights[own], kind="stable")[:query_terms]]
+            query = query[np.argpartition(-self._query_weights[own], query_terms)[:query_terms]]
         postings = arrays.ranges(self._list_starts[query], self._list_sizes[query])
         return np.bincount(self._documents[postings], self._weights[postings], self._size)
 

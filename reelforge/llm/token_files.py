@@ -171,7 +171,7 @@ def _write_shard(
     end_id: int,
     shape: tuple[int, int],
 ) -> Iterator[tasks.Columns]:
-    batches = tasks.small_batches(batches, batch_bytes=tokens.BATCH_BYTES)
+    batches = tasks.small_batches(batches)
     if (first := next(batches, None)) is None:
         return
     encoder = tokens.encoder_for(tokenizer.value, end_id)

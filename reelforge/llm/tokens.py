@@ -1,29 +1,31 @@
 """Encoding texts with a published tokenizer, asking it only once for each distinct word."""
 
 import os
+import string
+from array import array
 from functools import lru_cache
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from reelforge.llm import arrays, words
 
-# Larger batches repeat more of their words.
-BATCH_BYTES = 2**22
-
-# A worker remembers the ids of this many pieces of up to this length: about 130 MB in practice.
-_REMEMBERED_PIECES = 1_000_000
-_REMEMBERED_BYTES = 48
-_PIECES_PER_CALL = 2_000
+# A worker remembers pieces and their ids up to this many bytes, in a table of this many bits.
+_MEMORY_BYTES = 2**26
+_SLOT_BITS = 23
 
+# A plain word has only letters of Latin-1, and perhaps a space before them.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_PLAIN_WORD = f"^ ?[{_LETTERS}]+$"
 # In UTF-8, the last byte but one of each white-space character beyond ASCII.
 _WIDE_BLANK_BYTES = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
-_PROBE = "It's one of the best,  isn't it?\n\n In 1984... e.g. the U.S. café  (x.y),\tso. "
+_PROBE = f"It's one of the best,  isn't it?\n\n In 1984...\nThe U.S. café! (x.y),\t{_LETTERS} McCoy "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -39,58 +41,70 @@ def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
 class Encoder:
     """Gives exactly the tokenizer's ids, without special tokens around them.
 
-    Byte-level and word-level tokenizers let no token run from a word into the white space, point
-    or comma after it. So texts are cut there, and only unseen pieces go to the tokenizer. Any
-    other tokenizer, as told by a probe text, gets whole texts.
+    Byte-level and word-level tokenizers let no token run from a word into the white space or the
+    punctuation after it. So texts are cut there, and only unseen pieces go to the tokenizer. Plain
+    words go straight to its model, spelt letter by letter as its earlier steps would spell them.
+    A tokenizer for which this changes the ids of a probe text gets whole texts.
     """
 
     def __init__(self, definition: str, end_id: int):
-        # Spark already runs one task on each core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._end_id = end_id
-        self._known: dict[bytes, bytes] = {}
         largest_id = max(self._tokenizer.get_vocab_size() - 1, end_id)
         self.dtype = np.uint16 if largest_id < 2**16 else np.uint32
-        self._by_pieces = self._tokenizer.pre_tokenizer is not None
-        probed, _ = self.encode(pa.array([_PROBE]))
-        self._by_pieces &= probed[:-1].tobytes() == self._ask([_PROBE.encode()])[0]
+        self._slots = np.zeros(2**_SLOT_BITS, np.int32)
+        self._pieces, self._ids = _GrowingCells(), _GrowingCells()
+
+        self._spelling = _spelling_of_letters(self._tokenizer)
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        probe = " ".join([_PROBE, *added, *added])
+        if self.encode(pa.array([probe]))[0][:-1].tolist() != self._whole(probe):
+            self._spelling = None
+            self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the texts, each text's followed by the end id, and their offsets."""
         data, bounds = arrays.unpack(texts)
-        is_cut = _safe_cuts(data) if self._by_pieces else np.zeros(len(data) + 1, bool)
+        is_cut = _safe_cuts(data) if self._spelling else np.zeros(len(data) + 1, bool)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         pieces = arrays.pack(data, cuts).dictionary_encode()
-        encoded = self._ids_of(pieces.dictionary).take(pieces.indices)
-        ids, piece_offsets = arrays.unpack(encoded, self.dtype)
+        rows = self._remember(pieces.dictionary)
+        ids, piece_offsets = arrays.unpack(self._ids.take(rows).take(pieces.indices), self.dtype)
         offsets = piece_offsets[np.searchsorted(cuts, bounds)]
         return np.insert(ids, offsets[1:], self._end_id), offsets + np.arange(len(offsets))
 
-    def _ids_of(self, distinct: pa.BinaryArray) -> pa.BinaryArray:
-        if len(self._known) > _REMEMBERED_PIECES:
-            self._known.clear()
-        pieces = distinct.to_numpy(zero_copy_only=False)
-        found = np.fromiter(map(self._known.get, pieces), object, len(pieces))
-        unseen = np.flatnonzero(pa.array(found, pa.binary()).is_null())
-        for start in range(0, len(unseen), _PIECES_PER_CALL):
-            asked = unseen[start : start + _PIECES_PER_CALL]
-            found[asked] = self._ask(pieces[asked])
-        short = unseen[np.diff(arrays.unpack(distinct)[1])[unseen] <= _REMEMBERED_BYTES]
-        self._known.update(zip(pieces[short], found[short]))
-        return pa.array(found, pa.binary())
-
-    def _ask(self, pieces: np.ndarray | list[bytes]) -> np.ndarray:
-        """The ids of each piece, as bytes."""
-        texts = list(map(bytes.decode, pieces))
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        ids = [encoding.ids for encoding in encodings]
+    def _remember(self, distinct: pa.BinaryArray) -> np.ndarray:
+        """The row of each piece in memory. A hash only suggests a row; the bytes must be equal."""
+        if self._pieces.size() + self._ids.size() > _MEMORY_BYTES:
+            self._forget()
+        data, bounds = arrays.unpack(distinct)
+        slots = arrays.hash_slices(data, bounds[:-1], bounds[1:]) >> (64 - _SLOT_BITS)
+        rows = self._slots.take(slots.view(np.int64))
+        unseen = np.flatnonzero(pc.not_equal(self._pieces.take(rows), distinct))
+        new = distinct.take(unseen)
+        self._ids.extend(self._ask(new.view(pa.string())))
+        self._slots[slots[unseen]] = rows[unseen] = self._pieces.extend(new)
+        return rows
+
+    def _forget(self) -> None:
+        self._slots[:] = 0
+        self._pieces, self._ids = _GrowingCells(), _GrowingCells()
+
+    def _ask(self, pieces: pa.StringArray) -> pa.BinaryArray:
+        split, spelling = self._tokenizer.model.tokenize, self._spelling
+        plain = np.asarray(pc.match_substring_regex(pieces, _PLAIN_WORD)) & bool(spelling)
+        ids = [
+            [token.id for token in split(piece.translate(spelling))] if direct else self._whole(piece)
+            for piece, direct in zip(np.asarray(pieces), plain.tolist())
+        ]
         flat = np.fromiter(chain.from_iterable(ids), self.dtype)
-        cells = arrays.pack(flat, arrays.offsets_of(list(map(len, ids))))
-        return cells.to_numpy(zero_copy_only=False)
+        return arrays.pack(flat, arrays.offsets_of(list(map(len, ids))))
+
+    def _whole(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
 
 
 @lru_cache(maxsize=1)
@@ -99,11 +113,48 @@ def encoder_for(definition: str, end_id: int) -> Encoder:
     return Encoder(definition, end_id)
 
 
+class _GrowingCells:
+    """Binary cells that can be added to. Row 0 is an empty cell."""
+
+    def __init__(self):
+        self._data, self._offsets = bytearray(), array("i", [0, 0])
+
+    def size(self) -> int:
+        return len(self._data) + 4 * len(self._offsets)
+
+    def extend(self, cells: pa.BinaryArray) -> np.ndarray:
+        """Add cells and return their rows."""
+        (data, offsets), first = arrays.unpack(cells), len(self._offsets) - 1
+        self._offsets.frombytes((offsets[1:] + len(self._data)).astype(np.int32).tobytes())
+        self._data += data.tobytes()
+        return first + np.arange(len(cells))
+
+    def take(self, rows: np.ndarray) -> pa.BinaryArray:
+        buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(self._data)]
+        return pa.Array.from_buffers(pa.binary(), len(self._offsets) - 1, buffers).take(rows)
+
+
+def _spelling_of_letters(tokenizer: Tokenizer) -> dict[int, str] | None:
+    """How each letter, and a space before a word, reach the model; None if words are not split."""
+    if tokenizer.pre_tokenizer is None:
+        return None
+
+    def spelt(text: str) -> str:
+        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return "".join(part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text))
+
+    return str.maketrans({letter: spelt(letter) for letter in _LETTERS} | {" ": spelt(" a")[:-1]})
+
+
 def _safe_cuts(data: np.ndarray) -> np.ndarray:
-    """Where white space begins, and where a point or comma follows a letter."""
-    blank, is_cut = words.is_blank(data), np.zeros(len(data) + 1, bool)
-    stops = (data == ord(".")) | (data == ord(","))
-    is_cut[1:-1] = (blank[1:] & ~blank[:-1]) | (stops[1:] & words.is_letter(data[:-1]))
-    after_wide = np.flatnonzero(is_cut[2:] & (data[1:] >= 0x80)) + 2
+    """Where white space begins, a lone line break ends, or a sign from ! to / follows a letter."""
+    blank, letter = words.is_blank(data), words.is_letter(data)
+    # The first byte of the letters of Latin-1 is shared by the signs for times and divided by.
+    letter[1:] |= (data[:-1] == 0xC3) & (data[1:] | 0x20 != 0xB7)
+    sign = words.between(data, "!", "/")
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = (blank[1:] & ~blank[:-1]) | (sign[1:] & letter[:-1])
+    after_wide = np.flatnonzero(is_cut[2:] & (data[1:] >= 0x80) & ~letter[1:]) + 2
     is_cut[after_wide[np.isin(data[after_wide - 2], _WIDE_BLANK_BYTES)]] = False
+    is_cut[1:-1] |= is_cut[:-2] & (data[:-1] == ord("\n")) & (letter[1:] | (data[1:] == 0xC3))
     return is_cut

@@ -44,7 +44,7 @@ def written(spark, tmp_path_factory):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoding_by_pieces_equals_encoding_whole_texts(name):
     # Made-up texts of the characters at which tokenizers are most likely to differ.
-    parts = [*"aZé.,'1 \n\t\x1c\x85\xa0 ᠎   　́Σİ😀", "'s", "  "]
+    parts = [*"aZéÉß×.,!'1 \n\t\x1c\x85\xa0 ᠎   　́Σİ😀", "'s", "  "]
     parts += ["<|endoftext|>", "the"]
     rng = random.Random(0)
     texts = ["".join(rng.choices(parts, k=rng.randint(0, 14))) for _ in range(5_000)]

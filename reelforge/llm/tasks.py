@@ -5,6 +5,7 @@ import math
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import cache
 from itertools import pairwise
 from pathlib import Path
 
@@ -34,8 +35,13 @@ def map_partitions(
     df: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Apply `work` to the batches of each partition."""
-    as_batch = batch_maker(df.sparkSession, schema)
-    return df.mapInArrow(lambda batches: map(as_batch, work(batches)), schema)
+    as_batch = _batch_maker(df.sparkSession, schema)
+
+    def on_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _reuse_freed_memory()
+        return map(as_batch, work(batches))
+
+    return df.mapInArrow(on_partition, schema)
 
 
 def map_batches(
@@ -56,9 +62,10 @@ def map_shards(
     df: DataFrame, shards: int, work: Callable[[pa.RecordBatch], Columns], schema: str
 ) -> DataFrame:
     """Apply `work` to all rows of each `shard`, an int below `shards`, in a task of its own."""
-    as_batch = batch_maker(df.sparkSession, schema)
+    as_batch = _batch_maker(df.sparkSession, schema)
 
     def on_shard(rows: pa.Table) -> pa.Table:
+        _reuse_freed_memory()
         return pa.Table.from_batches([as_batch(work(pa.concat_batches(rows.to_batches())))])
 
     dealt = df.repartitionById(shards, F.col("shard"))
@@ -100,13 +107,24 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def batch_maker(spark: SparkSession, schema: str) -> Callable[[Columns], pa.RecordBatch]:
+def _batch_maker(spark: SparkSession, schema: str) -> Callable[[Columns], pa.RecordBatch]:
     """Prepare the executors for array code, and return what gives its columns their `schema`."""
     _supply_library(spark)
     fields = to_arrow_schema(StructType.fromDDL(schema))
     return lambda columns: pa.record_batch(list(columns), names=fields.names).cast(fields)
 
 
+@cache
+def _reuse_freed_memory() -> None:
+    """Let a worker keep one batch's memory for the next, instead of faulting it in afresh.
+
+    The C library's allocator holds on to free memory in proportion to the largest block, up to
+    32 MB, that it has seen freed.
+    """
+    np.empty(31 * 2**20, np.uint8)
+    pa.set_memory_pool(pa.system_memory_pool())
+
+
 def _supply_library(spark: SparkSession) -> None:
     """Send this library to the executors, once, so that it need not be installed there."""
     package = Path(__file__).parents[1]

@@ -39,8 +39,8 @@ def score_toxicity(
     *,
     neighbours: int = 15,
     max_examples: int = 10_000,
-    min_evidence: float = 15.0,
-    min_odds_ratio: float = 4.0,
+    min_evidence: float = 20.0,
+    min_odds_ratio: float = 30.0,
 ) -> DataFrame:
     """Per document: `doc_id`, the probability `score` of label 1, and its nearest `evidence`.
 

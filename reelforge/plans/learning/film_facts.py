@@ -1,26 +1,25 @@
 """Estimating the revenue or genre of films for which no source gives one."""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+import math
+import sys
+
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelforge.catalog.metadata import film_genres
-from reelforge.functions.columns import string_array
 from reelforge.functions.text import words
-from reelforge.operators.pivot import column_values
+from reelforge.operators.naive_bayes import classify
 from reelforge.plans.learning.holdout import TEST_RELEASES_FROM
 from reelforge.plans.movies.merging import one_movie_per_film
 from reelforge.sinks.scratch import stage
 from reelforge.sources.tables import FILM_METADATA
 
 REVENUE_FIGURES = ("budget", "vote_count", "popularity", "vote_average", "runtime")
-# The model keeps revenues between e^0 and e^30 dollars, whatever a junk figure suggests.
-_MAX_LOG_REVENUE = 30.0
-# The genre model has weights for this many of the commonest words, which bounds its size.
-_VOCABULARY = 2**17
+_LARGEST = sys.float_info.max
+# The logarithms between which the exponential is a positive, finite number.
+_LOG_RANGE = math.ceil(math.log(math.ulp(0))), math.floor(math.log(_LARGEST))
 
 
 def estimate_missing_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +27,8 @@ def estimate_missing_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Trains on the dated, budgeted films before 2018 that have a revenue, and returns the others:
     `subset` 'test' if their revenue is known, else 'missing'. What is learned is the return on the
-    budget, so with nothing to learn from, the estimate is the budget.
+    budget, so with nothing to learn from, the estimate is the budget. An infinite revenue teaches
+    nothing.
     """
     is_known, is_recent = F.col("revenue") > 0, F.col("release_date") >= TEST_RELEASES_FROM
     films = stage(
@@ -39,25 +39,26 @@ def estimate_missing_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     features = {}
     for name in REVENUE_FIGURES:
-        logarithm = F.when(F.col(name).between(0, 1e300), F.log1p(name))
+        logarithm = F.when(F.col(name).between(0, _LARGEST), F.log1p(name))
         features[f"log_{name}"] = F.zeroifnull(logarithm)
         features[f"lacks_{name}"] = logarithm.isNull().cast("double")
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     described = assembler.transform(films.withColumns(features))
 
-    log_return = _plausible(F.log("revenue")) - F.col("log_budget")
-    training = described.where("subset = 'training'").withColumn("label", log_return)
+    training = described.where((F.col("subset") == "training") & (F.col("revenue") <= _LARGEST))
+    training = training.withColumn("label", F.log("revenue") - F.col("log_budget"))
     others = described.where("subset != 'training'")
     if training.isEmpty():
         predicted = others.withColumn("prediction", F.lit(0.0))
     else:
         predicted = LinearRegression(regParam=0.01).fit(training).transform(others)
-    estimate = F.exp(_plausible(F.col("log_budget") + F.col("prediction")))
+    estimate = _finite_exp(F.col("log_budget") + F.col("prediction"))
     return predicted.select("kaggle_id", "subset", "revenue", estimate.alias("estimated_revenue"))
 
 
-def _plausible(log_revenue: Column) -> Column:
-    return F.least(F.greatest(log_revenue, F.lit(0.0)), F.lit(_MAX_LOG_REVENUE))
+def _finite_exp(logarithm: Column) -> Column:
+    least, greatest = map(F.lit, _LOG_RANGE)
+    return F.exp(F.least(F.greatest(logarithm, least), greatest))
 
 
 def predict_missing_genre(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,27 +69,16 @@ def predict_missing_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     genre to predict and `predicted_genre` is null.
     """
     is_known, is_recent = F.col("genre").isNotNull(), F.col("release_date") >= TEST_RELEASES_FROM
-    # Every text ends in an empty word, so that even wordless texts give the model a vocabulary.
-    tokens = F.array_append(words(F.col("overview")), "")
     films = stage(
         film_genres(FILM_METADATA.read(spark, data_dir), "overview", "release_date")
         .where(F.trim("overview") != "")
-        .withColumns({"genre": F.get("genres", 0), "words": tokens})
+        .withColumns({"genre": F.get("genres", 0), "words": words(F.col("overview"))})
         .select(F.col("movie_id").alias("id"), _subset(is_known, is_recent), "genre", "words"),
         "described-films",
     )
     training, others = films.where("subset = 'training'"), films.where("subset != 'training'")
-    predicted_genre = F.lit(None).cast("string")
-    if genres := column_values(training, "genre"):
-        label = F.array_position(string_array(genres), F.col("genre")) - 1
-        steps = [
-            CountVectorizer(inputCol="words", outputCol="features", vocabSize=_VOCABULARY),
-            # The complement form does not favour the genres that have the most text.
-            NaiveBayes(modelType="complement"),
-        ]
-        others = Pipeline(stages=steps).fit(training.withColumn("label", label)).transform(others)
-        predicted_genre = F.get(string_array(genres), F.col("prediction").cast("int"))
-    return others.select("id", "subset", "genre", predicted_genre.alias("predicted_genre"))
+    predicted = classify(training.selectExpr("genre AS label", "words"), others)
+    return others.drop("words").join(predicted.toDF("id", "predicted_genre"), "id")
 
 
 def _subset(is_known: Column, is_recent: Column) -> Column:

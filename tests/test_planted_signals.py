@@ -88,3 +88,29 @@ def test_genres_follow_the_overview_to_its_last_word(spark, planted_dir):
     rows = predict_missing_genre(spark, planted_dir).collect()
     predicted = {row.id: row.predicted_genre for row in rows}
     assert predicted == {n: f"Genre {n % GENRES}" for n in FILMS[120:]} | {200: "Genre 3"}
+
+
+def test_the_rarest_words_of_a_large_vocabulary_still_decide(spark, tmp_path):
+    common = " ".join(f"word{number}" for number in range(140_000))
+    films = [
+        metadata_cells(1, overview=f"{common} cowboy", genres="[{'name': 'Western'}]"),
+        metadata_cells(2, overview=f"{common} rocket", genres="[{'name': 'Space'}]"),
+        metadata_cells(3, overview="word1 cowboy"),
+        metadata_cells(4, overview="word1 rocket"),
+    ]
+    data_dir = write_tables(tmp_path, film_metadata=metadata_rows(*films))
+    predicted = predict_missing_genre(spark, data_dir).select("id", "predicted_genre")
+    assert dict(predicted.collect()) == {3: "Western", 4: "Space"}
+
+
+@pytest.mark.parametrize("revenue", [1e-6, 1e40])
+def test_extreme_revenues_are_learnt_as_they_are_and_infinite_ones_ignored(spark, tmp_path, revenue):
+    films = [
+        metadata_cells(1, release_date="1990-01-01", revenue=str(revenue)),
+        metadata_cells(2, release_date="1990-01-01", revenue="1e400"),
+        metadata_cells(3, release_date="2020-01-01"),
+    ]
+    pages = page_rows(*map(film_page, (1, 2, 3)))
+    data_dir = write_tables(tmp_path, wiki_records=pages, film_metadata=metadata_rows(*films))
+    estimate = estimate_missing_revenue(spark, data_dir).where("kaggle_id = 3").first()
+    assert estimate.estimated_revenue == pytest.approx(revenue)

@@ -18,6 +18,8 @@ SECONDS_PER_DAY = 86_400
 # The first second of year 1 and the last second of year 9999.
 MIN_EPOCH = -62_135_596_800
 MAX_EPOCH = 253_402_300_799
+# Spark's dates reach this many days either side of 1970, less a month so that each has its first.
+_MAX_DAYS = 2**31 - 32
 
 
 def date_token(text: Column) -> Column:
@@ -60,5 +62,11 @@ def epoch_to_date(seconds: Column) -> Column:
     return F.date_from_unix_date(epoch_to_day_number(_within_calendar(seconds)).cast("int"))
 
 
+def epoch_to_any_date(seconds: Column) -> Column:
+    """The UTC day of seconds since 1970. Null only beyond the date type: 5.8 million years."""
+    days = epoch_to_day_number(seconds)
+    return F.date_from_unix_date(F.when(F.abs(days) <= _MAX_DAYS, days).cast("int"))
+
+
 def _within_calendar(seconds: Column) -> Column:
     return F.when(seconds.between(MIN_EPOCH, MAX_EPOCH), seconds)

@@ -1,4 +1,4 @@
-SELECT movie_id, date_trunc('month', rated_at)::DATE AS month_start, count(*) AS ratings,
+SELECT movie_id, rated_on - (day(rated_on) - 1)::INT AS month_start, count(*) AS ratings,
   avg(rating) AS mean_rating, (sum(count(*)) OVER so_far)::BIGINT AS running_ratings,
   sum(sum(rating)) OVER so_far / sum(count(*)) OVER so_far AS running_mean
 FROM ({{valid_ratings}})

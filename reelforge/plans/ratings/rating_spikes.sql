@@ -1,8 +1,8 @@
 WITH days AS (
-  SELECT movie_id, rated_at::DATE AS rating_day, count(*) AS ratings, avg(rating) AS mean_rating,
+  SELECT movie_id, rated_on AS rating_day, count(*) AS ratings, avg(rating) AS mean_rating,
     avg((rating IN (0.5, 5.0))::INT) AS extreme_share
   FROM ({{valid_ratings}})
-  WHERE rated_epoch > 0 AND rated_at IS NOT NULL
+  WHERE rated_epoch > 0 AND rated_on IS NOT NULL
   GROUP BY movie_id, rating_day
 ), compared AS (
   SELECT movie_id, rating_day, ratings,

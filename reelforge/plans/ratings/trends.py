@@ -1,14 +1,15 @@
 """Ratings over time.
 
 Ratings are first counted per film and period, so a window holds one row per period of a film
-however many ratings the film has.
+however many ratings the film has. Times beyond year 9999, such as milliseconds taken for seconds,
+keep their own days and months.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelforge.catalog.ratings import HALF_STARS, valid_ratings
-from reelforge.functions.dates import epoch_to_date
+from reelforge.functions.dates import epoch_to_any_date
 from reelforge.sources.tables import FILM_RATINGS
 
 # A spike has at least SPIKE_RATINGS, and over SPIKE_FACTOR times the mean of the PRIOR_DAYS.
@@ -19,7 +20,7 @@ PRIOR_DAYS = 28
 
 def monthly_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each film's number of ratings and their mean per UTC month, and up to that month."""
-    month_start = F.trunc(epoch_to_date(F.col("rated_epoch")), "month").alias("month_start")
+    month_start = F.trunc(epoch_to_any_date(F.col("rated_epoch")), "month").alias("month_start")
     months = (
         valid_ratings(FILM_RATINGS.read(spark, data_dir))
         .groupBy("movie_id", month_start)
@@ -42,7 +43,7 @@ def rating_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     days = (
         valid_ratings(FILM_RATINGS.read(spark, data_dir))
         .where(F.col("rated_epoch") > 0)
-        .groupBy("movie_id", epoch_to_date(F.col("rated_epoch")).alias("rating_day"))
+        .groupBy("movie_id", epoch_to_any_date(F.col("rated_epoch")).alias("rating_day"))
         .agg(
             F.count("*").alias("ratings"),
             F.avg("rating").alias("mean_rating"),

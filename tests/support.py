@@ -10,6 +10,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -93,16 +94,18 @@ def csv_text(records, header=tables.METADATA_COLUMNS, **dialect):
     return text.getvalue()
 
 
-def run_sql(name, data_dir):
-    """The column names and rows of one of the library's SQL files."""
+def run_sql(name, data_dir, day_numbers=()):
+    """The column names and rows of one of the library's SQL files, some dates as day numbers."""
     with duckdb.connect() as database:
         for source in SOURCES.values():
             path = source.path_in(data_dir)
             database.read_parquet(f"{path}/*.parquet" if Path(path).is_dir() else path).create_view(
                 source.name
             )
-        result = database.execute(job_sql(name))
-        return [column[0] for column in result.description], result.fetchall()
+        result = database.sql(job_sql(name))
+        for column in day_numbers:
+            result = result.select(f"* REPLACE ({column} - DATE '1970-01-01' AS {column})")
+        return result.columns, result.fetchall()
 
 
 def sql_rows(name, data_dir, *columns):
@@ -125,9 +128,12 @@ def assert_rows(df, expected):
 
 
 def assert_matches_sql(df, name, data_dir):
-    columns, rows = run_sql(name, data_dir)
+    """Return the number of rows. Dates are compared as numbers, as Python's end with year 9999."""
+    dates = [column for column, kind in df.dtypes if kind == "date"]
+    columns, rows = run_sql(name, data_dir, dates)
     assert df.columns == columns, f"{df.columns} != {columns}"
-    assert_rows(df, rows)
+    assert_rows(df.withColumns({column: F.unix_date(column) for column in dates}), rows)
+    return len(rows)
 
 
 def _same(found, wanted):

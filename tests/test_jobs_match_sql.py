@@ -41,8 +41,9 @@ def data_dir(request):
     return request.getfixturevalue(f"{request.param}_dir")
 
 
-def test_job_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(JOBS[name](spark, data_dir), name, data_dir)
+def test_job_matches_its_sql(spark, data_dir, name, empty_dir):
+    rows = assert_matches_sql(JOBS[name](spark, data_dir), name, data_dir)
+    assert rows or data_dir == empty_dir
 
 
 @pytest.mark.parametrize("data_dir", ["awkward", "sample"], indirect=True)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reelforge.catalog.ratings import HISTOGRAM_COLUMNS, histogram, valid_ratings
 from reelforge.plans.ratings.summaries import current_ratings, rating_histogram
 from reelforge.plans.refresh.upserts import upsert_newest
-from reelforge.sinks.commits import AppendTable, KeyedTable
+from reelforge.sinks.commits import KeyedTable, feed_table
 from reelforge.sinks.targets import folder_target
 from reelforge.sources.rating_lines import RATING_COLUMNS, accepted_lines, parse_rating_lines
 from reelforge.sources.tables import RATING_LINES
@@ -41,9 +41,9 @@ def refresh_rating_histogram(
     counts = KeyedTable.started(store.table_path("rating_histogram"), starting, ["movie_id"])
 
     feed = _feed(spark, data_dir)
-    counted_lines = AppendTable(spark, store.table_path("counted_lines"), feed.schema)
+    counted_lines = feed_table(spark, store.table_path("counted_lines"), feed.schema)
     commit = counts.next_commit()
-    increments = histogram(counted_lines.append_new(feed, "line_no", commit))
+    increments = histogram(counted_lines.insert_new(feed, commit))
     counts.add(increments.withColumn("added", F.expr(" + ".join(HISTOGRAM_COLUMNS))), commit)
     return counts.read()
 

@@ -1,18 +1,17 @@
 """Starting a Spark session, running steps in it, and asking how it would run a plan.
 
-The jobs run in any session. Of the settings here, only the first can affect a result.
+The jobs run in any session. None of the settings here can affect a result.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 _SETTINGS = {
-    # Without it, a page counts as broken if an object nested inside it repeats a key.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -44,6 +43,15 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     return [step.result() for step in running]
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows that one step reads several times, and let go of them afterwards."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -55,7 +63,10 @@ def estimated_bytes(df: DataFrame) -> int:
 
 
 def fits_broadcast(df: DataFrame) -> bool:
-    """Whether a table's size is within `spark.sql.autoBroadcastJoinThreshold`."""
+    """Whether a table's size is within `spark.sql.autoBroadcastJoinThreshold`.
+
+    Spark's estimate ignores the rows that `explode` adds, so stage such a table first.
+    """
     settings = df.sparkSession._jsparkSession.sessionState().conf()
     return estimated_bytes(df) <= settings.autoBroadcastJoinThreshold()
 

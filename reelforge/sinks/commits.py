@@ -1,6 +1,6 @@
 """Parquet tables that change in numbered commits, for upserts and streams.
 
-A commit is one folder, and counts once Spark has marked it `_SUCCESS`. It writes only the rows
+A commit is one folder, and counts once it is marked `_SUCCESS`. It writes only the rows
 that change, and never touches an earlier commit. A step that was stopped is repeated under the
 same number: it reads the table as it was `before` that number and overwrites its own folder, so
 it has the same effect however often it runs. A table must have one writer at a time.
@@ -8,25 +8,26 @@ it has the same effect however often it runs. A table must have one writer at a
 Rows are matched to a table's columns by name: others are dropped, and missing ones are null.
 """
 
+import json
 import operator
-import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from functools import reduce
 from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelforge.errors import TargetError
 from reelforge.operators.dedup import keep_last
+from reelforge.session import cached
 from reelforge.sinks import filesystem
-from reelforge.sinks.scratch import stage
 
+# The session setting for the number of buckets of a new keyed table. Default: one per core.
+BUCKETS_SETTING = "spark.reelforge.tableBuckets"
 
-class _Commit(NamedTuple):
-    number: int
-    kind: str
-    path: str
+# Up to this many ranges of keys are handed to a scan.
+_PUSHED_RANGES = 32
 
 
 class _CommitFolders:
@@ -40,26 +41,30 @@ class _CommitFolders:
 
     def next_commit(self) -> int:
         """The number after the last finished commit; 0 for a new table."""
-        commits = self._commits(before=None)
-        return commits[-1].number + 1 if commits else 0
+        return max(self._commits(before=None), default=-1) + 1
 
-    def _commits(self, before: int | None) -> list[_Commit]:
-        names = filesystem.child_names(self.spark, self.path)
-        found = filter(None, (re.fullmatch(r"(\d+)-([a-z]+)", name) for name in names))
-        commits = sorted(_Commit(int(m[1]), m[2], f"{self.path}/{m[0]}") for m in found)
+    def _folder(self, commit: int) -> str:
+        return f"{self.path}/{commit:08d}"
+
+    def _is_finished(self, commit: int) -> bool:
+        return filesystem.exists(self.spark, f"{self._folder(commit)}/_SUCCESS")
+
+    def _commits(self, before: int | None) -> list[int]:
+        names = [name for name in filesystem.child_names(self.spark, self.path) if name[0].isdigit()]
+        if not all(map(str.isdigit, names)):
+            raise TargetError(f"{self.path} holds a table in another layout")
+        commits = sorted(map(int, names))
         # Commits follow one another, so all but the last are known to have finished.
-        if commits and not filesystem.exists(self.spark, f"{commits[-1].path}/_SUCCESS"):
+        if commits and not self._is_finished(commits[-1]):
             commits.pop()
-        return [commit for commit in commits if before is None or commit.number < before]
+        return [commit for commit in commits if before is None or commit < before]
 
-    def _write(self, rows: DataFrame, number: int, kind: str) -> _Commit:
-        commit = _Commit(number, kind, f"{self.path}/{number:08d}-{kind}")
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.mode("overwrite").parquet(commit.path)
-        return commit
+    def _write(self, writer: DataFrameWriter, commit: int) -> None:
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+        writer.option("partitionOverwriteMode", "static").parquet(self._folder(commit), "overwrite")
 
-    def _read(self, commits: Sequence[_Commit], schema: StructType | None = None) -> DataFrame:
-        return self.spark.read.schema(schema or self.schema).parquet(*[c.path for c in commits])
+    def _finish(self, commit: int) -> None:
+        filesystem.write_new_file(self.spark, f"{self._folder(commit)}/_SUCCESS", b"")
 
 
 class AppendTable(_CommitFolders):
@@ -67,31 +72,32 @@ class AppendTable(_CommitFolders):
 
     def append(self, rows: DataFrame, commit: int) -> DataFrame:
         """Add `rows` as one commit, and return them as read back."""
-        return self._read([self._write(rows.to(self.schema), commit, "rows")])
+        self._write(rows.to(self.schema).write, commit)
+        self._finish(commit)
+        return self.spark.read.schema(self.schema).parquet(self._folder(commit))
 
-    def append_new(self, rows: DataFrame, key: str, commit: int) -> DataFrame:
-        """Append and return the rows whose `key` no earlier commit has. Equal keys mean copies.
+    def read(self, since: int = 0) -> DataFrame:
+        """The rows of all commits numbered `since` or higher."""
+        folders = [self._folder(commit) for commit in self._commits(None) if commit >= since]
+        return self.spark.read.schema(self.schema).parquet(*folders)
 
-        Only the stored keys between the least and the greatest new one are read. For keys that
-        mostly rise, Parquet's statistics skip nearly all of the table.
-        """
-        rows = rows.to(self.schema).distinct()
-        if earlier := self._commits(before=commit):
-            least, greatest = rows.agg(F.min(key), F.max(key)).first()
-            stored = self._read(earlier).where(F.col(key).between(least, greatest))
-            rows = rows.join(stored, key, "left_anti")
-        return self.append(rows, commit)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all commits, or of those numbered below `before`."""
-        return self._read(self._commits(before))
+class _Layout(NamedTuple):
+    """For each bucket, the commits that make it up: its last snapshot, then the changes since."""
+
+    parts: list[list[int]]
+
+    def only(self, buckets: Collection[int]) -> Self:
+        return _Layout([commits * (bucket in buckets) for bucket, commits in enumerate(self.parts)])
 
 
 class KeyedTable(_CommitFolders):
     """A table with one row per key, null being a key like any other.
 
-    It is the last snapshot plus the changes since. Every `snapshot_every` commits a new snapshot
-    is written, after which the folders with lower numbers may be removed.
+    Rows lie in buckets by a hash of `bucket_by`, SQL expressions over the keys, and are sorted by
+    key within them. A commit reads and writes only the buckets of its own rows. It rewrites such a
+    bucket as a snapshot once that has `snapshot_every` parts, and lists all live parts in its file
+    `_layout.json`. Parts that the two newest layouts do not list may be removed.
     """
 
     def __init__(
@@ -100,11 +106,14 @@ class KeyedTable(_CommitFolders):
         path: str,
         schema: StructType | str,
         keys: Sequence[str],
-        snapshot_every: int = 50,
+        snapshot_every: int = 20,
+        bucket_by: Sequence[str] = (),
     ):
         super().__init__(spark, path, schema)
         self.keys = list(keys)
         self.snapshot_every = snapshot_every
+        self.bucket_by = list(bucket_by or keys)
+        self._stored = StructType([*self.schema]).add("_deleted", "boolean").add("_commit", "long")
 
     @classmethod
     def started(
@@ -122,35 +131,47 @@ class KeyedTable(_CommitFolders):
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows after all commits, or after those numbered below `before`."""
-        commits = self._since_snapshot(before)
-        snapshot, later = self._read(commits[:1]), commits[1:]
-        if not later:
-            return snapshot
-        schema = StructType([*self.schema]).add("_commit", "long").add("_deleted", "boolean")
-        changes = self._read(later, schema)
-        if len(later) > 1:
-            changes = keep_last(changes, self.keys, ["_commit"])
-        return self._overlay(snapshot, changes)
+        return self._rows(self._layout(before))
 
     def matching(self, rows: DataFrame, on: Sequence[str], before: int | None = None) -> DataFrame:
-        """The stored rows that agree with one of `rows` in the columns `on`."""
-        return _filter_by(self.read(before), rows, on, "left_semi")
+        """The stored rows that agree with one of `rows` in the keys `on`, which fix the bucket.
+
+        Only the buckets of `rows` are opened and, if those are few, only where their first keys
+        lie. `rows` is read twice, so it should be cached or stored.
+        """
+        layout, first = self._layout(before), F.col(self.keys[0])
+        if not any(layout.parts):
+            return self._rows(layout)
+        spans = rows.groupBy(self._bucket(layout)).agg(F.min(first), F.max(first)).collect()
+        stored = self._rows(layout.only({bucket for bucket, _, _ in spans}))
+        if len(spans) <= _PUSHED_RANGES:
+            ranges = [first.between(least, greatest) for _, least, greatest in spans]
+            stored = stored.where(reduce(operator.or_, ranges, first.isNull()))
+        return _filter_by(stored, rows, on, "left_semi")
 
     def upsert(self, rows: DataFrame, commit: int | None = None) -> None:
         """Insert `rows`, one per key, in the place of any stored rows with their keys."""
         self._commit(rows.to(self.schema).withColumn("_deleted", F.lit(False)), commit)
 
+    def insert_new(self, rows: DataFrame, commit: int) -> DataFrame:
+        """Insert and return the rows whose key no earlier commit has. Equal keys mean copies."""
+        with cached(rows.to(self.schema).distinct()) as arrived:
+            known = self.matching(arrived, self.keys, commit)
+            self.upsert(_filter_by(arrived, known, self.keys, "left_anti"), commit)
+        written = self.spark.read.schema(self._stored).parquet(self._folder(commit))
+        return written.where(F.col("_commit") == commit).to(self.schema)
+
     def merge(
         self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], commit: int | None = None
     ) -> None:
         """Merge `rows` into the table. `combine` reduces rows, stored or new, to one per key."""
         commit = self.next_commit() if commit is None else commit
         merged = combine(rows.to(self.schema))
-        if self._commits(before=commit):
-            # Staged, so that Spark sees when the new keys are few and the table needs no shuffle.
-            new = stage(merged, "merge")
-            merged = combine(self.matching(new, self.keys, commit).unionByName(new))
-        self.upsert(merged, commit)
+        if not any(self._layout(commit).parts):
+            self.upsert(merged, commit)
+            return
+        with cached(merged) as new:
+            self.upsert(combine(self.matching(new, self.keys, commit).unionByName(new)), commit)
 
     def add(self, increments: DataFrame, commit: int | None = None) -> None:
         """Add `increments` to a table whose other columns are all sums. New keys are inserted."""
@@ -168,25 +189,71 @@ class KeyedTable(_CommitFolders):
         changes = differing.selectExpr("coalesce(new, old) AS row", "new IS NULL AS _deleted")
         self._commit(changes.select("row.*", "_deleted"), commit)
 
-    def _commit(self, changes: DataFrame, number: int | None) -> None:
-        number = self.next_commit() if number is None else number
-        earlier = self._since_snapshot(before=number)
-        if not earlier:
-            self._write(changes.where("NOT _deleted").drop("_deleted"), number, "snapshot")
-        elif len(earlier) >= self.snapshot_every:
-            self._write(self._overlay(self.read(number), changes), number, "snapshot")
-        else:
-            numbered = changes.withColumn("_commit", F.lit(number).cast("bigint"))
-            self._write(numbered, number, "changes")
-
-    def _since_snapshot(self, before: int | None) -> list[_Commit]:
-        commits = self._commits(before)
-        snapshots = [place for place, commit in enumerate(commits) if commit.kind == "snapshot"]
-        return commits[snapshots[-1] :] if snapshots else []
-
-    def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        untouched = _filter_by(rows, changes, self.keys, "left_anti")
-        return untouched.union(changes.where("NOT _deleted").select(*rows.columns))
+    def _commit(self, changes: DataFrame, commit: int | None) -> None:
+        commit = self.next_commit() if commit is None else commit
+        layout = self._layout(commit)
+        changes = changes.withColumn("_commit", F.lit(commit).cast("bigint"))
+        if all(len(commits) < self.snapshot_every for commits in layout.parts):
+            self._write_buckets(changes, commit, layout)
+            return
+        with cached(changes):
+            touched = [row[0] for row in changes.select(self._bucket(layout)).distinct().collect()]
+            full = {bucket for bucket in touched if len(layout.parts[bucket]) >= self.snapshot_every}
+            unchanged = _filter_by(self._rows(layout.only(full)), changes, self.keys, "left_anti")
+            needed = changes.where(~(F.col("_deleted") & self._bucket(layout).isin(*full)))
+            rows = needed.unionByName(unchanged, allowMissingColumns=True)
+            self._write_buckets(rows, commit, layout.only(set(range(len(layout.parts))) - full))
+
+    def _write_buckets(self, rows: DataFrame, commit: int, layout: _Layout) -> None:
+        """Write `rows` as the newest part of their buckets in `layout`."""
+        dealt = rows.withColumn("_bucket", self._bucket(layout)).hint("rebalance", "_bucket")
+        in_order = dealt.sortWithinPartitions("_bucket", *self.keys)
+        self._write(in_order.write.partitionBy("_bucket"), commit)
+        written = set(filesystem.child_names(self.spark, self._folder(commit)))
+        parts = [
+            [*commits, commit] if f"_bucket={bucket}" in written else commits
+            for bucket, commits in enumerate(layout.parts)
+        ]
+        filesystem.write_new_file(self.spark, self._layout_file(commit), json.dumps(parts).encode())
+        self._finish(commit)
+
+    def _bucket(self, layout: _Layout) -> Column:
+        return F.pmod(F.xxhash64(*map(F.expr, self.bucket_by)), len(layout.parts))
+
+    def _layout_file(self, commit: int) -> str:
+        return f"{self._folder(commit)}/_layout.json"
+
+    def _layout(self, before: int | None) -> _Layout:
+        """The layout after the last commit below `before`. A stream finds it without a listing."""
+        follows_on = before and self._is_finished(before - 1)
+        if commits := [before - 1] if follows_on else self._commits(before):
+            listed = filesystem.read_small_file(self.spark, self._layout_file(commits[-1]))
+            return _Layout(json.loads(listed))
+        cores = self.spark.sparkContext.defaultParallelism
+        return _Layout([[]] * int(self.spark.conf.get(BUCKETS_SETTING, str(cores))))
+
+    def _rows(self, layout: _Layout) -> DataFrame:
+        def read(which: slice) -> DataFrame:
+            parts = [
+                f"{self._folder(commit)}/_bucket={bucket}"
+                for bucket, commits in enumerate(layout.parts)
+                for commit in commits[which]
+            ]
+            return self.spark.read.schema(self._stored).parquet(*parts)
+
+        snapshots, depth = read(slice(1)).to(self.schema), max(map(len, layout.parts))
+        if depth <= 1:
+            return snapshots
+        changes = read(slice(1, None))
+        if depth > 2:
+            changes = keep_last(changes, self.keys, ["_commit"])
+        untouched = _filter_by(snapshots, changes, self.keys, "left_anti")
+        return untouched.union(changes.where("NOT _deleted").to(self.schema))
+
+
+def feed_table(spark: SparkSession, path: str, schema: StructType | str) -> KeyedTable:
+    """A table of feed lines by `line_no`. About a million lines in a row share a bucket."""
+    return KeyedTable(spark, path, schema, ["line_no"], bucket_by=["line_no >> 20"])
 
 
 def _filter_by(rows: DataFrame, others: DataFrame, on: Sequence[str], how: str) -> DataFrame:

@@ -56,3 +56,13 @@ def qualified(spark: SparkSession, path: str) -> str:
     """The path as an absolute one that names its file system."""
     filesystem, location = _resolve(spark, path)
     return filesystem.makeQualified(location).toString()
+
+
+def read_small_file(spark: SparkSession, path: str) -> bytes:
+    """The whole content of a file."""
+    filesystem, location = _resolve(spark, path)
+    stream = filesystem.open(location)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from reelforge.catalog.metadata import films
 from reelforge.catalog.ratings import valid_ratings, with_rated_at
 from reelforge.functions.dates import epoch_to_date
+from reelforge.session import cached
+from reelforge.sinks.commits import feed_table
 from reelforge.sources.rating_lines import accepted_lines, malformed_lines, parse_rating_lines
 from reelforge.sources.tables import FILM_METADATA, RATING_LINES
-from reelforge.streaming.job import StreamJob, cached
+from reelforge.streaming.job import StreamJob
 
 
 class RatingsIngest(StreamJob):
@@ -22,13 +24,16 @@ class RatingsIngest(StreamJob):
 
     def __init__(self, spark: SparkSession, target: str | None = None):
         super().__init__(spark, target)
-        self.ratings = self._append_table(
-            self.name,
+        self.ratings = feed_table(
+            spark,
+            self.store.table_path(self.name),
             "line_no bigint, user_id bigint, movie_id bigint, rating double, "
             "rated_at timestamp_ntz, received_at timestamp_ntz",
         )
-        self.malformed = self._append_table(
-            "malformed_lines", "line_no bigint, received_at timestamp_ntz, raw_line string"
+        self.malformed = feed_table(
+            spark,
+            self.store.table_path("malformed_lines"),
+            "line_no bigint, received_at timestamp_ntz, raw_line string",
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -36,8 +41,8 @@ class RatingsIngest(StreamJob):
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
         with cached(batch):
-            self.malformed.append_new(malformed_lines(batch), "line_no", number)
-            self.ratings.append_new(with_rated_at(accepted_lines(batch)), "line_no", number)
+            self.malformed.insert_new(malformed_lines(batch), number)
+            self.ratings.insert_new(with_rated_at(accepted_lines(batch)), number)
 
     def result(self) -> DataFrame:
         return self.ratings.read()
@@ -50,8 +55,10 @@ class DailyFilmRatings(StreamJob):
 
     def __init__(self, spark: SparkSession, target: str | None = None):
         super().__init__(spark, target)
-        self.counted_lines = self._append_table(
-            "daily_counted_lines", "line_no bigint, movie_id bigint, rating_day date, rating double"
+        self.counted_lines = feed_table(
+            spark,
+            self.store.table_path("daily_counted_lines"),
+            "line_no bigint, movie_id bigint, rating_day date, rating double",
         )
         self.days = self._keyed_table(
             self.name,
@@ -64,7 +71,7 @@ class DailyFilmRatings(StreamJob):
         return ratings.withColumn("rating_day", epoch_to_date(F.col("rated_epoch")))
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
-        new_lines = self.counted_lines.append_new(batch, "line_no", number)
+        new_lines = self.counted_lines.insert_new(batch, number)
         self.days.add(new_lines.selectExpr("*", "1L AS ratings", "rating AS stars"), number)
 
     def result(self) -> DataFrame:

@@ -1,8 +1,7 @@
 """What all streaming jobs share: a target folder, a checkpoint in it, and how they are run."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -11,15 +10,6 @@ from reelforge.sinks.commits import AppendTable, KeyedTable
 from reelforge.sinks.targets import folder_target
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows that one micro-batch reads several times, and let go of them afterwards."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 class StreamJob(ABC):
     """A stream into tables under `target`. Started again on that target, it resumes."""
 
@@ -60,8 +50,11 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
         return self.result()
 
-    def _keyed_table(self, name: str, schema: str, keys: Sequence[str]) -> KeyedTable:
-        return KeyedTable(self.spark, self.store.table_path(name), schema, keys)
+    def _keyed_table(
+        self, name: str, schema: str, keys: Sequence[str], bucket_by: Sequence[str] = ()
+    ) -> KeyedTable:
+        path = self.store.table_path(name)
+        return KeyedTable(self.spark, path, schema, keys, bucket_by=bucket_by)
 
     def _append_table(self, name: str, schema: str) -> AppendTable:
         return AppendTable(self.spark, self.store.table_path(name), schema)

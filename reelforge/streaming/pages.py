@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelforge.catalog.pages import TEXT_PARSERS, film_pages, with_page_columns
 from reelforge.operators.dedup import keep_first
+from reelforge.session import cached
 from reelforge.sources.page_files import page_rows, parse_page_files
 from reelforge.sources.tables import WIKI_FILES
 from reelforge.sources.text_files import rejected_files
-from reelforge.streaming.job import StreamJob, cached
+from reelforge.streaming.job import StreamJob
 
 
 class FirstFilmPages(StreamJob):

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from reelforge.catalog.ratings import HISTOGRAM_COLUMNS, histogram, latest_ratings
 from reelforge.operators.sessions import merge_sessions
-from reelforge.sinks.scratch import stage
+from reelforge.session import cached
 from reelforge.sources.tables import FILM_RATINGS
-from reelforge.streaming.job import StreamJob, cached
+from reelforge.streaming.job import StreamJob
 
 SESSION_GAP_SECONDS = 1_800
 
@@ -56,8 +56,11 @@ class CurrentFilmScores(StreamJob):
         )
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
+        with cached(latest_ratings(batch).drop("versions")) as arrived:
+            self._take_in(arrived, number)
+
+    def _take_in(self, arrived: DataFrame, number: int) -> None:
         pair = self.standing.keys
-        arrived = stage(latest_ratings(batch).drop("versions"), "arrived-ratings")
         version = F.struct("rated_epoch", "ord", "rating")
         stored = self.standing.matching(arrived, pair, number).select(*pair, version.alias("old"))
         old = F.col("old")
@@ -101,6 +104,7 @@ class RatingSessions(StreamJob):
             self.name,
             "user_id bigint, start bigint, end bigint, events bigint",
             ["user_id", "start"],
+            bucket_by=["user_id"],
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -113,8 +117,7 @@ class RatingSessions(StreamJob):
         if number == 0:
             self.sessions.upsert(arrived, number)
             return
-        arrived = stage(arrived, "arrived-sessions")
-        with cached(self.sessions.matching(arrived, ["user_id"], number)) as stored:
+        with cached(arrived), cached(self.sessions.matching(arrived, ["user_id"], number)) as stored:
             merged = merge_sessions(stored.unionByName(arrived), "user_id", SESSION_GAP_SECONDS)
             self.sessions.exchange(stored, merged, number)
 

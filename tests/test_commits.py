@@ -6,9 +6,9 @@ from types import SimpleNamespace
 import pytest
 
 from reelforge.errors import TargetError
-from reelforge.sinks.commits import AppendTable, KeyedTable
+from reelforge.sinks.commits import BUCKETS_SETTING, KeyedTable, feed_table
 from reelforge.sinks.scratch import new_folder, stage
-from tests.support import frame, rows_of
+from tests.support import frame, plan_of, rows_of
 
 SCHEMA = "key string, value long"
 
@@ -22,7 +22,13 @@ def folders(table):
     return sorted(path.name for path in Path(table.path).iterdir())
 
 
-def test_upserts_and_deletes_apply_in_order_across_snapshots(spark, tmp_path, rows):
+def parts(df):
+    """The commit and bucket folders of the files that a DataFrame reads."""
+    return {Path(file).parts[-3:-1] for file in df.inputFiles()}
+
+
+def test_upserts_and_deletes_apply_in_order_across_snapshots(spark, tmp_path, rows, configure):
+    configure({BUCKETS_SETTING: "1"})
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], snapshot_every=3)
     assert rows_of(table.read()) == []
     table.upsert(rows(("a", 1), ("b", 2), (None, 3)))
@@ -33,12 +39,27 @@ def test_upserts_and_deletes_apply_in_order_across_snapshots(spark, tmp_path, ro
     KeyedTable.started(table.path, rows(("ignored", 0)), ["key"])
     assert rows_of(table.read()) == [(None, 4), ("a", 6), ("b", 4), ("d", 1)]
     assert rows_of(table.read(before=1)) == [(None, 3), ("a", 1), ("b", 2)]
-    assert [name.split("-")[1] for name in folders(table)] == [
-        "snapshot",
-        "changes",
-        "changes",
-        "snapshot",
-    ]
+    assert parts(table.read()) == {("00000003", "_bucket=0")}
+    assert len(parts(table.read(before=3))) == 3
+
+
+def test_a_one_row_batch_reads_and_compacts_only_its_own_bucket(spark, tmp_path, rows, configure):
+    configure({BUCKETS_SETTING: "8"})
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], snapshot_every=2)
+    table.upsert(rows(*[(str(number), 0) for number in range(800)]))
+    configure({BUCKETS_SETTING: "3"})
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    scratch_before = set(scratch.glob("*/*"))
+
+    found = table.matching(rows(("7", 1)), ["key"])
+    [(_, bucket)] = parts(found)
+    assert "GreaterThanOrEqual(key,7),LessThanOrEqual(key,7)" in plan_of(found)
+    for _ in range(2):
+        table.add(rows(("7", 1)))
+    assert {part for part in parts(table.read()) if part[0] != "00000000"} == {("00000002", bucket)}
+    assert 50 < spark.read.parquet(str(tmp_path / "00000002")).count() < 150
+    assert dict(table.read().collect()) == {str(number): 2 * (number == 7) for number in range(800)}
+    assert set(scratch.glob("*/*")) == scratch_before
 
 
 def test_an_unfinished_commit_is_invisible_and_a_repeated_one_counts_once(spark, tmp_path, rows):
@@ -61,11 +82,15 @@ def test_an_exchange_writes_only_the_differences(spark, tmp_path, rows):
     assert spark.read.parquet(str(tmp_path / folders(table)[-1])).count() == 3
 
 
-def test_a_key_is_appended_once_however_late_it_comes_again(spark, tmp_path, rows):
-    table = AppendTable(spark, str(tmp_path), SCHEMA)
+def test_a_line_is_inserted_once_however_late_it_comes_again(spark, tmp_path, rows):
+    table = feed_table(spark, str(tmp_path), "text string, line_no long")
+    table.snapshot_every = 2
     batches = [[("a", 1), ("a", 1)], [("a", 5)], [], [("a", 1), ("b", 3), ("a", 5)]]
-    for number, batch in enumerate(batches):
-        table.append_new(rows(*batch), "value", number)
+    inserted = [
+        rows_of(table.insert_new(rows(*batch).toDF("text", "line_no"), number))
+        for number, batch in enumerate(batches)
+    ]
+    assert inserted == [[("a", 1)], [("a", 5)], [], [("b", 3)]]
     assert rows_of(table.read()) == [("a", 1), ("a", 5), ("b", 3)]
 
 

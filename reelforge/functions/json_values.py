@@ -4,9 +4,10 @@ An object is held as a *record*, a `map<string,variant>`. Unlike inferred column
 case-sensitive, and a variant tells JSON null from an absent key and the text "[1]" from a list.
 """
 
+import uuid
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from reelforge.functions.columns import bind, string_array
@@ -19,15 +20,24 @@ _PYTHON_STRING = "|".join(rf"{quote}(?:[^{quote}\\]++|\\.)*+{quote}" for quote i
 
 # Spark stops reading after the first JSON value and ignores what follows. A text is therefore
 # parsed as `[<text>,<marker>]`: it is one whole value exactly if the marker comes out second.
-_MARKER_KEY = "reelforge:end-of-text"
+# The marker is drawn anew in each run, so no text can hold it.
+_MARKER_KEY = f"end-of-text-{uuid.uuid4().hex}"
 _MARKER = f'{{"{_MARKER_KEY}":0}}'
 
 
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let the parsers here accept a key that a nested object repeats; its last value counts.
+
+    Spark has only a session setting for this, without which it takes such a text for malformed.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse_object(text: Column) -> Column:
     """The record in `text`, or null unless the whole text is one JSON object."""
 
     def whole_object(values: Column) -> Column:
-        is_whole = F.get(values, 1)[_MARKER_KEY].isNotNull()
+        is_whole = (F.size(values) == 2) & F.get(values, 1)[_MARKER_KEY].isNotNull()
         return F.when(is_whole, _last_value_wins(F.get(values, 0)))
 
     return bind(_parse_before_marker(text, RECORD_TYPE, _MARKER), whole_object)
@@ -38,7 +48,7 @@ def parse_object_array(text: Column) -> Column:
 
     def whole_array(values: Column) -> Column:
         records = F.get(values, 0)
-        is_whole = F.get(F.get(values, 1), 0)[_MARKER_KEY].isNotNull()
+        is_whole = (F.size(values) == 2) & F.get(F.get(values, 1), 0)[_MARKER_KEY].isNotNull()
         only_objects = F.forall(records, lambda record: record.isNotNull())
         return F.when(is_whole & only_objects, F.transform(records, _last_value_wins))
 

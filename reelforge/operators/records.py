@@ -8,12 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelforge.functions.columns import bind, quoted, string_array, string_map, with_costly_column
-from reelforge.functions.json_values import as_items, has_value, parse_object
+from reelforge.functions.json_values import allow_repeated_keys, as_items, has_value, parse_object
 from reelforge.operators.pivot import column_values
 
 
 def parse_records(df: DataFrame, json_column: str) -> DataFrame:
     """Replace a column of JSON text by `record`, which is null where the text is broken."""
+    allow_repeated_keys(df.sparkSession)
     return with_costly_column(df, "record", _record_in(json_column)).drop(json_column)
 
 

@@ -12,7 +12,7 @@ from reelforge.catalog.ratings import HISTOGRAM_COLUMNS, ratings_table
 from reelforge.operators.ordering import first_rows, with_position
 from reelforge.operators.profiling import distinct_counts, row_counts
 from reelforge.session import run_together
-from reelforge.sinks.reports import log, report_conversions
+from reelforge.sinks.reports import counts_table, log, report_conversions
 from reelforge.sinks.scratch import stage
 from reelforge.sinks.targets import BATCH_ROWS, Target, resolve_target
 from reelforge.sources.page_files import parse_pages
@@ -39,10 +39,9 @@ class Warehouse:
         """The stored movies, each with the histogram of its stored ratings."""
         return with_histogram(self.movies, self.ratings, "index")
 
-    def constant_columns(self) -> list[str]:
-        """The merged columns that hold only one value."""
-        constant = distinct_counts(self.merged).where("is_constant")
-        return sorted(row.column_name for row in constant.collect())
+    def constant_columns(self) -> DataFrame:
+        """The `column_name` of each merged column that holds only one value."""
+        return distinct_counts(self.merged).where("is_constant").select("column_name")
 
 
 def load(
@@ -56,7 +55,8 @@ def load(
 
     Each input has a unique `ord` that sorts in file order. Pages have either their text, as
     `page_json`, or a parsed `record`. With `ratings_limit`, only that many of the first ratings
-    are loaded. Values that do not convert are reported and do not stop the load.
+    are loaded. Values that do not convert do not stop the load. They are counted in the target's
+    table `failed_conversions`, and the rows of each source in `rows_read`.
 
     The movies are computed before either table is touched, and both tables are replaced whole,
     so a load that was stopped is simply run again.
@@ -71,12 +71,15 @@ def load(
         lambda: report_conversions(conversion_report(metadata)),
     )
     log.info("Rows read: %s", rows_read)
-    stored = run_together(
+    failures = counts_table(spark, failed_conversions, "column_name", "failed")
+    movies, ratings, *_ = run_together(
         spark,
         lambda: target.replace("movies", _indexed(merged)),
         lambda: target.replace("ratings", ratings_table(ratings), BATCH_ROWS),
+        lambda: target.replace("rows_read", counts_table(spark, rows_read, "source", "row_count")),
+        lambda: target.replace("failed_conversions", failures),
     )
-    return Warehouse(*stored, merged.drop(*_FILE_ORDER), rows_read, failed_conversions)
+    return Warehouse(movies, ratings, merged.drop(*_FILE_ORDER), rows_read, failed_conversions)
 
 
 def _merge(pages: DataFrame, metadata: DataFrame) -> DataFrame:
@@ -123,10 +126,12 @@ def trial_load_first_ratings(
 ) -> DataFrame:
     """Try the whole load cheaply, with all films but only the first ratings.
 
-    Logs the merged columns that hold only one value, and returns each movie's histogram.
+    Lists the merged columns that hold only one value in table `constant_columns`, and returns each
+    movie's histogram.
     """
-    warehouse = load_tables(spark, *_source_paths(data_dir), target, ratings_limit)
-    log.info("Columns with only one value: %s", warehouse.constant_columns())
+    store = resolve_target(spark, target)
+    warehouse = load_tables(spark, *_source_paths(data_dir), store, ratings_limit)
+    store.replace("constant_columns", warehouse.constant_columns())
     rated = warehouse.movies_with_ratings()
     return rated.select("imdb_id", "kaggle_id", "title", *HISTOGRAM_COLUMNS)
 

@@ -1,9 +1,12 @@
 """What a job tells its operator: a short log message, and the whole list as a table."""
 
 import logging
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from reelforge.functions.columns import string_map
 from reelforge.sinks.targets import Target
 
 log = logging.getLogger("reelforge")
@@ -17,6 +20,13 @@ def quarantine(target: Target, name: str, rows: DataFrame) -> int:
     return count
 
 
+def counts_table(spark: SparkSession, counts: Mapping[str, int], label: str, name: str) -> DataFrame:
+    """A few named counts as a table with the columns `label` and `name`."""
+    entries = F.explode(string_map({key: str(count) for key, count in counts.items()}))
+    table = spark.range(1, numPartitions=1).select(entries.alias(label, name))
+    return table.withColumn(name, F.col(name).cast("bigint"))
+
+
 def report_conversions(audit: DataFrame) -> dict[str, int]:
     """Log and return the failed cells per column, from an audit with one row per column."""
     failures = {}

@@ -1,23 +1,29 @@
 """Scraped pages as files: JSON arrays of objects, or JSON Lines."""
 
+import codecs
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelforge.functions.columns import with_costly_column
-from reelforge.functions.json_values import parse_object_array
+from reelforge.functions.json_values import allow_repeated_keys, parse_object_array
 from reelforge.operators.records import parse_records
+from reelforge.sources import text_files
 from reelforge.sources.tables import WIKI_FILES, WIKI_RECORDS, spread_for_parsing
-from reelforge.sources.text_files import read_lines
+
+_NO_ARRAY = "not a JSON array"
+_MALFORMED = "cut, malformed or not all objects"
 
 
 def parse_page_files(files: DataFrame) -> DataFrame:
     """Replace `file_text` by the file's `records`, or by the reason for its `rejection`."""
+    allow_repeated_keys(files.sparkSession)
     text = F.col("file_text")
     rejection = (
         F.when(F.col("records").isNotNull(), None)
-        .when(text.isNull() | ~text.rlike(r"\S"), "empty file")
-        .when(~text.rlike(r"\A\s*+\["), "not a JSON array")
-        .otherwise("cut, malformed or not all objects")
+        .when(text.isNull() | ~text.rlike(r"\S"), text_files.EMPTY_FILE)
+        .when(~text.rlike(r"\A\s*+\["), _NO_ARRAY)
+        .otherwise(_MALFORMED)
     )
     parsed = with_costly_column(files, "records", parse_object_array(text))
     return parsed.withColumn("rejection", rejection).drop("file_text")
@@ -31,9 +37,53 @@ def page_rows(parsed_files: DataFrame) -> DataFrame:
     return spread_for_parsing(pages, "file_no", "position")
 
 
+def read_page_folder(spark: SparkSession, path: str) -> text_files.ScreenedFiles:
+    """Read JSON arrays of any size and layout object by object: `position` from 0, and `record`.
+
+    Files are cut at every closing brace and put together again at those inside an object. That
+    gives each object with the bracket or comma before it, and last the end of the array.
+    """
+    pieces = text_files.by_file(text_files.read_lines(spark, path, separator="}"))
+    parts = text_files.join_lines(_with_object_starts(pieces), "}")
+    text, is_first, is_last = F.col("text"), F.col("place") == 0, F.col("is_last")
+    blank = r"[ \t\r\n]*+"
+    opening = F.regexp_extract(text, rf"\A{blank}[\[,]?", 0)
+    body = F.substring(text, F.length(opening) + 1, F.length(text))
+    parts = parts.withColumn("page_json", F.when(~is_last, F.concat(body, F.lit("}"))))
+
+    # A brace at the very end leaves no piece after it, so only the file's size gives it away.
+    read_bytes = F.sum(F.octet_length(text) + 1).over(text_files.earlier_in_file(through=0))
+    ends_in_brace = (F.col("file_size") - read_bytes).isin(0, len(codecs.BOM_UTF8))
+    closes = body.rlike(rf"\A{blank}\]{blank}\z") & (is_first | ~opening.rlike(r"\S"))
+    is_object = F.col("record").isNotNull() & (is_first | opening.endswith(","))
+    rejection = (
+        F.when(is_first & is_last & ~text.rlike(r"\S"), text_files.EMPTY_FILE)
+        .when(is_first & ~opening.endswith("["), _NO_ARRAY)
+        .when(~F.when(is_last, closes & ~ends_in_brace).otherwise(is_object), _MALFORMED)
+    )
+    parsed = parse_records(parts, "page_json")
+    judged = parsed.select("file_path", "place", "record", rejection.alias("rejection"))
+    sound, rejected = text_files.screen_files(judged, path)
+    objects = sound.where(F.col("record").isNotNull()).withColumnRenamed("place", "position")
+    return text_files.ScreenedFiles(spread_for_parsing(objects, "file_no", "position"), rejected)
+
+
+def _with_object_starts(pieces: DataFrame) -> DataFrame:
+    """Add whether each piece `opens` a part: whether all objects before it are closed."""
+    earlier = text_files.earlier_in_file()
+    marks = F.regexp_replace("raw_line", r'(?s)\\.?|[^"{\\]++', "")
+    quotes = F.length(F.replace("marks", F.lit("{")))
+    pieces = pieces.withColumn("marks", marks).withColumn("quotes", quotes)
+    pieces = pieces.withColumn("in_string", F.zeroifnull(F.sum("quotes").over(earlier)) % 2)
+    from_outside = F.concat(F.repeat(F.lit('"'), F.col("in_string").cast("int")), "marks")
+    opened = F.length(F.regexp_replace(from_outside, r'"\{*+"?', ""))
+    closed = 1 - (F.col("in_string") + F.col("quotes")) % 2
+    return pieces.withColumn("opens", F.zeroifnull(F.sum(opened - closed).over(earlier)) <= 0)
+
+
 def read_page_lines(spark: SparkSession, path: str) -> DataFrame:
     """`ord` and `page_json` of JSON Lines files, which unlike arrays can be read in splits."""
-    lines = read_lines(spark, path).toDF("ord", "page_json")
+    lines = text_files.read_lines(spark, path).toDF("ord", "page_json")
     return lines.where(F.col("page_json").rlike(r"\S"))
 
 

@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from reelforge.errors import SourceError
 from reelforge.functions.columns import with_costly_column
+from reelforge.functions.csv_text import split_cells
+from reelforge.operators.joins import join_spread
+from reelforge.sinks.scratch import stage
 from reelforge.sources.tables import RATING_LINES
 
 HEADER = "userId,movieId,rating,timestamp"
@@ -22,12 +25,12 @@ RATING_COLUMNS = tuple(name for name, _, _ in FIELDS)
 _WELL_FORMED = ",".join(f'(?:{value}|"(?:{value})?")?' for _, _, value in FIELDS)
 
 
-def parse_rating_lines(lines: DataFrame) -> DataFrame:
-    """Add each `raw_line`'s `status`, and its typed fields if that is 'ok'.
+def parse_rating_lines(lines: DataFrame, column: str = "raw_line") -> DataFrame:
+    """Add the `status` of each line in `column`, and its typed fields if that is 'ok'.
 
     The other statuses are 'blank', 'header' and 'malformed'. A final carriage return is allowed.
     """
-    line = F.col("raw_line")
+    line = F.col(column)
     status = (
         F.when(line.rlike(rf"\A{_WELL_FORMED}\r?\z"), "ok")
         .when(line.isNull() | line.isin("", "\r"), "blank")
@@ -53,16 +56,44 @@ def malformed_lines(parsed_lines: DataFrame) -> DataFrame:
     return parsed_lines.where(F.col("status") == "malformed").drop("status", *RATING_COLUMNS)
 
 
+def parse_headed_lines(lines: DataFrame) -> DataFrame:
+    """`parse_rating_lines` for the lines of files, each read by the names in its first line.
+
+    Further columns are ignored. A file whose first line does not name all fields is read by place.
+    """
+    declared, cells = F.lit(HEADER.split(",")), split_cells(F.rtrim("raw_line", F.lit("\r")))
+    lines = lines.withColumn("file_path", F.col("ord.file_path"))
+    firsts = lines.where("ord.file_block_start = 0").groupBy("file_path")
+    headers = firsts.agg(F.min_by("raw_line", "ord.sequence").alias("raw_line"))
+    unusual = headers.where(_names_all_fields() & (cells != declared))
+    unusual = stage(unusual.select("file_path", cells.alias("header")), "rating-headers")
+    if unusual.isEmpty():
+        return parse_rating_lines(lines.drop("file_path"))
+
+    headed = join_spread(lines, unusual, ["file_path"], spread_by=["ord"], how="left")
+    split = with_costly_column(headed, "cells", F.when(F.isnotnull("header"), cells))
+    places = F.transform(declared, lambda name: F.array_position("header", name).cast("int"))
+    fields = F.array_join(F.transform(places, lambda place: F.get("cells", place - 1)), ",")
+    arranged = (
+        F.when(F.isnull("header") | F.col("raw_line").isin("", "\r"), F.col("raw_line"))
+        .when(F.size("cells") == F.size("header"), fields)
+        .otherwise("wrong number of fields")
+    )
+    parsed = parse_rating_lines(with_costly_column(split, "arranged", arranged), "arranged")
+    return parsed.drop("file_path", "header", "cells", "arranged")
+
+
 def check_headers(parsed_lines: DataFrame) -> None:
-    """Raise `SourceError` if a header lists the fields in another order than `HEADER`.
+    """Raise `SourceError` if a file has a second header, with the fields in another order.
 
-    Fields are read by position, so the lines below such a header would be misread, not rejected.
+    The lines below such a header would be misread, not rejected.
     """
-    names, declared = _cells(F.col("raw_line")), F.lit(HEADER.split(","))
-    is_reordered = (F.sort_array(names) == F.sort_array(declared)) & (names != declared)
-    reordered = malformed_lines(parsed_lines).where(is_reordered)
-    if found := reordered.first():
-        raise SourceError(f"A ratings file has the header {found.raw_line!r}, not {HEADER!r}")
+    if found := malformed_lines(parsed_lines).where(_names_all_fields()).first():
+        raise SourceError(f"A ratings file changes to the header {found.raw_line!r} part-way")
+
+
+def _names_all_fields() -> Column:
+    return F.size(F.array_except(F.lit(HEADER.split(",")), _cells(F.col("raw_line")))) == 0
 
 
 def delivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from reelforge.operators.ordering import first_rows, with_position
-from reelforge.sources.metadata_files import MISSING_WORDS, metadata_rows, parse_metadata_files
-from reelforge.sources.page_files import parse_page_files
+from reelforge.sources.metadata_files import (
+    MISSING_WORDS,
+    metadata_rows,
+    parse_metadata_files,
+    read_metadata_folder,
+)
+from reelforge.sources.page_files import parse_page_files, read_page_folder
 from reelforge.sources.tables import METADATA_COLUMNS, RATING_LINES
 from reelforge.sources.text_files import read_lines, rejected_files
 from tests.support import assert_rows, csv_text, frame, metadata_cells
@@ -59,6 +64,47 @@ def test_a_rejected_page_file_is_given_its_reason(spark):
     )
 
 
+def write_files(folder, texts):
+    for number, text in enumerate(texts):
+        (folder / f"file_no={number}").mkdir()
+        (folder / f"file_no={number}" / "a file").write_bytes(text.encode())
+    return str(folder)
+
+
+def test_csv_files_read_in_splits_equal_those_read_whole(spark, configure, tmp_path):
+    rng, pieces = random.Random(0), ['"', '""', ',"', '",', ",", "\n", "\r\n", "\r", "a", "é"]
+    texts = [csv_text([]) + "".join(rng.choices(pieces, k=size)) + "\n" for size in range(0, 600, 25)]
+    texts += ["", "\n\n", "\n" + csv_text([metadata_cells(1)]).rstrip(), "id,title\n1,a\n"]
+    configure({"spark.sql.files.maxPartitionBytes": "300", "spark.sql.files.openCostInBytes": "0"})
+    rows, rejected = read_metadata_folder(spark, write_files(tmp_path, texts))
+    whole = parse_metadata_files(files(spark, texts))
+    assert_rows(rows.drop("file_path"), metadata_rows(whole).collect())
+    assert_rows(rejected.drop("file_path"), rejected_files(whole).collect())
+    assert 3 < rejected.count() < 25
+
+
+def test_json_arrays_are_read_object_by_object_in_any_layout(spark, configure, tmp_path):
+    rng = random.Random(0)
+
+    def value(depth):
+        text = "".join(rng.choices('{}[]",\\é\n ', k=rng.randint(0, 5)))
+        return rng.choice([text, [value(depth - 1)], {text: value(depth - 1)}, {}]) if depth else text
+
+    arrays = [[{"a": value(3), value(0): value(2)} for _ in range(size)] for size in (0, 1, 40, 40)]
+    texts = [json.dumps(pages, indent=number % 2 or None) for number, pages in enumerate(arrays)]
+    texts += ["", " \n", "{}", "[{}", "[{}]}", "[{}}]", "[{},]", "[,{}]", "[{} {}]", "[{}][{}]"]
+    texts += ["[{}, 1]", "[{},[{}]]", '[{"a": "}]', "[{}] x", "[1]", '[{"a": 1,}]', "[{}[]"]
+    configure({"spark.sql.files.maxPartitionBytes": "300", "spark.sql.files.openCostInBytes": "0"})
+    pages, rejected = read_page_folder(spark, write_files(tmp_path, texts))
+    found = sorted(pages.selectExpr("file_no", "position", "to_json(record)").collect())
+    assert [(number, position, json.loads(page)) for number, position, page in found] == [
+        (number, *page) for number, array in enumerate(arrays) for page in enumerate(array)
+    ]
+    whole = rejected_files(parse_page_files(files(spark, texts))).collect()
+    assert len(whole) == len(texts) - len(arrays)
+    assert_rows(rejected.drop("file_path"), whole)
+
+
 def test_a_table_is_read_as_its_declared_columns_and_types(spark, tmp_path):
     stored = {
         "raw_line": ["a"],

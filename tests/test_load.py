@@ -92,7 +92,9 @@ def test_a_load_replaces_whatever_an_earlier_or_stopped_one_left(spark, tmp_path
     assert_loaded(warehouse)
     assert warehouse.rows_read == {"pages": 7, "metadata": 6, "ratings": 4}
     assert {name: n for name, n in warehouse.failed_conversions.items() if n} == {"release_date": 1}
-    assert {"video", "director", "tagline"} <= set(warehouse.constant_columns())
+    assert {("video",), ("director",), ("tagline",)} <= set(warehouse.constant_columns().collect())
+    for report in ("rows_read", "failed_conversions"):
+        assert dict(spark.read.parquet(str(target / report)).collect()) == getattr(warehouse, report)
     [rejected] = spark.read.parquet(str(target / "rejected_page_files")).collect()
     assert rejected.file_path.endswith("3.json")
     [rejected] = spark.read.parquet(str(target / "rejected_rating_lines")).collect()
@@ -168,13 +170,39 @@ def test_an_unusable_source_stops_the_load_before_the_target_is_touched(spark, t
     assert not (tmp_path / "out").exists()
 
 
-def test_ratings_in_another_column_order_are_refused_not_misread(spark, tmp_path, raw_files):
-    (tmp_path / "ratings.csv").write_text(RATINGS.replace("userId,movieId", "movieId,userId"))
-    with pytest.raises(SourceError, match="has the header 'movieId,userId"):
+def test_columns_are_found_by_name_after_a_byte_order_mark(spark, tmp_path, raw_files):
+    lines = [line.split(",") for line in RATINGS.splitlines()]
+    reordered = csv_text([("a, b", *line[::-1]) for line in lines[3:]], ("note", *lines[0][::-1]))
+    (tmp_path / "ratings.csv").write_text("\n".join(RATINGS.splitlines()[:3]), "utf-8-sig")
+    (tmp_path / "ratings2.csv").write_text(f"{reordered}7,7,3.0,7\r\n", "utf-8-sig", newline="")
+    (tmp_path / "metadata.csv").write_text(csv_text(METADATA), "utf-8-sig", newline="")
+    assert_loaded(load_files(spark, *raw_files[:2], f"{tmp_path}/ratings*", f"{tmp_path}/out"))
+    assert spark.read.parquet(f"{tmp_path}/out/rejected_rating_lines").count() == 2
+
+
+def test_ratings_that_change_their_order_part_way_are_refused(spark, tmp_path, raw_files):
+    swapped = RATINGS.replace("userId,movieId", "movieId,userId")
+    (tmp_path / "ratings.csv").write_text(RATINGS + swapped)
+    with pytest.raises(SourceError, match="the header 'movieId,userId"):
         load_files(spark, *raw_files, str(tmp_path / "out"))
     assert not (tmp_path / "out/ratings").exists()
 
 
+def test_a_wholly_rejected_source_is_reported_and_the_old_tables_stay(spark, tmp_path, raw_files):
+    for table in ("movies", "ratings"):
+        spark.range(5).write.parquet(f"{tmp_path}/out/{table}")
+    (tmp_path / "metadata.csv").write_text("")
+    (tmp_path / "metadata2.csv").write_text(csv_text(METADATA).replace("adult", "Adult"))
+    with pytest.raises(SourceError, match="No usable record"):
+        load_files(spark, raw_files[0], f"{tmp_path}/metadata*", raw_files[2], f"{tmp_path}/out")
+    rejected = spark.read.parquet(f"{tmp_path}/out/rejected_metadata_files")
+    assert rows_of(rejected.selectExpr("substring_index(file_path, '/', -1)", "rejection")) == [
+        ("metadata.csv", "empty file"),
+        ("metadata2.csv", "header lacks adult"),
+    ]
+    assert spark.read.parquet(f"{tmp_path}/out/movies", f"{tmp_path}/out/ratings").count() == 10
+
+
 def test_an_unavailable_target_gives_a_clear_error(spark, tmp_path, empty_dir):
     (tmp_path / "file").write_text("not a folder")
     with pytest.raises(TargetError, match="Cannot create target folder"):

@@ -7,7 +7,13 @@ from reelforge.catalog import pages
 from reelforge.functions.json_values import RECORD_TYPE, as_items, has_any_key
 from reelforge.operators.pivot import column_values
 from reelforge.operators.profiling import judge_sparseness, null_counts
-from reelforge.operators.records import column_names, key_null_counts, names_table, tabulate
+from reelforge.operators.records import (
+    column_names,
+    key_null_counts,
+    names_table,
+    parse_records,
+    tabulate,
+)
 from reelforge.sinks.scratch import stage
 from reelforge.sinks.targets import folder_target
 from reelforge.sources.page_files import scraped_pages
@@ -37,17 +43,18 @@ def select_film_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def fold_alt_titles(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Gather each film page's alternate titles under one key, and list them.
 
-    Stores the folded records as JSON in table `folded_pages`. Returns one row per page and title
-    key, its `label`; `titles` is null where the page has JSON null.
+    Stores the folded records as JSON in table `folded_pages`, where `has_titles` marks those that
+    changed. Returns one row per page and title key, its `label`; `titles` is null where the page
+    has JSON null.
     """
     films = pages.film_pages(scraped_pages(spark, data_dir))
     flagged = films.withColumn("has_titles", has_any_key(F.col("record"), pages.TITLE_KEYS))
     folded = pages.fold_titles(flagged)
-    as_json = folded.select("ord", F.to_json("record").alias("page_json"))
-    folder_target(spark, target).replace("folded_pages", as_json)
+    as_json = folded.select("ord", F.to_json("record").alias("page_json"), "has_titles")
+    stored = folder_target(spark, target).replace("folded_pages", as_json)
     titles = F.col("record")[pages.ALT_TITLES].cast(RECORD_TYPE)
     return (
-        folded.where("has_titles")
+        parse_records(stored.where("has_titles"), "page_json")
         .select("ord", F.explode(titles).alias("label", "value"))
         .select("ord", "label", as_items(F.col("value")).alias("titles"))
     )
@@ -77,10 +84,12 @@ def prune_sparse_columns(
     # The id extracted from the link takes the place of any key of that name.
     key_counts = key_null_counts(films).where(F.col("column_name") != "imdb_id")
     names = column_names(_dense_keys(key_counts), reserved=films.columns)
+    id_counts = null_counts(films.select("imdb_id"))
     store = folder_target(spark, target)
-    store.replace("pruned_pages", tabulate(films.select("ord", "imdb_id", "record"), names))
+    kept = films.select("ord", *_dense_keys(id_counts), "record")
+    store.replace("pruned_pages", tabulate(kept, names))
     store.replace("pruned_pages_columns", names_table(spark, names))
-    return judge_sparseness(key_counts.unionByName(null_counts(films.select("imdb_id"))))
+    return judge_sparseness(key_counts.unionByName(id_counts))
 
 
 def clean_wiki_films(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -9,10 +9,16 @@ from reelforge.catalog import pages
 from reelforge.errors import ValidationError
 from reelforge.functions.json_values import parse_object
 from reelforge.operators.records import column_names, parse_records
+from reelforge.plans.loading.deliveries import read_wiki_files
 from reelforge.plans.pages.aliases import suggest, suggest_key_aliases
-from reelforge.plans.pages.cleaning import clean_wiki_films, fold_alt_titles, prune_sparse_columns
+from reelforge.plans.pages.cleaning import (
+    clean_wiki_films,
+    fold_alt_titles,
+    prune_sparse_columns,
+    select_film_records,
+)
 from reelforge.plans.pages.exploration import peek_wiki_records, tabulate_wiki_records
-from tests.awkward_data import BROKEN_PAGES
+from tests.awkward_data import BROKEN_PAGES, JANUARY
 from tests.support import evaluate, film_page, frame, page_rows, rows_of, write_tables
 
 
@@ -31,6 +37,26 @@ def test_the_last_value_of_a_repeated_key_counts(spark):
     assert parsed == '{"A":"[2]","a":["x"],"a ":null}'
 
 
+def test_a_key_repeated_in_a_nested_object_is_accepted_in_a_default_session(spark, tmp_path):
+    page = '{"Director":"x","imdb_link":"tt0000001","n":{"a":1,"a":2}}'
+    data_dir = write_tables(
+        tmp_path,
+        wiki_records=page_rows(page, page + ',{"reelforge:end-of-text":0}'),
+        wiki_files=[(1, JANUARY, f"[{page}]")],
+    )
+    verdicts = select_film_records(spark.newSession(), data_dir).drop("url")
+    assert rows_of(verdicts) == [(0, "film"), (1, "broken")]
+    [delivered] = read_wiki_files(spark.newSession(), data_dir).collect()
+    assert json.loads(delivered.page_json)["n"] == {"a": 2}
+
+
+def test_even_the_id_column_is_pruned_when_no_page_has_an_id(spark, tmp_path):
+    data_dir = write_tables(tmp_path, wiki_records=page_rows(film_page(1, imdb_link="no id")))
+    prune_sparse_columns(spark, data_dir, f"{data_dir}/out")
+    stored = spark.read.parquet(f"{data_dir}/out/pruned_pages")
+    assert stored.columns == ["ord", "director", "imdb_link", "url"]
+
+
 def test_the_strongest_spelling_wins_even_with_json_null(spark):
     page = {
         "Writer(s)": "a",
@@ -53,7 +79,7 @@ def test_folded_pages_keep_their_other_keys(spark, tmp_path):
     scrape = page_rows(film_page(1, year=1990, **titles), film_page(2, french="other key"))
     fold_alt_titles(spark, write_tables(tmp_path, wiki_records=scrape), str(tmp_path / "out"))
     stored = rows_of(spark.read.parquet(str(tmp_path / "out/folded_pages")))
-    assert [json.loads(page) for _, page in stored] == [
+    assert [json.loads(page) for _, page, _ in stored] == [
         film_page(1, year=1990, alt_titles=titles),
         film_page(2, french="other key"),
     ]

@@ -44,6 +44,11 @@ def with_costly_column(df: DataFrame, name: str, value: Column) -> DataFrame:
     return df.withColumn(name, F.explode_outer(F.array(value)))
 
 
+def digest_if_long(text: Column) -> Column:
+    """A short stand-in for comparing texts: the text, or its SHA-256 if that is no longer."""
+    return F.when(F.length(text) >= 64, F.sha2(text, 256)).otherwise(text)
+
+
 def fill_zero(primary: Column, fallback: Column) -> Column:
     """`fallback` where `primary` is exactly 0, which stands for unknown. Null stays null."""
     return F.when(primary == 0, fallback).otherwise(primary)

@@ -20,8 +20,9 @@ from reelforge.session import fits_broadcast, shuffle_partitions, tasks_for
 # The session setting, and its default, for the number of rows above which a key is hot.
 HOT_KEY_SETTING = "spark.reelforge.hotKeyRows"
 HOT_KEY_ROWS = 10_000
-# A key that is not among this many most frequent ones has under a thousandth of the rows.
-MAX_HOT_KEYS = 1_000
+# A key that is not among this many per task has under an eighth of an even task's rows.
+HOT_KEYS_PER_TASK = 8
+_LEAST_HOT_KEYS = 1_000
 
 _SALT = "_salt"
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
@@ -72,13 +73,13 @@ def find_hot_keys(df: DataFrame, on: Sequence[str], fan_out: int = 1) -> HotKeys
     """The most frequent of the hot keys, from one pass over the key columns."""
     rows_per_task = hot_key_rows(df.sparkSession, fan_out)
     counts = df.groupBy(F.xxhash64(*on).alias("hash")).agg(F.count("*").alias("rows"))
-    hottest = counts.where(F.col("rows") > rows_per_task).orderBy(F.desc("rows")).take(MAX_HOT_KEYS)
-    most_ways = 4 * shuffle_partitions(df.sparkSession)
+    hottest = counts.where(F.col("rows") > rows_per_task).orderBy(F.desc("rows"))
+    tasks = shuffle_partitions(df.sparkSession)
     hashes = defaultdict(list)
-    for key_hash, rows in hottest:
+    for key_hash, rows in hottest.take(max(_LEAST_HOT_KEYS, HOT_KEYS_PER_TASK * tasks)):
         # Powers of two keep the number of different cases small.
         ways = 2 ** math.ceil(math.log2(rows / rows_per_task))
-        hashes[min(ways, most_ways)].append(key_hash)
+        hashes[min(ways, 4 * tasks)].append(key_hash)
     return HotKeys(hashes)
 
 

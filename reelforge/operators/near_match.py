@@ -8,11 +8,12 @@ character. Matching is then an equi-join in which nothing has to be compared or
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelforge.functions.columns import digest_if_long
 from reelforge.operators.joins import join_spread
+from reelforge.sinks.scratch import stage
 
 # Must not occur in the texts.
 BLANK = "?"
-_LONGEST_PLAIN_KEY = 63
 
 
 def possible_matches(df: DataFrame, probes: DataFrame, text: str) -> DataFrame:
@@ -24,7 +25,7 @@ def possible_matches(df: DataFrame, probes: DataFrame, text: str) -> DataFrame:
     length = F.length(text)
     wanted = F.concat(*[_half_keys(text, length + change) for change in (-1, 0, 1)])
     halves = df.withColumn("_half", F.explode(_half_keys(text, length)))
-    probed = probes.select(F.explode(wanted).alias("_half")).distinct()
+    probed = stage(probes.select(F.explode(wanted).alias("_half")).distinct(), "probed-halves")
     found = join_spread(halves, probed, ["_half"], spread_by=df.columns, how="left_semi")
     return found.drop("_half").distinct()
 
@@ -39,7 +40,7 @@ def index_keys(df: DataFrame, text: str) -> DataFrame:
     places = df.withColumn("_place", F.explode(F.sequence(F.lit(0), F.length(text))))
     place = F.col("_place")
     key = F.when(place == 0, F.col(text)).otherwise(_splice(text, place, BLANK, 1))
-    return places.withColumn("edit_key", _shortened(key)).drop(text, "_place")
+    return places.withColumn("edit_key", digest_if_long(key)).drop(text, "_place")
 
 
 def probe_keys(df: DataFrame, text: str) -> DataFrame:
@@ -56,15 +57,10 @@ def probe_keys(df: DataFrame, text: str) -> DataFrame:
         places.select("*", F.posexplode(keys).alias("edits", "edit_key"))
         .where(F.col("edit_key").isNotNull())
         .withColumn("edits", (F.col("edits") > 0).cast("bigint"))
-        .withColumn("edit_key", _shortened(F.col("edit_key")))
+        .withColumn("edit_key", digest_if_long(F.col("edit_key")))
         .drop(text, "_place")
     )
 
 
 def _splice(text: str, place: Column, inserted: str, removed: int) -> Column:
     return F.overlay(text, F.lit(inserted), place, removed)
-
-
-def _shortened(key: Column) -> Column:
-    """A long key's digest, so that the keys of a long text take linear space."""
-    return F.when(F.length(key) > _LONGEST_PLAIN_KEY, F.sha2(key, 256)).otherwise(key)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, FloatType, StructField
 
-from reelforge.functions.columns import quoted, string_array
+from reelforge.functions.columns import digest_if_long, quoted, string_array
 from reelforge.operators.joins import join_spread
 from reelforge.operators.pivot import aggregate_rows
 from reelforge.sinks.scratch import stage
@@ -85,8 +85,10 @@ def distinct_counts(df: DataFrame) -> DataFrame:
         F.explode(string_array(df.columns)).alias("column_name"), F.lit(0).alias("row_count")
     )
     row_count = F.col("row_count")
+    texts = [name for name, kind in df.dtypes if kind == "string"]
+    shortened = df.withColumns({name: digest_if_long(F.col(quoted(name))) for name in texts})
     return (
-        value_counts(df, df.columns)
+        value_counts(shortened, df.columns)
         .unionByName(every_column, allowMissingColumns=True)
         .groupBy("column_name")
         .agg(

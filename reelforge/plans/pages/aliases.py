@@ -76,7 +76,7 @@ def _company(unknown: DataFrame) -> DataFrame:
 def _overlap(unknown: DataFrame, known: DataFrame) -> DataFrame:
     """Per unknown key and field, the `shared_items`: those that the field has too, digits aside."""
     shapes = F.explode(F.transform("items", lambda item: digit_shape(F.trim(item)))).alias("shape")
-    field_shapes = known.select("canonical_key", shapes).distinct()
+    field_shapes = stage(known.select("canonical_key", shapes).distinct(), "field-shapes")
     key_shapes = unknown.select("key_name", shapes).groupBy("key_name", "shape").count()
     return (
         join_spread(key_shapes, field_shapes, ["shape"], spread_by=["key_name"])

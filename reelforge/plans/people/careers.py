@@ -29,9 +29,8 @@ def frequent_collaborators(spark: SparkSession, data_dir: str, min_films: int =
 
 def director_track_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up each director's merged films and their current ratings. Co-directors share in full."""
-    directed = credits_of(scraped_pages(spark, data_dir), ["director"]).selectExpr(
-        "imdb_id", "person AS director"
-    )
+    directed = credits_of(scraped_pages(spark, data_dir), ["director"])
+    directed = stage(directed.selectExpr("imdb_id", "person AS director"), "directors")
     metadata = typed_metadata(FILM_METADATA.read(spark, data_dir)).where("id IS NOT NULL")
     current = stage(current_ratings(spark, data_dir).drop("rated_epoch", "versions"), "ratings")
     totals = current.groupBy("movie_id").agg(

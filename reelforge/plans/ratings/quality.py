@@ -8,7 +8,6 @@ from reelforge.catalog.ratings import is_on_scale
 from reelforge.functions.dates import epoch_to_day_number
 from reelforge.operators.joins import join_spread
 from reelforge.operators.ordering import with_running_max
-from reelforge.operators.pivot import stack_totals
 from reelforge.sources.rating_lines import RATING_COLUMNS
 from reelforge.sources.tables import FILM_METADATA, FILM_RATINGS
 
@@ -17,32 +16,37 @@ LATENESS = {"in_order": 0, "hour": 3_600, "day": 86_400, "month": 2_592_000}
 
 
 def ratings_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the ratings with nulls, off-scale values, repeats, unknown films or too early times."""
-    ratings = FILM_RATINGS.read(spark, data_dir)
-    own_values = ratings.agg(
-        F.count_if(F.isnull("user_id")).alias("null_user"),
-        F.count_if(F.isnull("movie_id")).alias("null_movie"),
-        F.count_if(F.isnull("rating")).alias("null_rating"),
-        F.count_if(F.isnull("rated_epoch")).alias("null_time"),
-        F.count_if(~is_on_scale()).alias("off_scale"),
-    )
-    pair = ["user_id", "movie_id"]
-    repeats = F.sum(F.col("count") - 1)
-    repeated_lines = ratings.groupBy(*RATING_COLUMNS).count().agg(repeats.alias("repeated_line"))
-    pair_counts = ratings.dropna(subset=pair).groupBy(*pair).count()
-    repeated_pairs = pair_counts.agg(repeats.alias("repeated_pair"))
+    """Count the ratings with nulls, off-scale values, repeats, unknown films or too early times.
 
+    The ratings are read once, and reduced first to distinct lines and then to pairs.
+    """
     releases = films(FILM_METADATA.read(spark, data_dir), "release_date").selectExpr(
         "id AS movie_id", "unix_date(release_date) AS release_day", "true AS is_known"
     )
-    rating_day = epoch_to_day_number(F.col("rated_epoch"))
-    against_films = join_spread(ratings, releases, ["movie_id"], spread_by=["ord"], how="left").agg(
-        F.count_if(F.isnotnull("movie_id") & F.isnull("is_known")).alias("unknown_film"),
-        F.count_if(rating_day < F.col("release_day")).alias("before_release"),
+    ratings = FILM_RATINGS.read(spark, data_dir)
+    dated = join_spread(ratings, releases, ["movie_id"], spread_by=["ord"], how="left")
+    lines = dated.groupBy(*RATING_COLUMNS, "release_day", "is_known").count()
+
+    faults = {
+        "null_user": F.isnull("user_id"),
+        "null_movie": F.isnull("movie_id"),
+        "null_rating": F.isnull("rating"),
+        "null_time": F.isnull("rated_epoch"),
+        "off_scale": ~is_on_scale(),
+        "unknown_film": F.isnotnull("movie_id") & F.isnull("is_known"),
+        "before_release": epoch_to_day_number(F.col("rated_epoch")) < F.col("release_day"),
+    }
+    count, is_pair = F.col("count"), F.isnotnull("user_id") & F.isnotnull("movie_id")
+    checks = {name: F.sum(F.when(fault, count)) for name, fault in faults.items()}
+    checks |= {"repeated_line": F.sum(count - 1), "repeated_pair": F.when(is_pair, F.sum(count) - 1)}
+    tallies = checks | {"total_rows": F.sum(count)}
+    return (
+        lines.groupBy("user_id", "movie_id")
+        .agg(*(tally.alias(name) for name, tally in tallies.items()))
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in tallies))
+        .unpivot("total_rows", list(checks), "check_name", "failing")
+        .select("check_name", "failing", "total_rows")
     )
-    checks = [own_values, repeated_lines, repeated_pairs, against_films]
-    total_rows = ratings.agg(F.count("*")).scalar()
-    return stack_totals(checks, "check_name", "failing").withColumn("total_rows", total_rows)
 
 
 def late_ratings_report(spark: SparkSession, data_dir: str) -> DataFrame:

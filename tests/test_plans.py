@@ -47,3 +47,12 @@ def test_repeated_pages_are_reduced_before_the_shuffle(plan):
 
 def test_each_task_keeps_only_its_own_top_films(plan):
     assert re.search(r"row_number\(\), 10, Partial", plan("top_films_per_genre"))
+
+
+def test_the_quality_report_scans_the_ratings_once(plan):
+    assert len(re.findall("Location: .*film_ratings", plan("ratings_quality_report"))) == 1
+
+
+def test_folded_titles_come_from_the_stored_table_not_from_the_scrape_again(plan):
+    folded = plan("fold_alt_titles")
+    assert "wiki_records" not in folded and "EqualTo(has_titles,true)" in folded

@@ -8,15 +8,20 @@ Every function takes a stored or staged table of distinct, non-null `member` and
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelforge.operators.joins import SpreadTable
+from reelforge.operators.joins import SpreadTable, hot_key_rows, join_spread
 from reelforge.operators.overlap import correcting_groups
 from reelforge.sinks.commits import AppendTable
 from reelforge.sinks.scratch import new_folder, stage
 
 _STEPS_PER_STAGE = 4
+# From a frontier of up to this many members, a pass takes up to this many hops.
+_SMALL_FRONTIER = 100
+_MAX_STRIDE = 5
+# A group is too large to list for each of its members at this fraction of the usual hot size.
+_NEIGHBOURS_FAN_OUT = 40
 
 
 def page_rank(memberships: DataFrame, damping: float, steps: int) -> DataFrame:
@@ -81,22 +86,93 @@ def _base_scores(members: int, isolated: int, damping: float) -> Iterator[float]
 def hops_from(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     """Each `member` that can be reached from the members `sources`, with its fewest `hops`.
 
-    A breadth-first search that runs until nothing new is reached, and stores each level.
+    A breadth-first search that stores what each pass reaches. While the frontier is small, a pass
+    takes several hops. Whenever half the members left have been reached, their rows are dropped
+    from the tables that every hop scans.
     """
     spark = memberships.sparkSession
     start = sources.selectExpr("member", "0L AS hops")
     levels = AppendTable(spark, new_folder(spark, "levels"), start.schema)
-    previous = frontier = levels.append(start, 0)
-    hops = 0
-    with (
-        SpreadTable(memberships, ["member"], spread_by=["group"]) as by_member,
-        SpreadTable(memberships, ["group"], spread_by=["member"]) as by_group,
-    ):
-        while not frontier.isEmpty():
-            hops += 1
-            groups = by_member.join(frontier, "left_semi").select("group").distinct()
-            reached = by_group.join(groups, "left_semi").select("member").distinct()
-            # A neighbour of the frontier is new, in the frontier, or in the level before it.
-            new = reached.join(frontier.union(previous), "member", "left_anti")
-            previous, frontier = frontier, levels.append(new.withColumn("hops", F.lit(hops)), hops)
+    frontier, hops, passes = levels.append(start, 0), 0, 0
+    width = frontier.count()
+    while width:
+        members, first_pass, reached = memberships.select("member").distinct().count(), passes, 0
+        with (
+            SpreadTable(memberships, ["member"], spread_by=["group"]) as by_member,
+            SpreadTable(memberships, ["group"], spread_by=["member"]) as by_group,
+        ):
+            while width and reached < max(members / 2, hot_key_rows(spark)):
+                stride = min(passes + 1, _MAX_STRIDE) if width <= _SMALL_FRONTIER else 1
+                near = _within_hops(frontier, stride, by_member, by_group)
+                new = near.join(levels.read(since=first_pass), "member", "left_anti")
+                hops, passes = hops + stride, passes + 1
+                new = levels.append(new, passes)
+                frontier = new.where(F.col("hops") == hops)
+                found, width = new.agg(F.count("*"), F.count_if(F.col("hops") == hops)).first()
+                reached += found
+        if width:
+            behind = levels.read(since=first_pass).where(F.col("hops") < hops)
+            rest = join_spread(memberships, behind, ["member"], spread_by=["group"], how="left_anti")
+            memberships = stage(rest, "unreached")
     return levels.read()
+
+
+def _within_hops(
+    frontier: DataFrame, stride: int, by_member: SpreadTable, by_group: SpreadTable
+) -> DataFrame:
+    """The members up to `stride` steps from the frontier, with their `hops` by way of it."""
+    near = frontier
+    for _ in range(stride):
+        groups = by_member.join(near).groupBy("group").agg((F.min("hops") + 1).alias("hops"))
+        onward = by_group.join(groups).select("member", "hops").union(frontier)
+        near = onward.groupBy("member").agg(F.min("hops").alias("hops"))
+    return near
+
+
+def shared_neighbours(pairs: DataFrame, memberships: DataFrame) -> DataFrame:
+    """For pairs of members `a` and `b`, their `shared` neighbours and how much those tell.
+
+    A neighbour in n groups weighs 1 / log2(n), and one in a single group links nobody. `weight` is
+    that of the shared neighbours and `weight_a` that of all of `a`'s. Huge groups are not listed
+    for each of their members: people in the same huge groups form a crowd, which counts as one.
+    """
+    sizes = memberships.groupBy("group").count()
+    huge = sizes.where(F.col("count") > hot_key_rows(pairs.sparkSession, _NEIGHBOURS_FAN_OUT))
+    huge = stage(huge.select("group", F.xxhash64("group").alias("crowd")), "huge-groups")
+    marked = join_spread(memberships, huge, ["group"], spread_by=["member"], how="left")
+    people = marked.groupBy("member").agg(
+        F.try_divide(F.lit(1), F.log2(F.count("*"))).cast("decimal(18, 12)").alias("weight"),
+        F.zeroifnull(F.bit_xor("crowd")).alias("crowd"),
+    )
+    # Per group, the neighbours that it gives: one row each, or one per crowd if the group is huge.
+    named = marked.withColumn("neighbour", F.when(F.isnull("crowd"), F.col("member"))).drop("crowd")
+    given = stage(
+        join_spread(named, people.dropna(), ["member"], spread_by=["group"], keys_like=memberships)
+        .groupBy("group", "crowd", "neighbour")
+        .agg(F.count("*").alias("size"), F.sum("weight").alias("weight")),
+        "neighbours-given",
+    )
+    ends = stage(pairs.selectExpr("a", "b", "stack(2, a, 1, b, 2) AS (member, side)"), "pair-ends")
+    groups = stage(join_spread(memberships, ends, ["member"], spread_by=["group"]), "pair-groups")
+    as_crowd = F.expr("max(IF(is_crowd, sides, 0)) OVER (PARTITION BY a, b, crowd)")
+    seen = (
+        join_spread(groups, given, ["group"], spread_by=["a", "b"])
+        .where("neighbour IS NULL OR neighbour NOT IN (a, b)")
+        .groupBy("a", "b", "crowd", "neighbour", "size", "weight")
+        .agg(F.bit_or("side").alias("sides"))
+        .groupBy("a", "b", "crowd", F.isnull("neighbour").alias("is_crowd"), "sides")
+        .agg(F.sum("size").alias("size"), F.sum("weight").alias("weight"))
+        .withColumn("as_crowd", as_crowd)
+    )
+
+    def total(column: str, sides: int) -> Column:
+        """Over the neighbours of these sides, without those whose whole crowd is counted."""
+        known_to_all = F.expr(f"(sides | as_crowd) & {sides} = {sides}")
+        counted_here = F.col("is_crowd") == F.expr(f"as_crowd & {sides} = {sides}")
+        return F.sum(F.when(known_to_all & counted_here, F.col(column)).otherwise(0))
+
+    return seen.groupBy("a", "b").agg(
+        total("size", 3).alias("shared"),
+        total("weight", 3).cast("double").alias("weight"),
+        total("weight", 1).cast("double").alias("weight_a"),
+    )

@@ -1,16 +1,18 @@
 """The operators that avoid listing all pairs agree with brute force that lists them."""
 
 import itertools
+import math
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from reelforge.operators.components import connected_components
 from reelforge.operators.itemsets import frequent_itemsets
 from reelforge.operators.joins import HOT_KEY_SETTING
 from reelforge.operators.near_match import index_keys, possible_matches, probe_keys
-from reelforge.operators.network import hops_from, page_rank
+from reelforge.operators.network import hops_from, page_rank, shared_neighbours
 from reelforge.operators.overlap import closest_members, overlapping_pairs
 from reelforge.operators.unions import union_sizes
 from reelforge.plans.movies.identity import match_unlinked_pages
@@ -66,6 +68,46 @@ def test_closest_members_of_five_huge_groups_are_found_without_pairing_them_up(s
     assert_rows(closest, [(0, 5, 99_999), (1, 5, 99_999), (2, 5, 2)])
 
 
+def test_closest_members_are_exact_when_huge_groups_hold_different_halves(spark):
+    chance = np.random.default_rng(0).random((4_000, 340))
+    matrix = (chance < np.repeat([0.5, 0.002], [40, 300])).astype(float)
+    shared, sizes = matrix @ matrix.T, matrix.sum(axis=1)
+    similarity = shared / (sizes + sizes[:, None] - shared) - np.eye(len(matrix))
+    expected = [
+        (member, place, int(other), int(shared[member, other]), float(similarity[member, other]))
+        for member, others in enumerate(np.argsort(-similarity, kind="stable")[:, :10])
+        for place, other in enumerate(others, start=1)
+    ]
+    table = memberships(spark, [column.nonzero()[0].tolist() for column in matrix.T])
+    assert_rows(closest_members(table, 3, places=10), expected)
+
+
+@pytest.mark.parametrize("hot_key_rows", ["4", "160", "10000"])
+def test_shared_neighbours_are_exact_however_many_groups_are_huge(spark, configure, hot_key_rows):
+    configure({HOT_KEY_SETTING: hot_key_rows})
+    groups = random_groups(6, members=40)[2:]
+    counts, near = Counter(itertools.chain(*groups)), defaultdict(set)
+    for group in groups:
+        for member in group:
+            near[member].update(group)
+
+    def weights(members):
+        return [1 / math.log2(counts[member]) for member in members if counts[member] > 1]
+
+    pairs = [(a, b) for a in near for b in near.keys() - near[a] if weights(near[a] - {a})]
+    shared = {(a, b): weights(near[a] & near[b]) for a, b in pairs}
+    found = shared_neighbours(frame(spark, pairs, "a long, b long"), memberships(spark, groups))
+    expected = [(*pair, len(common), sum(common, 0.0)) for pair, common in shared.items()]
+    assert_rows(found.drop("weight_a"), expected)
+
+
+def test_hops_follow_a_long_chain_while_the_tables_shrink(spark, as_if_large):
+    chain = [[member, member + 1, 100 + member] for member in range(14)]
+    reached = hops_from(memberships(spark, chain), frame(spark, [(0,)], "member long"))
+    side_members = [(100 + member, member + 1) for member in range(14)]
+    assert_rows(reached, [*zip(range(15), range(15)), *side_members])
+
+
 def test_a_huge_group_in_many_unions_is_never_listed_for_them(spark):
     huge = spark.range(200_000).selectExpr("id AS member", "-1L AS `group`")
     table = huge.union(memberships(spark, [[5, -7], [-7, -8, 9]]))

@@ -1,9 +1,12 @@
 """Which differently written names in the credits are one person.
 
 Names that differ only in case, accents, punctuation, spacing or a trailing note are one person.
-A name with an initial, such as 'C. Reed', is given to a full name only on evidence: the two have
-worked with the same people, or no other full name that fits has had the same role. Whenever two
-full names fit equally well, the short name stays on its own.
+Other likenesses need evidence. A name one edit from a more credited one, or with the same words in
+another order, is given to it if the two have worked with largely the same people and never stand in
+one list. A name with an initial, such as 'C. Reed', goes to the full name with which it shares the
+most co-workers, or else roles; if two fit equally well, it stays on its own.
+
+Everyone in a film's credits counts as a co-worker, the less the more films they have.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,9 +15,15 @@ from pyspark.sql import functions as F
 from reelforge.functions.text import strip_accents, words
 from reelforge.operators.dedup import keep_first, top_per_key
 from reelforge.operators.joins import join_spread
+from reelforge.operators.near_match import index_keys, probe_keys
+from reelforge.operators.network import shared_neighbours
 from reelforge.plans.people.careers import film_credits
 from reelforge.sinks.scratch import stage
 
+# A variant shares at least this many co-workers with its name, and this share of its own by weight.
+MIN_SHARED_COWORKERS = 2
+MIN_SHARED_WEIGHT = 0.5
+
 
 def resolve_person_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map every `name` in the credits to the `person` it stands for; see `resolve_names`."""
@@ -25,29 +34,29 @@ def resolve_names(credits: DataFrame) -> DataFrame:
     """One row per distinct written `name`, with its number of `credits`.
 
     `person` is the person's most credited full spelling. `evidence` says why the two are one:
-    'same_name', 'spelling', 'coworkers' or 'role'. `shared_coworkers` counts the co-workers that
-    tie a short name to this full name and to no other.
+    'same_name', 'spelling', 'typo', 'word_order' or, for initials, 'coworkers' or 'role'.
+    `shared_coworkers` counts the people who have worked with both names.
     """
     keyed = stage(credits.withColumn("key", name_key(F.col("person"))), "keyed-credits")
     names = stage(
         keyed.groupBy("key", F.col("person").alias("name")).agg(F.count("*").alias("credits")),
         "names",
     )
+    variants = stage(_confirmed_variants(keyed, names), "name-variants")
+    corrected = join_spread(keyed, variants, ["key"], spread_by=["imdb_id"], how="left")
+    corrected = corrected.select("imdb_id", "role", F.coalesce("full_key", "key").alias("key"))
+    links = variants.unionByName(_expand_initials(stage(corrected, "corrected-credits")))
+
     people = _best_spellings(names)
-    expanded = _expand_initials(keyed).join(people.toDF("full_key", "full_name"), "full_key")
+    expanded = links.join(people.toDF("full_key", "full_name"), "full_key")
     resolved = join_spread(names, people.join(expanded, "key", "left"), ["key"], spread_by=["name"])
-    evidence = (
-        F.when(F.col("shared_coworkers") > 0, "coworkers")
-        .when(F.col("full_name").isNotNull(), "role")
-        .when(F.col("name") != F.col("person"), "spelling")
-        .otherwise("same_name")
-    )
+    alike = F.when(F.col("name") != F.col("person"), "spelling").otherwise("same_name")
     return resolved.select(
         "name",
         F.coalesce("full_name", "person").alias("person"),
-        evidence.alias("evidence"),
+        F.coalesce("evidence", alike).alias("evidence"),
         "credits",
-        F.zeroifnull("shared_coworkers").alias("shared_coworkers"),
+        F.zeroifnull("shared").alias("shared_coworkers"),
     )
 
 
@@ -66,45 +75,62 @@ def _best_spellings(names: DataFrame) -> DataFrame:
     )
 
 
-def _expand_initials(keyed: DataFrame) -> DataFrame:
-    """The short names' `key`, the `full_key` that the clues favour, and the `shared_coworkers`.
+def _short_key() -> Column:
+    return F.regexp_replace("key", r"\A(\p{L})\S*+ ", "$1 ")
 
-    A clue counts only if it points to a single full name, so short and full names are never
-    compared pair by pair, however common an initial and surname are.
-    """
-    short_key = F.regexp_replace("key", r"\A(\p{L})\S*+ ", "$1 ")
-    named = keyed.where(F.col("key").contains(" ")).withColumn("short_key", short_key)
-    is_short = F.col("key") == F.col("short_key")
-    in_use = named.where(is_short).select("short_key").distinct()
-    contested = join_spread(named, in_use, ["short_key"], spread_by=["imdb_id", "key"])
-    clues = stage(_clues(stage(contested, "contested-credits"), keyed), "clues")
-    telling = (
-        clues.where(~is_short)
-        .groupBy("short_key", "kind", "clue")
-        .agg(F.min("key").alias("full_key"), F.max("key").alias("rival"))
-        .where(F.col("full_key") == F.col("rival"))
+
+def _look_alikes(names: DataFrame) -> DataFrame:
+    """Each full name `a` with the more credited ones `b` that it may be a variant of."""
+    full = names.where(F.col("key") != _short_key()).groupBy("key")
+    rank = F.struct(-F.sum("credits"), F.length("key"), "key")
+    ranked = stage(full.agg(rank.alias("rank")), "full-names")
+
+    index = index_keys(ranked.withColumnRenamed("rank", "better"), "key")
+    typos = probe_keys(ranked, "key").join(index, "edit_key").withColumn("evidence", F.lit("typo"))
+    by_words = ranked.withColumn("words", F.sort_array(F.split("key", " ")))
+    best_orders = by_words.groupBy("words").agg(F.min("rank").alias("better"))
+    reordered = by_words.join(best_orders, "words").withColumn("evidence", F.lit("word_order"))
+    found = typos.unionByName(reordered, allowMissingColumns=True).where("better < rank")
+    return found.selectExpr("rank.key AS a", "better.key AS b", "evidence").distinct()
+
+
+def _confirmed_variants(keyed: DataFrame, names: DataFrame) -> DataFrame:
+    """Each variant's `key`, its `full_key`, the `evidence` and the `shared` co-workers."""
+    pairs = stage(_look_alikes(names), "look-alikes")
+    likely = stage(
+        pairs.join(shared_neighbours(pairs, _crews(keyed)), ["a", "b"])
+        .where(F.col("shared") >= MIN_SHARED_COWORKERS)
+        .where(F.col("weight") >= MIN_SHARED_WEIGHT * F.col("weight_a")),
+        "likely-variants",
     )
-    votes = (
-        clues.where(is_short)
-        .join(telling, ["short_key", "kind", "clue"])
-        .groupBy("key", "full_key")
-        .agg(
-            F.count_if(F.col("kind") == "coworker").alias("shared_coworkers"),
-            F.count("*").alias("votes"),
-        )
+    lists_of_a, lists_of_b = (keyed.select("imdb_id", "role", keyed.key.alias(end)) for end in "ab")
+    side_by_side = join_spread(lists_of_a, likely, ["a"], spread_by=["imdb_id"]).join(
+        lists_of_b, ["imdb_id", "role", "b"], "left_semi"
     )
-    leaders = top_per_key(votes, ["key"], [F.desc("votes"), "full_key"], 2)
-    is_clear = (F.count("*") == 1) | (F.min("votes") < F.max("votes"))
-    winners = keep_first(leaders, ["key"], ["place"], is_clear=is_clear).where("is_clear")
-    return winners.select("key", "full_key", "shared_coworkers")
+    apart = likely.join(side_by_side.select("a", "b").distinct(), ["a", "b"], "left_anti")
+    best = top_per_key(apart, ["a"], [F.desc("weight"), "b"], 1)
+    direct = best.join(best.selectExpr("a AS b"), "b", "left_anti")
+    return direct.selectExpr("a AS key", "b AS full_key", "evidence", "shared")
 
 
-def _clues(contested: DataFrame, keyed: DataFrame) -> DataFrame:
-    """Each name's distinct clues: its roles, and the first-billed person of each role on its films.
-
-    Sharing a director or a lead says something about a name, where sharing an extra does not.
-    """
-    leads = keyed.where(F.col("billing") == 1).selectExpr("imdb_id", "key AS clue")
-    coworkers = join_spread(contested, leads, ["imdb_id"], spread_by=["key"]).where("clue != key")
-    roles = contested.selectExpr("key", "short_key", "'role' AS kind", "role AS clue")
-    return roles.union(coworkers.selectExpr("key", "short_key", "'coworker'", "clue")).distinct()
+def _expand_initials(keyed: DataFrame) -> DataFrame:
+    """The same columns for the names with an initial that one full name fits best."""
+    roles = keyed.groupBy("key").agg(F.collect_set("role").alias("roles"))
+    roles = roles.withColumn("a", _short_key())
+    short = roles.where("key = a").selectExpr("a", "roles AS own_roles")
+    full = roles.where("key != a").withColumnRenamed("key", "b")
+    pairs = join_spread(full, short, ["a"], spread_by=["b"])
+    shared_roles = F.size(F.array_intersect("roles", "own_roles")).alias("roles")
+    pairs = stage(pairs.select("a", "b", shared_roles), "initials")
+
+    fits = pairs.join(shared_neighbours(pairs, _crews(keyed)), ["a", "b"], "left").fillna(0)
+    fits = fits.where("shared + roles > 0").withColumn("fit", F.struct("weight", "roles"))
+    leaders = top_per_key(fits, ["a"], [F.desc("fit"), "b"], 2)
+    is_clear = (F.count("*") == 1) | (F.min("fit") < F.max("fit"))
+    winners = keep_first(leaders, ["a"], ["place"], is_clear=is_clear).where("is_clear")
+    evidence = "IF(shared > 0, 'coworkers', 'role') AS evidence"
+    return winners.selectExpr("a AS key", "b AS full_key", evidence, "shared")
+
+
+def _crews(keyed: DataFrame) -> DataFrame:
+    return stage(keyed.selectExpr("key AS member", "imdb_id AS `group`").distinct(), "crews")

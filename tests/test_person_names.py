@@ -1,5 +1,7 @@
 """Telling which written names are one person. All names are made up."""
 
+import random
+
 from reelforge.plans.people.names import resolve_names, resolve_person_names
 from tests.support import frame, sql_rows
 
@@ -20,17 +22,22 @@ FILMS = {
 }
 
 
-def test_names_are_joined_only_on_evidence(spark, as_if_large):
+def resolve(spark, films):
+    """The person and evidence of each name that stands for another."""
     rows = [
         (film, role, person, billing)
-        for film, roles in FILMS.items()
+        for film, roles in films.items()
         for role, people in roles.items()
         for billing, person in enumerate(people, start=1)
     ]
     credits = frame(spark, rows, "imdb_id string, role string, person string, billing long")
     resolved = resolve_names(credits).collect()
     assert sorted(row.name for row in resolved) == sorted({row[2] for row in rows})
-    assert {row.name: (row.person, row.evidence) for row in resolved if row.name != row.person} == {
+    return {row.name: (row.person, row.evidence) for row in resolved if row.name != row.person}
+
+
+def test_names_are_joined_only_on_evidence(spark, as_if_large):
+    assert resolve(spark, FILMS) == {
         "MIA STONE": ("Mia Stone", "spelling"),
         "Mia  Stone (voice)": ("Mia Stone", "spelling"),
         "C. Reed": ("Carl Réed", "coworkers"),
@@ -38,6 +45,46 @@ def test_names_are_joined_only_on_evidence(spark, as_if_large):
     }
 
 
+def test_every_coworker_counts_and_confirms_typos_and_word_order(spark):
+    friends = ["Ida Moss", "Max Vale", "Una Frey"]
+    films = {
+        "one": {"director": ["Dee Ray"], "starring": ["Top Star", "C. Reed", *friends]},
+        "two": {"director": ["Dee Ray"], "starring": ["Cora Reed"]},
+        "three": {"starring": ["Big Name", "Carl Reed", "Earl Reed", *friends]},
+        "four": {"starring": ["Carl Reeed", *friends]},
+        "five": {"starring": ["Reed, Carl", *friends], "editors": ["Top Star"]},
+        "six": {"starring": ["Karl Reed", "Cora Reed"]},
+    }
+    assert resolve(spark, films) == {
+        "C. Reed": ("Carl Reed", "coworkers"),
+        "Carl Reeed": ("Carl Reed", "typo"),
+        "Reed, Carl": ("Carl Reed", "word_order"),
+    }
+
+
+def test_planted_variants_are_found_and_namesakes_kept_apart(spark):
+    rng = random.Random(0)
+
+    def word():
+        return "".join(rng.choices("bdfgklmnprstaeiou", k=6)).title()
+
+    # Each person has a namesake, one letter and so no initial apart, in another troupe.
+    troupes = [[f"{word()} {word()}" for _ in range(10)] for _ in range(15)]
+    troupes += [[name.replace(" ", "y ") for name in troupe] for troupe in troupes]
+    films, planted = {}, set()
+    for number, troupe in enumerate(troupes):
+        casts = [rng.sample(troupe, 6) for _ in range(12)]
+        for cast, form in zip(casts, ["{0} {1}x", "{1}, {0}", "{0[0]}. {1}"][: 2 + (number < 15)]):
+            variant = form.format(*cast[0].split())
+            planted.add((variant, cast[0]))
+            cast[0] = variant
+        for place, cast in enumerate(casts):
+            films[f"{number}-{place}"] = {"starring": ["Seen Everywhere", *cast]}
+    found = {(name, person) for name, (person, _) in resolve(spark, films).items()}
+    precision, recall = (len(found & planted) / len(whole) for whole in (found, planted))
+    assert precision >= 0.98 and recall >= 0.95
+
+
 def test_every_name_leads_to_a_person_who_leads_to_themselves(spark, sample_dir):
     people = {row.name: row.person for row in resolve_person_names(spark, sample_dir).collect()}
     assert set(people) == {name for (name,) in sql_rows("film_credits", sample_dir, "person")}

@@ -25,12 +25,14 @@ class BlockMaxIndex:
         self._run_terms, self._run_blocks = terms[by_term][firsts], blocks[firsts]
         self._run_maxima = np.maximum.reduceat(self._weights, firsts)
 
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    def nearest(
+        self, terms: np.ndarray, weights: np.ndarray, k: int
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The up to `k` best rows that share a term with a query, and their scores.
 
         The best comes first, and of rows that tie, the earlier.
         """
-        starts, stops = (np.searchsorted(self._run_terms, terms, side) for side in ("left", "right"))
+        starts, stops = (self._run_terms.searchsorted(terms, side) for side in ("left", "right"))
         runs, factors = arrays.ranges(starts, stops - starts), np.repeat(weights, stops - starts)
         bounds = np.bincount(self._run_blocks[runs], factors * self._run_maxima[runs])
         waiting = np.argsort(-bounds, kind="stable")[: np.count_nonzero(bounds)]
@@ -40,7 +42,8 @@ class BlockMaxIndex:
             more_rows, more_scores = self._score_blocks(waiting[:at_once], runs, factors)
             rows, scores = np.concatenate([rows, more_rows]), np.concatenate([scores, more_scores])
             best = np.lexsort((rows, -scores))[:k]
-            rows, scores, waiting, at_once = rows[best], scores[best], waiting[at_once:], 4 * at_once
+            rows, scores = rows[best], scores[best]
+            waiting, at_once = waiting[at_once:], 4 * at_once
             if len(rows) == k:
                 waiting = waiting[bounds[waiting] >= scores[-1]]
         return rows, scores

@@ -9,7 +9,13 @@ from reelforge.sources.tables import SourceTable, spread_for_parsing
 
 DOCUMENTS = SourceTable(
     "documents",
-    {"doc_id": "bigint", "text": "string", "lang": "string", "source": "string", "n_chars": "bigint"},
+    {
+        "doc_id": "bigint",
+        "text": "string",
+        "lang": "string",
+        "source": "string",
+        "n_chars": "bigint",
+    },
 )
 LABELS = SourceTable("labels", {"doc_id": "bigint", "quality": "bigint", "toxic": "bigint"})
 BENCHMARK = SourceTable("benchmark", {"item_id": "bigint", "text": "string"})

@@ -39,15 +39,16 @@ def score_texts(
     """Score all documents, learning from those for whose `doc_id` the condition `learn_from` holds.
 
     Returns `doc_id`, `n_tokens`, `n_known` (tokens seen in training), `train_tokens`, and two log10
-    probabilities of the text: `base_score` by smoothed token counts alone, and `score` by the model.
+    probabilities of the text: `base_score` by smoothed counts alone, and `score` by the model.
     At most `broadcast_words` counts are broadcast and the others joined, which affects no result.
 
     A null or empty text is one end token. Without training texts, no token is known. Rows without
     a `doc_id` are left out, and a repeated one is one document.
     """
     context, texts = docs.sparkSession.sparkContext, texts_of(docs)
-    counts = vocabulary.count_words(texts.where(learn_from))
-    known = vocabulary.summarise(counts, texts.where(learn_from).count(), n_classes, broadcast_words)
+    training = texts.where(learn_from)
+    counts = vocabulary.count_words(training)
+    known = vocabulary.summarise(counts, training.count(), n_classes, broadcast_words)
     encoded = tasks.map_batches(
         texts,
         partial(_encode, shared=context.broadcast(known)),

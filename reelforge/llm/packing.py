@@ -84,7 +84,8 @@ def corpus_statistics(texts: DataFrame) -> CorpusStatistics:
     """Count over all texts. Each task fills tables of fixed size, which are summed by slice."""
     schema = "slice int, counts binary"
     partial_counts = tasks.map_partitions(texts.select("text"), _count_partition, schema)
-    sums = tasks.map_partitions(partial_counts.repartitionById(_SLICES, "slice"), _sum_slices, schema)
+    by_slice = partial_counts.repartitionById(_SLICES, "slice")
+    sums = tasks.map_partitions(by_slice, _sum_slices, schema)
     slices = np.array_split(_empty_counts(), _SLICES)
     for number, counts in sums.collect():
         slices[number] += np.frombuffer(counts, np.int64)
@@ -147,7 +148,9 @@ def term_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return words.count_terms(found.hashes(), found.offsets, TERM_BITS)
 
 
-def _loads(texts: pa.Array, terms: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _loads(
+    texts: pa.Array, terms: np.ndarray, offsets: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """Each text's least term, which is its min-hash, and the bytes it adds to a shard."""
     least = np.where(np.diff(offsets) > 0, np.append(terms, 0)[offsets[:-1]], 0)
     row_overhead = 32
@@ -184,7 +187,11 @@ def _sum_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
 
 
 def _encode_and_route(
-    batch: pa.RecordBatch, statistics: Broadcast, tokenizer: Broadcast, end_id: int, shard_bytes: int
+    batch: pa.RecordBatch,
+    statistics: Broadcast,
+    tokenizer: Broadcast,
+    end_id: int,
+    shard_bytes: int,
 ) -> tasks.Columns:
     """Documents with one min-hash are spread by id over as many shards as their bytes fill."""
     ids, id_offsets = tokens.encoder_for(tokenizer.value, end_id).encode(batch["text"])

@@ -36,7 +36,7 @@ class Runs:
 
 @dataclass(frozen=True)
 class Passages:
-    """The passages of a batch of texts, with the hash of each one's lead and its slice of `data`."""
+    """The passages of a batch of texts, each with its lead's hash and its slice of `data`."""
 
     runs: Runs
     leads: np.ndarray
@@ -71,7 +71,8 @@ def shared_passages(
     occur once are found by an aggregate and subtracted, so frequent ones meet in no join.
     """
     schema = "lead long, count long, doc_id long, number int"
-    leads = tasks.map_batches(texts, partial(_count_leads, cut=cut), schema, batch_bytes=batch_bytes)
+    count = partial(_count_leads, cut=cut)
+    leads = tasks.map_batches(texts, count, schema, batch_bytes=batch_bytes)
     lone = (
         leads.groupBy("lead")
         .agg(*(F.min(name).alias(name) for name in ("doc_id", "number")), F.sum("count").alias("n"))

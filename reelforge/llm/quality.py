@@ -62,10 +62,8 @@ def score_quality(
 
 def preferences_from_labels(labels: DataFrame, max_pairs: int = MAX_PAIRS) -> DataFrame:
     """Up to `max_pairs` random pairs of a `winner` with label 1 and a `loser` with label 0."""
-    good, bad = (
-        np.sort(draw(labels.where(F.col("label") == label), max_pairs, "doc_id").toArrow()["doc_id"])
-        for label in (1, 0)
-    )
+    samples = (draw(labels.where(F.col("label") == label), max_pairs, "doc_id") for label in (1, 0))
+    good, bad = (np.sort(sample.toArrow()["doc_id"]) for sample in samples)
     random, count = np.random.default_rng(0), min(len(good) * len(bad), max_pairs)
     pairs = pa.table({"winner": random.choice(good, count), "loser": random.choice(bad, count)})
     return labels.sparkSession.createDataFrame(pairs)

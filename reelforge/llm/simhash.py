@@ -12,7 +12,7 @@ from itertools import combinations, repeat
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -47,7 +47,8 @@ def near_duplicate_classes(
     distinct = tasks.store(distinct, "distinct-fingerprints")
     links = link_fingerprints(distinct, max_distance, segments, block_size)
 
-    members = distinct.join(components_of(links).toDF("fingerprint", "component"), "fingerprint", "left")
+    components = components_of(links).toDF("fingerprint", "component")
+    members = distinct.join(components, "fingerprint", "left")
     members = members.withColumn("component", F.coalesce("component", "fingerprint"))
     members = tasks.store(members, "fingerprint-components")
     least = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
@@ -93,7 +94,8 @@ def link_fingerprints(
     # Most keys hold one fingerprint, and two of those are verified in the join itself.
     several = F.size("prints") + F.size("probing") > 2
     distance = F.bit_count(F.col("prints")[0].bitwiseXOR(F.col("probing")[0]))
-    blocks = probes.join(tables, ["segment", "key"]).where(several | distance.between(1, max_distance))
+    blocks = probes.join(tables, ["segment", "key"])
+    blocks = blocks.where(several | distance.between(1, max_distance))
     dealt = blocks.select("probing", "prints").repartition(F.xxhash64("probing", "prints"))
     return tasks.map_partitions(
         dealt,
@@ -106,7 +108,8 @@ def _fingerprints(batch: pa.RecordBatch, shingle_words: int) -> tasks.Columns:
     found = words.split_at_blanks(pc.ascii_lower(batch["text"])).single_spaced()
     n_words = np.diff(found.offsets)
     counts = np.maximum(n_words - shingle_words + 1, n_words > 0)
-    text, first = np.repeat(np.arange(len(batch)), counts), arrays.ranges(found.offsets[:-1], counts)
+    text = np.repeat(np.arange(len(batch)), counts)
+    first = arrays.ranges(found.offsets[:-1], counts)
     last = np.minimum(first + shingle_words, found.offsets[text + 1]) - 1
     slices = map(slice, memoryview(found.starts[first]), memoryview(found.stops[last]))
     shingles = map(found.data.tobytes().__getitem__, slices)
@@ -121,7 +124,7 @@ def _fingerprints(batch: pa.RecordBatch, shingle_words: int) -> tasks.Columns:
     return batch["doc_id"], np.packbits(bits, bitorder="little").view("<i8")
 
 
-def _long(bits: int):
+def _long(bits: int) -> Column:
     """A literal with these 64 bits."""
     return F.lit(bits - 2**64 * (bits >> 63)).cast("bigint")
 
@@ -148,7 +151,8 @@ def _segment_tables(distinct: DataFrame, masks: list[int], block_size: int) -> D
     crowded = tasks.store(sizes.where(F.col("count") > block_size), "crowded-keys")
     sized = join_spread(entries, crowded, ["segment", "key"], spread_by=["fingerprint"], how="left")
     block = F.pmod(F.xxhash64("fingerprint"), F.ceil(F.col("count") / block_size)).alias("block")
-    tables = sized.groupBy("segment", "key", block).agg(F.collect_list("fingerprint").alias("prints"))
+    prints = F.collect_list("fingerprint").alias("prints")
+    tables = sized.groupBy("segment", "key", block).agg(prints)
     return tasks.store(tables.drop("block"), "segment-tables")
 
 

@@ -20,8 +20,8 @@ NUMBER_WORDS = """
 # Units of length, mass, volume, time, speed, money and the like. Each may also end in "s".
 UNITS = """
     mm cm m km millimeter millimetre centimeter centimetre meter metre kilometer kilometre
-    inch inches foot feet ft yard mile acre hectare mg g kg gram kilogram ton tonne ounce oz pound lb
-    ml l liter litre gallon pint cup second sec minute min hour hr day week month year mph kph
+    inch inches foot feet ft yard mile acre hectare mg g kg gram kilogram ton tonne ounce oz pound
+    lb ml l liter litre gallon pint cup second sec minute min hour hr day week month year mph kph
     cent dollar euro yen rupee peso percent degree watt volt joule calorie byte kb mb gb
 """.split()
 

@@ -51,7 +51,8 @@ def write_token_files(
     Rows without a `doc_id` are left out, and a repeated one is written once.
     """
     spark = docs.sparkSession
-    if filesystem.child_names(spark, folder) or not filesystem.make_folder(spark, f"{folder}/shards"):
+    is_used = filesystem.child_names(spark, folder)
+    if is_used or not filesystem.make_folder(spark, f"{folder}/shards"):
         raise TargetError(f"{folder} must be a new or empty folder")
     texts = texts_of(docs)
     shards = tasks.parts_for(estimated_bytes(docs), shard_bytes)

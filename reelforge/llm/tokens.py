@@ -25,7 +25,7 @@ _LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC
 _PLAIN_WORD = f"^ ?[{_LETTERS}]+$"
 # In UTF-8, the last byte but one of each white-space character beyond ASCII.
 _WIDE_BLANK_BYTES = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
-_PROBE = f"It's one of the best,  isn't it?\n\n In 1984...\nThe U.S. café! (x.y),\t{_LETTERS} McCoy "
+_PROBE = f"It's of the best,  isn't it?\n\n In 1984...\nThe U.S. café! (x.y),\t{_LETTERS} McCoy "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -97,8 +97,8 @@ class Encoder:
         split, spelling = self._tokenizer.model.tokenize, self._spelling
         plain = np.asarray(pc.match_substring_regex(pieces, _PLAIN_WORD)) & bool(spelling)
         ids = [
-            [token.id for token in split(piece.translate(spelling))] if direct else self._whole(piece)
-            for piece, direct in zip(np.asarray(pieces), plain.tolist())
+            [token.id for token in split(text.translate(spelling))] if direct else self._whole(text)
+            for text, direct in zip(np.asarray(pieces), plain.tolist())
         ]
         flat = np.fromiter(chain.from_iterable(ids), self.dtype)
         return arrays.pack(flat, arrays.offsets_of(list(map(len, ids))))

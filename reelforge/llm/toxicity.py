@@ -60,7 +60,8 @@ def score_toxicity(
     terms = context.broadcast(_telling_terms(examples, min_evidence, min_odds_ratio))
 
     schema = "doc_id long, terms array<int>, counts array<int>"
-    bags = tasks.store(tasks.map_partitions(texts, partial(_bags, terms=terms), schema), "term-bags")
+    bags = tasks.map_partitions(texts, partial(_bags, terms=terms), schema)
+    bags = tasks.store(bags, "term-bags")
     labelled = bags.join(F.broadcast(examples.select("doc_id", "label")), "doc_id").toArrow()
     voters = Voters.of(labelled, _inverse_frequencies(bags, len(terms.value)), neighbours)
     calibration = voters.calibration(_label_counts(known))
@@ -99,7 +100,8 @@ class Voters:
         self, terms: np.ndarray, weights: np.ndarray, offsets: np.ndarray, *, own: bool = False
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each vector's nearest rows, their cosines and offsets. `own` vectors skip their row."""
-        rows, cosines, sizes = [np.empty(0, np.int64)], [np.empty(0)], np.zeros(len(offsets) - 1, int)
+        rows, cosines = [np.empty(0, np.int64)], [np.empty(0)]
+        sizes = np.zeros(len(offsets) - 1, int)
         for query in np.flatnonzero(np.diff(offsets)):
             part = slice(offsets[query], offsets[query + 1])
             nearest, scores = self.index.nearest(terms[part], weights[part], self.neighbours + own)
@@ -111,7 +113,8 @@ class Voters:
 
     def votes(self, rows: np.ndarray, cosines: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Per search, the shares of the vote for label 0, for label 1 and for neither."""
-        cast = [arrays.row_sums(cosines * (self.labels[rows] == label), offsets) for label in (0, 1)]
+        labels = self.labels[rows]
+        cast = [arrays.row_sums(cosines * (labels == label), offsets) for label in (0, 1)]
         votes = np.column_stack([*cast, np.full(len(offsets) - 1, _ABSTENTION)])
         return votes / votes.sum(axis=1, keepdims=True)
 
@@ -153,7 +156,8 @@ def _term_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _label_counts(labelled: DataFrame) -> np.ndarray:
-    return np.array(labelled.agg(*(F.count_if(F.col("label") == label) for label in (0, 1))).first())
+    counts = [F.count_if(F.col("label") == label) for label in (0, 1)]
+    return np.array(labelled.agg(*counts).first())
 
 
 def _draw_examples(texts: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
@@ -174,11 +178,11 @@ def _draw_examples(texts: DataFrame, labels: DataFrame, max_examples: int) -> Da
 
 def _sign(batch: pa.RecordBatch) -> tasks.Columns:
     found = _lowered_words(batch["text"])
-    signatures = [
+    shingles = [
         arrays.hash_windows(text, _SHINGLE_WORDS)[: max(1, len(text) - _SHINGLE_WORDS + 1)]
         for text in np.split(found.hashes(), found.offsets[1:-1])
     ]
-    return *batch.columns, [shingles.view(np.int64).min(initial=2**63 - 1) for shingles in signatures]
+    return *batch.columns, [hashes.view(np.int64).min(initial=2**63 - 1) for hashes in shingles]
 
 
 def _telling_terms(examples: DataFrame, min_evidence: float, min_odds_ratio: float) -> np.ndarray:

@@ -62,7 +62,8 @@ def shapes_of(distinct: pa.StringArray) -> np.ndarray:
     """The first two bytes and the last byte of each word, as one number."""
     data, bounds = arrays.unpack(distinct)
     first, last = bounds[:-1], bounds[1:] - 1
-    return np.array([1 << 16, 1 << 8, 1]) @ data[np.stack([first, np.minimum(first + 1, last), last])]
+    second = np.minimum(first + 1, last)
+    return np.array([1 << 16, 1 << 8, 1]) @ data[np.stack([first, second, last])]
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -83,7 +84,8 @@ def summarise(counts: DataFrame, n_texts: int, n_classes: int, max_words: int) -
     shapes = shapes.toArrow().sort_by("shape")
 
     # A corpus of n tokens has fewer than the square root of 2n different counts.
-    spectrum = counts.groupBy("count").agg(F.count("*")).toArrow().sort_by([("count", "descending")])
+    spectrum = counts.groupBy("count").agg(F.count("*")).toArrow()
+    spectrum = spectrum.sort_by([("count", "descending")])
     levels, n_words = (column.to_numpy() for column in spectrum.columns)
     least_count = int(levels[n_words.cumsum() > max_words].max(initial=0)) + 1
     held = single.union(shared.where(count >= least_count)).toArrow()
@@ -92,13 +94,14 @@ def summarise(counts: DataFrame, n_texts: int, n_classes: int, max_words: int) -
     n_single, held_counts = min(half, len(held)), held["count"].to_numpy()
     single_masses, shape_masses = held_counts[:n_single] + PSEUDO_COUNT, shapes["mass"].to_numpy()
     rest = (levels + PSEUDO_COUNT) @ n_words - single_masses.sum() - shape_masses.sum()
+    shared_masses = np.append(shape_masses, rest) + PSEUDO_COUNT
     return Vocabulary(
         words=held["word"].combine_chunks(),
         counts=held_counts,
         least_count=least_count,
         n_single=n_single,
         shapes=shapes["shape"].to_numpy(),
-        masses=np.r_[n_texts + PSEUDO_COUNT, single_masses, np.r_[shape_masses, rest] + PSEUDO_COUNT],
+        masses=np.r_[n_texts + PSEUDO_COUNT, single_masses, shared_masses],
         n_texts=n_texts,
         n_tokens=int(levels @ n_words) + n_texts,
         n_distinct=int(n_words.sum()) + (n_texts > 0),

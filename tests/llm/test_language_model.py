@@ -101,6 +101,6 @@ def test_the_gradient_equals_finite_differences_of_the_contrastive_loss():
         odds = last[histories[0], candidates] + before[histories[1], candidates] - math.log(3)
         return (np.logaddexp(0, -odds[0]).sum() + np.logaddexp(0, odds[1:]).sum()) / 30
 
-    steps = 1e-6 * np.eye(len(model.parameters))
-    slopes = [(loss(model.parameters + step) - loss(model.parameters - step)) / 2e-6 for step in steps]
+    here, steps = model.parameters, 1e-6 * np.eye(len(model.parameters))
+    slopes = [(loss(here + step) - loss(here - step)) / 2e-6 for step in steps]
     assert model.nce_gradient(histories, candidates) == pytest.approx(slopes, abs=1e-6)

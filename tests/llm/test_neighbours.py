@@ -22,7 +22,8 @@ def test_recall_against_brute_force(spark, spread_of_norms):
 
     products = matrix @ matrix.T
     np.fill_diagonal(products, -np.inf)
-    truth = {(query, row) for query in range(0, 4_000, 20) for row in np.argsort(-products[query])[:20]}
+    nearest = np.argsort(-products[::20])[:, :20]
+    truth = {(20 * place, row) for place, rows in enumerate(nearest) for row in rows}
     recall = len(truth & {(row.query_id, row.vec_id) for row in found}) / len(truth)
     assert len(found) == len(truth) and recall >= 0.95
     assert index.measure_recall(queries, block_rows=150) == pytest.approx(recall)
@@ -37,7 +38,7 @@ def test_ties_in_a_large_group_of_copies_go_to_the_smallest_ids(spark):
     matrix[::3] = matrix[0]
     vectors = frame(spark, enumerate(matrix.tolist()), COLUMNS)
     found = PermutationIndex.build(vectors, part_rows=200).search(vectors.where("vec_id = 6"), k=4)
-    assert [row[:3] for row in sorted(found.collect())] == [(6, 1, 0), (6, 2, 3), (6, 3, 9), (6, 4, 12)]
+    assert [row[1:3] for row in sorted(found.collect())] == [(1, 0), (2, 3), (3, 9), (4, 12)]
 
 
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):

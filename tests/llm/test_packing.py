@@ -9,7 +9,14 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from reelforge.llm.packing import K1, B, Bm25Index, corpus_statistics, pack_by_retrieval, term_counts
+from reelforge.llm.packing import (
+    K1,
+    B,
+    Bm25Index,
+    corpus_statistics,
+    pack_by_retrieval,
+    term_counts,
+)
 from reelforge.llm.tokens import tokenizer_file
 from tests.llm.support import documents, patchwork, prose, texts_by_id, vocabulary
 

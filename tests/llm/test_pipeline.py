@@ -34,7 +34,7 @@ def write_tables(spark, folder, **rows):
 
 @pytest.fixture(scope="module")
 def planted(spark, tmp_path_factory):
-    """A folder of made-up documents, of which those from 100 on each meet a stage, and its texts."""
+    """A folder of made-up documents, and its texts. Those from 100 on are cases for a stage."""
     rng, words = random.Random(0), vocabulary(3_000)
     texts = {doc_id: prose(rng, 300, words) for doc_id in range(30)}
     item, own = prose(rng, 30, words), prose(rng, 200, words)

@@ -39,7 +39,8 @@ def test_a_few_words_at_the_end_of_a_long_text_decide(spark):
     scored = by_id(score_toxicity(documents(spark, rows), labels(spark, known), max_examples=100))
 
     assert scored.keys() == texts_by_id(rows).keys()
-    assert {doc_id for doc_id, row in scored.items() if row.score >= 0.5} == {*range(0, 400, 5), 500}
+    flagged = {doc_id for doc_id, row in scored.items() if row.score >= 0.5}
+    assert flagged == {*range(0, 400, 5), 500}
     assert all(near.example_id % 5 == 0 and near.label == 1 for near in scored[500].evidence)
     assert scored[-7][1:] == scored[9_001][1:] and scored[-7].evidence == []
 
@@ -48,18 +49,19 @@ def test_cosines_over_all_words_equal_brute_force(spark):
     rng, words = random.Random(1), [first + second for first in "abcdefgh" for second in "ijklmn"]
     texts = [prose(rng, 30, words) for _ in range(150)]
     known = labels(spark, [(doc_id, doc_id % 2) for doc_id in range(100)])
-    scored = score_toxicity(
-        documents(spark, list(enumerate(texts))), known, neighbours=3, min_evidence=0, min_odds_ratio=1
-    )
+    docs = documents(spark, list(enumerate(texts)))
+    scored = score_toxicity(docs, known, neighbours=3, min_evidence=0, min_odds_ratio=1)
 
     bags = [Counter(text.split()) for text in texts]
     holders = Counter(word for bag in bags for word in bag)
     idf = [1 + math.log(151 / (1 + holders[word])) for word in words]
-    matrix = np.array([[bag[word] and 1 + math.log(bag[word]) for word in words] for bag in bags]) * idf
+    matrix = np.array([[bag[word] and 1 + math.log(bag[word]) for word in words] for bag in bags])
+    matrix *= idf
     matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
     for doc_id, row in by_id(scored).items():
         cosines = matrix[:100] @ matrix[doc_id]
-        expected = [(near, near % 2, pytest.approx(cosines[near])) for near in np.argsort(-cosines)[:3]]
+        nearest = np.argsort(-cosines)[:3]
+        expected = [(near, near % 2, pytest.approx(cosines[near])) for near in nearest]
         assert [tuple(near) for near in row.evidence] == expected
 
 

@@ -60,7 +60,7 @@ def parse_arguments(arguments: Sequence[str] | None) -> argparse.Namespace:
     load.add_argument("--target", required=True, help="a folder, or a URL that starts with jdbc:")
     load.add_argument("--jdbc-options", type=Path, help="JSON file with user, password and so on")
     load.add_argument("--ratings-limit", type=int, help="load only the first ratings, as a trial")
-    load.add_argument("--allow-empty", action="store_true", help="load even if a source has no rows")
+    load.add_argument("--allow-empty", action="store_true", help="accept a source without rows")
 
     run = commands.add_parser("run", help="run one job on a data folder")
     run.set_defaults(action=_run)

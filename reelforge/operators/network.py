@@ -112,7 +112,9 @@ def hops_from(memberships: DataFrame, sources: DataFrame) -> DataFrame:
                 reached += found
         if width:
             behind = levels.read(since=first_pass).where(F.col("hops") < hops)
-            rest = join_spread(memberships, behind, ["member"], spread_by=["group"], how="left_anti")
+            rest = join_spread(
+                memberships, behind, ["member"], spread_by=["group"], how="left_anti"
+            )
             memberships = stage(rest, "unreached")
     return levels.read()
 

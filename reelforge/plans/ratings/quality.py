@@ -38,7 +38,8 @@ def ratings_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     count, is_pair = F.col("count"), F.isnotnull("user_id") & F.isnotnull("movie_id")
     checks = {name: F.sum(F.when(fault, count)) for name, fault in faults.items()}
-    checks |= {"repeated_line": F.sum(count - 1), "repeated_pair": F.when(is_pair, F.sum(count) - 1)}
+    checks["repeated_line"] = F.sum(count - 1)
+    checks["repeated_pair"] = F.when(is_pair, F.sum(count) - 1)
     tallies = checks | {"total_rows": F.sum(count)}
     return (
         lines.groupBy("user_id", "movie_id")

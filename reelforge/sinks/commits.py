@@ -50,7 +50,8 @@ class _CommitFolders:
         return filesystem.exists(self.spark, f"{self._folder(commit)}/_SUCCESS")
 
     def _commits(self, before: int | None) -> list[int]:
-        names = [name for name in filesystem.child_names(self.spark, self.path) if name[0].isdigit()]
+        children = filesystem.child_names(self.spark, self.path)
+        names = [name for name in children if name[0].isdigit()]
         if not all(map(str.isdigit, names)):
             raise TargetError(f"{self.path} holds a table in another layout")
         commits = sorted(map(int, names))
@@ -193,12 +194,13 @@ class KeyedTable(_CommitFolders):
         commit = self.next_commit() if commit is None else commit
         layout = self._layout(commit)
         changes = changes.withColumn("_commit", F.lit(commit).cast("bigint"))
-        if all(len(commits) < self.snapshot_every for commits in layout.parts):
+        depths = enumerate(map(len, layout.parts))
+        full = {bucket for bucket, depth in depths if depth >= self.snapshot_every}
+        if not full:
             self._write_buckets(changes, commit, layout)
             return
         with cached(changes):
-            touched = [row[0] for row in changes.select(self._bucket(layout)).distinct().collect()]
-            full = {bucket for bucket in touched if len(layout.parts[bucket]) >= self.snapshot_every}
+            full &= {row[0] for row in changes.select(self._bucket(layout)).distinct().collect()}
             unchanged = _filter_by(self._rows(layout.only(full)), changes, self.keys, "left_anti")
             needed = changes.where(~(F.col("_deleted") & self._bucket(layout).isin(*full)))
             rows = needed.unionByName(unchanged, allowMissingColumns=True)

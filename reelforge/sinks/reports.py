@@ -20,7 +20,9 @@ def quarantine(target: Target, name: str, rows: DataFrame) -> int:
     return count
 
 
-def counts_table(spark: SparkSession, counts: Mapping[str, int], label: str, name: str) -> DataFrame:
+def counts_table(
+    spark: SparkSession, counts: Mapping[str, int], label: str, name: str
+) -> DataFrame:
     """A few named counts as a table with the columns `label` and `name`."""
     entries = F.explode(string_map({key: str(count) for key, count in counts.items()}))
     table = spark.range(1, numPartitions=1).select(entries.alias(label, name))

@@ -117,7 +117,10 @@ class RatingSessions(StreamJob):
         if number == 0:
             self.sessions.upsert(arrived, number)
             return
-        with cached(arrived), cached(self.sessions.matching(arrived, ["user_id"], number)) as stored:
+        with (
+            cached(arrived),
+            cached(self.sessions.matching(arrived, ["user_id"], number)) as stored,
+        ):
             merged = merge_sessions(stored.unionByName(arrived), "user_id", SESSION_GAP_SECONDS)
             self.sessions.exchange(stored, merged, number)
 

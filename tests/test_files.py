@@ -73,7 +73,7 @@ def write_files(folder, texts):
 
 def test_csv_files_read_in_splits_equal_those_read_whole(spark, configure, tmp_path):
     rng, pieces = random.Random(0), ['"', '""', ',"', '",', ",", "\n", "\r\n", "\r", "a", "é"]
-    texts = [csv_text([]) + "".join(rng.choices(pieces, k=size)) + "\n" for size in range(0, 600, 25)]
+    texts = [csv_text([]) + "".join(rng.choices(pieces, k=25 * size)) + "\n" for size in range(24)]
     texts += ["", "\n\n", "\n" + csv_text([metadata_cells(1)]).rstrip(), "id,title\n1,a\n"]
     configure({"spark.sql.files.maxPartitionBytes": "300", "spark.sql.files.openCostInBytes": "0"})
     rows, rejected = read_metadata_folder(spark, write_files(tmp_path, texts))
@@ -88,7 +88,9 @@ def test_json_arrays_are_read_object_by_object_in_any_layout(spark, configure, t
 
     def value(depth):
         text = "".join(rng.choices('{}[]",\\é\n ', k=rng.randint(0, 5)))
-        return rng.choice([text, [value(depth - 1)], {text: value(depth - 1)}, {}]) if depth else text
+        if not depth:
+            return text
+        return rng.choice([text, [value(depth - 1)], {text: value(depth - 1)}, {}])
 
     arrays = [[{"a": value(3), value(0): value(2)} for _ in range(size)] for size in (0, 1, 40, 40)]
     texts = [json.dumps(pages, indent=number % 2 or None) for number, pages in enumerate(arrays)]

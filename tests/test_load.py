@@ -94,7 +94,8 @@ def test_a_load_replaces_whatever_an_earlier_or_stopped_one_left(spark, tmp_path
     assert {name: n for name, n in warehouse.failed_conversions.items() if n} == {"release_date": 1}
     assert {("video",), ("director",), ("tagline",)} <= set(warehouse.constant_columns().collect())
     for report in ("rows_read", "failed_conversions"):
-        assert dict(spark.read.parquet(str(target / report)).collect()) == getattr(warehouse, report)
+        stored = spark.read.parquet(str(target / report))
+        assert dict(stored.collect()) == getattr(warehouse, report)
     [rejected] = spark.read.parquet(str(target / "rejected_page_files")).collect()
     assert rejected.file_path.endswith("3.json")
     [rejected] = spark.read.parquet(str(target / "rejected_rating_lines")).collect()

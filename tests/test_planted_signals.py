@@ -104,7 +104,7 @@ def test_the_rarest_words_of_a_large_vocabulary_still_decide(spark, tmp_path):
 
 
 @pytest.mark.parametrize("revenue", [1e-6, 1e40])
-def test_extreme_revenues_are_learnt_as_they_are_and_infinite_ones_ignored(spark, tmp_path, revenue):
+def test_extreme_revenues_are_learnt_whole_and_infinite_ones_ignored(spark, tmp_path, revenue):
     films = [
         metadata_cells(1, release_date="1990-01-01", revenue=str(revenue)),
         metadata_cells(2, release_date="1990-01-01", revenue="1e400"),

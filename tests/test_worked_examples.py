@@ -132,13 +132,13 @@ def test_a_page_fills_a_zero_but_not_a_missing_figure(run):
 
 
 def test_a_trial_load_stores_the_columns_with_only_one_value(spark, run, tmp_path):
+    long = "long " * 20
+    films = [metadata_cells(number, tagline=long, overview=f"{long}{number}") for number in (1, 2)]
     run(
         "trial_load_first_ratings",
         str(tmp_path),
         wiki_records=page_rows(film_page(1), film_page(2)),
-        film_metadata=metadata_rows(
-            *(metadata_cells(n, tagline="long " * 20, overview="long " * 20 + str(n)) for n in (1, 2))
-        ),
+        film_metadata=metadata_rows(*films),
     )
     constant = {name for (name,) in spark.read.parquet(f"{tmp_path}/constant_columns").collect()}
     assert {"video", "budget", "tagline"} <= constant and not {"title", "overview"} & constant

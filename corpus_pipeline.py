@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelforge.functions.columns import quoted
-from reelforge.llm.corpus import BENCHMARK, DOCUMENTS, one_row_per_id, read_labels
+from reelforge.llm.corpus import BENCHMARK, DOCUMENTS, in_fold, one_row_per_id, read_labels
 from reelforge.llm.decontamination import find_leaks
 from reelforge.llm.packing import pack_by_retrieval
 from reelforge.llm.quality import score_quality
@@ -20,8 +20,9 @@ from reelforge.llm.tokens import tokenizer_file
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the quality classifier does not reject."""
-    scored = score_quality(docs, read_labels(spark, sf_dir, "quality"), threshold=0.3)
+    """The documents that the quality classifier does not reject. Fold 0 is kept for judging it."""
+    labels = read_labels(spark, sf_dir, "quality").where(~in_fold(0))
+    scored = score_quality(docs, labels, threshold=0.3)
     return _without(docs, scored.where(F.col("predicted") == 0))
 
 

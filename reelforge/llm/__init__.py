@@ -4,7 +4,8 @@ Nothing else in the library imports this package. Its operators share these rule
 
 - A document is a `doc_id`. Rows without one are left out. Rows that share one are one document,
   the row with the greatest text. The same goes for a vector and its `vec_id`.
-- A null text is an empty text. Texts of any length are processed whole.
+- A null text is an empty text, and bytes that are not UTF-8 count as U+FFFD. Texts of any length
+  are processed whole.
 - Columns that an operator does not name are ignored, whatever they are called.
 - An empty table gives an empty result with the usual columns.
 """

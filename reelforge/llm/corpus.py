@@ -40,9 +40,8 @@ def one_row_per_id(df: DataFrame, key: str = "doc_id", by: str = "text") -> Data
 
 def texts_of(docs: DataFrame) -> DataFrame:
     """The `doc_id` and `text` of each document, neither of them null."""
-    texts = docs.select(
-        F.col("doc_id").cast("bigint"), F.coalesce(F.col("text"), F.lit("")).alias("text")
-    )
+    text = F.make_valid_utf8(F.coalesce(F.col("text"), F.lit("")))
+    texts = docs.select(F.col("doc_id").cast("bigint"), text.alias("text"))
     return spread_for_parsing(one_row_per_id(texts), "doc_id")
 
 

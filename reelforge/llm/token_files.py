@@ -210,4 +210,5 @@ def _read_documents(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[
 def _locate(path: str) -> tuple[fs.FileSystem, str]:
     if path.startswith("file:") or "://" not in path:
         return fs.LocalFileSystem(), path.removeprefix("file:")
-    return fs.FileSystem.from_uri(path)
+    # Hadoop's name for S3 is not Arrow's.
+    return fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))

@@ -87,6 +87,12 @@ def test_every_operator_sees_one_text_per_id_and_no_other_column(spark):
     assert by_id(corpus.one_row_per_id(docs))[9_004][:3] == (9_004, "the greater text", 7)
 
 
+def test_bytes_that_are_not_utf8_are_replaced(spark):
+    # Deliberately corrupted for the test.
+    docs = spark.sql("SELECT 1 AS doc_id, string(x'61ff62') AS text")
+    assert corpus.texts_of(docs).collect() == [(1, "a\ufffdb")]
+
+
 @pytest.mark.parametrize("query", [*QUERIES, corpus_pipeline.run], ids=lambda query: query.__name__)
 def test_empty_tables_give_no_rows(spark, tmp_path, query):
     assert query(spark, write_tables(spark, tmp_path)).collect() == []

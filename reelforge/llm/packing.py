@@ -18,14 +18,16 @@ from pyspark.sql import DataFrame
 
 from reelforge.llm import arrays, tasks, tokens, words
 from reelforge.llm.corpus import texts_of
+from reelforge.session import estimated_bytes
 
 # Words are hashed to terms of this many bits, which bounds the broadcast statistics to 16 MB.
 # The other bits of a 32-bit posting hold the term's count, far beyond where BM25 saturates.
 TERM_BITS = 20
 _COUNT_BITS = 32 - TERM_BITS
 _MAX_COUNT = 2**_COUNT_BITS - 1
-# The statistics of all tasks are summed in this many slices.
-_SLICES = 16
+# The statistics of all tasks are summed in slices, the more of them the larger the input.
+_INPUT_BYTES_PER_SLICE = 2**24
+_MAX_SLICES = 4_096
 
 # The usual BM25 constants: saturation of term counts, and weight of a document's length.
 K1, B = 1.2, 0.75
@@ -83,10 +85,12 @@ class CorpusStatistics:
 def corpus_statistics(texts: DataFrame) -> CorpusStatistics:
     """Count over all texts. Each task fills tables of fixed size, which are summed by slice."""
     schema = "slice int, counts binary"
-    partial_counts = tasks.map_partitions(texts.select("text"), _count_partition, schema)
-    by_slice = partial_counts.repartitionById(_SLICES, "slice")
+    n_slices = min(tasks.parts_for(estimated_bytes(texts), _INPUT_BYTES_PER_SLICE), _MAX_SLICES)
+    count = partial(_count_partition, n_slices=n_slices)
+    partial_counts = tasks.map_partitions(texts.select("text"), count, schema)
+    by_slice = partial_counts.repartitionById(n_slices, "slice")
     sums = tasks.map_partitions(by_slice, _sum_slices, schema)
-    slices = np.array_split(_empty_counts(), _SLICES)
+    slices = np.array_split(_empty_counts(), n_slices)
     for number, counts in sums.collect():
         slices[number] += np.frombuffer(counts, np.int64)
     holders, loads, (n_documents, n_words) = _tables(np.concatenate(slices))
@@ -166,7 +170,7 @@ def _tables(counts: np.ndarray) -> list[np.ndarray]:
     return np.split(counts, [2**TERM_BITS, 2 * 2**TERM_BITS])
 
 
-def _count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
+def _count_partition(batches: Iterator[pa.RecordBatch], n_slices: int) -> Iterator[tasks.Columns]:
     all_counts = _empty_counts()
     holders, loads, totals = _tables(all_counts)
     for batch in tasks.small_batches(batches):
@@ -175,7 +179,7 @@ def _count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Column
         np.add.at(loads, *_loads(batch["text"], terms, offsets))
         totals += len(batch), counts.sum()
     if totals.any():
-        yield np.arange(_SLICES), [part.tobytes() for part in np.array_split(all_counts, _SLICES)]
+        yield np.arange(n_slices), [part.tobytes() for part in np.array_split(all_counts, n_slices)]
 
 
 def _sum_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:

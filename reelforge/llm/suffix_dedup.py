@@ -7,6 +7,7 @@ before them, by multikey quicksort, and reads repeats from the common prefixes o
 suffixes at either end of a bucket are then compared with those across the boundary.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -44,12 +45,16 @@ def remove_repeated_bytes(
 
     suffixes = shared.select("doc_id", F.col("starts")[0].alias("start"), "anchor", "passage")
     leading_bytes = F.substring("passage", F.col("anchor") + 1, lead)
-    buckets = suffixes.repartitionByRange(
-        tasks.parts_for(shared.count(), bucket_suffixes), leading_bytes, "doc_id", "start"
-    )
-    search = partial(_search_bucket, window=min_length, lead=lead)
-    schema = "doc_id long, start int, stop int, bucket int, passage binary"
-    found = tasks.store(tasks.map_partitions(buckets, search, schema), "sorted-buckets")
+    buckets = tasks.parts_for(shared.count(), bucket_suffixes)
+    n_ranges = tasks.tasks_for_parts(docs.sparkSession, buckets)
+    ranges = suffixes.repartitionByRange(n_ranges, leading_bytes, "doc_id", "start")
+    search = partial(_search_range, window=min_length, lead=lead, bucket_suffixes=math.inf)
+    if n_ranges < buckets:
+        # A task then cuts its range into further buckets as it streams by.
+        ranges = ranges.sortWithinPartitions(leading_bytes)
+        search = partial(search, bucket_suffixes=bucket_suffixes)
+    schema = "doc_id long, start int, stop int, bucket long, passage binary"
+    found = tasks.store(tasks.map_partitions(ranges, search, schema), "sorted-buckets")
 
     in_buckets = found.where(F.col("bucket").isNull()).select("doc_id", "start", "stop")
     across_buckets = _compare_boundaries(found.where(F.col("bucket").isNotNull()), min_length)
@@ -115,13 +120,23 @@ def _cut(texts: pa.Array, window: int, lead: int) -> passages.Passages:
     return passages.Passages(runs, leads, data, runs.start, runs.stop)
 
 
+def _search_range(
+    batches: Iterator[pa.RecordBatch], window: int, lead: int, bucket_suffixes: float
+) -> Iterator[tasks.Columns]:
+    number, held = TaskContext.get().partitionId() << 32, []
+    for batch in batches:
+        if sum(map(len, held)) >= bucket_suffixes:
+            yield from _search_bucket(pa.concat_batches(held), number, window, lead)
+            number, held = number + 1, []
+        held.append(batch)
+    if held:
+        yield from _search_bucket(pa.concat_batches(held), number, window, lead)
+
+
 def _search_bucket(
-    batches: Iterator[pa.RecordBatch], window: int, lead: int
+    bucket: pa.RecordBatch, number: int, window: int, lead: int
 ) -> Iterator[tasks.Columns]:
     """The spans repeated within a bucket, then its distinct passages that lie at a boundary."""
-    if not (batches := list(batches)):
-        return
-    bucket = pa.concat_batches(batches)
     data, bounds = arrays.unpack(bucket["passage"])
     starts, anchors = bucket["start"].to_numpy(), bucket["anchor"].to_numpy()
     onward = SuffixArray(data, bounds[:-1] + anchors, window)
@@ -146,8 +161,8 @@ def _search_bucket(
     outer = bucket.filter((leads == 0) | (leads == leads.max()))
     _, distinct = np.unique(outer["passage"].dictionary_encode().indices, return_index=True)
     outer = outer.take(distinct)
-    number = pa.repeat(TaskContext.get().partitionId(), len(outer))
-    yield outer["doc_id"], outer["start"], pa.nulls(len(outer)), number, outer["passage"]
+    numbers = pa.repeat(number, len(outer))
+    yield outer["doc_id"], outer["start"], pa.nulls(len(outer)), numbers, outer["passage"]
 
 
 def _compare_boundaries(outer: DataFrame, window: int) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from reelforge.llm import arrays
+from reelforge.session import shuffle_partitions
 from reelforge.sinks import filesystem
 from reelforge.sinks.scratch import new_folder
 
@@ -61,14 +62,14 @@ def map_batches(
 def map_shards(
     df: DataFrame, shards: int, work: Callable[[pa.RecordBatch], Columns], schema: str
 ) -> DataFrame:
-    """Apply `work` to all rows of each `shard`, an int below `shards`, in a task of its own."""
+    """Apply `work` to all rows of each `shard`, an int below `shards`. Tasks get equally many."""
     as_batch = _batch_maker(df.sparkSession, schema)
 
     def on_shard(rows: pa.Table) -> pa.Table:
         _reuse_freed_memory()
         return pa.Table.from_batches([as_batch(work(pa.concat_batches(rows.to_batches())))])
 
-    dealt = df.repartitionById(shards, F.col("shard"))
+    dealt = df.repartitionById(tasks_for_parts(df.sparkSession, shards), F.col("shard"))
     return dealt.groupBy("shard").applyInArrow(on_shard, schema)
 
 
@@ -87,6 +88,11 @@ def parts_for(total: int, each: int) -> int:
     return max(1, math.ceil(total / each))
 
 
+def tasks_for_parts(spark: SparkSession, parts: int) -> int:
+    """A task for each part, but not far more than the session's shuffles are sized for."""
+    return min(parts, 4 * shuffle_partitions(spark))
+
+
 def store(df: DataFrame, label: str) -> DataFrame:
     """Compute `df` once into a table in the shared scratch folder, and return that table."""
     return write_table(df, new_folder(df.sparkSession, label))

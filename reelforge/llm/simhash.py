@@ -76,12 +76,23 @@ def link_fingerprints(
 
     `distinct` is a stored table. Segments are by default about as long as the logarithm of its
     size, so that a key holds about one fingerprint. A key that holds many is cut into blocks of
-    about `block_size`, whose pairs are dealt to all tasks, and tasks give only spanning forests.
+    about `block_size`, which are dealt to all tasks, and tasks give only spanning forests.
     """
     if segments is None:
         segments = max(2, round(64 / max(distinct.count(), 2).bit_length()))
     layout = _segment_layout(min(segments, max_distance + 1), max_distance)
-    tables = _segment_tables(distinct, [mask for mask, _ in layout], block_size)
+    keys = F.array(*(F.col("fingerprint").bitwiseAND(_long(mask)) for mask, _ in layout))
+    entries = distinct.select("fingerprint", F.posexplode(keys).alias("segment", "key"))
+    sizes = entries.groupBy("segment", "key").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+    crowded = tasks.store(sizes.where(F.col("blocks") > 1), "crowded-keys")
+
+    def with_blocks(rows: DataFrame, spread_by: str) -> DataFrame:
+        sized = join_spread(rows, crowded, ["segment", "key"], spread_by=[spread_by], how="left")
+        return sized.fillna(1, "blocks")
+
+    block = F.pmod(F.xxhash64("fingerprint"), "blocks").alias("block")
+    cells = with_blocks(entries, "fingerprint").groupBy("segment", "key", block)
+    tables = tasks.store(cells.agg(F.collect_list("fingerprint").alias("prints")), "segment-tables")
 
     balls = F.array(*(F.array(*(_long(flip) for flip in ball)) for _, ball in layout))
     probed = F.col("key").bitwiseXOR(F.col("flip"))
@@ -90,15 +101,15 @@ def link_fingerprints(
         tables.withColumn("flip", F.explode(balls[F.col("segment")]))
         .where(probed <= F.col("key"))
         .select("segment", probed.alias("key"), F.col("prints").alias("probing"))
+        .transform(with_blocks, "probing")
+        .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     )
     # Most keys hold one fingerprint, and two of those are verified in the join itself.
     several = F.size("prints") + F.size("probing") > 2
     distance = F.bit_count(F.col("prints")[0].bitwiseXOR(F.col("probing")[0]))
-    blocks = probes.join(tables, ["segment", "key"])
-    blocks = blocks.where(several | distance.between(1, max_distance))
-    dealt = blocks.select("probing", "prints").repartition(F.xxhash64("probing", "prints"))
+    fetched = probes.join(tables, ["segment", "key", "block"])
     return tasks.map_partitions(
-        dealt,
+        fetched.where(several | distance.between(1, max_distance)).select("probing", "prints"),
         lambda batches: spanning_forests(_close_pairs(batches, max_distance)),
         "node long, other long",
     )
@@ -143,19 +154,6 @@ def _segment_layout(segments: int, max_distance: int) -> list[tuple[int, list[in
     return layout
 
 
-def _segment_tables(distinct: DataFrame, masks: list[int], block_size: int) -> DataFrame:
-    """A stored table of each `segment` and `key` with its `prints`, in blocks of bounded size."""
-    keys = F.array(*(F.col("fingerprint").bitwiseAND(_long(mask)) for mask in masks))
-    entries = distinct.select("fingerprint", F.posexplode(keys).alias("segment", "key"))
-    sizes = entries.groupBy("segment", "key").count()
-    crowded = tasks.store(sizes.where(F.col("count") > block_size), "crowded-keys")
-    sized = join_spread(entries, crowded, ["segment", "key"], spread_by=["fingerprint"], how="left")
-    block = F.pmod(F.xxhash64("fingerprint"), F.ceil(F.col("count") / block_size)).alias("block")
-    prints = F.collect_list("fingerprint").alias("prints")
-    tables = sized.groupBy("segment", "key", block).agg(prints)
-    return tasks.store(tables.drop("block"), "segment-tables")
-
-
 def _close_pairs(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[np.ndarray]:
     """Compare the two blocks of each row, a bounded number of pairs at a time."""
     for batch in batches:

@@ -4,13 +4,16 @@ A vector is represented by its nearest pivots, in order, and posted in their inv
 reads the files of its own nearest pivots, ranks vectors by Spearman's footrule between the two
 orders, and reranks the closest by their exact inner product.
 
-Orders of pivots tell directions only, so the index is sharded by norm. Blocks of queries visit
-every shard, which keeps tasks equal however the vectors cluster.
+The index is cut into parts of equal size, however the vectors cluster: by norm, as orders of pivots
+tell directions only, and then by nearest pivot. A query visits only the parts that hold vectors of
+the pivots near it, and the queries of a popular part are dealt over several tasks.
 """
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,12 +24,15 @@ from pyspark.sql import functions as F
 
 from reelforge.llm import arrays, tasks
 from reelforge.llm.corpus import draw, one_row_per_id
+from reelforge.operators.joins import join_spread
 
-# In each task, this many queries are compared with brute force to set the depth of reranking.
+MAX_PIVOTS = 16_384
+# This many queries are compared with brute force, to set how far to search and how deep to rerank.
 _TUNING_QUERIES = 64
 _LEAST_DEPTH_PER_NEIGHBOUR = 5
-_VECTORS_PER_STEP = 1_024
+_PRODUCTS_PER_STEP = 2**20
 
+_EMPTY_FILE = np.empty(0, np.int64), np.empty(0, np.int16)
 _ENTRIES = "vec_id long, embedding array<double>, pivots array<smallint>"
 
 
@@ -41,70 +47,111 @@ class PermutationIndex:
 
     @classmethod
     def build(
-        cls, vectors: DataFrame, *, n_pivots: int = 1_024, prefix: int = 48, part_rows: int = 10_000
+        cls,
+        vectors: DataFrame,
+        *,
+        n_pivots: int | None = None,
+        prefix: int = 48,
+        part_rows: int = 10_000,
     ) -> "PermutationIndex":
         """Index every row of `vectors` (vec_id, embedding) by its `prefix` nearest pivots.
 
-        The pivots are the distinct directions of a sample of at most `n_pivots` rows. A row takes
-        no part if it lacks an id or its vector is null, empty, zero, or holds a null or non-finite
-        number. Rows that share an id are one vector, and a short vector is padded with zeros.
+        The pivots are the distinct directions of a sample of `n_pivots` rows: by default the root
+        of the table's size, at least 1,024, and never over `MAX_PIVOTS`. A row takes no part if it
+        lacks an id or its vector is null, empty, zero, or holds a null or non-finite number. Rows
+        that share an id are one vector, and a short vector is padded with zeros.
         """
         usable = _usable(vectors)
+        rows = usable.count()
+        n_pivots = min(n_pivots or max(math.isqrt(rows), 1_024), MAX_PIVOTS)
         sample = draw(usable, n_pivots, "vec_id").toArrow()["embedding"].combine_chunks()
         directions = _matrix(sample, pc.max(sample.value_lengths()).as_py() or 1)
         directions /= np.abs(directions).max(axis=1, keepdims=True)
         directions /= np.linalg.norm(directions, axis=1, keepdims=True)
         pivots = vectors.sparkSession.sparkContext.broadcast(np.unique(directions, axis=0))
 
-        parts, prefix = tasks.parts_for(usable.count(), part_rows), min(prefix, len(pivots.value))
+        parts, prefix = tasks.parts_for(rows, part_rows), min(prefix, len(pivots.value))
         squared_norm = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x * x)
-        by_norm = usable.repartitionByRange(parts, squared_norm, "vec_id")
-        entries = _with_pivots(by_norm, pivots, prefix).withColumn("part", F.spark_partition_id())
-        entries = entries.withColumn("part", F.col("part") % parts)
-        return cls(tasks.store(entries, "permutation-index"), parts, pivots, prefix)
+        keys = {"band": F.round(5 * F.log(squared_norm)), "home": F.col("pivots")[0]}
+        entries = tasks.store(_with_pivots(usable, pivots, prefix).withColumns(keys), "orders")
+        in_parts = entries.repartitionByRange(parts, *keys, "vec_id").drop(*keys)
+        in_parts = in_parts.withColumn("part", F.spark_partition_id() % parts)
+        return cls(tasks.store(in_parts, "permutation-index"), parts, pivots, prefix)
 
     def search(
-        self, queries: DataFrame, k: int = 20, *, recall: float = 0.97, block_rows: int = 10_000
+        self, queries: DataFrame, k: int = 20, *, recall: float = 0.96, block_rows: int = 10_000
     ) -> DataFrame:
         """The `k` nearest found for each query: `query_id`, `rank` from 1, `vec_id` and `score`.
 
         `queries` has the columns and rules of the indexed table, and a query never finds its own
-        id. Scores are exact inner products, and ties go to the smaller id. Each task reranks as
-        many vectors as it takes to reach `recall` on a sample of its queries.
+        id. Scores are exact inner products, and ties go to the smaller id. As many parts are
+        visited and vectors reranked as it takes to reach `recall` on a sample of the queries.
         """
-        return self._top(queries, k, block_rows, partial(_shortlister, k=k, recall=recall))
+        shortlister = partial(_shortlister, k=k, recall=math.sqrt(recall))
+        return self._top(self.route(queries, k, math.sqrt(recall)), k, block_rows, shortlister)
 
-    def search_exactly(self, queries: DataFrame, k: int = 20, block_rows: int = 10_000) -> DataFrame:
+    def search_exactly(self, queries: DataFrame, k: int = 20, block_rows: int = 2_000) -> DataFrame:
         """What `search` approximates, by brute force."""
-        return self._top(queries, k, block_rows, _no_shortlist)
+        every_part = F.explode(F.sequence(F.lit(0), F.lit(self.parts - 1)))
+        asked = _with_pivots(_usable(queries), self.pivots, self.prefix)
+        visits = tasks.store(asked, "queries").withColumn("part", every_part)
+        return self._top(visits, k, block_rows, _no_shortlist)
 
     def measure_recall(self, queries: DataFrame, k: int = 20, **options: float) -> float:
         """The share of the true `k` nearest that `search` finds; 1 if there are none."""
-        found = self.search(queries, k, **options).select("query_id", "vec_id", F.lit(1).alias("hit"))
+        found = self.search(queries, k, **options).selectExpr("query_id", "vec_id", "1 AS hit")
         truth = self.search_exactly(queries, k).join(found, ["query_id", "vec_id"], "left")
         hits, wanted = truth.agg(F.count("hit"), F.count("*")).first()
         return hits / wanted if wanted else 1.0
 
-    def _top(self, queries: DataFrame, k: int, block_rows: int, shortlister: Callable) -> DataFrame:
-        asked = tasks.store(_with_pivots(_usable(queries), self.pivots, self.prefix), "queries")
-        blocks = tasks.parts_for(asked.count(), block_rows)
-        every_block, every_part = (
-            F.explode(F.sequence(F.lit(0), F.lit(count - 1))) for count in (blocks, self.parts)
+    def route(self, queries: DataFrame, k: int, recall: float) -> DataFrame:
+        """A row for each query and each `part` that it must visit to meet `recall` of its nearest.
+
+        Those are the parts with a vector whose nearest pivot is among so many of the query's.
+        """
+        usable = _usable(queries)
+        reach = self.prefix if self.parts == 1 else self._reach(usable, k, recall)
+        asked = _with_pivots(usable, self.pivots, max(reach, self.prefix))
+        homes = self.entries.select(F.col("pivots")[0].alias("home"), "part").distinct()
+        asked, homes = tasks.store(asked, "queries"), tasks.store(homes, "pivot-homes")
+        near = asked.select("vec_id", F.explode(F.slice("pivots", 1, reach)).alias("home"))
+        visits = join_spread(near, homes, ["home"], spread_by=["vec_id"]).drop("home").distinct()
+        shortened = asked.withColumn("pivots", F.slice("pivots", 1, self.prefix))
+        return shortened.join(tasks.store(visits, "visits"), "vec_id")
+
+    def _reach(self, queries: DataFrame, k: int, recall: float) -> int:
+        """How far down a query's order of pivots the nearest pivots of its neighbours lie."""
+        sample = tasks.store(draw(queries, _TUNING_QUERIES, "vec_id"), "tuning-queries")
+        orders = _with_pivots(sample, self.pivots, len(self.pivots.value))
+        truth = self.search_exactly(sample, k)
+        places = (
+            self.entries.join(F.broadcast(truth), "vec_id")
+            .join(F.broadcast(orders.toDF("query_id", "query", "order")), "query_id")
+            .select(F.array_position("order", F.col("pivots")[0]))
+        )
+        return int(np.quantile([1, *places.toArrow()[0].to_pylist()], recall, method="higher"))
+
+    def _top(self, visits: DataFrame, k: int, block_rows: int, shortlister: Callable) -> DataFrame:
+        """Search each part once for each block of its visitors, and merge the results."""
+        blocks = F.ceil(F.count("*") / block_rows).cast("int").alias("blocks")
+        first = F.sum("blocks").over(Window.orderBy("part")).cast("int") - F.col("blocks")
+        plan = tasks.store(visits.groupBy("part").agg(blocks).withColumn("first", first), "blocks")
+        indexed = join_spread(self.entries, plan, ["part"], spread_by=["vec_id"]).withColumns(
+            {"block": F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)), "asks": F.lit(False)}
         )
-        indexed = self.entries.withColumns({"block": every_block, "asks": F.lit(False)})
-        asking = asked.withColumns(
-            {"part": every_part, "block": F.pmod(F.hash("vec_id"), blocks), "asks": F.lit(True)}
+        asking = join_spread(visits, plan, ["part"], spread_by=["vec_id"]).withColumns(
+            {"block": F.pmod(F.hash("vec_id"), "blocks"), "asks": F.lit(True)}
         )
-        shard = F.col("part") * blocks + F.col("block")
+        shard = (F.col("first") + F.col("block")).alias("shard")
         found = tasks.map_shards(
-            indexed.unionByName(asking).withColumn("shard", shard).drop("part", "block"),
-            self.parts * blocks,
+            indexed.unionByName(asking).select(shard, "vec_id", "embedding", "pivots", "asks"),
+            plan.agg(F.sum("blocks")).first()[0] or 1,
             partial(_search_part, k=k, shortlister=shortlister),
             "query_id long, vec_id long, score double",
         )
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score")
-        return ranked.where(F.col("rank") <= k)
+        nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        rank = F.row_number().over(nearest_first).alias("rank")
+        return found.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
 
 
 @dataclass(frozen=True)
@@ -126,8 +173,9 @@ class _Vectors:
     ) -> tuple[np.ndarray, np.ndarray]:
         """The `k` best of some ascending rows, and their scores; equal vectors tie exactly."""
         rows = rows[self.ids[rows] != query_id]
-        scores = (self.matrix[rows] * query).sum(axis=1)
-        top = np.argsort(-scores, kind="stable")[:k]
+        scores = np.einsum("ij,j->i", self.matrix.take(rows, axis=0), query)
+        top = np.flatnonzero(scores >= np.sort(scores)[-k:].min(initial=np.inf))
+        top = top[np.argsort(-scores[top], kind="stable")[:k]]
         return rows[top], scores[top]
 
 
@@ -137,17 +185,19 @@ class PivotFiles:
     def __init__(self, orders: np.ndarray):
         self._size, self._prefix = orders.shape
         by_pivot = np.argsort(orders.ravel(), kind="stable")
-        self._pivots = orders.ravel()[by_pivot]
-        self._rows, self._ranks = np.divmod(by_pivot, self._prefix)
+        pivots, (rows, ranks) = orders.ravel()[by_pivot], np.divmod(by_pivot, self._prefix)
+        self._files = {
+            int(pivots[start]): (rows[start:stop], ranks[start:stop].astype(np.int16))
+            for start, stop in pairwise(arrays.run_offsets(pivots))
+        }
 
     def footrules(self, order: np.ndarray) -> np.ndarray:
         """Each vector's footrule distance from `order`; a pivot beyond the prefix ranks last."""
-        starts, stops = (np.searchsorted(self._pivots, order, side) for side in ("left", "right"))
-        postings = arrays.ranges(starts, stops - starts)
-        own_ranks = np.repeat(np.arange(self._prefix), stops - starts)
-        closeness = self._prefix - np.maximum(own_ranks, self._ranks[postings])
+        rows, ranks = zip(*(self._files.get(pivot, _EMPTY_FILE) for pivot in order.tolist()))
+        own_ranks = np.repeat(np.arange(self._prefix, dtype=np.int16), list(map(len, rows)))
+        closeness = self._prefix - np.maximum(own_ranks, np.concatenate(ranks))
         disjoint = self._prefix * (self._prefix + 1)
-        return disjoint - 2 * np.bincount(self._rows[postings], closeness, self._size)
+        return disjoint - 2 * np.bincount(np.concatenate(rows), closeness, self._size)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -166,10 +216,11 @@ def _matrix(embeddings: pa.ListArray, width: int) -> np.ndarray:
 
 
 def _with_pivots(vectors: DataFrame, pivots: Broadcast, prefix: int) -> DataFrame:
-    def nearest_pivots(batches):
+    def nearest_pivots(batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
+        step = _PRODUCTS_PER_STEP // max(len(pivots.value), 1)
         for batch in batches:
-            for start in range(0, len(batch), _VECTORS_PER_STEP):
-                rows = batch.slice(start, _VECTORS_PER_STEP)
+            for start in range(0, len(batch), step):
+                rows = batch.slice(start, step)
                 closeness = _matrix(rows["embedding"], pivots.value.shape[1]) @ pivots.value.T
                 yield *rows.columns, arrays.pack_matrix(np.argsort(-closeness)[:, :prefix])
 

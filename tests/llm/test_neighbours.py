@@ -32,6 +32,18 @@ def test_recall_against_brute_force(spark, spread_of_norms):
     )
 
 
+def test_queries_visit_few_parts_if_the_vectors_cluster(spark):
+    random = np.random.default_rng(3)
+    matrix = np.repeat(random.normal(size=(30, 32)), 100, axis=0)
+    matrix += random.normal(0, 0.2, (3_000, 32))
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    vectors = frame(spark, enumerate(matrix.tolist()), COLUMNS)
+    queries = vectors.where("vec_id % 20 = 0")
+    index = PermutationIndex.build(vectors, n_pivots=120, prefix=8, part_rows=75)
+    assert index.route(queries, k=20, recall=0.98).count() < queries.count() * index.parts / 3
+    assert index.measure_recall(queries) >= 0.95
+
+
 def test_ties_in_a_large_group_of_copies_go_to_the_smallest_ids(spark):
     matrix = np.random.default_rng(1).normal(size=(900, 16))
     matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)

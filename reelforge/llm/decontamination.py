@@ -34,15 +34,14 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, **rules: float) ->
     leak is `reparameterised`. A null or empty text is clean, and so is every text if the benchmark
     is empty. Rows without a `doc_id` are left out, and a repeated one is one document.
     """
-    texts = texts_of(docs)
-    leaks = find_leaks(texts, benchmark, **rules).groupBy("doc_id")
+    leaks = find_leaks(docs, benchmark, **rules).groupBy("doc_id")
     summaries = leaks.agg(
         F.lit(True).alias("contaminated"),
         F.count("*").alias("n_items"),
         F.max("overlap").alias("overlap"),
         F.bool_or("reparameterised").alias("reparameterised"),
     )
-    return texts.select("doc_id").join(summaries, "doc_id", "left").fillna(0).fillna(False)
+    return texts_of(docs).select("doc_id").join(summaries, "doc_id", "left").fillna(0).fillna(False)
 
 
 def find_leaks(

@@ -45,10 +45,8 @@ def stored_token_ids(spark: SparkSession, data_dir: str, target: str | None = No
 
 def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when all runs of 20 words that came earlier are removed."""
-    single_spaced = F.trim(F.regexp_replace("text", r"\s{2,}|[\t-\r]", " "))
-    return remove_repeated_words(DOCUMENTS.read(spark, data_dir), window=20).select(
-        "doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256")
-    )
+    cut = remove_repeated_words(DOCUMENTS.read(spark, data_dir), window=20, keep_layout=False)
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

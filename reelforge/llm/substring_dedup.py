@@ -9,6 +9,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,14 +20,15 @@ from reelforge.operators.joins import join_spread
 
 
 def remove_repeated_words(
-    docs: DataFrame, *, window: int = 20, shard_passages: int = 20_000
+    docs: DataFrame, *, window: int = 20, keep_layout: bool = True, shard_passages: int = 20_000
 ) -> DataFrame:
     """Remove each word in a run of `window` words that also starts earlier in the corpus.
 
     Earlier means in a document with a smaller `doc_id`, or further up in the same one, so the
     first occurrence stays. Words are runs of anything but ASCII white space, compared exactly.
     Returns per document `doc_id`, `n_words`, `n_removed`, the maximal removed `spans` of words,
-    and the `text` without those words and the white space after them.
+    and the `text` without those words and the white space after them. Without `keep_layout`, the
+    words left are joined by single spaces.
 
     A null text comes back empty, and a short one unchanged. Rows without a `doc_id` are left out,
     and a repeated row is one document. `shard_passages` affects only the size of tasks.
@@ -56,7 +58,7 @@ def remove_repeated_words(
     )
     return tasks.map_batches(
         passages.with_spans(texts, matches.union(copies)),
-        _remove_spans,
+        partial(_remove_spans, keep_layout=keep_layout),
         f"doc_id long, n_words long, n_removed long, spans {passages.SPANS_TYPE}, text string",
     )
 
@@ -100,13 +102,21 @@ def _search_shard(shard: pa.RecordBatch, window: int) -> tasks.Columns:
     return shard["doc_id"].take(passage), origin + start, origin + stop
 
 
-def _remove_spans(batch: pa.RecordBatch) -> tasks.Columns:
+def _remove_spans(batch: pa.RecordBatch, keep_layout: bool) -> tasks.Columns:
     spans, found = passages.Spans.merge(batch), words.split_at_blanks(batch["text"])
-    n_words, sizes = np.diff(found.offsets), np.diff(arrays.unpack(batch["text"])[1])
-    # The words' places count one separator after each text.
-    origin = arrays.offsets_of(sizes + 1)[spans.text]
+    if keep_layout:
+        texts = batch["text"]
+        # The words' places count one separator after each text.
+        origins = arrays.unpack(texts)[1] + np.arange(len(batch) + 1)
+    else:
+        found = found.single_spaced()
+        origins = np.append(found.starts, len(found.data))[found.offsets]
+        texts = arrays.pack(found.data, origins)
+
     word_starts, first = np.append(found.starts, len(found.data)), found.offsets[spans.text]
-    start = word_starts[first + spans.start] - origin
-    stop = np.minimum(word_starts[first + spans.stop] - origin, sizes[spans.text])
-    kept = passages.Spans(spans.text, start, stop, spans.offsets).cut_from(batch["text"])
-    return batch["doc_id"], n_words, spans.sizes(), spans.cells(), kept
+    start, stop = word_starts[first + np.stack([spans.start, spans.stop])] - origins[spans.text]
+    stop = np.minimum(stop, np.diff(arrays.unpack(texts)[1])[spans.text])
+    kept = passages.Spans(spans.text, start, stop, spans.offsets).cut_from(texts)
+    if not keep_layout:
+        kept = pc.ascii_rtrim(kept.view(pa.string()), " ")
+    return batch["doc_id"], np.diff(found.offsets), spans.sizes(), spans.cells(), kept

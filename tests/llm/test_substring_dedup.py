@@ -56,6 +56,8 @@ def test_the_first_occurrence_stays_and_other_white_space_is_kept(spark):
         "A b c ",
         "",
     ]
+    result = by_id(remove_repeated_words(documents(spark, rows), window=3, keep_layout=False))
+    assert [result[doc_id].text for doc_id in (1, 2, 3, 4)] == ["a b c", "Start end", "A b c", ""]
 
 
 def test_a_wavelet_tree_counts_and_finds_minima():

@@ -5,7 +5,7 @@ running it again.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from typing import Protocol
 
@@ -72,7 +72,7 @@ class FolderTarget:
 
 @dataclass(frozen=True)
 class JdbcTarget:
-    """Tables in a database. Lists and maps are stored as JSON text.
+    """Tables in a database. Lists and maps are stored as JSON text, and `index` is indexed.
 
     `options` are passed to Spark's JDBC source, and carry the caller's credentials.
     """
@@ -107,8 +107,12 @@ class JdbcTarget:
         for _ in range(_WRITE_ATTEMPTS):
             self._overwrite(name, rows, batch_rows)
             counted = self._reader().option("query", f"SELECT COUNT(*) AS n FROM {name}").load()
-            if counted.first()[0] == expected:
-                return self._read(name, expected if "index" in rows.columns else None)
+            if counted.first()[0] != expected:
+                continue
+            if "index" not in rows.columns:
+                return self._read(name, None)
+            self._create_index(name)
+            return self._read(name, expected)
         raise TargetError(f"Database table {name} does not hold the {expected} rows written to it")
 
     def _overwrite(self, name: str, rows: DataFrame, batch_rows: int) -> None:
@@ -116,6 +120,17 @@ class JdbcTarget:
         writer.options(dbtable=name, batchsize=batch_rows, numPartitions=self.max_connections)
         writer.save(mode="overwrite")
 
+    def _create_index(self, name: str) -> None:
+        """Index column `index`, so that each range of it is read back without a full scan."""
+        jvm = self.spark._jvm
+        dialect = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+        options = jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(
+            self.url, name, jvm.PythonUtils.toScalaMap(dict(self.options))
+        )
+        statement = f"CREATE INDEX ix_{name}_index ON {name} ({dialect.quoteIdentifier('index')})"
+        with closing(dialect.createConnectionFactory(options).apply(-1)) as connection:
+            connection.createStatement().executeUpdate(statement)
+
     def _read(self, name: str, indexed_rows: int | None) -> DataFrame:
         reader = self._reader().options(dbtable=name, preferTimestampNTZ=True, fetchsize=10_000)
         if indexed_rows:

@@ -113,6 +113,9 @@ def database(spark, tmp_path):
 def test_a_load_into_a_database_gives_the_same_tables(spark, database, raw_files):
     database.replace("ratings", spark.range(9))
     assert_loaded(load_files(spark, *raw_files, database))
+    names = "(SELECT CONGLOMERATENAME FROM SYS.SYSCONGLOMERATES) AS names"
+    indexes = {name for (name,) in spark.read.jdbc(database.url, names).collect()}
+    assert {"IX_MOVIES_INDEX", "IX_RATINGS_INDEX"} <= indexes
 
 
 def test_rows_that_a_retried_task_inserted_twice_do_not_stay(spark, database, monkeypatch):

@@ -2,10 +2,11 @@
 
 Shards are cut by content, not by document: passages go to the shard of their lead (see
 `passages`), so equal windows always meet, and no document has to visit every shard. Each shard
-indexes its passages in corpus order and streams them through backward search.
+indexes its passages in corpus order and streams them through backward search. A lead with more
+passages than a shard holds is split into its windows, of which equal ones are first aggregated.
 """
 
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -16,11 +17,12 @@ from pyspark.sql import functions as F
 from reelforge.llm import arrays, passages, tasks, words
 from reelforge.llm.corpus import texts_of
 from reelforge.llm.fm_index import FmIndex
+from reelforge.operators.dedup import keep_first
 from reelforge.operators.joins import join_spread
 
 
 def remove_repeated_words(
-    docs: DataFrame, *, window: int = 20, keep_layout: bool = True, shard_passages: int = 20_000
+    docs: DataFrame, *, window: int = 20, keep_layout: bool = True, shard_passages: int = 40_000
 ) -> DataFrame:
     """Remove each word in a run of `window` words that also starts earlier in the corpus.
 
@@ -37,27 +39,27 @@ def remove_repeated_words(
         raise ValueError("window must be positive")
     texts = texts_of(docs)
     shared = passages.shared_passages(texts, partial(_cut, window=window, lead=max(1, window // 3)))
-    routed = _split_crowded_leads(shared, window, shard_passages)
-
-    # Of equal passages only the first is indexed. The others are repeats from end to end.
-    place = F.struct("doc_id", F.col("starts")[0].alias("start"))
-    firsts = routed.groupBy("lead", "passage").agg(F.min(place).alias("place"))
-    firsts = tasks.store(firsts.select("place.*", "lead", "passage"), "first-passages")
-    copies = (
-        routed.select("doc_id", F.explode("starts").alias("start"), "length")
-        .join(firsts, ["doc_id", "start"], "left_anti")
-        .select("doc_id", "start", (F.col("start") + F.col("length")).alias("stop"))
-    )
-
-    shards = tasks.parts_for(firsts.count(), shard_passages)
+    sizes = shared.groupBy("lead").count()
+    crowded = tasks.store(sizes.where(F.col("count") > shard_passages), "crowded-leads")
+    indexed, copies = _first_in_document(shared), []
+    if not crowded.isEmpty():
+        with_lead = partial(join_spread, indexed, crowded, ["lead"], spread_by=["doc_id"])
+        windows = _single_windows(with_lead(how="left_semi"), window)
+        firsts = tasks.store(keep_first(windows, ["passage"], ["doc_id", "start"]), "first-windows")
+        copies.append(_as_spans(windows.join(firsts, ["doc_id", "start"], "left_anti")))
+        indexed = with_lead(how="left_anti").unionByName(firsts)
+    later_starts = F.explode(F.slice("starts", 2, F.size("starts")))
+    copies.append(_as_spans(shared.withColumn("start", later_starts)))
+
+    shards = tasks.parts_for(indexed.count(), shard_passages)
     matches = tasks.map_shards(
-        firsts.withColumn("shard", F.pmod(F.hash("lead"), shards)).drop("lead"),
+        indexed.withColumn("shard", F.pmod(F.hash("lead"), shards)),
         shards,
         partial(_search_shard, window=window),
         "doc_id long, start int, stop int",
     )
     return tasks.map_batches(
-        passages.with_spans(texts, matches.union(copies)),
+        passages.with_spans(texts, reduce(DataFrame.union, copies, matches)),
         partial(_remove_spans, keep_layout=keep_layout),
         f"doc_id long, n_words long, n_removed long, spans {passages.SPANS_TYPE}, text string",
     )
@@ -71,33 +73,45 @@ def _cut(texts: pa.Array, window: int, lead: int) -> passages.Passages:
     return passages.Passages(runs, hashes[runs.anchor], found.data, *slices)
 
 
-def _split_crowded_leads(shared: DataFrame, window: int, limit: int) -> DataFrame:
-    """Make each window of a lead with over `limit` passages a passage that leads itself."""
-    sizes = shared.groupBy("lead").count()
-    crowded = tasks.store(sizes.where(F.col("count") > limit), "crowded-leads")
-    marked = join_spread(shared, crowded, ["lead"], spread_by=["doc_id"], how="left")
+def _first_in_document(shared: DataFrame) -> DataFrame:
+    return shared.select("doc_id", F.col("starts")[0].alias("start"), "length", "lead", "passage")
+
+
+def _as_spans(whole_passages: DataFrame) -> DataFrame:
+    return whole_passages.selectExpr("doc_id", "start", "start + length AS stop")
+
+
+def _single_windows(crowded: DataFrame, window: int) -> DataFrame:
+    """Each window as a passage that is its own lead, so that a crowded lead's windows spread."""
     passage = F.array_join(F.slice("words", F.col("shift") + 1, window), " ").cast("binary")
-    windows = (
-        marked.where(F.col("count").isNotNull())
-        .withColumn("words", F.split(F.col("passage").cast("string"), " "))
+    return (
+        crowded.withColumn("words", F.split(F.col("passage").cast("string"), " "))
         .withColumn("shift", F.explode(F.sequence(F.lit(0), F.col("length") - window)))
         .select(
             "doc_id",
-            F.transform("starts", lambda start: start + F.col("shift")).alias("starts"),
+            (F.col("start") + F.col("shift")).alias("start"),
             F.lit(window).alias("length"),
             F.xxhash64(passage).alias("lead"),
             passage.alias("passage"),
         )
     )
-    return marked.where(F.col("count").isNull()).select(windows.columns).union(windows)
 
 
 def _search_shard(shard: pa.RecordBatch, window: int) -> tasks.Columns:
+    """A passage equal to an earlier one is a repeat as a whole. The others are searched."""
     shard = shard.sort_by([("doc_id", "ascending"), ("start", "ascending")])
-    found = words.split_at_blanks(shard["passage"])
+    _, firsts = np.unique(shard["passage"].dictionary_encode().indices, return_index=True)
+    copies = np.delete(np.arange(len(shard)), firsts)
+    whole = np.stack([copies, np.zeros_like(copies), shard["length"].to_numpy()[copies]])
+
+    _, _, lead, sharers = np.unique_all(shard["lead"].to_numpy()[firsts])
+    indexed = firsts[sharers[lead] > 1]
+    found = words.split_at_blanks(shard["passage"].take(indexed))
     symbols = found.strings().dictionary_encode().indices.to_numpy()
     matches = FmIndex(symbols, found.offsets).earlier_matches(symbols, found.offsets, window)
-    passage, start, stop = np.concatenate(list(matches), axis=1)
+
+    parts = [np.stack([indexed[text], start, stop]) for text, start, stop in matches]
+    passage, start, stop = np.hstack([whole, *parts])
     origin = shard["start"].to_numpy()[passage]
     return shard["doc_id"].take(passage), origin + start, origin + stop
 

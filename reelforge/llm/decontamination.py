@@ -54,10 +54,10 @@ def find_leaks(
 ) -> DataFrame:
     """One row per `doc_id` and `item_id` of `benchmark` (item_id, text) that the document holds.
 
-    A window has `window` tokens, at least half of them plain words; an item without one, such as a
-    null or very short one, cannot be told from chance and is never found. A document holds an item
-    if consistent occurrences cover `min_tokens` of its tokens, or all. `overlap` is the share
-    covered, and `reparameterised` tells whether any slot is filled differently.
+    A window has `window` tokens, at most half of them slots. A null item, or one shorter than that,
+    cannot be told from chance and is never found. A document holds an item if consistent
+    occurrences cover `min_tokens` of its tokens, or all. `overlap` is the share covered, and
+    `reparameterised` tells whether any slot is filled differently.
     """
     cut = partial(_windows, window=window)
     items = texts_of(benchmark.select(F.col("item_id").alias("doc_id"), "text"))
@@ -125,7 +125,7 @@ def _windows(
 ) -> Iterator[tasks.Columns]:
     for batch in tasks.small_batches(batches):
         for reading, templates in enumerate(read_templates(batch["text"])):
-            hashes = (arrays.hash_windows(templates.symbols, window) * 2 + reading) * arrays.GOLDEN
+            hashes = (arrays.hash_windows(templates.symbols, window) * 4 + reading) * arrays.GOLDEN
             starts = np.arange(len(hashes)) if bloom is None else _passing(bloom.value, hashes)
             offsets = templates.offsets
             text = np.searchsorted(offsets, starts, side="right") - 1

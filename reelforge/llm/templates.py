@@ -49,10 +49,11 @@ class Templates:
 
 
 def read_templates(texts: pa.Array) -> list[Templates]:
-    """Two readings of the texts, both blind to punctuation and to the case of plain words.
+    """Three readings of the texts, all blind to punctuation and to the case of plain words.
 
     The first takes capitalised words for names. The second takes them for plain words, so that a
-    copy is still found after its case has been changed.
+    copy is still found after its case has been changed. The third has no slots, so that an exact
+    copy is found even if it is mostly numbers.
     """
     found = words.split_at_punctuation(texts)
     coded = found.strings().dictionary_encode()
@@ -69,7 +70,7 @@ def read_templates(texts: pa.Array) -> list[Templates]:
     kinds[np.asarray(pc.is_in(lowered, _NUMBER_SET))] = NUMBER
     kinds[words.between(data[bounds[:-1]], "0", "9")] = NUMBER
 
-    readings = kinds, np.where(kinds == NAME, WORD, kinds)
+    readings = kinds, np.where(kinds == NAME, WORD, kinds), np.full_like(kinds, WORD)
     return [_fill(hashes.take(codes), reading.take(codes), found.offsets) for reading in readings]
 
 

@@ -26,6 +26,7 @@ CASES = {
     "wrong types": QUESTION.format(1, "Ann", 2, 3, 1, "Ben", 2, 3, 1),
     "fragment": "She carries the basket for another 3 miles, how much longer though?",
     "numbers": "1 kg 2 kg 3 kg 4 kg 5 kg 6 kg 7 kg 8 kg 9 kg",
+    "other numbers": "9 km 8 km 7 km 6 km 5 km 4 km 3 km 2 km 1 km",
 }
 ROWS = [*enumerate(CASES.values()), *ODD_ROWS]
 
@@ -45,6 +46,7 @@ def test_only_copies_and_consistent_reparameterisations_leak(spark, benchmark, a
         "capitals": (1, 1.0, False),
         "other layout": (1, 1.0, False),
         "short item": (2, 1.0, False),
+        "numbers": (6, 1.0, False),
     }
 
 

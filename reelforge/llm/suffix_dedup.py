@@ -3,8 +3,12 @@
 The suffixes sorted are those that begin at the lead of a passage (see `passages`); each stands for
 all windows around that lead. Sampled splitters range-partition them by their leading bytes into
 buckets of equal size, however often one string occurs. A bucket sorts its suffixes, and the bytes
-before them, by multikey quicksort, and reads repeats from the common prefixes of neighbours. The
-suffixes at either end of a bucket are then compared with those across the boundary.
+before them, by multikey quicksort, and reads repeats from the common prefixes of neighbours.
+
+A window can have a twin in another bucket only if, from its lead on, it agrees with the first or
+last suffix of its own. Where a much-repeated passage begins there are many such windows, so they go
+through the same steps once more, read backward. The few that then still lie at a boundary are
+compared with those across it one by one.
 """
 
 import math
@@ -44,20 +48,12 @@ def remove_repeated_bytes(
     shared = passages.shared_passages(texts, cut, _BATCH_BYTES)
 
     suffixes = shared.select("doc_id", F.col("starts")[0].alias("start"), "anchor", "passage")
-    leading_bytes = F.substring("passage", F.col("anchor") + 1, lead)
-    buckets = tasks.parts_for(shared.count(), bucket_suffixes)
-    n_ranges = tasks.tasks_for_parts(docs.sparkSession, buckets)
-    ranges = suffixes.repartitionByRange(n_ranges, leading_bytes, "doc_id", "start")
-    search = partial(_search_range, window=min_length, lead=lead, bucket_suffixes=math.inf)
-    if n_ranges < buckets:
-        # A task then cuts its range into further buckets as it streams by.
-        ranges = ranges.sortWithinPartitions(leading_bytes)
-        search = partial(search, bucket_suffixes=bucket_suffixes)
-    schema = "doc_id long, start int, stop int, bucket long, passage binary"
-    found = tasks.store(tasks.map_partitions(ranges, search, schema), "sorted-buckets")
-
-    in_buckets = found.where(F.col("bucket").isNull()).select("doc_id", "start", "stop")
-    across_buckets = _compare_boundaries(found.where(F.col("bucket").isNotNull()), min_length)
+    sort = partial(_sort_in_buckets, window=min_length, lead=lead, bucket_suffixes=bucket_suffixes)
+    in_buckets, at_boundaries = sort(suffixes)
+    mirrored, at_boundaries = sort(at_boundaries)
+    across_buckets = mirrored.selectExpr("doc_id", "-stop", "-start").union(
+        _compare_windows(at_boundaries, min_length)
+    )
     in_documents = (
         shared.where(F.size("starts") > 1)
         .select("doc_id", F.explode("starts").alias("start"), "length")
@@ -95,20 +91,23 @@ def multikey_quicksort(keys: np.ndarray) -> np.ndarray:
 
 
 class SuffixArray:
-    """The suffixes of `data` at `places`, sorted by their first `depth` bytes or a few more."""
+    """The slices of `data` from `places` to `stops`, sorted by their first `depth` bytes."""
 
-    def __init__(self, data: np.ndarray, places: np.ndarray, depth: int):
+    def __init__(self, data: np.ndarray, places: np.ndarray, stops: np.ndarray, depth: int):
         width = 8 * tasks.parts_for(depth, 8)
         prefixes = sliding_window_view(np.pad(data, (0, width)), width)[places]
+        prefixes *= np.arange(width) < (stops - places)[:, None]
         order = multikey_quicksort(prefixes.view(">u8").astype(np.uint64))
         self._ranks = np.argsort(order)
         prefixes = prefixes[order]
         differs = prefixes[1:] != prefixes[:-1]
         self._common = np.where(differs.any(axis=1), differs.argmax(axis=1), width)
 
-    def groups(self, length: int, suffixes: np.ndarray | slice = slice(None)) -> np.ndarray:
-        """For each suffix a number, in sorted order, shared by those equal in `length` bytes."""
-        return arrays.offsets_of(self._common < length)[self._ranks[suffixes]]
+    def groups(self, length: int, suffixes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A number shared by suffixes equal in `length` bytes, and if it is the first or last."""
+        numbers = arrays.offsets_of(self._common < length)
+        groups = numbers[self._ranks[suffixes]]
+        return groups, (groups == 0) | (groups == numbers[-1])
 
 
 def _cut(texts: pa.Array, window: int, lead: int) -> passages.Passages:
@@ -120,6 +119,25 @@ def _cut(texts: pa.Array, window: int, lead: int) -> passages.Passages:
     return passages.Passages(runs, leads, data, runs.start, runs.stop)
 
 
+def _sort_in_buckets(
+    suffixes: DataFrame, window: int, lead: int, bucket_suffixes: int
+) -> tuple[DataFrame, DataFrame]:
+    """The spans repeated within a bucket, and each `bucket`'s passages at a boundary, mirrored."""
+    buckets = tasks.parts_for(suffixes.count(), bucket_suffixes)
+    n_ranges = tasks.tasks_for_parts(suffixes.sparkSession, buckets)
+    leading_bytes = F.substring("passage", F.col("anchor") + 1, window)
+    ranges = suffixes.repartitionByRange(n_ranges, leading_bytes, "doc_id", "start")
+    search = partial(_search_range, window=window, lead=lead, bucket_suffixes=math.inf)
+    if n_ranges < buckets:
+        # A task then cuts its range into further buckets as it streams by.
+        ranges = ranges.sortWithinPartitions(leading_bytes)
+        search = partial(search, bucket_suffixes=bucket_suffixes)
+    schema = "doc_id long, start int, stop int, bucket long, anchor int, passage binary"
+    found = tasks.store(tasks.map_partitions(ranges, search, schema), "sorted-buckets")
+    is_span = F.col("bucket").isNull()
+    return found.where(is_span).select("doc_id", "start", "stop"), found.where(~is_span)
+
+
 def _search_range(
     batches: Iterator[pa.RecordBatch], window: int, lead: int, bucket_suffixes: float
 ) -> Iterator[tasks.Columns]:
@@ -136,36 +154,58 @@ def _search_range(
 def _search_bucket(
     bucket: pa.RecordBatch, number: int, window: int, lead: int
 ) -> Iterator[tasks.Columns]:
-    """The spans repeated within a bucket, then its distinct passages that lie at a boundary."""
     data, bounds = arrays.unpack(bucket["passage"])
-    starts, anchors = bucket["start"].to_numpy(), bucket["anchor"].to_numpy()
-    onward = SuffixArray(data, bounds[:-1] + anchors, window)
-    backward = SuffixArray(data[::-1], len(data) - bounds[:-1] - anchors, window - lead)
+    anchors, mirror = bucket["anchor"].to_numpy(), data[::-1]
+    leads, centres = bounds[:-1] + anchors, bucket["start"].to_numpy() + anchors
+    onward = SuffixArray(data, leads, bounds[1:], window)
+    backward = SuffixArray(mirror, len(data) - leads, len(data) - bounds[:-1], window - lead)
 
     # A window that starts `shift` bytes before the lead is repeated if another suffix agrees for
-    # that many bytes backward and for the rest onward. All hold the lead, so they form one span.
-    least_shift = window - (np.diff(bounds) - anchors)
-    before, after = np.zeros((2, len(bucket)), np.int64)
+    # that many bytes backward and for the rest onward.
+    least_shift = window - (bounds[1:] - leads)
+    repeated, outer = _Reach(len(bucket), window), _Reach(len(bucket), window)
     for shift in range(window - lead + 1):
         holders = np.flatnonzero((least_shift <= shift) & (shift <= anchors))
-        kinds = (onward.groups(window - shift, holders) << 32) + backward.groups(shift, holders)
-        _, kind, counts = np.unique(kinds, return_inverse=True, return_counts=True)
-        repeated = holders[counts[kind] > 1]
-        before[repeated] = shift
-        after[repeated] = np.maximum(after[repeated], window - shift)
-    hit = np.flatnonzero(after)
-    centres, nothing = (starts + anchors)[hit], pa.nulls(len(hit))
-    yield bucket["doc_id"].take(hit), centres - before[hit], centres + after[hit], nothing, nothing
-
-    leads = onward.groups(lead)
-    outer = bucket.filter((leads == 0) | (leads == leads.max()))
-    _, distinct = np.unique(outer["passage"].dictionary_encode().indices, return_index=True)
-    outer = outer.take(distinct)
-    numbers = pa.repeat(number, len(outer))
-    yield outer["doc_id"], outer["start"], pa.nulls(len(outer)), numbers, outer["passage"]
-
-
-def _compare_boundaries(outer: DataFrame, window: int) -> DataFrame:
+        ahead, at_boundary = onward.groups(window - shift, holders)
+        behind, _ = backward.groups(shift, holders)
+        _, firsts, kinds, counts = np.unique_all((ahead << 32) + behind)
+        repeated.add(holders[counts[kinds] > 1], shift)
+        outer.add(holders[firsts[at_boundary[firsts]]], shift)
+
+    rows, before, after = repeated.found()
+    unused = [pa.nulls(len(rows))] * 3
+    yield bucket["doc_id"].take(rows), centres[rows] - before, centres[rows] + after, *unused
+
+    rows, before, after = outer.found()
+    reversed_bytes = mirror[arrays.ranges(len(data) - leads[rows] - after, before + after)]
+    yield (
+        bucket["doc_id"].take(rows),
+        -(centres[rows] + after),
+        -(centres[rows] - before),
+        np.full(len(rows), number),
+        after - lead,
+        arrays.pack(reversed_bytes, arrays.offsets_of(before + after)),
+    )
+
+
+class _Reach:
+    """How far some windows of each suffix reach. All hold its lead, so they form one span."""
+
+    def __init__(self, size: int, window: int):
+        self._window = window
+        self._before, self._after = np.zeros((2, size), np.int64)
+
+    def add(self, suffixes: np.ndarray, shift: int) -> None:
+        self._before[suffixes] = np.maximum(self._before[suffixes], shift)
+        self._after[suffixes] = np.maximum(self._after[suffixes], self._window - shift)
+
+    def found(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The suffixes that have a window, and the bytes covered before and from their starts."""
+        suffixes = np.flatnonzero(self._after)
+        return suffixes, self._before[suffixes], self._after[suffixes]
+
+
+def _compare_windows(outer: DataFrame, window: int) -> DataFrame:
     """The spans of the windows that several buckets hold, compared by their SHA-256.
 
     One occurrence stands for a bucket: if it has more, it has found them all by itself.

@@ -1,12 +1,13 @@
 """Byte-level dedup equals a count of every window."""
 
+import random
 from collections import Counter
 
 import numpy as np
 import pytest
 
 from reelforge.llm.suffix_dedup import multikey_quicksort, remove_repeated_bytes
-from tests.llm.support import by_id, documents, patchwork, runs_of, texts_by_id, vocabulary
+from tests.llm.support import by_id, documents, patchwork, prose, runs_of, texts_by_id, vocabulary
 
 
 def brute_force(rows, length):
@@ -30,11 +31,13 @@ def brute_force(rows, length):
     [
         (vocabulary(400), 200, 60_000),
         (vocabulary(400), 200, 20),
+        (vocabulary(400), 200, 3),
         (["a", "b", "é", "ab"], 24, 150),
         (vocabulary(400), 3, 4_000),
     ],
 )
-def test_removal_equals_brute_force(spark, words, length, bucket_suffixes):
+def test_removal_equals_brute_force(spark, configure, words, length, bucket_suffixes):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": str(bucket_suffixes)})
     rows = patchwork(length, 50, words)
     result = remove_repeated_bytes(
         documents(spark, rows), min_length=length, bucket_suffixes=bucket_suffixes
@@ -42,6 +45,17 @@ def test_removal_equals_brute_force(spark, words, length, bucket_suffixes):
     assert by_id(result) == brute_force(rows, length)
 
 
+def test_a_passage_in_most_documents_is_exact_across_many_buckets(spark):
+    rng, words = random.Random(0), ["a", "b", "é", "\x00"]
+    passage = prose(rng, 25, words)
+    rows = [
+        (doc_id, f"{prose(rng, 12, words)} {passage[: doc_id % 70]} {prose(rng, 12, words)}")
+        for doc_id in range(400)
+    ]
+    result = remove_repeated_bytes(documents(spark, rows), min_length=40, bucket_suffixes=70)
+    assert by_id(result) == brute_force(rows, 40)
+
+
 def test_a_repeat_counts_from_exactly_the_least_length_and_never_across_documents(spark):
     text = "".join(vocabulary(200)).encode("ascii", "ignore").decode()
     long, short, split = text[:200], text[200:399], text[400:600]

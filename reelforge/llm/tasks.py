@@ -5,12 +5,13 @@ import math
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import cache
+from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -28,6 +29,7 @@ Columns = Sequence[np.ndarray | pa.Array | list]
 BATCH_BYTES = 2**20
 _LEAST_ROW_BYTES = 256
 
+_TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _supplied_contexts = weakref.WeakSet()
 
@@ -39,7 +41,7 @@ def map_partitions(
     as_batch = _batch_maker(df.sparkSession, schema)
 
     def on_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _reuse_freed_memory()
+        _reuse_freed_memory(TaskContext.get().stageId())
         return map(as_batch, work(batches))
 
     return df.mapInArrow(on_partition, schema)
@@ -66,7 +68,7 @@ def map_shards(
     as_batch = _batch_maker(df.sparkSession, schema)
 
     def on_shard(rows: pa.Table) -> pa.Table:
-        _reuse_freed_memory()
+        _reuse_freed_memory(TaskContext.get().stageId())
         return pa.Table.from_batches([as_batch(work(pa.concat_batches(rows.to_batches())))])
 
     dealt = df.repartitionById(tasks_for_parts(df.sparkSession, shards), F.col("shard"))
@@ -114,21 +116,26 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
 
 
 def _batch_maker(spark: SparkSession, schema: str) -> Callable[[Columns], pa.RecordBatch]:
-    """Prepare the executors for array code, and return what gives its columns their `schema`."""
+    """Prepare the executors for array code, and return what gives its columns their `schema`.
+
+    Unless the session says otherwise, rows reach Python a few batches at a time, not 64 MB.
+    """
     _supply_library(spark)
+    spark.conf.set(_TRANSFER_BYTES, spark.conf.get(_TRANSFER_BYTES, str(4_000_000)))
     fields = to_arrow_schema(StructType.fromDDL(schema))
     return lambda columns: pa.record_batch(list(columns), names=fields.names).cast(fields)
 
 
-@cache
-def _reuse_freed_memory() -> None:
+@lru_cache(maxsize=1)
+def _reuse_freed_memory(_stage: int) -> None:
     """Let a worker keep one batch's memory for the next, instead of faulting it in afresh.
 
     The C library's allocator holds on to free memory in proportion to the largest block, up to
-    32 MB, that it has seen freed.
+    32 MB, that it has seen freed. What earlier stages left is given back, once in each stage.
     """
     np.empty(31 * 2**20, np.uint8)
     pa.set_memory_pool(pa.system_memory_pool())
+    pa.system_memory_pool().release_unused()
 
 
 def _supply_library(spark: SparkSession) -> None:

@@ -17,7 +17,9 @@ from reelforge.sinks.commits import AppendTable
 from reelforge.sinks.scratch import new_folder, stage
 
 _STEPS_PER_STAGE = 4
-# From a frontier of up to this many members, a pass takes up to this many hops.
+# Most searches end within this many hops, and gain nothing from the measures for long ones.
+_SHORT_SEARCH = 8
+# From a frontier of up to this many members, a pass takes this many hops.
 _SMALL_FRONTIER = 100
 _MAX_STRIDE = 5
 # A group is too large to list for each of its members at this fraction of the usual hot size.
@@ -86,9 +88,9 @@ def _base_scores(members: int, isolated: int, damping: float) -> Iterator[float]
 def hops_from(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     """Each `member` that can be reached from the members `sources`, with its fewest `hops`.
 
-    A breadth-first search that stores what each pass reaches. While the frontier is small, a pass
-    takes several hops. Whenever half the members left have been reached, their rows are dropped
-    from the tables that every hop scans.
+    A breadth-first search that stores what each pass reaches. In a long search, a pass from a
+    small frontier takes several hops, and whenever half the members left have been reached, their
+    rows are dropped from the tables that every hop scans.
     """
     spark = memberships.sparkSession
     start = sources.selectExpr("member", "0L AS hops")
@@ -96,13 +98,14 @@ def hops_from(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     frontier, hops, passes = levels.append(start, 0), 0, 0
     width = frontier.count()
     while width:
-        members, first_pass, reached = memberships.select("member").distinct().count(), passes, 0
+        members = memberships.select("member").distinct().count()
+        first_pass, reached, worth_dropping = passes, 0, max(members / 2, hot_key_rows(spark))
         with (
             SpreadTable(memberships, ["member"], spread_by=["group"]) as by_member,
             SpreadTable(memberships, ["group"], spread_by=["member"]) as by_group,
         ):
-            while width and reached < max(members / 2, hot_key_rows(spark)):
-                stride = min(passes + 1, _MAX_STRIDE) if width <= _SMALL_FRONTIER else 1
+            while width and (hops < _SHORT_SEARCH or reached < worth_dropping):
+                stride = _MAX_STRIDE if hops >= _SHORT_SEARCH and width <= _SMALL_FRONTIER else 1
                 near = _within_hops(frontier, stride, by_member, by_group)
                 new = near.join(levels.read(since=first_pass), "member", "left_anti")
                 hops, passes = hops + stride, passes + 1

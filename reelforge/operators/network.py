@@ -17,11 +17,8 @@ from reelforge.sinks.commits import AppendTable
 from reelforge.sinks.scratch import new_folder, stage
 
 _STEPS_PER_STAGE = 4
-# Most searches end within this many hops, and gain nothing from the measures for long ones.
+# Most searches end within this many hops, and gain nothing from shrinking their tables.
 _SHORT_SEARCH = 8
-# From a frontier of up to this many members, a pass takes this many hops.
-_SMALL_FRONTIER = 100
-_MAX_STRIDE = 5
 # A group is too large to list for each of its members at this fraction of the usual hot size.
 _NEIGHBOURS_FAN_OUT = 40
 
@@ -88,33 +85,34 @@ def _base_scores(members: int, isolated: int, damping: float) -> Iterator[float]
 def hops_from(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     """Each `member` that can be reached from the members `sources`, with its fewest `hops`.
 
-    A breadth-first search that stores what each pass reaches. In a long search, a pass from a
-    small frontier takes several hops, and whenever half the members left have been reached, their
-    rows are dropped from the tables that every hop scans.
+    A breadth-first search that runs until nothing new is reached, and stores each level. In a long
+    search, whenever half the members left have been reached, their rows are dropped from the
+    tables that every hop scans.
     """
     spark = memberships.sparkSession
     start = sources.selectExpr("member", "0L AS hops")
     levels = AppendTable(spark, new_folder(spark, "levels"), start.schema)
-    frontier, hops, passes = levels.append(start, 0), 0, 0
-    width = frontier.count()
+    previous = frontier = levels.append(start, 0)
+    hops, width = 0, frontier.count()
     while width:
         members = memberships.select("member").distinct().count()
-        first_pass, reached, worth_dropping = passes, 0, max(members / 2, hot_key_rows(spark))
+        first_hop, reached, worth_dropping = hops, 0, max(members / 2, hot_key_rows(spark))
         with (
             SpreadTable(memberships, ["member"], spread_by=["group"]) as by_member,
             SpreadTable(memberships, ["group"], spread_by=["member"]) as by_group,
         ):
             while width and (hops < _SHORT_SEARCH or reached < worth_dropping):
-                stride = _MAX_STRIDE if hops >= _SHORT_SEARCH and width <= _SMALL_FRONTIER else 1
-                near = _within_hops(frontier, stride, by_member, by_group)
-                new = near.join(levels.read(since=first_pass), "member", "left_anti")
-                hops, passes = hops + stride, passes + 1
-                new = levels.append(new, passes)
-                frontier = new.where(F.col("hops") == hops)
-                found, width = new.agg(F.count("*"), F.count_if(F.col("hops") == hops)).first()
-                reached += found
+                hops += 1
+                groups = by_member.join(frontier, "left_semi").select("group").distinct()
+                near = by_group.join(groups, "left_semi").select("member").distinct()
+                # A neighbour of the frontier is new, in the frontier, or in the level before it.
+                new = near.join(frontier.union(previous), "member", "left_anti")
+                previous = frontier
+                frontier = levels.append(new.withColumn("hops", F.lit(hops)), hops)
+                width = frontier.count()
+                reached += width
         if width:
-            behind = levels.read(since=first_pass).where(F.col("hops") < hops)
+            behind = levels.read(since=first_hop).where(F.col("hops") < hops)
             rest = join_spread(
                 memberships, behind, ["member"], spread_by=["group"], how="left_anti"
             )
@@ -122,18 +120,6 @@ def hops_from(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     return levels.read()
 
 
-def _within_hops(
-    frontier: DataFrame, stride: int, by_member: SpreadTable, by_group: SpreadTable
-) -> DataFrame:
-    """The members up to `stride` steps from the frontier, with their `hops` by way of it."""
-    near = frontier
-    for _ in range(stride):
-        groups = by_member.join(near).groupBy("group").agg((F.min("hops") + 1).alias("hops"))
-        onward = by_group.join(groups).select("member", "hops").union(frontier)
-        near = onward.groupBy("member").agg(F.min("hops").alias("hops"))
-    return near
-
-
 def shared_neighbours(pairs: DataFrame, memberships: DataFrame) -> DataFrame:
     """For pairs of members `a` and `b`, their `shared` neighbours and how much those tell.
 

@@ -31,20 +31,33 @@ def with_position(df: DataFrame, order: Sequence[str], name: str = "position") -
         rows, keys, least, most = df.agg(F.count("*"), F.count(key), F.min(key), F.max(key)).first()
         if keys and rows == keys == most - least + 1:
             return df.withColumn(name, key - least)
-    ranged = _with_carry(_with_range(df, order), F.count("*"), F.sum)
+    ranged = _with_carry(_with_range(df, order), [F.count("*")], F.sum)
     within_range = F.row_number().over(Window.partitionBy("_range").orderBy(*order)) - 1
-    position = F.coalesce("_carry", F.lit(0)) + within_range
+    position = F.zeroifnull(F.col("_carry")[0]) + within_range
     return ranged.withColumn(name, position).drop("_range", "_carry")
 
 
 def with_running_max(df: DataFrame, order: Sequence[str], value: str, name: str) -> DataFrame:
     """Add the greatest `value` among all rows up to and including each row, by `order`."""
-    ranged = _with_carry(_with_range(df, order), F.max(value), F.max)
+    ranged = _with_carry(_with_range(df, order), [F.max(value)], F.max)
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    running_max = F.greatest("_carry", F.max(value).over(so_far))
+    running_max = F.greatest(F.col("_carry")[0], F.max(value).over(so_far))
     return ranged.withColumn(name, running_max).drop("_range", "_carry")
 
 
+def with_running_sums(
+    df: DataFrame, order: Sequence[str], values: Sequence[str], name: str
+) -> DataFrame:
+    """Add an array with the sum of each of `values` up to and including each row, by `order`."""
+    ranged = _with_carry(_with_range(df, order), [F.sum(value) for value in values], F.sum)
+    so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    sums = [
+        F.zeroifnull(F.col("_carry")[place]) + F.zeroifnull(F.sum(value).over(so_far))
+        for place, value in enumerate(values)
+    ]
+    return ranged.withColumn(name, F.array(*sums)).drop("_range", "_carry")
+
+
 def exact_median(
     df: DataFrame, keys: Sequence[str], value: str, name: str, *, spread_by: str
 ) -> DataFrame:
@@ -145,9 +158,12 @@ def _cut_points(df: DataFrame, order: Sequence[str]) -> list[str]:
     return drawn.agg(F.transform(cuts, lambda cut: F.to_json(cut))).first()[0]
 
 
-def _with_carry(ranged: DataFrame, summary: Column, combine: Callable[[str], Column]) -> DataFrame:
-    """Add `_carry`, the summaries of all earlier ranges combined; null in the first range."""
+def _with_carry(
+    ranged: DataFrame, summaries: Sequence[Column], combine: Callable[[Column], Column]
+) -> DataFrame:
+    """Add the array `_carry`: each summary of all earlier ranges combined, or null in the first."""
     earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    summaries = ranged.groupBy("_range").agg(summary.alias("summary"))
-    carries = summaries.select("_range", combine("summary").over(earlier).alias("_carry"))
+    ranges = ranged.groupBy("_range").agg(F.array(*summaries).alias("summaries"))
+    carry = [combine(F.col("summaries")[place]).over(earlier) for place in range(len(summaries))]
+    carries = ranges.select("_range", F.array(*carry).alias("_carry"))
     return ranged.join(F.broadcast(carries), "_range", "left")

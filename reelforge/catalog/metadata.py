@@ -36,9 +36,14 @@ LIST_FIELDS = (
 )
 
 
+def is_general_audience() -> Column:
+    """Whether a raw row is flagged as not adult."""
+    return F.col("adult") == "False"
+
+
 def general_audience(raw: DataFrame) -> DataFrame:
     """The rows flagged as not adult. This also drops corrupt rows, whose flag is junk."""
-    return raw.where(F.col("adult") == "False")
+    return raw.where(is_general_audience())
 
 
 @cache

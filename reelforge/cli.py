@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 from reelforge.errors import ReelforgeError
 from reelforge.jobs import JOBS
 from reelforge.plans.loading.deliveries import load_files
+from reelforge.plans.loading.ledger import audit_files
 from reelforge.plans.loading.warehouse import load_tables
 from reelforge.session import build_session
 from reelforge.sinks.reports import log
@@ -62,6 +63,13 @@ def parse_arguments(arguments: Sequence[str] | None) -> argparse.Namespace:
     load.add_argument("--ratings-limit", type=int, help="load only the first ratings, as a trial")
     load.add_argument("--allow-empty", action="store_true", help="accept a source without rows")
 
+    audit = commands.add_parser("audit", help="check delivered files and store a ledger of them")
+    audit.set_defaults(action=_audit)
+    audit.add_argument("--pages", required=True, help="JSON arrays of scraped pages")
+    audit.add_argument("--metadata", required=True, help="CSV files of the metadata export")
+    audit.add_argument("--target", required=True, help="folder for table delivery_ledger")
+    audit.add_argument("--require-usable", action="store_true", help="fail on an unusable source")
+
     run = commands.add_parser("run", help="run one job on a data folder")
     run.set_defaults(action=_run)
     run.add_argument("job", choices=JOBS, metavar="job", help="a name that `jobs` lists")
@@ -90,6 +98,12 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     log.info("Replaced tables movies and ratings")
 
 
+def _audit(spark: SparkSession, options: argparse.Namespace) -> None:
+    paths = (options.pages, options.metadata, options.target)
+    ledger = audit_files(spark, *paths, options.require_usable)
+    ledger.groupBy("source", "verdict").count().orderBy("source", "verdict").show()
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     keywords = {"target": options.target} if options.target else {}
     result = JOBS[options.job](spark, options.data_dir, **keywords)

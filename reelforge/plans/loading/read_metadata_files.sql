@@ -1,43 +1,11 @@
--- A token is one cell with the comma or line break that ends it.
-WITH files AS (
-  SELECT file_no, file_text || chr(13) || chr(10) AS text,
-    regexp_extract_all(text, '("([^"]|"")*"([^",\n][^,\n]*)?|[^",\n][^,\n]*)?[,\n]') AS tokens
-  FROM metadata_files
-), tokens AS (
-  SELECT file_no, generate_subscripts(tokens, 1) AS place, unnest(tokens) AS token
-  FROM files
-  WHERE array_to_string(tokens, '') = text
-), cells AS (
-  SELECT file_no, place, regexp_replace(token, '(,|\r?\n)$', '') AS written,
-    count(*) FILTER (ends_with(token, chr(10))) OVER (
-      PARTITION BY file_no ORDER BY place ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
-    ) AS line,
-    regexp_extract(written, '(?s)^(?:"((?:[^"]|"")*)")?(.*)', ['quoted', 'rest']) AS parts
-  FROM tokens
-), records AS (
-  SELECT file_no, row_number() OVER (PARTITION BY file_no ORDER BY line) - 2 AS position,
-    list(replace(coalesce(parts.quoted, ''), '""', '"') || parts.rest ORDER BY place) AS cells
-  FROM cells
-  GROUP BY file_no, line
-  HAVING list(written) <> ['']
-), headers AS (
-  SELECT file_no,
-    list_transform([
-      'adult', 'id', 'imdb_id', 'title', 'budget', 'revenue', 'runtime', 'release_date', 'video',
-      'popularity', 'vote_average', 'vote_count', 'original_title', 'original_language', 'tagline',
-      'overview', 'belongs_to_collection', 'genres', 'spoken_languages', 'production_companies',
-      'production_countries'
-    ], lambda name: list_position(cells, name)) AS places
-  FROM records
-  WHERE position = -1
-), named AS (
+WITH named AS (
   SELECT file_no, position,
     list_transform(places, lambda place: CASE
       WHEN cells[place] NOT IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan')
       THEN cells[place]
     END) AS cell
-  FROM records JOIN headers USING (file_no)
-  WHERE position >= 0 AND list_count(places) = 21
+  FROM ({{metadata_file_records}}) JOIN ({{metadata_headers}}) USING (file_no)
+  WHERE position >= 0
 )
 SELECT file_no, position, cell[1] AS adult, cell[2] AS id, cell[3] AS imdb_id, cell[4] AS title,
   cell[5] AS budget, cell[6] AS revenue, cell[7] AS runtime, cell[8] AS release_date,

@@ -51,15 +51,16 @@ def read_page_folder(spark: SparkSession, path: str) -> text_files.ScreenedFiles
     body = F.substring(text, F.length(opening) + 1, F.length(text))
     parts = parts.withColumn("page_json", F.when(~is_last, F.concat(body, F.lit("}"))))
 
-    # A brace at the very end leaves no piece after it, so only the file's size gives it away.
-    read_bytes = F.sum(F.octet_length(text) + 1).over(text_files.earlier_in_file(through=0))
-    ends_in_brace = (F.col("file_size") - read_bytes).isin(0, len(codecs.BOM_UTF8))
+    # A brace at the very end or a byte-order mark is in no piece; the file's size gives it away.
+    read_bytes = F.sum(F.octet_length(text) + 1).over(text_files.earlier_in_file(through=0)) - 1
+    mark = len(codecs.BOM_UTF8)
+    has_more = (F.col("file_size") - read_bytes).isin(1, mark, mark + 1)
     closes = body.rlike(rf"\A{blank}\]{blank}\z") & (is_first | ~opening.rlike(r"\S"))
     is_object = F.col("record").isNotNull() & (is_first | opening.endswith(","))
     rejection = (
         F.when(is_first & is_last & ~text.rlike(r"\S"), text_files.EMPTY_FILE)
         .when(is_first & ~opening.endswith("["), _NO_ARRAY)
-        .when(~F.when(is_last, closes & ~ends_in_brace).otherwise(is_object), _MALFORMED)
+        .when(~F.when(is_last, closes & ~has_more).otherwise(is_object), _MALFORMED)
     )
     parsed = parse_records(parts, "page_json")
     judged = parsed.select("file_path", "place", "record", rejection.alias("rejection"))

@@ -8,6 +8,7 @@ from reelforge.functions.columns import with_costly_column
 from reelforge.functions.csv_text import split_cells
 from reelforge.operators.joins import join_spread
 from reelforge.sinks.scratch import stage
+from reelforge.sources import text_files
 from reelforge.sources.tables import RATING_LINES
 
 HEADER = "userId,movieId,rating,timestamp"
@@ -61,11 +62,9 @@ def parse_headed_lines(lines: DataFrame) -> DataFrame:
 
     Further columns are ignored. A file whose first line does not name all fields is read by place.
     """
-    declared, cells = F.lit(HEADER.split(",")), split_cells(F.rtrim("raw_line", F.lit("\r")))
+    declared, cells = F.lit(HEADER.split(",")), split_cells(_unended_line())
     lines = lines.withColumn("file_path", F.col("ord.file_path"))
-    firsts = lines.where("ord.file_block_start = 0").groupBy("file_path")
-    headers = firsts.agg(F.min_by("raw_line", "ord.sequence").alias("raw_line"))
-    unusual = headers.where(_names_all_fields() & (cells != declared))
+    unusual = _header_lines(lines).where(_names_all_fields() & (cells != declared))
     unusual = stage(unusual.select("file_path", cells.alias("header")), "rating-headers")
     if unusual.isEmpty():
         return parse_rating_lines(lines.drop("file_path"))
@@ -83,6 +82,60 @@ def parse_headed_lines(lines: DataFrame) -> DataFrame:
     return parsed.drop("file_path", "header", "cells", "arranged")
 
 
+def read_rating_folder(spark: SparkSession, path: str) -> text_files.ScreenedFiles:
+    """Read headed CSV files in splits, one record per line, by the names in each file's `header`.
+
+    A file is rejected if it is empty or its header lacks a field. Empty lines and repeats of the
+    header are skipped. Any number is read, however far off the scale. A cell that is no number
+    becomes null; such a record, or one of the wrong length, keeps its text as `damaged_line`.
+    """
+    lines = text_files.read_lines(spark, path)
+    lines = lines.select("ord", "ord.file_path", _unended_line().alias("raw_line"))
+    lines = lines.where(F.col("raw_line") != "")
+    names, header = F.lit(HEADER.split(",")), split_cells(F.col("raw_line"))
+    lacking = F.array_join(F.array_except(names, header), ", ")
+    rejection = F.when(header.isNull(), "header names neither userId nor movieId").when(
+        lacking != "", F.concat(F.lit("header lacks "), lacking)
+    )
+    judged = _header_lines(lines).select(
+        "file_path",
+        F.lit(0).alias("place"),
+        F.col("raw_line").alias("header_line"),
+        header.alias("header"),
+        F.transform(names, lambda name: F.array_position(header, name).cast("int")).alias("places"),
+        rejection.alias("rejection"),
+    )
+    headers, rejected = text_files.screen_files(judged, path)
+
+    records = join_spread(lines, headers, ["file_path"], spread_by=["ord"])
+    records = records.where(F.col("raw_line") != F.col("header_line"))
+    records = with_costly_column(records, "cells", split_cells(F.col("raw_line")))
+    fields, is_damaged = [], F.size("cells") != F.size("header")
+    for index, (name, kind, _) in enumerate(FIELDS):
+        cell = F.get("cells", F.col("places")[index] - 1)
+        fields.append(cell.try_cast(kind).alias(name))
+        is_damaged |= (cell != "") & cell.try_cast(kind).isNull()
+    damaged_line = F.when(is_damaged, F.col("raw_line")).alias("damaged_line")
+    typed = records.select("file_no", "file_path", "header", *fields, damaged_line)
+    return text_files.ScreenedFiles(typed, rejected)
+
+
+def _unended_line() -> Column:
+    return F.rtrim("raw_line", F.lit("\r"))
+
+
+def _header_lines(lines: DataFrame) -> DataFrame:
+    """Per `file_path`, its first `raw_line` if that names a user or film column, or else null.
+
+    All lines that name neither fall into one group of a hash aggregate, so they are never sorted.
+    """
+    line = F.col("raw_line")
+    naming = F.when(line.contains("userId") | line.contains("movieId"), line).alias("raw_line")
+    openings = lines.where("ord.file_block_start = 0").groupBy("file_path", naming)
+    firsts = openings.agg(F.min("ord.sequence").alias("sequence"))
+    return firsts.groupBy("file_path").agg(F.min_by("raw_line", "sequence").alias("raw_line"))
+
+
 def check_headers(parsed_lines: DataFrame) -> None:
     """Raise `SourceError` if a file has a second header, with the fields in another order.
 

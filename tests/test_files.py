@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from reelforge.operators.ordering import first_rows, with_position
+from reelforge.plans.loading.deliveries import read_ratings
 from reelforge.sources.metadata_files import (
     MISSING_WORDS,
     metadata_rows,
@@ -107,6 +108,32 @@ def test_json_arrays_are_read_object_by_object_in_any_layout(spark, configure, t
     assert_rows(rejected.drop("file_path"), whole)
 
 
+def test_rating_files_are_read_in_splits_by_their_own_headers(spark, configure, tmp_path_factory):
+    plain = "userId,movieId,rating,timestamp"
+    other = "timestamp,note,rating,movieId,userId"
+    texts = [
+        f"{plain}\n" + "1,2,3.5,4\n" * 90 + f",,,\n\n{plain}\n-1,x,1E3,1700000000000\n5,6",
+        f'\N{BYTE ORDER MARK}{other}\r\n4,"a, ""userId""","3.5",2,1\r\n',
+        f"\n{plain}\n",
+        "",
+        "userId,movieId,Rating,timestamp\n1,2,3.5,4\n",
+        f"1,2,3.5,4\n{plain}\n",
+    ]
+    configure({"spark.sql.files.maxPartitionBytes": "300", "spark.sql.files.openCostInBytes": "0"})
+    folder, target = (tmp_path_factory.mktemp(name) for name in ("ratings", "target"))
+    of_plain = [(1, 2, 3.5, 4)] * 90
+    of_plain += [(None,) * 4, (-1, None, 1000.0, 1_700_000_000_000), (5, 6, None, None)]
+    assert_rows(
+        read_ratings(spark, write_files(folder, texts), str(target)),
+        [*((plain.split(","), *row) for row in of_plain), (other.split(","), 1, 2, 3.5, 4)],
+    )
+    reasons = ["empty file", "header lacks rating", "header names neither userId nor movieId"]
+    rejected = spark.read.parquet(f"{target}/rejected_rating_files")
+    assert_rows(rejected.drop("file_path"), enumerate(reasons, 3))
+    damaged = spark.read.parquet(f"{target}/damaged_rating_lines")
+    assert_rows(damaged.drop("file_path"), [("-1,x,1E3,1700000000000",), ("5,6",)])
+
+
 def test_a_table_is_read_as_its_declared_columns_and_types(spark, tmp_path):
     stored = {
         "raw_line": ["a"],

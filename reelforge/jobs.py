@@ -11,6 +11,7 @@ from reelforge.plans.loading.deliveries import (
     read_wiki_files,
 )
 from reelforge.plans.loading.export import export_enriched_ratings
+from reelforge.plans.loading.ledger import audit_delivery_files
 from reelforge.plans.loading.warehouse import (
     load_film_warehouse,
     load_ratings_table,
@@ -33,6 +34,7 @@ from reelforge.plans.movies.audits import (
     source_conflict_report,
     suspect_matches,
 )
+from reelforge.plans.movies.figures import film_figure_correlations
 from reelforge.plans.movies.finances import genre_year_finances
 from reelforge.plans.movies.identity import film_identity_clusters, match_unlinked_pages
 from reelforge.plans.movies.merging import build_movies, movies_with_ratings
@@ -75,6 +77,7 @@ from reelforge.plans.people.careers import (
 from reelforge.plans.people.costars import costar_distance, costar_rank
 from reelforge.plans.people.names import resolve_person_names
 from reelforge.plans.ratings.audiences import films_liked_together, similar_films
+from reelforge.plans.ratings.cohorts import rater_cohort_retention
 from reelforge.plans.ratings.estimates import (
     approx_distinct_raters,
     approx_most_rated_films,
@@ -114,6 +117,7 @@ JOBS = {
         read_wiki_files,
         read_metadata_files,
         read_rating_lines,
+        audit_delivery_files,
         export_enriched_ratings,
         load_film_warehouse,
         trial_load_first_ratings,
@@ -132,6 +136,7 @@ JOBS = {
         orphan_ratings,
         load_row_funnel,
         genre_year_finances,
+        film_figure_correlations,
         match_unlinked_pages,
         film_identity_clusters,
         build_movies,
@@ -181,6 +186,7 @@ JOBS = {
         user_rating_profiles,
         monthly_rating_trend,
         rating_spikes,
+        rater_cohort_retention,
         upsert_metadata,
         metadata_history,
         refresh_movies,

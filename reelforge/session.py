@@ -62,6 +62,15 @@ def estimated_bytes(df: DataFrame) -> int:
     return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
+def is_one_scan(df: DataFrame) -> bool:
+    """Whether a table comes from a single scan of files, so that `estimated_bytes` is near right.
+
+    For a join Spark multiplies the sizes of its sides, and rows from Python it takes for endless.
+    """
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return leaves.size() == 1 and len(df._jdf.inputFiles()) > 0
+
+
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether a table's size is within `spark.sql.autoBroadcastJoinThreshold`.
 

@@ -23,7 +23,8 @@ def pytest_addoption(parser):
 def spark(tmp_path_factory):
     home = tmp_path_factory.mktemp("spark")
     session = build_session(
-        "local[*]",
+        # Each task has two attempts, so that tests can make the first one fail.
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(home / "checkpoints"),

@@ -56,3 +56,15 @@ def test_the_quality_report_scans_the_ratings_once(plan):
 def test_folded_titles_come_from_the_stored_table_not_from_the_scrape_again(plan):
     folded = plan("fold_alt_titles")
     assert "wiki_records" not in folded and "EqualTo(has_titles,true)" in folded
+
+
+def test_current_ratings_take_one_scan_and_one_shuffle_of_reduced_rows(plan):
+    current = plan("current_ratings")
+    assert len(re.findall("Location: .*film_ratings", current)) == shuffles(current) == 1
+    assert "partial_max" in current
+
+
+def test_cohorts_read_two_columns_once_and_count_before_they_shuffle(plan):
+    cohorts = plan("rater_cohort_retention")
+    assert re.findall("ReadSchema: (.*)", cohorts) == ["struct<user_id:bigint,rated_epoch:bigint>"]
+    assert cohorts.index("partial_count") < cohorts.index("hashpartitioning")

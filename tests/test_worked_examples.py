@@ -142,3 +142,32 @@ def test_a_trial_load_stores_the_columns_with_only_one_value(spark, run, tmp_pat
     )
     constant = {name for (name,) in spark.read.parquet(f"{tmp_path}/constant_columns").collect()}
     assert {"video", "budget", "tagline"} <= constant and not {"title", "overview"} & constant
+
+
+def test_a_cohort_is_the_month_of_the_earliest_rating_however_late_it_arrives(run):
+    february, next_january = 31 * DAY, 365 * DAY
+    times = [(1, next_january), (1, next_january), (1, february - 1), (2, 1), (3, february)]
+    times += [(3, 0), (None, 5), (4, None), (4, 10**12)]
+    assert_rows(
+        run("rater_cohort_retention", ratings=[(user, None, None, time) for user, time in times]),
+        [
+            (date(1970, 1, 1), 0, 2, 2, 2, 1.0),
+            (date(1970, 1, 1), 12, 2, 1, 2, 0.5),
+            (date(1970, 2, 1), 0, 1, 1, 1, 1.0),
+        ],
+    )
+
+
+def test_figures_are_correlated_over_the_films_that_have_both(run):
+    money = [("1", "10"), ("2", "30"), ("3", "20"), ("4", "900"), ("0", "25")]
+    records = [
+        metadata_cells(number, budget=budget, revenue=revenue)
+        for number, (budget, revenue) in enumerate(money)
+    ]
+    pairs = run(
+        "film_figure_correlations",
+        wiki_records=page_rows(*map(film_page, range(len(money)))),
+        film_metadata=metadata_rows(*records, records[0]),
+    ).collect()
+    assert len(pairs) == 28
+    assert [pair for pair in pairs if pair[2:] != (0, None)] == [("budget", "revenue", 4, 0.8)]

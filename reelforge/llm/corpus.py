@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from reelforge.functions.columns import quoted
 from reelforge.operators.ordering import first_rows
+from reelforge.session import estimated_bytes, is_one_scan
 from reelforge.sources.tables import SourceTable, spread_for_parsing
 
 DOCUMENTS = SourceTable(
@@ -45,6 +46,13 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return spread_for_parsing(one_row_per_id(texts), "doc_id")
 
 
+def corpus_bytes(docs: DataFrame) -> int:
+    """About how large the documents are: by their files if those tell, or else by reading them."""
+    if is_one_scan(docs):
+        return estimated_bytes(docs)
+    return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+
+
 def in_fold(fold: int) -> Column:
     """Whether a document belongs to one of five folds, by the CRC-32 of its id as text."""
     return F.crc32(F.col("doc_id").cast("string")) % FOLDS == fold

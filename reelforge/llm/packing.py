@@ -17,8 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from reelforge.llm import arrays, tasks, tokens, words
-from reelforge.llm.corpus import texts_of
-from reelforge.session import estimated_bytes
+from reelforge.llm.corpus import corpus_bytes, texts_of
 
 # Words are hashed to terms of this many bits, which bounds the broadcast statistics to 16 MB.
 # The other bits of a 32-bit posting hold the term's count, far beyond where BM25 saturates.
@@ -85,7 +84,7 @@ class CorpusStatistics:
 def corpus_statistics(texts: DataFrame) -> CorpusStatistics:
     """Count over all texts. Each task fills tables of fixed size, which are summed by slice."""
     schema = "slice int, counts binary"
-    n_slices = min(tasks.parts_for(estimated_bytes(texts), _INPUT_BYTES_PER_SLICE), _MAX_SLICES)
+    n_slices = min(tasks.parts_for(corpus_bytes(texts), _INPUT_BYTES_PER_SLICE), _MAX_SLICES)
     count = partial(_count_partition, n_slices=n_slices)
     partial_counts = tasks.map_partitions(texts.select("text"), count, schema)
     by_slice = partial_counts.repartitionById(n_slices, "slice")

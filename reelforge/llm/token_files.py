@@ -26,8 +26,7 @@ from pyspark.sql import functions as F
 
 from reelforge.errors import TargetError
 from reelforge.llm import arrays, tasks, tokens
-from reelforge.llm.corpus import texts_of
-from reelforge.session import estimated_bytes
+from reelforge.llm.corpus import corpus_bytes, texts_of
 from reelforge.sinks import filesystem
 
 # Bounds the manifest, which is summed in one task and broadcast. Beyond it, shards grow.
@@ -55,7 +54,7 @@ def write_token_files(
     if is_used or not filesystem.make_folder(spark, f"{folder}/shards"):
         raise TargetError(f"{folder} must be a new or empty folder")
     texts = texts_of(docs)
-    shards = tasks.parts_for(estimated_bytes(docs), shard_bytes)
+    shards = tasks.parts_for(corpus_bytes(docs), shard_bytes)
     shards = min(max(shards, spark.sparkContext.defaultParallelism), MAX_SHARDS)
     write = partial(
         _write_shard,

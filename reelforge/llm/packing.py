@@ -30,6 +30,8 @@ _MAX_SLICES = 4_096
 
 # The usual BM25 constants: saturation of term counts, and weight of a document's length.
 K1, B = 1.2, 0.75
+# A list that holds one in this many documents of a shard is kept as a weight for each of them.
+_DENSE_FROM = 16
 
 
 def pack_by_retrieval(
@@ -38,7 +40,6 @@ def pack_by_retrieval(
     *,
     end_id: int,
     window: int = 2048,
-    query_terms: int = 32,
     shard_bytes: int = 2**23,
 ) -> DataFrame:
     """Cut all documents' ids into pieces, and place those in sequences of `window` ids.
@@ -46,7 +47,7 @@ def pack_by_retrieval(
     Returns one row per piece: `doc_id`, `start` in the document, `length`, `ids` (little-endian
     32-bit numbers), `doc_tokens`, `sequence_id` and `offset` in the sequence. Only the last
     sequence of a shard, which holds about `shard_bytes` of text, can be short. Sequence ids are
-    unique but not consecutive. A seed's query is its `query_terms` weightiest shared terms.
+    unique but not consecutive. A seed's query is all of its distinct terms.
 
     Each document ends in `end_id`, so a null or empty text is that one id. Ties, and seeds without
     a neighbour, take the smallest unused `doc_id`. Rows without a `doc_id` are left out, a repeated
@@ -66,7 +67,7 @@ def pack_by_retrieval(
     return tasks.map_shards(
         tasks.map_batches(texts, prepare, schema),
         tasks.parts_for(statistics.bytes_before[-1], shard_bytes),
-        partial(_pack_shard, statistics=shared, window=window, query_terms=query_terms),
+        partial(_pack_shard, statistics=shared, window=window),
         "doc_id long, start long, length long, ids binary, doc_tokens long, "
         "sequence_id long, offset long",
     )
@@ -98,7 +99,11 @@ def corpus_statistics(texts: DataFrame) -> CorpusStatistics:
 
 
 class Bm25Index:
-    """An inverted index of one shard's documents, given as the terms and counts of each."""
+    """An inverted index of one shard's documents, given as the terms and counts of each.
+
+    The lists of common terms are dense rows, which add up many times faster than postings. They
+    have at most `_DENSE_FROM` cells per posting.
+    """
 
     def __init__(
         self,
@@ -114,23 +119,29 @@ class Bm25Index:
         saturated = counts * (K1 + 1) / (counts + damping.astype(np.float32)[documents])
         self._terms, weights = terms, statistics.idf[terms] * saturated
 
-        by_term = np.sort((terms.astype(np.int64) << 32) | np.arange(len(terms))) & (2**32 - 1)
-        self._documents, self._weights = documents[by_term], weights[by_term]
         self._list_sizes = np.bincount(terms, minlength=len(statistics.idf)).astype(np.int32)
+        common = np.flatnonzero(self._list_sizes > self._size // _DENSE_FROM)
+        row_of_term = np.full(len(statistics.idf), -1, np.int32)
+        row_of_term[common], self._list_sizes[common] = np.arange(len(common)), 0
+        self._rows = row_of_term[terms]
+        dense, sparse = np.flatnonzero(self._rows >= 0), np.flatnonzero(self._rows < 0)
+        self._dense = np.zeros((len(common), self._size), np.float32)
+        self._dense[self._rows[dense], documents[dense]] = weights[dense]
+
+        by_term = np.sort((terms[sparse].astype(np.int64) << 32) | sparse) & (2**32 - 1)
+        self._documents, self._weights = documents[by_term], weights[by_term]
         self._list_starts = arrays.offsets_of(self._list_sizes)
-        self._query_weights = np.where(self._list_sizes[terms] > 1, weights, 0)
 
-    def scores(self, seed: int, query_terms: int) -> np.ndarray:
-        """Every document's BM25 score for the weightiest terms that `seed` shares with any."""
+    def scores(self, seed: int) -> np.ndarray:
+        """Every document's BM25 score for all the terms of `seed`."""
         own = slice(self._offsets[seed], self._offsets[seed + 1])
-        query = self._terms[own]
-        if len(query) > query_terms:
-            query = query[np.argpartition(-self._query_weights[own], query_terms)[:query_terms]]
-        postings = arrays.ranges(self._list_starts[query], self._list_sizes[query])
-        return np.bincount(self._documents[postings], self._weights[postings], self._size)
+        query, rows = self._terms[own], self._rows[own]
+        postings = arrays.ranges(self._list_starts.take(query), self._list_sizes.take(query))
+        rare = np.bincount(self._documents.take(postings), self._weights.take(postings), self._size)
+        return rare + self._dense.take(rows[rows >= 0], axis=0).sum(axis=0)
 
 
-def fill_order(index: Bm25Index, lengths: list[int], window: int, query_terms: int) -> list[int]:
+def fill_order(index: Bm25Index, lengths: list[int], window: int) -> list[int]:
     """The order in which documents of these lengths are laid into consecutive windows."""
     order, filled, used = [], 0, np.zeros(len(lengths))
     ranking = used.copy()
@@ -141,7 +152,7 @@ def fill_order(index: Bm25Index, lengths: list[int], window: int, query_terms: i
         opens_window = filled == 0 or filled + lengths[document] > window
         filled = (filled + lengths[document]) % window
         if opens_window:
-            ranking = index.scores(document, query_terms) + used
+            ranking = index.scores(document) + used
     return order
 
 
@@ -209,13 +220,11 @@ def _encode_and_route(
     return shards, batch["doc_id"], np.diff(id_offsets), *cells
 
 
-def _pack_shard(
-    shard: pa.RecordBatch, statistics: Broadcast, window: int, query_terms: int
-) -> tasks.Columns:
+def _pack_shard(shard: pa.RecordBatch, statistics: Broadcast, window: int) -> tasks.Columns:
     by_id = pc.sort_indices(shard["doc_id"])
     postings, offsets = arrays.unpack(shard["postings"].take(by_id), np.uint32)
     index = Bm25Index(postings >> _COUNT_BITS, postings & _MAX_COUNT, offsets, statistics.value)
-    order = fill_order(index, shard["doc_tokens"].take(by_id).to_pylist(), window, query_terms)
+    order = fill_order(index, shard["doc_tokens"].take(by_id).to_pylist(), window)
     laid = shard.drop_columns("postings").take(by_id.take(order))
 
     doc_tokens = laid["doc_tokens"].to_numpy()

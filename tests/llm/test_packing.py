@@ -74,21 +74,26 @@ def test_copies_of_one_text_are_spread_over_shards(spark):
     assert len(sizes) == 10 and max(sizes.values()) < 300
 
 
-def test_scores_equal_the_bm25_formula(spark):
-    rng, words = random.Random(1), vocabulary(60)
-    texts = [prose(rng, rng.randint(0, 40), words) for _ in range(30)]
+@pytest.mark.parametrize(("common_words", "rare_words"), [(40, 0), (150, 6), (0, 6)])
+def test_scores_equal_the_bm25_formula_over_all_terms(spark, common_words, rare_words):
+    rng, words = random.Random(1), vocabulary(160)
+    texts = [
+        f"{prose(rng, rng.randint(0, common_words), words[:60])} "
+        f"{prose(rng, rng.randint(0, rare_words), words[60:])}"
+        for _ in range(64)
+    ]
     statistics = corpus_statistics(documents(spark, list(enumerate(texts))))
     index = Bm25Index(*term_counts(pa.array(texts)), statistics)
 
     bags = [Counter(text.split()) for text in texts]
     mean_length = sum(bag.total() for bag in bags) / len(bags)
+    holders = Counter(word for bag in bags for word in bag)
 
     def weight(word, bag):
-        holders = sum(word in other for other in bags)
-        idf = math.log(1 + (len(bags) - holders + 0.5) / (holders + 0.5))
+        idf = math.log(1 + (len(bags) - holders[word] + 0.5) / (holders[word] + 0.5))
         damping = K1 * (1 - B + B * bag.total() / mean_length)
         return idf * bag[word] * (K1 + 1) / (bag[word] + damping)
 
     for seed, query in enumerate(bags):
         expected = [sum(weight(word, bag) for word in query) for bag in bags]
-        assert index.scores(seed, query_terms=100) == pytest.approx(expected, rel=1e-5)
+        assert index.scores(seed) == pytest.approx(expected, rel=1e-5)

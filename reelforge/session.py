@@ -57,6 +57,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def split_bytes(spark: SparkSession) -> int:
+    """The most that one task reads of a file: `spark.sql.files.maxPartitionBytes`."""
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
 def estimated_bytes(df: DataFrame) -> int:
     """Spark's own estimate of a table's size, from the sizes of its files. Reads no data."""
     return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

@@ -9,6 +9,7 @@ from reelforge.functions.columns import with_costly_column
 from reelforge.functions.json_values import allow_repeated_keys, parse_object_array
 from reelforge.operators.records import parse_records
 from reelforge.sources import text_files
+from reelforge.sources.file_order import join_lines, sum_earlier
 from reelforge.sources.tables import WIKI_FILES, WIKI_RECORDS, spread_for_parsing
 
 _NO_ARRAY = "not a JSON array"
@@ -43,8 +44,8 @@ def read_page_folder(spark: SparkSession, path: str) -> text_files.ScreenedFiles
     Files are cut at every closing brace and put together again at those inside an object. That
     gives each object with the bracket or comma before it, and last the end of the array.
     """
-    pieces = text_files.by_file(text_files.read_lines(spark, path, separator="}"))
-    parts = text_files.join_lines(_with_object_starts(pieces), "}")
+    pieces, listing = text_files.read_by_file(spark, path, separator="}")
+    parts = join_lines(_with_object_starts(pieces), "}")
     text, is_first, is_last = F.col("text"), F.col("place") == 0, F.col("is_last")
     blank = r"[ \t\r\n]*+"
     opening = F.regexp_extract(text, rf"\A{blank}[\[,]?", 0)
@@ -52,7 +53,8 @@ def read_page_folder(spark: SparkSession, path: str) -> text_files.ScreenedFiles
     parts = parts.withColumn("page_json", F.when(~is_last, F.concat(body, F.lit("}"))))
 
     # A brace at the very end or a byte-order mark is in no piece; the file's size gives it away.
-    read_bytes = F.sum(F.octet_length(text) + 1).over(text_files.earlier_in_file(through=0)) - 1
+    parts = sum_earlier(parts, "bytes_before", F.octet_length(text) + 1)
+    read_bytes = F.col("bytes_before") + F.octet_length(text)
     mark = len(codecs.BOM_UTF8)
     has_more = (F.col("file_size") - read_bytes).isin(1, mark, mark + 1)
     closes = body.rlike(rf"\A{blank}\]{blank}\z") & (is_first | ~opening.rlike(r"\S"))
@@ -64,22 +66,22 @@ def read_page_folder(spark: SparkSession, path: str) -> text_files.ScreenedFiles
     )
     parsed = parse_records(parts, "page_json")
     judged = parsed.select("file_path", "place", "record", rejection.alias("rejection"))
-    sound, rejected = text_files.screen_files(judged, path)
+    sound, rejected = text_files.screen_files(judged, listing)
     objects = sound.where(F.col("record").isNotNull()).withColumnRenamed("place", "position")
     return text_files.ScreenedFiles(spread_for_parsing(objects, "file_no", "position"), rejected)
 
 
 def _with_object_starts(pieces: DataFrame) -> DataFrame:
     """Add whether each piece `opens` a part: whether all objects before it are closed."""
-    earlier = text_files.earlier_in_file()
     marks = F.regexp_replace("raw_line", r'(?s)\\.?|[^"{\\]++', "")
     quotes = F.length(F.replace("marks", F.lit("{")))
     pieces = pieces.withColumn("marks", marks).withColumn("quotes", quotes)
-    pieces = pieces.withColumn("in_string", F.zeroifnull(F.sum("quotes").over(earlier)) % 2)
+    pieces = sum_earlier(pieces, "quotes_before", F.col("quotes"))
+    pieces = pieces.withColumn("in_string", F.col("quotes_before") % 2)
     from_outside = F.concat(F.repeat(F.lit('"'), F.col("in_string").cast("int")), "marks")
     opened = F.length(F.regexp_replace(from_outside, r'"\{*+"?', ""))
     closed = 1 - (F.col("in_string") + F.col("quotes")) % 2
-    return pieces.withColumn("opens", F.zeroifnull(F.sum(opened - closed).over(earlier)) <= 0)
+    return sum_earlier(pieces, "depth", opened - closed).withColumn("opens", F.col("depth") <= 0)
 
 
 def read_page_lines(spark: SparkSession, path: str) -> DataFrame:

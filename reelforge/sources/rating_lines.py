@@ -105,7 +105,7 @@ def read_rating_folder(spark: SparkSession, path: str) -> text_files.ScreenedFil
         F.transform(names, lambda name: F.array_position(header, name).cast("int")).alias("places"),
         rejection.alias("rejection"),
     )
-    headers, rejected = text_files.screen_files(judged, path)
+    headers, rejected = text_files.screen_files(judged, text_files.list_files(lines))
 
     records = join_spread(lines, headers, ["file_path"], spread_by=["ord"])
     records = records.where(F.col("raw_line") != F.col("header_line"))

@@ -3,14 +3,17 @@
 import csv
 import json
 import random
+from collections import Counter
 from datetime import UTC, datetime
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from reelforge.operators.ordering import first_rows, with_position
 from reelforge.plans.loading.deliveries import read_ratings
+from reelforge.sources.file_order import sum_earlier
 from reelforge.sources.metadata_files import (
     MISSING_WORDS,
     metadata_rows,
@@ -19,7 +22,13 @@ from reelforge.sources.metadata_files import (
 )
 from reelforge.sources.page_files import parse_page_files, read_page_folder
 from reelforge.sources.tables import METADATA_COLUMNS, RATING_LINES
-from reelforge.sources.text_files import read_lines, rejected_files
+from reelforge.sources.text_files import (
+    digest_files,
+    read_by_file,
+    read_lines,
+    rejected_files,
+    screen_files,
+)
 from tests.support import assert_rows, csv_text, frame, metadata_cells
 
 
@@ -72,11 +81,17 @@ def write_files(folder, texts):
     return str(folder)
 
 
-def test_csv_files_read_in_splits_equal_those_read_whole(spark, configure, tmp_path):
+@pytest.fixture(params=[("maxPartitionBytes", "300"), ("minPartitionNum", "24")], ids=str)
+def in_splits(configure, request):
+    """Files are read in splits: as too large for one task, and merely to keep all cores busy."""
+    name, value = request.param
+    configure({f"spark.sql.files.{name}": value, "spark.sql.files.openCostInBytes": "0"})
+
+
+def test_csv_files_read_in_splits_equal_those_read_whole(spark, in_splits, tmp_path):
     rng, pieces = random.Random(0), ['"', '""', ',"', '",', ",", "\n", "\r\n", "\r", "a", "é"]
     texts = [csv_text([]) + "".join(rng.choices(pieces, k=25 * size)) + "\n" for size in range(24)]
     texts += ["", "\n\n", "\n" + csv_text([metadata_cells(1)]).rstrip(), "id,title\n1,a\n"]
-    configure({"spark.sql.files.maxPartitionBytes": "300", "spark.sql.files.openCostInBytes": "0"})
     rows, rejected = read_metadata_folder(spark, write_files(tmp_path, texts))
     whole = parse_metadata_files(files(spark, texts))
     assert_rows(rows.drop("file_path"), metadata_rows(whole).collect())
@@ -84,7 +99,7 @@ def test_csv_files_read_in_splits_equal_those_read_whole(spark, configure, tmp_p
     assert 3 < rejected.count() < 25
 
 
-def test_json_arrays_are_read_object_by_object_in_any_layout(spark, configure, tmp_path):
+def test_json_arrays_are_read_object_by_object_in_any_layout(spark, in_splits, tmp_path):
     rng = random.Random(0)
 
     def value(depth):
@@ -97,7 +112,6 @@ def test_json_arrays_are_read_object_by_object_in_any_layout(spark, configure, t
     texts = [json.dumps(pages, indent=number % 2 or None) for number, pages in enumerate(arrays)]
     texts += ["", " \n", "{}", "[{}", "[{}]}", "[{}}]", "[{},]", "[,{}]", "[{} {}]", "[{}][{}]"]
     texts += ["[{}, 1]", "[{},[{}]]", '[{"a": "}]', "[{}] x", "[1]", '[{"a": 1,}]', "[{}[]"]
-    configure({"spark.sql.files.maxPartitionBytes": "300", "spark.sql.files.openCostInBytes": "0"})
     pages, rejected = read_page_folder(spark, write_files(tmp_path, texts))
     found = sorted(pages.selectExpr("file_no", "position", "to_json(record)").collect())
     assert [(number, position, json.loads(page)) for number, position, page in found] == [
@@ -108,6 +122,27 @@ def test_json_arrays_are_read_object_by_object_in_any_layout(spark, configure, t
     assert_rows(rejected.drop("file_path"), whole)
 
 
+def test_no_task_numbers_all_lines_of_a_large_file(spark, configure, tmp_path):
+    folder = write_files(tmp_path, ["\n".join(map(str, range(2_000)))])
+    whole = digest_files(spark, folder).collect()
+    configure({"spark.sql.files.maxPartitionBytes": "500", "spark.sql.adaptive.enabled": "false"})
+    numbered = sum_earlier(read_by_file(spark, folder).lines, "number", F.lit(1))
+    rows = numbered.select("number", "raw_line", F.spark_partition_id().alias("task")).collect()
+    assert sorted(row[:2] for row in rows) == [(number, str(number)) for number in range(2_000)]
+    assert max(Counter(row.task for row in rows).values()) < 1_500
+    assert digest_files(spark, folder).collect() == whole
+
+
+def test_a_file_that_arrives_during_a_read_is_not_taken_for_empty(spark, tmp_path):
+    (tmp_path / "early.txt").write_text("a")
+    lines, listing = read_by_file(spark, str(tmp_path))
+    (tmp_path / "late.txt").write_text("b")
+    judged = lines.withColumn("rejection", F.lit(None).cast("string"))
+    records, rejected = screen_files(judged, listing)
+    assert_rows(records.select("raw_line"), [("a",)])
+    assert rejected.isEmpty()
+
+
 def test_rating_files_are_read_in_splits_by_their_own_headers(spark, configure, tmp_path_factory):
     plain = "userId,movieId,rating,timestamp"
     other = "timestamp,note,rating,movieId,userId"

@@ -24,7 +24,11 @@ _MAX_FILTER_BITS = 22
 # The places in a window's hash of the six-bit numbers that choose its bits within a cell.
 _BIT_FIELDS = (24, 30, 36)
 
-_WINDOWS = "id long, reading int, tokens int, position int, template long, slots array<long>"
+# `tokens` and `n_plain` count over the whole text; `plain` places the window's plain words in it.
+_WINDOWS = (
+    "id long, reading int, tokens int, n_plain int, position int, template long, "
+    "slots array<long>, plain array<int>"
+)
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, **rules: float) -> DataFrame:
@@ -54,10 +58,14 @@ def find_leaks(
 ) -> DataFrame:
     """One row per `doc_id` and `item_id` of `benchmark` (item_id, text) that the document holds.
 
-    A window has `window` tokens, at most half of them slots. A null item, or one shorter than that,
-    cannot be told from chance and is never found. A document holds an item if consistent
-    occurrences cover `min_tokens` of its tokens, or all. `overlap` is the share covered, and
-    `reparameterised` tells whether any slot is filled differently.
+    A window has `window` tokens. A null item, or one shorter than that, cannot be told from chance
+    and is never found. A document holds an item if consistent occurrences cover `min_tokens` of its
+    tokens, or all. `overlap` is the share covered, and `reparameterised` tells whether any slot is
+    filled differently.
+
+    An occurrence may have any number of slots. As unrelated lists of figures have the same slots,
+    it also needs half a window of plain words, however far apart, or all that the item has. An item
+    without a plain word is found only with its own values.
     """
     cut = partial(_windows, window=window)
     items = texts_of(benchmark.select(F.col("item_id").alias("doc_id"), "text"))
@@ -65,20 +73,17 @@ def find_leaks(
     likely = partial(cut, bloom=docs.sparkSession.sparkContext.broadcast(_bloom_filter(wanted)))
     offered = tasks.store(tasks.map_partitions(texts_of(docs), likely, _WINDOWS), "likely-windows")
 
-    matches = join_spread(
-        offered.selectExpr("id AS doc_id", "position AS at", "template", "slots AS filled"),
-        wanted.withColumnRenamed("id", "item_id"),
-        ["template"],
-        spread_by=["doc_id"],
-    )
     pair = ["doc_id", "item_id", "reading", "tokens"]
-    occurrences = matches.groupBy(*pair, F.col("at") - F.col("position")).agg(
+    matches = _matches(offered, wanted)
+    occurrences = matches.groupBy(*pair, "n_plain", "shift").agg(
+        F.size(_united(F.col("plain"))).alias("plain"),
         _united(F.sequence("position", F.col("position") + (window - 1))).alias("covered"),
         _united(F.arrays_zip("slots", "filled")).alias("bindings"),
     )
     changed = F.exists("bindings", lambda binding: binding["slots"] != binding["filled"])
+    worded = (2 * F.col("plain") >= window) | (F.col("plain") == F.col("n_plain"))
     readings = (
-        occurrences.where(_consistency(F.col("bindings")) >= min_consistency)
+        occurrences.where(worded & (_consistency(F.col("bindings")) >= min_consistency))
         .groupBy(*pair)
         .agg(F.size(_united(F.col("covered"))).alias("covered"), F.bool_and(~changed).alias("same"))
         .where(F.col("covered") >= F.least("tokens", F.lit(min_tokens)))
@@ -89,6 +94,27 @@ def find_leaks(
     )
 
 
+def _matches(offered: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Equal windows of a document and an item, with the `shift` between their positions.
+
+    Windows of slots alone would pair all tables of figures with each other, row by row. So they are
+    compared only at the shifts where a window with a plain word matches.
+    """
+    offered = offered.selectExpr(
+        "id AS doc_id", "position AS at", "template", "slots AS filled", "plain"
+    )
+    wanted, worded = wanted.withColumnRenamed("id", "item_id"), F.size("plain") > 0
+    phrases, figures = (offered.where(kind).drop("plain") for kind in (worded, ~worded))
+    seeds = join_spread(phrases, wanted.where(worded), ["template"], spread_by=["doc_id"])
+    seeds = seeds.withColumn("shift", F.col("at") - F.col("position"))
+
+    shifts = seeds.select("doc_id", "item_id", "reading", "shift").distinct()
+    expected = join_spread(
+        shifts, wanted.where(~worded), ["item_id", "reading"], spread_by=["doc_id"]
+    ).withColumn("at", F.col("position") + F.col("shift"))
+    return seeds.unionByName(expected.join(figures, ["doc_id", "at", "template"]))
+
+
 def _united(lists: Column) -> Column:
     """The distinct elements of a group's lists. Here an item's length bounds them."""
     return F.array_distinct(F.flatten(F.collect_set(lists)))
@@ -129,15 +155,20 @@ def _windows(
             starts = np.arange(len(hashes)) if bloom is None else _passing(bloom.value, hashes)
             offsets = templates.offsets
             text = np.searchsorted(offsets, starts, side="right") - 1
-            values = templates.values.take(starts[:, None] + np.arange(window), mode="clip")
+            inside = starts + window <= offsets[text + 1]
+            starts, text = starts[inside], text[inside]
+            places = starts[:, None] + np.arange(window)
+            values = templates.values[places].view(np.int64)
             slots = np.count_nonzero(values, axis=1)
-            usable = (starts + window <= offsets[text + 1]) & (2 * slots <= window)
-            starts, text, values = starts[usable], text[usable], values[usable].view(np.int64)
+            plain = (places - offsets[text, None])[values == 0]
+            slots_before = np.searchsorted(np.flatnonzero(templates.values != 0), offsets)
             yield (
                 batch["doc_id"].take(text),
                 np.full(len(text), reading),
                 np.diff(offsets)[text],
+                np.diff(offsets - slots_before)[text],
                 starts - offsets[text],
                 hashes[starts].view(np.int64),
-                arrays.pack_lists(values[values != 0], arrays.offsets_of(slots[usable])),
+                arrays.pack_lists(values[values != 0], arrays.offsets_of(slots)),
+                arrays.pack_lists(plain, arrays.offsets_of(window - slots)),
             )

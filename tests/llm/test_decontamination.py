@@ -50,6 +50,31 @@ def test_only_copies_and_consistent_reparameterisations_leak(spark, benchmark, a
     }
 
 
+def test_questions_dense_in_slots_are_found_with_other_values(spark, as_if_large):
+    race = "{} ran {} {} in {} {} and {} ran {} {} in {} {}. Who was faster?"
+    ours = "Tom 5 km, Ann 3 km, Bob 4 km, Joe 9 km, Kim 7 km"
+    theirs = "Sam 8 miles, Eve 6 miles, Max 2 miles, Ida 1 miles, Lee 10 miles"
+    relay = "{} ran {} km, {} swam {} km, {} rode {} km, {} rowed {} km"
+    items = [
+        race.format("Tom", 5, "km", 20, "minutes", "Ann", 3, "km", 15, "minutes"),
+        f"{ours}. Who won?",
+        f"the judges wrote down these distances: {ours}",
+        relay.format("Tom", 1, "Ann", 2, "Bob", 3, "Joe", 4) + " so who went farthest",
+    ]
+    texts = [
+        race.format("Sam", 8, "miles", 50, "seconds", "Eve", 6, "miles", 40, "seconds"),
+        f"{theirs}. Who won?",
+        f"the judges wrote down these distances: {theirs}",
+        relay.format("Sam", 5, "Eve", 6, "Max", 7, "Ida", 8),
+        race.format("Sam", 8, "miles", 8, "seconds", "Sam", 8, "yards", 8, "hours"),
+        f"an unrelated list has {theirs}. Who cares?",
+    ]
+    benchmark = frame(spark, list(enumerate(items)), "item_id long, text string")
+    leaks = find_leaks(documents(spark, list(enumerate(texts))), benchmark)
+    expected = [(0, 0, 1.0, True), (1, 1, 1.0, True), (2, 2, 1.0, True), (3, 3, 0.8, True)]
+    assert sorted(leaks.collect()) == expected
+
+
 def test_planted_passages_are_found_from_13_words_on(spark):
     rng, words = random.Random(0), vocabulary(2_000)
     items = [(item_id, prose(rng, 40, words[:1_000])) for item_id in range(20)]

@@ -1,5 +1,8 @@
 """Exact top-k inner products of sparse vectors with a block-max index (Ding and Suel, 2011)."""
 
+from collections.abc import Iterator
+from itertools import pairwise
+
 import numpy as np
 
 from reelforge.llm import arrays
@@ -48,6 +51,14 @@ class BlockMaxIndex:
                 waiting = waiting[bounds[waiting] >= scores[-1]]
         return rows, scores
 
+    def nearest_each(
+        self, terms: np.ndarray, weights: np.ndarray, offsets: np.ndarray, k: int
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """What `nearest` gives for each of many queries."""
+        none = np.empty(0, np.int64), np.empty(0)
+        for start, stop in pairwise(offsets):
+            yield self.nearest(terms[start:stop], weights[start:stop], k) if stop > start else none
+
     def _score_blocks(
         self, blocks: np.ndarray, runs: np.ndarray, factors: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:

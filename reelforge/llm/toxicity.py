@@ -3,6 +3,7 @@
 Nearness is the exact cosine of TF-IDF vectors. Over all words it would measure topic and language,
 in which a few abusive words drown. So the vectors have only the terms, words and their beginnings,
 that go with one label or the other in the examples. Their document frequencies count all documents.
+A text without such a telling term is compared by all terms of the examples instead.
 """
 
 from collections.abc import Iterator
@@ -21,15 +22,18 @@ from reelforge.llm import arrays, tasks, words
 from reelforge.llm.block_max import BlockMaxIndex
 from reelforge.llm.corpus import agreed_labels, draw, texts_of
 from reelforge.llm.logistic import minimise_logistic_loss, sigmoid
+from reelforge.llm.scan_index import ScanIndex
+from reelforge.sources.tables import spread_for_parsing
 
 # A word that is longer also counts as its beginnings of these numbers of bytes.
 STEM_BYTES = (4, 6)
 _TERM_BITS = 50
-_SCREEN_BITS = 22
 _SHINGLE_WORDS = 5
 
 # The weight of a vote for neither label, which outweighs neighbours that are few or far.
 _ABSTENTION = 0.5
+# From this cosine on, two vectors are equal but for rounding.
+_COPY_COSINE = 0.9999
 _EVIDENCE_TYPE = "array<struct<example_id: bigint, label: int, cosine: double>>"
 
 
@@ -45,9 +49,11 @@ def score_toxicity(
     """Per document: `doc_id`, the probability `score` of label 1, and its nearest `evidence`.
 
     `labels` (doc_id, label) marks toxic documents 1 and others 0. At most `max_examples` of each
-    label are drawn as examples. A term counts if its G statistic with the label is `min_evidence`
+    label are drawn as examples. A term tells if its G statistic with the label is `min_evidence`
     or more and it changes the odds by `min_odds_ratio`; 0 and 1 admit all terms. Neighbours vote
-    with their cosine, and votes are calibrated on those of each example without itself.
+    with their cosine, and votes are calibrated on those of each example without itself. A text
+    without a telling term gets its neighbours by all terms, and their votes are calibrated apart.
+    If it copies examples, its score is the mean of that probability and their labels.
 
     Only the text decides a score. A text without neighbours, a null or empty one too, scores what
     such examples do. Null and contradicting labels are ignored; without any label all scores are
@@ -57,19 +63,43 @@ def score_toxicity(
     known = agreed_labels(labels).join(texts.select("doc_id"), "doc_id", "left_semi")
     known = tasks.store(known, "toxicity-labels")
     examples = _draw_examples(texts, known, max_examples)
-    terms = context.broadcast(_telling_terms(examples, min_evidence, min_odds_ratio))
-
-    schema = "doc_id long, terms array<int>, counts array<int>"
-    bags = tasks.map_partitions(texts, partial(_bags, terms=terms), schema)
-    bags = tasks.store(bags, "term-bags")
-    labelled = bags.join(F.broadcast(examples.select("doc_id", "label")), "doc_id").toArrow()
-    voters = Voters.of(labelled, _inverse_frequencies(bags, len(terms.value)), neighbours)
-    calibration = voters.calibration(_label_counts(known))
-    return tasks.map_partitions(
-        bags,
-        partial(_score, voters=context.broadcast(voters), calibration=calibration),
-        f"doc_id long, score double, evidence {_EVIDENCE_TYPE}",
+    vocabulary = context.broadcast(_vocabulary(examples, min_evidence, min_odds_ratio))
+    idf, label_counts = _inverse_frequencies(texts, vocabulary), _label_counts(known)
+
+    telling = _collect_bags(examples, vocabulary, telling_only=True)
+    narrow = context.broadcast(Voters.by_telling_terms(telling, idf, neighbours))
+    wide = context.broadcast(
+        Voters.by_all_terms(_collect_bags(examples, vocabulary), idf, neighbours)
+    )
+    votes = narrow.value.votes(*narrow.value.search(telling, own=True))
+    calibrations = (
+        narrow.value.calibration(votes, telling["label"].to_numpy(), label_counts),
+        wide.value.calibration(*_wide_trials(examples, telling, vocabulary, wide), label_counts),
     )
+    score = partial(_score, vocabulary=vocabulary, voters=(narrow, wide), calibrations=calibrations)
+    return tasks.map_batches(texts, score, f"doc_id long, score double, evidence {_EVIDENCE_TYPE}")
+
+
+@dataclass(frozen=True)
+class Vocabulary:
+    """All `terms` of the examples in ascending order, and whether each is `telling`."""
+
+    terms: np.ndarray
+    telling: np.ndarray
+
+    def bags(self, batch: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:
+        """The texts' `terms`, by number, with their `counts`: the telling ones, and all."""
+        found, counts, offsets = words.count_terms(*_term_hashes(batch["text"]), _TERM_BITS)
+        coded = pa.array(found).dictionary_encode()
+        numbers = arrays.find_sorted(self.terms, coded.dictionary.to_numpy())[coded.indices]
+
+        def bags_of(kept: np.ndarray) -> pa.RecordBatch:
+            bounds = np.searchsorted(kept, offsets)
+            lists = (arrays.pack_lists(values[kept], bounds) for values in (numbers, counts))
+            return pa.record_batch([batch["doc_id"], *lists], names=["doc_id", "terms", "counts"])
+
+        known = np.flatnonzero(numbers >= 0)
+        return bags_of(known[self.telling[numbers[known]]]), bags_of(known)
 
 
 @dataclass(frozen=True)
@@ -78,13 +108,12 @@ class Voters:
 
     ids: np.ndarray
     labels: np.ndarray
-    vectors: tuple[np.ndarray, np.ndarray, np.ndarray]
-    index: BlockMaxIndex
+    index: BlockMaxIndex | ScanIndex
     idf: np.ndarray
     neighbours: int
 
     @classmethod
-    def of(cls, examples: pa.Table, idf: np.ndarray, neighbours: int) -> "Voters":
+    def by_telling_terms(cls, examples: pa.Table, idf: np.ndarray, neighbours: int) -> "Voters":
         """Index examples by their heaviest term, then by id, which keeps block bounds tight."""
         terms, weights, offsets = unit_vectors(examples, idf)
         heaviest = [
@@ -93,23 +122,30 @@ class Voters:
         ]
         examples = examples.take(np.lexsort((examples["doc_id"].to_numpy(), heaviest)))
         ids, labels = examples["doc_id"].to_numpy(), examples["label"].to_numpy()
-        vectors = unit_vectors(examples, idf)
-        return cls(ids, labels, vectors, BlockMaxIndex(*vectors), idf, neighbours)
+        return cls(ids, labels, BlockMaxIndex(*unit_vectors(examples, idf)), idf, neighbours)
+
+    @classmethod
+    def by_all_terms(cls, examples: pa.Table, idf: np.ndarray, neighbours: int) -> "Voters":
+        """Index examples in their order. Block bounds over all terms would exclude few blocks."""
+        parts, holders = examples.to_batches(1_000), np.zeros(len(idf), np.int64)
+        for part in parts:
+            np.add.at(holders, part["terms"].flatten().to_numpy(), 1)
+        index = ScanIndex((unit_vectors(part, idf) for part in parts), holders)
+        ids, labels = (np.array(examples[name]) for name in ("doc_id", "label"))
+        return cls(ids, labels, index, idf, neighbours)
 
     def search(
-        self, terms: np.ndarray, weights: np.ndarray, offsets: np.ndarray, *, own: bool = False
+        self, bags: pa.Table | pa.RecordBatch, *, own: bool = False
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each vector's nearest rows, their cosines and offsets. `own` vectors skip their row."""
+        """Each bag's nearest rows, their cosines and offsets. `own` bags skip their row."""
         rows, cosines = [np.empty(0, np.int64)], [np.empty(0)]
-        sizes = np.zeros(len(offsets) - 1, int)
-        for query in np.flatnonzero(np.diff(offsets)):
-            part = slice(offsets[query], offsets[query + 1])
-            nearest, scores = self.index.nearest(terms[part], weights[part], self.neighbours + own)
-            others = np.flatnonzero((nearest != query) | (not own))[: self.neighbours]
+        found = self.index.nearest_each(*unit_vectors(bags, self.idf), self.neighbours + own)
+        for doc_id, (nearest, scores) in zip(bags["doc_id"].to_numpy(), found):
+            others = np.flatnonzero((self.ids[nearest] != doc_id) | (not own))[: self.neighbours]
             rows.append(nearest[others])
             cosines.append(scores[others])
-            sizes[query] = len(others)
-        return np.concatenate(rows), np.concatenate(cosines), arrays.offsets_of(sizes)
+        offsets = np.cumsum([len(nearest) for nearest in rows])
+        return np.concatenate(rows), np.concatenate(cosines), offsets
 
     def votes(self, rows: np.ndarray, cosines: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Per search, the shares of the vote for label 0, for label 1 and for neither."""
@@ -118,13 +154,14 @@ class Voters:
         votes = np.column_stack([*cast, np.full(len(offsets) - 1, _ABSTENTION)])
         return votes / votes.sum(axis=1, keepdims=True)
 
-    def calibration(self, label_counts: np.ndarray) -> np.ndarray:
+    def calibration(
+        self, votes: np.ndarray, labels: np.ndarray, label_counts: np.ndarray
+    ) -> np.ndarray:
         """The log odds of label 1 per share of the vote, among labels as frequent as given."""
-        if not len(self.labels):
+        if not len(labels):
             return np.array([0, 0, -np.inf])
-        votes = self.votes(*self.search(*self.vectors, own=True))
-        stands_for = label_counts[self.labels] / np.bincount(self.labels)[self.labels]
-        signs = 2.0 * self.labels[:, None] - 1
+        stands_for = label_counts[labels] / np.bincount(self.labels)[labels]
+        signs = 2.0 * labels[:, None] - 1
         return minimise_logistic_loss(signs * votes, 0.1 / len(votes), stands_for)
 
 
@@ -185,8 +222,8 @@ def _sign(batch: pa.RecordBatch) -> tasks.Columns:
     return *batch.columns, [hashes.view(np.int64).min(initial=2**63 - 1) for hashes in shingles]
 
 
-def _telling_terms(examples: DataFrame, min_evidence: float, min_odds_ratio: float) -> np.ndarray:
-    """The terms of the examples that go with a label, in ascending order."""
+def _vocabulary(examples: DataFrame, min_evidence: float, min_odds_ratio: float) -> Vocabulary:
+    """The terms of the examples, of which those that go with a label are telling."""
     n_clean, n_toxic = _label_counts(examples).tolist()
     holders = tasks.map_batches(examples, _count_holders, "term long, clean long, toxic long")
     totals = holders.groupBy("term").agg(*(F.sum(name).alias(name) for name in ("clean", "toxic")))
@@ -199,8 +236,9 @@ def _telling_terms(examples: DataFrame, min_evidence: float, min_odds_ratio: flo
     shares = [(count + 1) / (total + 2) for count in (n_clean, n_toxic)]
     logs = [F.log(cell + share) for cell, share in zip(cells, 2 * shares)]
     odds_ratio = F.exp(F.abs(logs[1] - logs[3] - logs[0] + logs[2]))
-    telling = totals.where((evidence >= min_evidence) & (odds_ratio >= min_odds_ratio))
-    return np.sort(telling.select("term").toArrow()["term"].to_numpy())
+    telling = (evidence >= min_evidence) & (odds_ratio >= min_odds_ratio)
+    terms = totals.select("term", telling.alias("telling")).toArrow().sort_by("term")
+    return Vocabulary(terms["term"].to_numpy(), terms["telling"].to_numpy())
 
 
 def _sum_n_log_n(counts: list[Column]) -> Column:
@@ -214,38 +252,84 @@ def _count_holders(batch: pa.RecordBatch) -> tasks.Columns:
     return distinct, holders - toxic, toxic
 
 
-def _bags(batches: Iterator[pa.RecordBatch], terms: Broadcast) -> Iterator[tasks.Columns]:
-    """Each text's telling terms, by number, with their counts. A screen spares sorting the rest."""
-    screen = np.zeros(2**_SCREEN_BITS, bool)
-    screen[terms.value >> (_TERM_BITS - _SCREEN_BITS)] = True
-    for batch in tasks.small_batches(batches):
-        hashes, offsets = _term_hashes(batch["text"])
-        likely = np.flatnonzero(screen.take((hashes >> (64 - _SCREEN_BITS)).view(np.int64)))
-        found, counts, offsets = words.count_terms(
-            hashes[likely], np.searchsorted(likely, offsets), _TERM_BITS
-        )
-        numbers = arrays.find_sorted(terms.value, found)
-        telling = np.flatnonzero(numbers >= 0)
-        offsets = np.searchsorted(telling, offsets)
-        lists = (arrays.pack_lists(values[telling], offsets) for values in (numbers, counts))
-        yield batch["doc_id"], *lists
-
-
-def _inverse_frequencies(bags: DataFrame, n_terms: int) -> np.ndarray:
-    counted = bags.select(F.explode("terms").alias("term")).groupBy("term").count().toArrow()
-    holders = np.zeros(n_terms)
+def _collect_bags(
+    examples: DataFrame, vocabulary: Broadcast, *, telling_only: bool = False
+) -> pa.Table:
+    """The examples' bags and labels, by id."""
+
+    def labelled_bags(batch: pa.RecordBatch) -> tasks.Columns:
+        telling, whole = vocabulary.value.bags(batch)
+        return *(telling if telling_only else whole).columns, batch["label"]
+
+    schema = "doc_id long, terms array<int>, counts array<int>, label int"
+    return tasks.map_batches(examples.orderBy("doc_id"), labelled_bags, schema).toArrow()
+
+
+def _are_empty(bags: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return np.asarray(pc.list_value_length(bags["terms"])) == 0
+
+
+def _inverse_frequencies(texts: DataFrame, vocabulary: Broadcast) -> np.ndarray:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
+        counts = np.zeros(len(vocabulary.value.terms), np.int64)
+        for batch in tasks.small_batches(batches):
+            _, whole = vocabulary.value.bags(batch)
+            np.add.at(counts, whole["terms"].flatten().to_numpy(), 1)
+        yield np.flatnonzero(counts), counts[counts > 0]
+
+    counted = tasks.map_partitions(texts, count, "term int, count long")
+    counted = counted.groupBy("term").agg(F.sum("count").alias("count")).toArrow()
+    holders = np.zeros(len(vocabulary.value.terms))
     holders[counted["term"].to_numpy()] = counted["count"].to_numpy()
-    return 1 + np.log((1 + bags.count()) / (1 + holders))
+    return 1 + np.log((1 + texts.count()) / (1 + holders))
+
+
+def _wide_trials(
+    examples: DataFrame, telling: pa.Table, vocabulary: Broadcast, voters: Broadcast
+) -> tuple[np.ndarray, np.ndarray]:
+    """The votes by all terms on the examples that lack a telling term, and those examples' labels.
+
+    They are like the texts that are scored this way. If there are none, all examples stand in.
+    """
+    take_all = not _are_empty(telling).any()
+
+    def vote(batch: pa.RecordBatch) -> tasks.Columns:
+        few, whole = vocabulary.value.bags(batch)
+        taken = _are_empty(few) | take_all
+        votes = voters.value.votes(*voters.value.search(whole.filter(taken), own=True))
+        return *batch.select(["doc_id", "label"]).filter(taken).columns, *votes.T
+
+    schema = "doc_id long, label int, clean double, toxic double, neither double"
+    trials = tasks.map_batches(spread_for_parsing(examples, "doc_id"), vote, schema).toArrow()
+    _, labels, *shares = (column.to_numpy() for column in trials.sort_by("doc_id").columns)
+    return np.column_stack(shares), labels
 
 
 def _score(
-    batches: Iterator[pa.RecordBatch], voters: Broadcast, calibration: np.ndarray
-) -> Iterator[tasks.Columns]:
-    examples = voters.value
-    for batch in batches:
-        rows, cosines, offsets = examples.search(*unit_vectors(batch, examples.idf))
-        scores = sigmoid((examples.votes(rows, cosines, offsets) * calibration).sum(axis=1))
-        evidence = pa.StructArray.from_arrays(
-            [examples.ids[rows], examples.labels[rows], cosines], ["example_id", "label", "cosine"]
-        )
-        yield batch["doc_id"], scores, arrays.pack_lists(evidence, offsets)
+    batch: pa.RecordBatch,
+    vocabulary: Broadcast,
+    voters: tuple[Broadcast, Broadcast],
+    calibrations: tuple[np.ndarray, np.ndarray],
+) -> tasks.Columns:
+    """Both pairs hold first what is for telling terms, then what is for all terms."""
+    telling, whole = vocabulary.value.bags(batch)
+    widened = _are_empty(telling) & ~_are_empty(whole)
+    narrow = _judge(telling.filter(~widened), voters[0].value, calibrations[0])
+    wide = _judge(whole.filter(widened), voters[1].value, calibrations[1], whole=True)
+    return [pa.concat_arrays(columns) for columns in zip(narrow, wide)]
+
+
+def _judge(
+    bags: pa.RecordBatch, examples: Voters, calibration: np.ndarray, *, whole: bool = False
+) -> list[pa.Array]:
+    """Only `whole` bags show a copy, which a calibration on distinct examples cannot value."""
+    rows, cosines, offsets = examples.search(bags)
+    scores = sigmoid((examples.votes(rows, cosines, offsets) * calibration).sum(axis=1))
+    if whole:
+        copied = cosines >= _COPY_COSINE
+        toxic = arrays.row_sums(copied * examples.labels[rows], offsets)
+        scores = (scores + toxic) / (1 + arrays.row_sums(copied, offsets))
+    evidence = pa.StructArray.from_arrays(
+        [examples.ids[rows], examples.labels[rows], cosines], ["example_id", "label", "cosine"]
+    )
+    return [bags["doc_id"], pa.array(scores), arrays.pack_lists(evidence, offsets)]

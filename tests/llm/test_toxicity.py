@@ -12,6 +12,7 @@ from reelforge.llm import arrays
 from reelforge.llm.block_max import BlockMaxIndex
 from reelforge.llm.corpus import read_labels
 from reelforge.llm.queries import toxicity_scores
+from reelforge.llm.scan_index import ScanIndex
 from reelforge.llm.toxicity import score_toxicity
 from tests.llm.support import ODD_ROWS, by_id, documents, labels, prose, texts_by_id, vocabulary
 
@@ -45,12 +46,26 @@ def test_a_few_words_at_the_end_of_a_long_text_decide(spark):
     assert scored[-7][1:] == scored[9_001][1:] and scored[-7].evidence == []
 
 
-def test_cosines_over_all_words_equal_brute_force(spark):
+def test_words_too_rare_to_tell_still_lead_to_their_examples(spark):
+    rng, words = random.Random(2), vocabulary(300)
+    texts = [f"{prose(rng, 5, words)} {prose(rng, 6, INSULTS)}" for _ in range(2)]
+    texts += [prose(rng, 11, words) for _ in range(28)]
+    known = labels(spark, [(doc_id, int(doc_id < 2)) for doc_id in range(30)])
+    rows = [*enumerate(texts), (100, texts[0]), (101, texts[9]), (102, "")]
+    scored = by_id(score_toxicity(documents(spark, rows), known))
+
+    assert scored[100].score > 0.5 > max(scored[101].score, scored[102].score)
+    assert tuple(scored[100].evidence[0]) == (0, 1, pytest.approx(1))
+    assert scored[100][1:] == scored[0][1:] and scored[102].evidence == []
+
+
+@pytest.mark.parametrize("rules", [{"min_evidence": 0, "min_odds_ratio": 1}, {}])
+def test_cosines_over_all_words_equal_brute_force(spark, rules):
     rng, words = random.Random(1), [first + second for first in "abcdefgh" for second in "ijklmn"]
     texts = [prose(rng, 30, words) for _ in range(150)]
     known = labels(spark, [(doc_id, doc_id % 2) for doc_id in range(100)])
     docs = documents(spark, list(enumerate(texts)))
-    scored = score_toxicity(docs, known, neighbours=3, min_evidence=0, min_odds_ratio=1)
+    scored = score_toxicity(docs, known, neighbours=3, **rules)
 
     bags = [Counter(text.split()) for text in texts]
     holders = Counter(word for bag in bags for word in bag)
@@ -82,3 +97,18 @@ def test_the_block_max_index_is_exact_even_with_ties(k):
         expected = np.argsort(-scores, kind="stable")[: min(k, np.count_nonzero(scores))]
         rows, found = index.nearest(query.nonzero()[0], query[query > 0], k)
         assert (rows.tolist(), found.tolist()) == (expected.tolist(), scores[expected].tolist())
+
+
+@pytest.mark.parametrize("k", [1, 10, 1_000])
+def test_the_scan_index_equals_brute_force_over_common_and_rare_terms(k):
+    def vectors(rows):
+        return rows.nonzero()[1], rows[rows > 0], arrays.offsets_of((rows > 0).sum(axis=1))
+
+    random = np.random.default_rng(k)
+    present = random.random((300, 60)) < 0.5 / np.arange(1, 61)
+    matrix = random.integers(1, 4, present.shape) * present / 16
+    index = ScanIndex(map(vectors, np.array_split(matrix, 4)), present.sum(axis=0))
+    for query, (rows, found) in zip(matrix, index.nearest_each(*vectors(matrix), k), strict=True):
+        scores = matrix @ query
+        expected = np.argsort(-scores, kind="stable")[: min(k, np.count_nonzero(scores))]
+        assert (rows.tolist(), found.tolist()) == (expected.tolist(), scores[expected].tolist())

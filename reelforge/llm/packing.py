@@ -1,12 +1,12 @@
 """Packing related documents into the same training sequence, by BM25 retrieval.
 
-One pass counts terms over the whole corpus. Documents are then dealt to shards of equal size by
-the min-hash of their terms, so that similar ones tend to meet. In each shard, a seed document
-queries an inverted index, and its best unused neighbours fill its window. The neighbour that
-overflows is cut, and its rest is the seed of the next window.
+One pass counts terms over the whole corpus, and one weighs the shards. Documents are then dealt to
+shards of equal size by their heaviest TF-IDF term, so that similar ones tend to meet. In
+each shard, a seed document queries an inverted index, and its best unused neighbours fill its
+window. The neighbour that overflows is cut, and its rest is the seed of the next window.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -75,27 +75,27 @@ def pack_by_retrieval(
 
 @dataclass(frozen=True)
 class CorpusStatistics:
-    """Per term, its `idf` and the bytes of all documents whose least term is smaller."""
+    """Per term, its `idf`, its `pull` and the bytes of all documents routed by a smaller term.
+
+    The pull is the IDF, or 0 for a term of one document only, which leads to no neighbour.
+    """
 
     idf: np.ndarray
+    pull: np.ndarray
     bytes_before: np.ndarray
     mean_words: float
 
 
 def corpus_statistics(texts: DataFrame) -> CorpusStatistics:
-    """Count over all texts. Each task fills tables of fixed size, which are summed by slice."""
-    schema = "slice int, counts binary"
+    """Count the terms of all texts, and then the bytes that each term draws to its shard."""
     n_slices = min(tasks.parts_for(corpus_bytes(texts), _INPUT_BYTES_PER_SLICE), _MAX_SLICES)
-    count = partial(_count_partition, n_slices=n_slices)
-    partial_counts = tasks.map_partitions(texts.select("text"), count, schema)
-    by_slice = partial_counts.repartitionById(n_slices, "slice")
-    sums = tasks.map_partitions(by_slice, _sum_slices, schema)
-    slices = np.array_split(_empty_counts(), n_slices)
-    for number, counts in sums.collect():
-        slices[number] += np.frombuffer(counts, np.int64)
-    holders, loads, (n_documents, n_words) = _tables(np.concatenate(slices))
+    counts = _tally(texts, _count_holders, 2**TERM_BITS + 2, n_slices)
+    holders, (n_documents, n_words) = counts[:-2], counts[-2:]
     idf = np.log1p((n_documents - holders + 0.5) / (holders + 0.5)).astype(np.float32)
-    return CorpusStatistics(idf, arrays.offsets_of(loads), max(n_words, 1) / max(n_documents, 1))
+    pull = idf * (holders > 1)
+    loads = _tally(texts, partial(_count_loads, pull=pull), 2**TERM_BITS, n_slices)
+    mean_words = max(n_words, 1) / max(n_documents, 1)
+    return CorpusStatistics(idf, pull, arrays.offsets_of(loads), mean_words)
 
 
 class Bm25Index:
@@ -162,34 +162,54 @@ def term_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return words.count_terms(found.hashes(), found.offsets, TERM_BITS)
 
 
-def _loads(
-    texts: pa.Array, terms: np.ndarray, offsets: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's least term, which is its min-hash, and the bytes it adds to a shard."""
-    least = np.where(np.diff(offsets) > 0, np.append(terms, 0)[offsets[:-1]], 0)
-    row_overhead = 32
-    return least, np.diff(arrays.unpack(texts)[1]) + row_overhead
+def routing_terms(
+    terms: np.ndarray, counts: np.ndarray, offsets: np.ndarray, pull: np.ndarray
+) -> np.ndarray:
+    """Each text's heaviest term by logarithmic count and pull: the least if they tie, 0 if none."""
+    weights = (1 + np.log(counts)).astype(np.float32) * pull[terms]
+    sizes = np.diff(offsets)
+    starts = offsets[:-1][sizes > 0]
+    greatest = np.repeat(np.maximum.reduceat(weights, starts), sizes[sizes > 0])
+    heaviest = np.flatnonzero(weights == greatest)
+    routes = np.zeros(len(sizes), np.int64)
+    routes[sizes > 0] = terms[heaviest[np.searchsorted(heaviest, starts)]]
+    return routes
 
 
-def _empty_counts() -> np.ndarray:
-    return np.zeros(2 * 2**TERM_BITS + 2, np.int64)
+def _count_holders(table: np.ndarray, texts: pa.Array) -> None:
+    """Add the documents per term and, in the last two cells, all documents and all words."""
+    terms, counts, _ = term_counts(texts)
+    np.add.at(table, terms, 1)
+    table[-2:] += len(texts), counts.sum()
 
 
-def _tables(counts: np.ndarray) -> list[np.ndarray]:
-    """Views of the documents per term, the bytes per least term, and (documents, words)."""
-    return np.split(counts, [2**TERM_BITS, 2 * 2**TERM_BITS])
+def _count_loads(table: np.ndarray, texts: pa.Array, pull: np.ndarray) -> None:
+    """Add, at each text's routing term, the bytes that the text adds to a shard."""
+    row_overhead = 32
+    loads = np.diff(arrays.unpack(texts)[1]) + row_overhead
+    np.add.at(table, routing_terms(*term_counts(texts), pull), loads)
+
+
+def _tally(
+    texts: DataFrame, add: Callable[[np.ndarray, pa.Array], None], cells: int, n_slices: int
+) -> np.ndarray:
+    """Each task fills a table of fixed size by `add`, and the tables are summed by slice."""
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
+        table = np.zeros(cells, np.int64)
+        for batch in tasks.small_batches(batches):
+            add(table, batch["text"])
+        if table.any():
+            yield np.arange(n_slices), [part.tobytes() for part in np.array_split(table, n_slices)]
 
-def _count_partition(batches: Iterator[pa.RecordBatch], n_slices: int) -> Iterator[tasks.Columns]:
-    all_counts = _empty_counts()
-    holders, loads, totals = _tables(all_counts)
-    for batch in tasks.small_batches(batches):
-        terms, counts, offsets = term_counts(batch["text"])
-        np.add.at(holders, terms, 1)
-        np.add.at(loads, *_loads(batch["text"], terms, offsets))
-        totals += len(batch), counts.sum()
-    if totals.any():
-        yield np.arange(n_slices), [part.tobytes() for part in np.array_split(all_counts, n_slices)]
+    schema = "slice int, counts binary"
+    partial_counts = tasks.map_partitions(texts.select("text"), count, schema)
+    by_slice = partial_counts.repartitionById(n_slices, "slice")
+    sums = tasks.map_partitions(by_slice, _sum_slices, schema)
+    slices = np.array_split(np.zeros(cells, np.int64), n_slices)
+    for number, counts in sums.collect():
+        slices[number] += np.frombuffer(counts, np.int64)
+    return np.concatenate(slices)
 
 
 def _sum_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
@@ -207,13 +227,13 @@ def _encode_and_route(
     end_id: int,
     shard_bytes: int,
 ) -> tasks.Columns:
-    """Documents with one min-hash are spread by id over as many shards as their bytes fill."""
+    """Documents with one routing term are spread by id over as many shards as their bytes fill."""
     ids, id_offsets = tokens.encoder_for(tokenizer.value, end_id).encode(batch["text"])
     terms, counts, offsets = term_counts(batch["text"])
     postings = ((terms << _COUNT_BITS) | np.minimum(counts, _MAX_COUNT)).astype(np.uint32)
 
-    least, _ = _loads(batch["text"], terms, offsets)
-    low, high = (statistics.value.bytes_before[least + step] for step in (0, 1))
+    routes = routing_terms(terms, counts, offsets, statistics.value.pull)
+    low, high = (statistics.value.bytes_before[routes + step] for step in (0, 1))
     lots = (arrays.mix(batch["doc_id"].to_numpy().view(np.uint64)) >> 1).view(np.int64)
     shards = (low + lots % (high - low)) // shard_bytes
     cells = arrays.pack(ids, id_offsets), arrays.pack(postings, offsets)

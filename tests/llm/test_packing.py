@@ -67,6 +67,18 @@ def test_documents_on_one_topic_share_sequences(spark):
     assert np.mean(pure) > 0.8
 
 
+def test_documents_on_one_subject_meet_among_many_shards(spark):
+    rng, words = random.Random(0), vocabulary(900)
+    rows = [
+        (doc_id, f"{prose(rng, 3, [words[doc_id // 2]])} {prose(rng, 25, words[300:])}")
+        for doc_id in range(600)
+    ]
+    pieces = pack(spark, rows, window=256, shard_bytes=4_000)
+    shards = {piece.doc_id: piece.sequence_id >> 32 for piece in pieces}
+    assert len(set(shards.values())) > 30
+    assert np.mean([shards[doc_id] == shards[doc_id + 1] for doc_id in range(0, 600, 2)]) > 0.8
+
+
 def test_copies_of_one_text_are_spread_over_shards(spark):
     rows = [(doc_id, "the same made-up words again") for doc_id in range(2_000)]
     pieces = pack(spark, rows, shard_bytes=12_000)

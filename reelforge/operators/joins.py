@@ -91,18 +91,22 @@ def join_spread(
     spread_by: Sequence[str],
     how: str = "inner",
     keys_like: DataFrame | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """`facts.join(lookup, on, how)`, with the hot keys of `facts` spread over many tasks.
 
     A lookup within the session's broadcast threshold is broadcast, and then no key matters.
     Otherwise the keys of `facts` are counted first or, if `facts` is costly to compute, those of
     `keys_like`, a table it derives from. `spread_by` names columns that differ within a key.
+    With `tasks`, a shuffled join runs in that many tasks rather than as many as Spark chooses.
     """
     _check_join(facts, lookup, on, how)
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(on), how)
     hot = find_hot_keys(facts if keys_like is None else keys_like, on)
     salted = hot.salt(facts, on, spread_by)
+    if tasks:
+        salted = salted.repartition(tasks, *hot.join_columns(on))
     return salted.join(hot.copy(lookup, on), hot.join_columns(on), how).drop(_SALT)
 
 

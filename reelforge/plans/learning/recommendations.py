@@ -3,6 +3,8 @@
 Every film stands on one shelf, its main genre. A user picks a shelf by their own history, then a
 film on it by its audience. Within a shelf all users therefore rank films alike, and the exact top
 of a user's list is found by walking down a few ranked lists, never by scoring every film for them.
+For all but the busiest users the walk ends within the heads of the lists. Those are sent to every
+task, so a user's candidates are made and ranked where their picks are, and are never shuffled.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -14,6 +16,7 @@ from reelforge.operators.joins import join_spread
 from reelforge.operators.ordering import with_position
 from reelforge.plans.learning.holdout import split_ratings
 from reelforge.plans.ratings.summaries import current_ratings
+from reelforge.session import tasks_to_hold
 from reelforge.sinks.scratch import stage
 from reelforge.sources.tables import FILM_METADATA
 
@@ -23,6 +26,10 @@ PRIOR_PICKS = 25
 # The ranked list of all films. It covers the shelves that a user has never picked from.
 _ALL_FILMS = "all"
 _POSITIONS_PER_ROW = 1_000
+# The heads of all lists together have at most this many entries. It affects no result.
+_HEAD_ENTRIES = 20_000
+# A pick leads to about this many rows when candidates are ranked.
+_OFFERS_PER_PICK = 4
 
 
 def recommend_films(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
@@ -42,17 +49,76 @@ def recommend(training: DataFrame, catalogue: DataFrame, places: int) -> DataFra
     `catalogue` gives each `movie_id` its `shelf`. Films that nobody has rated are not offered.
     """
     lists = _ranked_lists(training, catalogue)
-    positions = _positions_to_try(_tastes(training, lists), places)
-    offers = join_spread(positions, lists.drop("shelf"), ["position"], spread_by=["user_id"])
-    # A film that is reached through both its shelf and all films scores higher through its shelf.
-    scored = offers.groupBy("user_id", "movie_id").agg(
-        F.max(F.col("weight") * F.col("audience")).alias("score")
+    extents = stage(
+        lists.groupBy("shelf").agg(
+            F.min("position").alias("first"),
+            F.max("position").alias("last"),
+            F.sum("audience").alias("picks"),
+        ),
+        "list-extents",
     )
-    unrated = scored.join(training, ["user_id", "movie_id"], "left_anti")
-    best = top_per_key(unrated, ["user_id"], [F.desc("score"), "movie_id"], places)
+    head = _HEAD_ENTRIES // max(extents.count(), 1)
+    placed = join_spread(lists, extents.select("shelf", "first"), ["shelf"], spread_by=["position"])
+    lists = placed.withColumn("in_head", F.col("position") < F.col("first") + head).drop("shelf")
+    extents = extents.drop("shelf")
+
+    counts = training.groupBy("user_id").count()
+    busy = stage(counts.where(F.col("count") + places > head).select("user_id"), "busy-users")
+    training = training.select("user_id", "movie_id")
+    usual = join_spread(training, busy, ["user_id"], spread_by=["movie_id"], how="left_anti")
+    tastes = _tastes(usual, training, lists, extents)
+    best = _best(_head_offers(tastes, lists, places), places)
+    if busy.isEmpty():
+        return best
+
+    many = join_spread(training, busy, ["user_id"], spread_by=["movie_id"], how="left_semi")
+    many = stage(many, "busy-picks")
+    positions = _positions_to_try(_tastes(many, many, lists, extents), places)
+    offers = join_spread(positions, lists, ["position"], spread_by=["user_id"])
+    unrated = _scored(offers).join(many, ["user_id", "movie_id"], "left_anti")
+    return best.union(stage(_best(unrated, places), "busy-lists"))
+
+
+def _scored(offers: DataFrame) -> DataFrame:
+    return offers.selectExpr("user_id", "movie_id", "weight * audience AS score")
+
+
+def _best(offers: DataFrame, places: int) -> DataFrame:
+    # A film that is reached through both its shelf and all films scores higher through its shelf.
+    scored = offers.groupBy("user_id", "movie_id").agg(F.max("score").alias("score"))
+    best = top_per_key(scored, ["user_id"], [F.desc("score"), "movie_id"], places)
     return best.select("user_id", "place", "movie_id", "score")
 
 
+def _with_further_offers(best: DataFrame, offers: DataFrame, places: int) -> DataFrame:
+    """Rank anew the lists of the few users who have `offers` from beyond the heads."""
+    users = stage(offers.select("user_id").distinct(), "deep-users")
+    settled, unsettled = (
+        join_spread(best, users, ["user_id"], spread_by=["place"], how=how)
+        for how in ("left_anti", "left_semi")
+    )
+    return settled.union(_best(unsettled.drop("place").union(offers), places))
+
+
+def _head_offers(tastes: DataFrame, lists: DataFrame, places: int) -> DataFrame:
+    """The first `places` unrated films of each list, for users who find them within its head.
+
+    A list that offers that many sets a `floor`, below which no film gets onto the user's own list.
+    """
+    heads = lists.where("in_head").select("position", "movie_id", "audience")
+    heads = F.broadcast(stage(heads, "list-heads"))
+    reach = F.col("first") + F.size("seen") + (places - 1)
+    reached = tastes.withColumn("position", F.when(reach <= F.col("last"), reach))
+    floor = F.max(F.col("weight") * F.col("audience")).over(Window.partitionBy("user_id"))
+    unseen = F.slice(F.array_except(F.sequence("first", F.least("last", reach)), "seen"), 1, places)
+    positions = (
+        reached.join(heads, "position", "left")
+        .withColumn("floor", F.zeroifnull(floor))
+        .select("user_id", "weight", "floor", F.explode(unseen).alias("position"))
+    )
+    return _scored(positions.join(heads, "position").where("weight * audience >= floor"))
+
+
 def _ranked_lists(training: DataFrame, catalogue: DataFrame) -> DataFrame:
     """All lists end to end: each `position` has a `shelf`, a `movie_id` and its `audience`."""
     audiences = training.groupBy("movie_id").agg(F.count("*").alias("audience"))
@@ -63,31 +129,46 @@ def _ranked_lists(training: DataFrame, catalogue: DataFrame) -> DataFrame:
     return stage(ranked.drop("rank"), "ranked-lists")
 
 
-def _tastes(training: DataFrame, lists: DataFrame) -> DataFrame:
+def _tastes(rows: DataFrame, stored: DataFrame, lists: DataFrame, extents: DataFrame) -> DataFrame:
     """Per user and list: the films `rated` in it, its `first` and `last` position, and a `weight`.
 
-    The weight times a film's audience is the chance that the user picks that film.
+    The weight times a film's audience is the chance that the user picks that film. `seen` has the
+    positions that they have rated in the list's head. All lists of a user are in one task.
+    `rows` are training rows, all or most of the `stored` ones.
     """
-    extents = lists.groupBy("shelf").agg(
-        F.min("position").alias("first"),
-        F.max("position").alias("last"),
-        F.sum("audience").alias("picks"),
+    spark, size = rows.sparkSession, stored.count()
+    # The list of all films sorts before the shelves, so it starts at 0.
+    on_shelf = F.col("first") > 0
+    head_position = F.when(F.col("in_head"), F.col("position"))
+    films = lists.groupBy("movie_id").agg(
+        F.max("first").alias("shelf_first"),
+        F.max(F.when(on_shelf, head_position)).alias("on_shelf"),
+        F.max(F.when(~on_shelf, head_position)).alias("overall"),
+    )
+    picks = join_spread(
+        rows,
+        stage(films, "listed-films"),
+        ["movie_id"],
+        spread_by=["user_id"],
+        how="left",
+        keys_like=stored,
+        tasks=tasks_to_hold(spark, size),
     )
-    picks = join_spread(training, lists, ["movie_id"], spread_by=["user_id"])
-    every_user = training.select("user_id", F.lit(_ALL_FILMS), F.lit(0))
-    counts = stage(
-        picks.selectExpr("user_id", "shelf", "1 AS rated")
-        .union(every_user)
-        .groupBy("user_id", "shelf")
-        .agg(F.sum("rated").alias("rated")),
-        "shelf-counts",
+    both_lists = "stack(2, shelf_first, on_shelf, 0L, overall) AS (first, position)"
+    counts = (
+        picks.drop("movie_id")
+        .repartition(tasks_to_hold(spark, _OFFERS_PER_PICK * size), "user_id")
+        .selectExpr("user_id", "shelf_first", both_lists)
+        .where(F.col("first").isNotNull())
+        .groupBy("user_id", "first")
+        .agg(F.count("shelf_first").alias("rated"), F.collect_list("position").alias("seen"))
     )
     # A user has one row per shelf, and the row of all films holds the totals.
     user = Window.partitionBy("user_id")
-    own = F.when(F.col("shelf") != _ALL_FILMS, F.col("rated") / F.col("picks")).otherwise(0)
+    own = F.when(on_shelf, F.col("rated") / F.col("picks")).otherwise(0)
     prior = PRIOR_PICKS / F.max("picks").over(user)
     weight = (own + prior) / (F.max("rated").over(user) + PRIOR_PICKS)
-    placed = join_spread(counts, extents, ["shelf"], spread_by=["user_id"])
+    placed = join_spread(counts, extents, ["first"], spread_by=["user_id"])
     return placed.withColumn("weight", weight)
 
 

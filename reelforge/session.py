@@ -3,6 +3,7 @@
 The jobs run in any session. None of the settings here can affect a result.
 """
 
+import math
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -24,6 +25,10 @@ _SETTINGS = {
 
 _BYTES_PER_TASK = 2**20
 
+# The session setting, and its default, for the rows that a task sorts or groups in memory.
+TASK_ROWS_SETTING = "spark.reelforge.taskRows"
+TASK_ROWS = 1_000_000
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -90,3 +95,9 @@ def tasks_for(df: DataFrame) -> int:
     spark = df.sparkSession
     wanted = max(spark.sparkContext.defaultParallelism, estimated_bytes(df) // _BYTES_PER_TASK)
     return min(wanted, shuffle_partitions(spark))
+
+
+def tasks_to_hold(spark: SparkSession, rows: int) -> int:
+    """Enough tasks for each to hold its share of `rows`, whatever the shuffle partitions are."""
+    per_task = int(spark.conf.get(TASK_ROWS_SETTING, str(TASK_ROWS)))
+    return max(spark.sparkContext.defaultParallelism, math.ceil(rows / per_task))

@@ -166,3 +166,11 @@ def plan_of(df):
     with contextlib.redirect_stdout(io.StringIO()) as text:
         df.explain("formatted")
     return text.getvalue()
+
+
+def with_shuffled_rows(spark, step):
+    """The result of a step in a one-machine session, and the number of rows that it shuffled."""
+    metrics = spark._jsc.sc().env().metricsSystem().getSourcesByName("executor").head()
+    written = metrics.metricRegistry().counter("shuffleRecordsWritten")
+    before = written.getCount()
+    return step(), written.getCount() - before

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from reelforge.functions.columns import digest_if_long
 from reelforge.operators.joins import join_spread
+from reelforge.session import tasks_to_hold
 from reelforge.sinks.scratch import stage
 
 # Must not occur in the texts.
@@ -62,5 +63,39 @@ def probe_keys(df: DataFrame, text: str) -> DataFrame:
     )
 
 
+def one_edit_pairs(df: DataFrame, text: str) -> DataFrame:
+    """Each two rows of a stored or staged table whose texts are one edit apart, as `a` and `b`.
+
+    The keys of a text are made only after the shuffle. A key has its blank in one half, and two
+    texts that share the key share the other half, so they meet if each travels by its halves.
+    """
+    length = F.length(text)
+    tasks = tasks_to_hold(df.sparkSession, df.agg(F.sum(length)).first()[0] or 0)
+
+    def keyed(name: str, *removed: int) -> DataFrame:
+        """The keys in which the blank takes the place of so many characters."""
+        size, at_start = length + 1 - F.col("_removed"), F.col("_at_start")
+        middle = F.shiftright(size, 1)
+        whole = F.when(at_start, F.right(text, size - middle)).otherwise(F.left(text, middle))
+        first = F.when(at_start, 1).otherwise(middle + 1)
+        last = F.when(at_start, middle).otherwise(size)
+        key = F.xxhash64(F.overlay(text, F.lit(BLANK), "_place", "_removed"))
+        return (
+            df.withColumn("_removed", F.explode(F.lit(list(removed))))
+            .withColumn("_at_start", F.explode(F.lit([True, False])))
+            .where(first <= last)
+            .withColumn("_task", F.pmod(F.hash(size, at_start, whole), F.lit(tasks)))
+            .repartitionById(tasks, "_task")
+            .withColumn("_place", F.explode(F.sequence(first, last)))
+            .select("_task", key.alias("_key"), F.struct(*df.columns).alias(name))
+        )
+
+    met = keyed("a", 0, 1).join(keyed("b", 1).hint("shuffle_hash"), ["_task", "_key"])
+    a, b = F.col("a")[text], F.col("b")[text]
+    in_order = (F.length(a) < F.length(b)) | ((F.length(a) == F.length(b)) & (a < b))
+    near = met.where((a != b) & in_order & (F.levenshtein(a, b, 1) == 1))
+    return near.select("a", "b").distinct()
+
+
 def _splice(text: str, place: Column, inserted: str, removed: int) -> Column:
     return F.overlay(text, F.lit(inserted), place, removed)

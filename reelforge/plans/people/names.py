@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from reelforge.functions.text import strip_accents, words
 from reelforge.operators.dedup import keep_first, top_per_key
 from reelforge.operators.joins import join_spread
-from reelforge.operators.near_match import index_keys, probe_keys
+from reelforge.operators.near_match import one_edit_pairs
 from reelforge.operators.network import shared_neighbours
 from reelforge.plans.people.careers import film_credits
 from reelforge.sinks.scratch import stage
@@ -82,11 +82,19 @@ def _short_key() -> Column:
 def _look_alikes(names: DataFrame) -> DataFrame:
     """Each full name `a` with the more credited ones `b` that it may be a variant of."""
     full = names.where(F.col("key") != _short_key()).groupBy("key")
-    rank = F.struct(-F.sum("credits"), F.length("key"), "key")
-    ranked = stage(full.agg(rank.alias("rank")), "full-names")
+    credited = stage(full.agg(F.sum("credits").alias("credits")), "full-names")
 
-    index = index_keys(ranked.withColumnRenamed("rank", "better"), "key")
-    typos = probe_keys(ranked, "key").join(index, "edit_key").withColumn("evidence", F.lit("typo"))
+    def rank(name: Column) -> Column:
+        fewer, length = -name["credits"], F.length(name["key"])
+        return F.struct(fewer.alias("fewer"), length.alias("length"), name["key"].alias("key"))
+
+    ranks = rank(F.col("a")), rank(F.col("b"))
+    typos = one_edit_pairs(credited, "key").select(
+        F.greatest(*ranks).alias("rank"),
+        F.least(*ranks).alias("better"),
+        F.lit("typo").alias("evidence"),
+    )
+    ranked = credited.select("key", rank(F.struct("key", "credits")).alias("rank"))
     by_words = ranked.withColumn("words", F.sort_array(F.split("key", " ")))
     best_orders = by_words.groupBy("words").agg(F.min("rank").alias("better"))
     reordered = by_words.join(best_orders, "words").withColumn("evidence", F.lit("word_order"))

@@ -11,6 +11,7 @@ from reelforge.functions.columns import string_array
 from reelforge.operators.joins import join_spread
 from reelforge.operators.pivot import column_values
 from reelforge.plans.learning.holdout import ACTIVE_RATINGS
+from reelforge.session import tasks_to_hold
 from reelforge.sinks.scratch import stage
 from reelforge.sources.tables import FILM_METADATA, FILM_RATINGS
 
@@ -22,6 +23,8 @@ def cluster_rater_tastes(spark: SparkSession, data_dir: str, segments: int = 8)
     """
     genres = film_genres(FILM_METADATA.read(spark, data_dir)).where(F.size("genres") > 0)
     mixes = genre_mixes(FILM_RATINGS.read(spark, data_dir), stage(genres, "film-genres"))
+    # K-means draws its first centres by row order, which should not follow the tasks that counted.
+    mixes = mixes.hint("rebalance", "user_id").sortWithinPartitions("user_id")
     segmented = segment_mixes(stage(mixes, "genre-mixes"), segments)
     return segmented.select("user_id", "films", "segment")
 
@@ -29,12 +32,18 @@ def cluster_rater_tastes(spark: SparkSession, data_dir: str, segments: int = 8)
 def genre_mixes(ratings: DataFrame, genres: DataFrame) -> DataFrame:
     """Each active `user_id`, their number of `films`, and their `mix`: one share per genre."""
     names = string_array(column_values(genres.select(F.explode("genres").alias("genre")), "genre"))
-    rated = valid_ratings(ratings).select("user_id", "movie_id").distinct()
+    tasks = tasks_to_hold(ratings.sparkSession, ratings.count())
+    pairs = valid_ratings(ratings).select("user_id", "movie_id")
+    rated = pairs.repartition(tasks, *pairs.columns).distinct()
     # Slot 0 counts the films, and slot n those with the nth genre.
     slots = F.array_append(F.transform("genres", lambda genre: F.array_position(names, genre)), 0)
     film_slots = genres.select("movie_id", slots.alias("slots"))
+    slotted = join_spread(
+        rated, film_slots, ["movie_id"], spread_by=["user_id"], keys_like=ratings, tasks=tasks
+    )
+    # Users are brought together first, so a task holds counters for its own users only.
     counts = (
-        join_spread(rated, film_slots, ["movie_id"], spread_by=["user_id"], keys_like=ratings)
+        slotted.repartition(tasks, "user_id")
         .select("user_id", F.explode("slots").alias("slot"))
         .groupBy("user_id", "slot")
         .count()

@@ -8,6 +8,7 @@ from reelforge.catalog.ratings import LIKED, histogram, latest_ratings
 from reelforge.operators.dedup import top_per_key
 from reelforge.operators.joins import join_spread
 from reelforge.operators.pivot import group_counts, pivot_counts
+from reelforge.session import tasks_to_hold
 from reelforge.sinks.scratch import stage
 from reelforge.sinks.targets import folder_target
 from reelforge.sources.tables import FILM_METADATA, FILM_RATINGS
@@ -94,23 +95,31 @@ def user_rating_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     current = stage(current_ratings(spark, data_dir).drop("versions"), "current-ratings")
     film_means = current.groupBy("movie_id").agg(F.avg("rating").alias("film_mean"))
-    habits = (
-        join_spread(current, film_means, ["movie_id"], spread_by=["user_id"])
-        .groupBy("user_id")
-        .agg(
-            F.count("*").alias("films"),
-            F.avg("rating").alias("mean_rating"),
-            F.avg("film_mean").alias("crowd_mean"),
-            F.min("rated_epoch").alias("first_epoch"),
-            F.max("rated_epoch").alias("last_epoch"),
-        )
-    )
     genres = film_genres(FILM_METADATA.read(spark, data_dir))
-    genre_counts = (
-        join_spread(current, genres, ["movie_id"], spread_by=["user_id"])
-        .select("user_id", F.explode("genres").alias("top_genre"))
-        .groupBy("user_id", "top_genre")
-        .agg(F.count("*").alias("top_genre_films"))
+    films = stage(film_means.join(genres, "movie_id", "left"), "rated-films")
+    tasks = tasks_to_hold(spark, current.count())
+    rated = join_spread(current, films, ["movie_id"], spread_by=["user_id"], tasks=tasks)
+
+    # Users are brought together first, so a task holds counters for its own users only.
+    by_genre = rated.repartition(tasks, "user_id").select(
+        "*", F.posexplode_outer("genres").alias("place", "genre")
+    )
+    # A film adds to the user's totals once, under its first genre or under none.
+    once = F.zeroifnull("place") == 0
+    totals = by_genre.groupBy("user_id", "genre").agg(
+        F.count("genre").alias("genre_films"),
+        F.count_if(once).alias("films"),
+        F.sum(F.when(once, F.col("rating"))).alias("stars"),
+        F.sum(F.when(once, F.col("film_mean"))).alias("crowd_stars"),
+        F.min("rated_epoch").alias("first_epoch"),
+        F.max("rated_epoch").alias("last_epoch"),
+    )
+    return totals.groupBy("user_id").agg(
+        F.sum("films").alias("films"),
+        (F.sum("stars") / F.sum("films")).alias("mean_rating"),
+        (F.sum("crowd_stars") / F.sum("films")).alias("crowd_mean"),
+        F.min("first_epoch").alias("first_epoch"),
+        F.max("last_epoch").alias("last_epoch"),
+        F.min(F.struct(-F.col("genre_films"), "genre"))["genre"].alias("top_genre"),
+        F.max("genre_films").alias("top_genre_films"),
     )
-    favourites = top_per_key(genre_counts, ["user_id"], [F.desc("top_genre_films"), "top_genre"], 1)
-    return habits.join(favourites.drop("place"), "user_id", "left").fillna(0, ["top_genre_films"])

@@ -2,20 +2,26 @@
 
 These are the baseline predictors of Koren (KDD 2008), fitted by alternating between films and
 users. Both sets of biases stay distributed.
+
+The ratings are dealt once into blocks of whole users, where the users' biases are worked out. A
+sweep then shuffles one row per film and block, however many ratings the film has there.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelforge.catalog.ratings import HALF_STARS
-from reelforge.operators.joins import SpreadTable, join_spread
+from reelforge.operators.joins import join_spread
 from reelforge.plans.learning.holdout import split_ratings
 from reelforge.plans.ratings.summaries import current_ratings
+from reelforge.session import cached, tasks_to_hold
 from reelforge.sinks.scratch import stage
 
 _SWEEPS_PER_STAGE = 5
+# A task streams its block's ratings and holds only its films, so a block can be this much larger.
+_BLOCK_SCALE = 12
 
 
 @dataclass(frozen=True)
@@ -48,24 +54,41 @@ def fit_biases(ratings: DataFrame, sweeps: int, film_prior: float, user_prior: f
     ratings = ratings.select("user_id", "movie_id", "rating")
     mean = ratings.agg(F.avg("rating")).first()[0] or 0.0
 
-    def refit(with_other_bias: DataFrame, key: str, prior: float) -> DataFrame:
-        unexplained = F.sum(F.col("rating") - mean - F.col("bias"))
-        return with_other_bias.groupBy(key).agg(
-            F.count("*").alias("ratings"), (unexplained / (prior + F.count("*"))).alias("bias")
+    blocks = tasks_to_hold(ratings.sparkSession, ratings.count() // _BLOCK_SCALE)
+    block = F.pmod(F.hash("user_id"), F.lit(blocks))
+    dealt = ratings.withColumn("block", block).repartitionById(blocks, "block")
+    user, film = Window.partitionBy("block", "user_id"), Window.partitionBy("movie_id")
+    unexplained = F.col("rating") - mean - F.col("bias")
+
+    def block_totals(with_other_bias: DataFrame, key: str) -> DataFrame:
+        return with_other_bias.groupBy("block", key).agg(
+            F.count("*").alias("ratings"), F.sum(unexplained).alias("unexplained")
         )
 
-    with (
-        SpreadTable(ratings, ["user_id"], spread_by=["movie_id"]) as by_user,
-        SpreadTable(ratings, ["movie_id"], spread_by=["user_id"]) as by_film,
-    ):
-        films = refit(ratings.withColumn("bias", F.lit(0.0)), "movie_id", film_prior)
+    def with_film_biases(rows: DataFrame, totals: DataFrame) -> DataFrame:
+        bias = F.sum("unexplained").over(film) / (film_prior + F.sum("ratings").over(film))
+        biases = totals.select("block", "movie_id", bias.alias("bias"))
+        sent = biases.repartitionById(blocks, "block").hint("shuffle_hash")
+        return rows.join(sent, ["block", "movie_id"])
+
+    with cached(dealt.sortWithinPartitions("block", "user_id")) as rows:
+        # Spark relies on the partitioning of a cached table only once the cache is filled.
+        rows.count()
+        user_bias = F.sum(unexplained).over(user) / (user_prior + F.count("*").over(user))
+        totals = block_totals(rows.withColumn("bias", F.lit(0.0)), "movie_id")
         for sweep in range(2, sweeps + 1):
-            users = refit(by_film.join(films), "user_id", user_prior)
-            films = refit(by_user.join(users), "movie_id", film_prior)
+            with_user_biases = with_film_biases(rows, totals).withColumn("bias", user_bias)
+            totals = block_totals(with_user_biases, "movie_id")
             if sweep % _SWEEPS_PER_STAGE == 0 or sweep == sweeps:
-                films = stage(films, "film-biases")
-        users = stage(refit(by_film.join(films), "user_id", user_prior), "user-biases")
-    return Biases(mean, films, users)
+                totals = stage(totals, "film-totals")
+        users = block_totals(with_film_biases(rows, totals), "user_id")
+        users = stage(_biases(users, "user_id", user_prior), "user-biases")
+        return Biases(mean, stage(_biases(totals, "movie_id", film_prior), "film-biases"), users)
+
+
+def _biases(totals: DataFrame, key: str, prior: float) -> DataFrame:
+    bias = F.sum("unexplained") / (prior + F.sum("ratings"))
+    return totals.groupBy(key).agg(F.sum("ratings").alias("ratings"), bias.alias("bias"))
 
 
 def rating_bias_baseline(spark: SparkSession, data_dir: str) -> DataFrame:

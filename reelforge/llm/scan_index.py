@@ -1,6 +1,15 @@
-"""Top-k cosines of sparse vectors that share terms with nearly all rows, so all rows are scored."""
+"""Top-k cosines of sparse vectors that share terms with nearly all rows, so all rows are scored.
+
+Rows that are alike, as texts of one language are, share their common terms. Each group of such
+rows keeps those terms in a matrix, and all other weights lie in inverted lists. The groups decide
+only how fast a search is: every weight is in one of the two.
+
+The matrices are multiplied in single precision first. The rows that can then be among the best,
+given the largest possible rounding error, are multiplied again exactly.
+"""
 
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 
@@ -12,32 +21,40 @@ Vectors = tuple[np.ndarray, np.ndarray, np.ndarray]
 # Weights are rounded to multiples of this. Their products then add up exactly in any order, so a
 # cosine does not depend on which queries are multiplied together.
 _WEIGHT_STEP = 2.0**-24
-# A list that holds one in this many rows is multiplied as a weight for each of them.
+# What each term can add to the relative error between two sums in single precision.
+_ERROR_PER_TERM = 2.0**-23
+# A term that one in this many rows of a group holds is multiplied as a weight for each of them.
 _DENSE_FROM = 12
-_QUERIES_AT_ONCE = 128
+# A query with fewer than one in this many terms of a matrix is multiplied by their lines alone.
+_WHOLE_MATRIX_FROM = 20
+_QUERIES_AT_ONCE = 384
+_ROWS_AT_ONCE = 500
+
+_GROUPS = 8
+_GROUPING_TERMS = 384
+_GROUPING_STEPS = 8
+
+# A posting is a weight in double precision, with its row's place in these bits, which are unused.
+_PLACE_BITS = 2**29 - 1
+# Lists are filled up with weights of 0 to whole pages, which are faster to copy than postings.
+_PAGE_POSTINGS = 4
 
 
 class ScanIndex:
-    """Inverted lists of unit vectors with positive weights.
+    """An index of unit vectors with positive weights.
 
-    The vectors come in `parts`, which are laid one by one into lists of the given `list_sizes`.
+    The vectors come in `parts`, and `list_sizes` tell how many of them hold each term.
     """
 
     def __init__(self, parts: Iterable[Vectors], list_sizes: np.ndarray):
-        self._lists, self._size = arrays.offsets_of(list_sizes), 0
-        self._rows = np.empty(self._lists[-1], np.int32)
-        self._weights = np.empty(self._lists[-1], np.float32)
-        free = self._lists[:-1].copy()
-        for terms, weights, offsets in parts:
-            by_term = np.argsort(terms, kind="stable")
-            distinct, counts = np.unique(terms, return_counts=True)
-            places = arrays.ranges(free[distinct], counts)
-            self._rows[places] = self._size + arrays.owners(offsets)[by_term]
-            self._weights[places] = _rounded(weights[by_term])
-            free[distinct] += counts
-            self._size += len(offsets) - 1
-        self._common = np.flatnonzero(list_sizes > self._size // _DENSE_FROM)
-        self._dense = None
+        vectors = _Rows(parts, list_sizes.sum())
+        members = _alike_rows(vectors, list_sizes)
+        self._groups = [_Group(vectors, rows, len(list_sizes)) for rows in members]
+        self._in_a_matrix = np.any([group.lines >= 0 for group in self._groups], axis=0)
+        # A row's place is its number when the rows are laid out group by group.
+        self._row_at = np.concatenate(members)
+        self._group_places = arrays.offsets_of([len(rows) for rows in members])
+        self._pages, self._lists = self._invert_rare_terms(vectors, list_sizes)
 
     def nearest_each(
         self, terms: np.ndarray, weights: np.ndarray, offsets: np.ndarray, k: int
@@ -49,38 +66,174 @@ class ScanIndex:
         for first in range(0, len(offsets) - 1, _QUERIES_AT_ONCE):
             bounds = offsets[first : first + _QUERIES_AT_ONCE + 1]
             part = slice(bounds[0], bounds[-1])
-            for cosines in self._cosines(terms[part], _rounded(weights[part]), bounds - bounds[0]):
-                least = np.partition(cosines, -k)[-k] if k < self._size else 0
-                rows = np.flatnonzero(cosines >= least if least else cosines)
-                rows = rows[np.argsort(-cosines[rows], kind="stable")[:k]]
-                yield rows, cosines[rows]
+            yield from self._search(terms[part], _rounded(weights[part]), bounds - bounds[0], k)
+
+    def _search(
+        self, terms: np.ndarray, weights: np.ndarray, offsets: np.ndarray, k: int
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        held = np.flatnonzero(self._in_a_matrix.take(terms))
+        queries = terms[held], weights[held], np.searchsorted(held, offsets)
+        common = [_CommonTerms(group, *queries) for group in self._groups]
+        estimates = np.zeros((len(offsets) - 1, len(self._row_at)), np.float32)
+        for shared, (start, stop) in zip(common, pairwise(self._group_places)):
+            shared.estimate(estimates[:, start:stop])
+
+        for query, rare in enumerate(self._rare_sums(terms, weights, offsets)):
+            error = int(offsets[query + 1] - offsets[query] + 4) * _ERROR_PER_TERM
+            places = _contenders(rare.astype(np.float32) + estimates[query], k, error)
+            cosines, cuts = rare[places], places.searchsorted(self._group_places).tolist()
+            for shared, first, (start, stop) in zip(common, self._group_places, pairwise(cuts)):
+                if start < stop:
+                    cosines[start:stop] += shared.sums(query, places[start:stop] - first)
+            rows = self._row_at[places]
+            best = np.lexsort((rows, -cosines))[:k]
+            yield rows[best], cosines[best]
 
-    def _cosines(
+    def _rare_sums(
         self, terms: np.ndarray, weights: np.ndarray, offsets: np.ndarray
     ) -> Iterator[np.ndarray]:
-        columns = arrays.find_sorted(self._common, terms)
-        common, rare = np.flatnonzero(columns >= 0), np.flatnonzero(columns < 0)
-        queries = np.zeros((len(offsets) - 1, len(self._common)))
-        queries[arrays.owners(offsets)[common], columns[common]] = weights[common]
-        rare_of_query = np.split(rare, np.searchsorted(rare, offsets[1:-1]))
-        for cosines, own in zip(queries @ self._dense_lists(), rare_of_query):
-            if len(own):
-                starts, stops = self._lists[terms[own]], self._lists[terms[own] + 1]
-                lists = list(map(slice, starts.tolist(), stops.tolist()))
-                products = np.repeat(weights[own], stops - starts)
-                products *= np.concatenate([self._weights[part] for part in lists])
-                np.add.at(cosines, np.concatenate([self._rows[part] for part in lists]), products)
-            yield cosines
-
-    def _dense_lists(self) -> np.ndarray:
-        """They are made on first use, so that they are not sent along with the index."""
-        if self._dense is None:
-            dense = np.zeros((len(self._common), self._size))
-            for cells, term in zip(dense, self._common):
-                part = slice(self._lists[term], self._lists[term + 1])
-                cells[self._rows[part]] = self._weights[part]
-            self._dense = dense
-        return self._dense
+        """Per query and place, the sum of the products with the weights in the lists."""
+        first_pages = self._lists[terms]
+        n_pages = self._lists[terms + 1] - first_pages
+        for own in map(slice, offsets[:-1].tolist(), offsets[1:].tolist()):
+            postings = self._pages.take(arrays.ranges(first_pages[own], n_pages[own]), 0).ravel()
+            places = postings & _PLACE_BITS
+            postings ^= places
+            products = postings.view(np.float64)
+            products *= weights[own].repeat(_PAGE_POSTINGS * n_pages[own])
+            sums = np.zeros(len(self._row_at))
+            np.add.at(sums, places, products)
+            yield sums
+
+    def _invert_rare_terms(
+        self, vectors: "_Rows", list_sizes: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The pages of the weights that are in no matrix, and the first page of each term."""
+        sizes = list_sizes.copy()
+        for group in self._groups:
+            sizes[group.lines >= 0] -= group.holders
+        lists = arrays.offsets_of(-(-sizes // _PAGE_POSTINGS))
+        postings, free = np.zeros(_PAGE_POSTINGS * lists[-1], np.int64), _PAGE_POSTINGS * lists
+        for group, first_place in zip(self._groups, self._group_places):
+            for owners, terms, weights in vectors.cells(group.rows):
+                rare = np.flatnonzero(group.lines[terms] < 0)
+                rare = rare[np.argsort(terms[rare], kind="stable")]
+                distinct, counts = np.unique(terms[rare], return_counts=True)
+                bits = weights[rare].astype(np.float64).view(np.int64)
+                postings[arrays.ranges(free[distinct], counts)] = bits + first_place + owners[rare]
+                free[distinct] += counts
+        return postings.reshape(-1, _PAGE_POSTINGS), lists
+
+
+class _Rows:
+    """Vectors with `total` terms in all, one after the other, with rounded weights."""
+
+    def __init__(self, parts: Iterable[Vectors], total: int):
+        self._terms, self._weights = np.empty(total, np.int32), np.empty(total, np.float32)
+        ends = [0]
+        for terms, weights, offsets in parts:
+            own = slice(ends[-1], ends[-1] + len(terms))
+            self._terms[own], self._weights[own] = terms, _rounded(weights)
+            ends += (own.start + offsets[1:]).tolist()
+        self._offsets = np.array(ends)
+
+    def __len__(self) -> int:
+        return len(self._offsets) - 1
+
+    def take(self, rows: np.ndarray) -> Vectors:
+        starts, stops = self._offsets[rows], self._offsets[rows + 1]
+        spans = [slice(0), *map(slice, starts.tolist(), stops.tolist())]
+        terms = np.concatenate([self._terms[span] for span in spans])
+        weights = np.concatenate([self._weights[span] for span in spans])
+        return terms, weights, arrays.offsets_of(stops - starts)
+
+    def cells(self, rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For some of `rows` at a time: where in `rows` each cell's row is, its term and weight."""
+        for first in range(0, len(rows), _ROWS_AT_ONCE):
+            terms, weights, offsets = self.take(rows[first : first + _ROWS_AT_ONCE])
+            yield first + arrays.owners(offsets), terms, weights
+
+
+class _Group:
+    """Some `rows` as a `matrix`, with a line for each term that many of them hold.
+
+    `lines` has each term's line, or -1, and `holders` how many rows hold each line's term. The
+    `transposed` matrix keeps each row's weights together, for reading a few rows.
+    """
+
+    def __init__(self, vectors: _Rows, rows: np.ndarray, n_terms: int):
+        holders = np.zeros(n_terms, np.int64)
+        for _, terms, _ in vectors.cells(rows):
+            np.add.at(holders, terms, 1)
+        common = np.flatnonzero(holders > max(len(rows) // _DENSE_FROM, _DENSE_FROM))
+        self.rows, self.holders = rows, holders[common]
+        self.lines, self.matrix = _tabulate(vectors, rows, common, n_terms)
+        self.transposed = self.matrix.T.copy()
+
+
+class _CommonTerms:
+    """Of some queries, the terms that have a line in a group's matrix."""
+
+    def __init__(self, group: _Group, terms: np.ndarray, weights: np.ndarray, offsets: np.ndarray):
+        lines = group.lines.take(terms)
+        held = np.flatnonzero(lines >= 0)
+        self._group, self._lines, self._weights = group, lines[held], weights[held]
+        self._offsets = np.searchsorted(held, offsets)
+
+    def estimate(self, sums: np.ndarray) -> None:
+        """Fill `sums`, so far zeros, with the products of queries and rows in single precision."""
+        matrix, weights = self._group.matrix, self._weights.astype(np.float32)
+        queries = np.zeros((len(sums), len(matrix)), np.float32)
+        queries[arrays.owners(self._offsets), self._lines] = weights
+        counts = np.diff(self._offsets)
+        alike = counts > len(matrix) // _WHOLE_MATRIX_FROM
+        sums[alike] = queries[alike] @ matrix
+        for query in np.flatnonzero(~alike & (counts > 0)):
+            own = slice(self._offsets[query], self._offsets[query + 1])
+            weights[own].dot(matrix.take(self._lines[own], 0), out=sums[query])
+
+    def sums(self, query: int, members: np.ndarray) -> np.ndarray:
+        """One query's exact products with some rows, given by their numbers in the group."""
+        own = slice(self._offsets[query], self._offsets[query + 1])
+        rows = self._group.transposed.take(members, 0)
+        return rows.take(self._lines[own], 1).dot(self._weights[own])
+
+
+def _tabulate(
+    vectors: _Rows, rows: np.ndarray, chosen: np.ndarray, n_terms: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each term's line, or -1, in a matrix of the `chosen` terms by `rows`, and that matrix."""
+    lines, matrix = np.full(n_terms, -1, np.int32), np.zeros((len(chosen), len(rows)), np.float32)
+    lines[chosen] = np.arange(len(chosen))
+    for owners, terms, weights in vectors.cells(rows):
+        held = np.flatnonzero(lines[terms] >= 0)
+        matrix[lines[terms[held]], owners[held]] = weights[held]
+    return lines, matrix
+
+
+def _alike_rows(vectors: _Rows, list_sizes: np.ndarray) -> list[np.ndarray]:
+    """The rows of each group, by spherical k-means over the commonest terms."""
+    rows, commonest = np.arange(len(vectors)), np.argsort(-list_sizes)[:_GROUPING_TERMS]
+    _, points = _tabulate(vectors, rows, commonest, len(list_sizes))
+    groups = rows % _GROUPS
+    for _ in range(_GROUPING_STEPS):
+        centres = points @ np.eye(_GROUPS, dtype=np.float32)[groups]
+        centres /= np.maximum(np.linalg.norm(centres, axis=0), _WEIGHT_STEP)
+        groups = (points.T @ centres).argmax(axis=1)
+    return [rows[groups == group] for group in range(_GROUPS)]
+
+
+def _contenders(estimates: np.ndarray, k: int, error: float) -> np.ndarray:
+    """The places of the estimates above 0 that miss the k-th by a share `error` at most."""
+    if k >= len(estimates):
+        return np.flatnonzero(estimates)
+    # The k-th largest of some blocks' maxima leaves few estimates to sort.
+    blocks = np.arange(0, len(estimates), max(1, len(estimates) // (8 * k)))
+    floor = np.sort(np.maximum.reduceat(estimates, blocks))[-k]
+    places = np.flatnonzero(estimates > floor * max(1 - error, 0))
+    if len(places) <= k:
+        return places
+    return places[estimates[places] > np.sort(estimates[places])[-k] * (1 - error)]
 
 
 def _rounded(weights: np.ndarray) -> np.ndarray:

@@ -8,13 +8,14 @@ A text without such a telling term is compared by all terms of the examples inst
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
+import pyarrow.parquet as pq
+from pyspark import Broadcast, SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +30,7 @@ from reelforge.sources.tables import spread_for_parsing
 STEM_BYTES = (4, 6)
 _TERM_BITS = 50
 _SHINGLE_WORDS = 5
+_BAG_FILES = 12
 
 # The weight of a vote for neither label, which outweighs neighbours that are few or far.
 _ABSTENTION = 0.5
@@ -66,15 +68,14 @@ def score_toxicity(
     vocabulary = context.broadcast(_vocabulary(examples, min_evidence, min_odds_ratio))
     idf, label_counts = _inverse_frequencies(texts, vocabulary), _label_counts(known)
 
-    telling = _collect_bags(examples, vocabulary, telling_only=True)
+    telling = _labelled_bags(examples.orderBy("doc_id"), vocabulary, telling_only=True).toArrow()
     narrow = context.broadcast(Voters.by_telling_terms(telling, idf, neighbours))
-    wide = context.broadcast(
-        Voters.by_all_terms(_collect_bags(examples, vocabulary), idf, neighbours)
-    )
+    wide = context.broadcast(ExampleFiles(_hand_out_bags(examples, vocabulary), idf, neighbours))
     votes = narrow.value.votes(*narrow.value.search(telling, own=True))
+    calibrate = partial(narrow.value.calibration, label_counts=label_counts)
     calibrations = (
-        narrow.value.calibration(votes, telling["label"].to_numpy(), label_counts),
-        wide.value.calibration(*_wide_trials(examples, telling, vocabulary, wide), label_counts),
+        calibrate(votes, telling["label"].to_numpy()),
+        calibrate(*_wide_trials(examples, telling, vocabulary, wide)),
     )
     score = partial(_score, vocabulary=vocabulary, voters=(narrow, wide), calibrations=calibrations)
     return tasks.map_batches(texts, score, f"doc_id long, score double, evidence {_EVIDENCE_TYPE}")
@@ -91,7 +92,11 @@ class Vocabulary:
         """The texts' `terms`, by number, with their `counts`: the telling ones, and all."""
         found, counts, offsets = words.count_terms(*_term_hashes(batch["text"]), _TERM_BITS)
         coded = pa.array(found).dictionary_encode()
-        numbers = arrays.find_sorted(self.terms, coded.dictionary.to_numpy())[coded.indices]
+        # Terms are found faster in ascending order.
+        distinct = coded.dictionary.to_numpy()
+        order, numbers = np.argsort(distinct), np.empty_like(distinct)
+        numbers[order] = arrays.find_sorted(self.terms, distinct[order])
+        numbers = numbers[coded.indices]
 
         def bags_of(kept: np.ndarray) -> pa.RecordBatch:
             bounds = np.searchsorted(kept, offsets)
@@ -101,6 +106,13 @@ class Vocabulary:
         known = np.flatnonzero(numbers >= 0)
         return bags_of(known[self.telling[numbers[known]]]), bags_of(known)
 
+    def holders(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of the terms in the texts, each once, and how many texts hold each."""
+        found, _, _ = words.count_terms(*_term_hashes(batch["text"]), _TERM_BITS)
+        distinct, holders = np.unique(found, return_counts=True)
+        numbers = arrays.find_sorted(self.terms, distinct)
+        return numbers[numbers >= 0], holders[numbers >= 0]
+
 
 @dataclass(frozen=True)
 class Voters:
@@ -124,16 +136,6 @@ class Voters:
         ids, labels = examples["doc_id"].to_numpy(), examples["label"].to_numpy()
         return cls(ids, labels, BlockMaxIndex(*unit_vectors(examples, idf)), idf, neighbours)
 
-    @classmethod
-    def by_all_terms(cls, examples: pa.Table, idf: np.ndarray, neighbours: int) -> "Voters":
-        """Index examples in their order. Block bounds over all terms would exclude few blocks."""
-        parts, holders = examples.to_batches(1_000), np.zeros(len(idf), np.int64)
-        for part in parts:
-            np.add.at(holders, part["terms"].flatten().to_numpy(), 1)
-        index = ScanIndex((unit_vectors(part, idf) for part in parts), holders)
-        ids, labels = (np.array(examples[name]) for name in ("doc_id", "label"))
-        return cls(ids, labels, index, idf, neighbours)
-
     def search(
         self, bags: pa.Table | pa.RecordBatch, *, own: bool = False
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -165,6 +167,35 @@ class Voters:
         return minimise_logistic_loss(signs * votes, 0.1 / len(votes), stands_for)
 
 
+@dataclass(frozen=True)
+class ExampleFiles:
+    """The `names` of the files in which each executor has the examples' whole bags, by id.
+
+    These bags are about as large as the examples' texts, so only workers read and index them.
+    """
+
+    names: list[str]
+    idf: np.ndarray
+    neighbours: int
+
+    @cached_property
+    def voters(self) -> Voters:
+        """Index examples in their order. Block bounds over all terms would exclude few blocks."""
+        ids, labels, holders = [], [], np.zeros(len(self.idf), np.int64)
+        for part in self._parts("doc_id", "label", "terms"):
+            ids += part["doc_id"].to_pylist()
+            labels += part["label"].to_pylist()
+            np.add.at(holders, part["terms"].flatten().to_numpy(), 1)
+        vectors = (unit_vectors(part, self.idf) for part in self._parts("terms", "counts"))
+        ids, labels = np.array(ids, np.int64), np.array(labels, np.int32)
+        return Voters(ids, labels, ScanIndex(vectors, holders), self.idf, self.neighbours)
+
+    def _parts(self, *columns: str) -> Iterator[pa.RecordBatch]:
+        for name in self.names:
+            with pq.ParquetFile(SparkFiles.get(name)) as file:
+                yield from file.iter_batches(500, columns=columns, use_threads=False)
+
+
 def unit_vectors(
     bags: pa.Table | pa.RecordBatch, idf: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -252,17 +283,25 @@ def _count_holders(batch: pa.RecordBatch) -> tasks.Columns:
     return distinct, holders - toxic, toxic
 
 
-def _collect_bags(
+def _labelled_bags(
     examples: DataFrame, vocabulary: Broadcast, *, telling_only: bool = False
-) -> pa.Table:
-    """The examples' bags and labels, by id."""
-
+) -> DataFrame:
     def labelled_bags(batch: pa.RecordBatch) -> tasks.Columns:
         telling, whole = vocabulary.value.bags(batch)
         return *(telling if telling_only else whole).columns, batch["label"]
 
     schema = "doc_id long, terms array<int>, counts array<int>, label int"
-    return tasks.map_batches(examples.orderBy("doc_id"), labelled_bags, schema).toArrow()
+    return tasks.map_batches(examples, labelled_bags, schema)
+
+
+def _hand_out_bags(examples: DataFrame, vocabulary: Broadcast) -> list[str]:
+    """Store the examples' whole bags for Spark to copy to each executor, and name the files."""
+    context = examples.sparkSession.sparkContext
+    ranges = examples.repartitionByRange(_BAG_FILES, "doc_id").sortWithinPartitions("doc_id")
+    paths = sorted(tasks.store(_labelled_bags(ranges, vocabulary), "toxicity-bags").inputFiles())
+    for path in paths:
+        context.addFile(path)
+    return [path.rpartition("/")[2] for path in paths]
 
 
 def _are_empty(bags: pa.Table | pa.RecordBatch) -> np.ndarray:
@@ -273,8 +312,7 @@ def _inverse_frequencies(texts: DataFrame, vocabulary: Broadcast) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
         counts = np.zeros(len(vocabulary.value.terms), np.int64)
         for batch in tasks.small_batches(batches):
-            _, whole = vocabulary.value.bags(batch)
-            np.add.at(counts, whole["terms"].flatten().to_numpy(), 1)
+            np.add.at(counts, *vocabulary.value.holders(batch))
         yield np.flatnonzero(counts), counts[counts > 0]
 
     counted = tasks.map_partitions(texts, count, "term int, count long")
@@ -285,7 +323,7 @@ def _inverse_frequencies(texts: DataFrame, vocabulary: Broadcast) -> np.ndarray:
 
 
 def _wide_trials(
-    examples: DataFrame, telling: pa.Table, vocabulary: Broadcast, voters: Broadcast
+    examples: DataFrame, telling: pa.Table, vocabulary: Broadcast, files: Broadcast
 ) -> tuple[np.ndarray, np.ndarray]:
     """The votes by all terms on the examples that lack a telling term, and those examples' labels.
 
@@ -295,8 +333,8 @@ def _wide_trials(
 
     def vote(batch: pa.RecordBatch) -> tasks.Columns:
         few, whole = vocabulary.value.bags(batch)
-        taken = _are_empty(few) | take_all
-        votes = voters.value.votes(*voters.value.search(whole.filter(taken), own=True))
+        taken, voters = _are_empty(few) | take_all, files.value.voters
+        votes = voters.votes(*voters.search(whole.filter(taken), own=True))
         return *batch.select(["doc_id", "label"]).filter(taken).columns, *votes.T
 
     schema = "doc_id long, label int, clean double, toxic double, neither double"
@@ -315,7 +353,7 @@ def _score(
     telling, whole = vocabulary.value.bags(batch)
     widened = _are_empty(telling) & ~_are_empty(whole)
     narrow = _judge(telling.filter(~widened), voters[0].value, calibrations[0])
-    wide = _judge(whole.filter(widened), voters[1].value, calibrations[1], whole=True)
+    wide = _judge(whole.filter(widened), voters[1].value.voters, calibrations[1], whole=True)
     return [pa.concat_arrays(columns) for columns in zip(narrow, wide)]
 
 

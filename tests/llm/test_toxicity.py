@@ -1,6 +1,7 @@
 """Toxicity comes from exactly the nearest examples, and is right on held-out labels."""
 
 import math
+import pickle
 import random
 from collections import Counter
 
@@ -80,6 +81,38 @@ def test_cosines_over_all_words_equal_brute_force(spark, rules):
         assert [tuple(near) for near in row.evidence] == expected
 
 
+def test_the_words_of_the_examples_are_neither_collected_nor_broadcast(spark, monkeypatch):
+    rng, words, sizes = random.Random(3), vocabulary(600), []
+    texts = [" ".join(rng.sample(words, 400)) for _ in range(400)]
+    docs = documents(spark, list(enumerate(texts)))
+    to_arrow, broadcast = type(docs).toArrow, spark.sparkContext.broadcast
+
+    def measured_to_arrow(df):
+        table = to_arrow(df)
+        sizes.append(table.nbytes)
+        return table
+
+    def measured_broadcast(value):
+        sizes.append(len(pickle.dumps(value)))
+        return broadcast(value)
+
+    monkeypatch.setattr(type(docs), "toArrow", measured_to_arrow)
+    monkeypatch.setattr(spark.sparkContext, "broadcast", measured_broadcast)
+    known = labels(spark, [(doc_id, doc_id % 2) for doc_id in range(400)])
+    scored = by_id(score_toxicity(docs, known))
+
+    assert 0 < sum(sizes) < sum(map(len, texts)) / 5
+    nearest = [tuple(scored[doc_id].evidence[0]) for doc_id in range(400)]
+    assert nearest == [(doc_id, doc_id % 2, pytest.approx(1, abs=1e-5)) for doc_id in range(400)]
+
+
+def test_equally_near_examples_come_by_id_across_files(spark):
+    rows = [(doc_id, f"same {doc_id}") for doc_id in range(100)]
+    known = labels(spark, [(doc_id, doc_id % 2) for doc_id in range(100)])
+    scored = by_id(score_toxicity(documents(spark, [*rows, (200, "same")]), known, neighbours=95))
+    assert [near.example_id for near in scored[200].evidence] == list(range(95))
+
+
 def test_without_labels_nothing_is_toxic(spark):
     scored = score_toxicity(documents(spark, ODD_ROWS), labels(spark, []))
     assert {row.score for row in scored.collect()} == {0.0}
@@ -112,3 +145,21 @@ def test_the_scan_index_equals_brute_force_over_common_and_rare_terms(k):
         scores = matrix @ query
         expected = np.argsort(-scores, kind="stable")[: min(k, np.count_nonzero(scores))]
         assert (rows.tolist(), found.tolist()) == (expected.tolist(), scores[expected].tolist())
+
+
+@pytest.mark.parametrize("k", [1, 15])
+def test_the_scan_index_orders_rows_that_single_precision_cannot_tell_apart(k):
+    def vectors(rows):
+        return rows.nonzero()[1], rows[rows > 0], arrays.offsets_of((rows > 0).sum(axis=1))
+
+    random = np.random.default_rng(k)
+    kinds = random.integers(2**19, 2**20, (3, 450)) * (np.arange(450) % 3 == np.arange(3)[:, None])
+    steps = kinds[random.integers(3, size=900)]
+    matrix = (steps + (steps > 0) * (random.random(steps.shape) < 0.01)) / 2**24
+    mixed = kinds.sum(axis=0) * (random.random((100, 450)) < 0.02) / 2**24
+    queries = np.vstack([matrix[:400], mixed])
+    index = ScanIndex([vectors(matrix)], (matrix > 0).sum(axis=0))
+    for query, (rows, found) in zip(queries, index.nearest_each(*vectors(queries), k), strict=True):
+        scores = matrix @ query
+        expected = np.argsort(-scores, kind="stable")[: min(k, np.count_nonzero(scores))]
+        assert (rows.tolist(), found.tolist()) == (expected.tolist(), scores[expected].tolist())

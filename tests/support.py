@@ -174,3 +174,11 @@ def with_shuffled_rows(spark, step):
     written = metrics.metricRegistry().counter("shuffleRecordsWritten")
     before = written.getCount()
     return step(), written.getCount() - before
+
+
+def with_rows_read(spark, step):
+    """The result of a step in a one-machine session, and the number of rows that it scanned."""
+    metrics = spark._jsc.sc().env().metricsSystem().getSourcesByName("executor").head()
+    read = metrics.metricRegistry().counter("recordsRead")
+    before = read.getCount()
+    return step(), read.getCount() - before

stream_current_film_scores: cache the first batch only once

Symptom: The first batch, usually the whole history, was cached and then copied row for row into a second cache.
Evidence: On 6,000,000 ratings a stage of 12 tasks did nothing but that copy, in 9 of the job's 50 CPU s. With no stored rating to look up, the first cache had one reader.
Fix: Cache arriving ratings only when there are earlier batches to look up, and keep just the withdrawn rating beside each winner instead of its whole old version.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1154 -> 753 s, shuffle 3.17 -> 3.17 GB, spill 0.00 -> 0.00 GB, read 6.58 -> 4.75 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 4528 -> 2994 s, shuffle 20.38 -> 19.26 GB, spill 0.00 -> 0.00 GB, read 46.69 -> 39.03 GB, longest task 26 -> 18 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 814 -> 754 s, shuffle 2.46 -> 2.46 GB, spill 0.00 -> 0.00 GB, read 5.04 -> 3.67 GB, longest task 19 -> 21 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -56,7 +56,12 @@ class CurrentFilmScores(StreamJob):
         )
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
-        with cached(latest_ratings(batch).drop("versions")) as arrived:
+        arrived = latest_ratings(batch).drop("versions")
+        if number == 0:
+            # With no stored rating to look up, the batch is read once and needs no cache.
+            self._take_in(arrived, number)
+            return
+        with cached(arrived):
             self._take_in(arrived, number)
 
     def _take_in(self, arrived: DataFrame, number: int) -> None:
@@ -65,10 +70,11 @@ class CurrentFilmScores(StreamJob):
         stored = self.standing.matching(arrived, pair, number).select(*pair, version.alias("old"))
         old = F.col("old")
         winners = arrived.join(stored, pair, "left").where(old.isNull() | (version > old))
+        winners = winners.withColumn("withdrawn", old["rating"]).drop("old")
         moves = winners.selectExpr(
             "movie_id",
-            "IF(old IS NULL, 1L, 0L) AS raters",
-            "rating - coalesce(old.rating, 0) AS stars",
+            "IF(withdrawn IS NULL, 1L, 0L) AS raters",
+            "rating - coalesce(withdrawn, 0) AS stars",
             "rated_epoch AS last_epoch",
         )
         with cached(winners):

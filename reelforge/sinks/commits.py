@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelforge.errors import TargetError
+from reelforge.functions.columns import quoted
 from reelforge.operators.dedup import keep_last
 from reelforge.session import cached
 from reelforge.sinks import filesystem
@@ -143,12 +144,16 @@ class KeyedTable(_CommitFolders):
         layout, first = self._layout(before), F.col(self.keys[0])
         if not any(layout.parts):
             return self._rows(layout)
-        spans = rows.groupBy(self._bucket(layout)).agg(F.min(first), F.max(first)).collect()
-        stored = self._rows(layout.only({bucket for bucket, _, _ in spans}))
+        has_null = F.bool_or(reduce(operator.or_, map(F.isnull, on))).alias("has_null")
+        buckets = rows.groupBy(self._bucket(layout))
+        spans = buckets.agg(F.min(first), F.max(first), has_null).collect()
+        # Stored rows with a null key matter only if `rows` has one too, or matches on fewer keys.
+        match_nulls = set(on) != set(self.keys) or any(span.has_null for span in spans)
+        stored = self._rows(layout.only({bucket for bucket, *_ in spans}), match_nulls)
         if len(spans) <= _PUSHED_RANGES:
-            ranges = [first.between(least, greatest) for _, least, greatest in spans]
+            ranges = [first.between(least, greatest) for _, least, greatest, _ in spans]
             stored = stored.where(reduce(operator.or_, ranges, first.isNull()))
-        return _filter_by(stored, rows, on, "left_semi")
+        return _filter_by(stored, rows, on, "left_semi", match_nulls)
 
     def upsert(self, rows: DataFrame, commit: int | None = None) -> None:
         """Insert `rows`, one per key, in the place of any stored rows with their keys."""
@@ -234,7 +239,9 @@ class KeyedTable(_CommitFolders):
         cores = self.spark.sparkContext.defaultParallelism
         return _Layout([[]] * int(self.spark.conf.get(BUCKETS_SETTING, str(cores))))
 
-    def _rows(self, layout: _Layout) -> DataFrame:
+    def _rows(self, layout: _Layout, match_nulls: bool = True) -> DataFrame:
+        """The live rows. Without `match_nulls`, outdated ones with a null key may be among them."""
+
         def read(which: slice) -> DataFrame:
             parts = [
                 f"{self._folder(commit)}/_bucket={bucket}"
@@ -249,7 +256,7 @@ class KeyedTable(_CommitFolders):
         changes = read(slice(1, None))
         if depth > 2:
             changes = keep_last(changes, self.keys, ["_commit"])
-        untouched = _filter_by(snapshots, changes, self.keys, "left_anti")
+        untouched = _filter_by(snapshots, changes, self.keys, "left_anti", match_nulls)
         return untouched.union(changes.where("NOT _deleted").to(self.schema))
 
 
@@ -258,8 +265,15 @@ def feed_table(spark: SparkSession, path: str, schema: StructType | str) -> Keye
     return KeyedTable(spark, path, schema, ["line_no"], bucket_by=["line_no >> 20"])
 
 
-def _filter_by(rows: DataFrame, others: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """A semi or anti join in which nulls match each other."""
+def _filter_by(
+    rows: DataFrame, others: DataFrame, on: Sequence[str], how: str, match_nulls: bool = True
+) -> DataFrame:
+    """A semi or anti join in which nulls match each other, unless `match_nulls` is off.
+
+    To match nulls, Spark joins on expressions over the keys. It then shuffles a side again that is
+    already partitioned by the keys, and the result again for a later step on them.
+    """
     keys = others.select(*[F.col(name).alias(f"_other_{name}") for name in on])
-    matches = [F.col(name).eqNullSafe(F.col(f"_other_{name}")) for name in on]
+    equal = "<=>" if match_nulls else "="
+    matches = [F.expr(f"{quoted(name)} {equal} {quoted(f'_other_{name}')}") for name in on]
     return rows.join(keys, reduce(operator.and_, matches), how)
